@@ -3,6 +3,10 @@ import os
 import pytest
 
 from hailyard.session import build_session
+from hailyard.sources.tables import TableFolder
+from hailyard.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +30,28 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def given(spark, tmp_path_factory):
+    """Build a table folder from lists of rows."""
+    return lambda **tables: TableFolder(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
+
+
+@pytest.fixture
+def warehouse_over(spark, tmp_path_factory):
+    """Start a new warehouse from some tables."""
+    return lambda tables=None: Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), tables)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

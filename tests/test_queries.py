@@ -10,3 +10,17 @@ from tests.compare import STATED_QUERIES, assert_as_stated
 def test_on_sample_tables(spark, data_dir, name):
     folder = f"{data_dir}/sf0.01"
     assert assert_as_stated(QUERIES[name](spark, folder), name, folder) > 0
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_on_odd_tables_without_broadcasts(spark, odd_folder, no_broadcast, name):
+    assert assert_as_stated(QUERIES[name](spark, odd_folder), name, odd_folder) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_folder, name):
+    result = QUERIES[name](spark, empty_folder)
+    if name in STATED_QUERIES:
+        assert_as_stated(result, name, empty_folder)
+    else:
+        assert result.collect() == []
