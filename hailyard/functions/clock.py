@@ -4,11 +4,14 @@ Trip times are the city's wall clock (`timestamp_ntz`). Spark's `date_trunc`, `d
 such values through the session zone and shift those in a daylight-saving gap, so nothing here uses them.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
-HOURS_PER_WEEK = 7 * HOURS_PER_DAY
+DAYS_PER_WEEK = 7
+HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 SECONDS_PER_DAY = 86_400
 SUNDAY, SATURDAY = 1, 7
 
@@ -71,3 +74,11 @@ def elapsed_minutes(start: Column, end: Column) -> Column:
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a zoned timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def moment(when: datetime | None) -> Column:
+    """A time that Spark can cast to either timestamp type without the session zone; by default, the present."""
+    when = when or datetime.now().astimezone().replace(microsecond=0)
+    if when.tzinfo is None:
+        raise ValueError(f"The time {when} needs a time zone")
+    return F.lit(when.isoformat())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailyard.functions.money import AMOUNT, Number, exact
 from hailyard.functions.trips import ends_too_early
 from hailyard.operators.audit import FARES, logged_changes, signed
-from hailyard.operators.intake import assign_ids
+from hailyard.operators.ids import rising_ids
 from hailyard.plans.combine import side_by_side
 from hailyard.plans.scratch import materialize
 from hailyard.sources.schemas import FARE_AUDIT, SYSTEM_USER, TRIPS
@@ -28,9 +28,9 @@ class Adjustment:
     audit_rows: int
 
 
-def append_audit_rows(run: Run, entries: DataFrame, order: str) -> DataFrame:
-    """Append audit rows with fresh ids that rise with the `order` column, and return them as stored."""
-    numbered = assign_ids(materialize(entries), run["fare_audit"], FARE_AUDIT.key, [order])
+def append_audit_rows(run: Run, entries: DataFrame, sequence: str) -> DataFrame:
+    """Append audit rows with fresh ids that rise with the `sequence` column, and return them as stored."""
+    numbered = rising_ids(entries, run["fare_audit"], FARE_AUDIT.key, sequence)
     return run.append("fare_audit", numbered.select(FARE_AUDIT.columns))
 
 
@@ -43,20 +43,19 @@ def adjust_fares(
     run. A retry starts from the trips as they were before this run, so it can't compound the factor.
     """
     old, new = F.col("old_final_fare"), F.col("final_fare")
-    is_chosen = condition.eqNullSafe(True)
-    raised = (F.col("final_fare") * exact(factor)).try_cast(AMOUNT)
-    proposed = run["trips"].withColumns(
-        {
-            "old_final_fare": F.col("final_fare"),
-            "final_fare": F.when(is_chosen, raised).otherwise(F.col("final_fare")),
-            "refused": is_chosen & (ends_too_early() | (F.col("final_fare").isNotNull() & raised.isNull())),
-        }
+    is_chosen, raised = F.col("is_chosen"), (old * exact(factor)).try_cast(AMOUNT)
+    is_refused = is_chosen & (ends_too_early() | (old.isNotNull() & raised.isNull()))
+    proposed = (
+        run["trips"]
+        .withColumns({"is_chosen": condition.eqNullSafe(True), "old_final_fare": F.col("final_fare")})
+        .withColumns({"final_fare": F.when(is_chosen, raised).otherwise(old), "refused": is_refused})
     )
 
-    applied = proposed.where("refused").count() == 0
+    chosen = materialize(proposed.where(is_chosen).select("trip_id", *FARES, old, "refused"))
+    applied = chosen.where("refused").count() == 0
     if applied:
         before = F.struct("base_fare", old.alias("final_fare"))
-        entries = logged_changes(signed(proposed, user, now), before, F.struct(*FARES), "trip_id")
+        entries = logged_changes(signed(chosen, user, now), before, F.struct(*FARES), "trip_id")
         snapshot = proposed.select(TRIPS.columns)
         side_by_side(
             run.spark, [lambda: run.replace("trips", snapshot), lambda: append_audit_rows(run, entries, "trip_id")]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.operators import intake
+from hailyard.operators.ids import rising_ids
 from hailyard.operators.rules import conform, enforce, is_accepted, judge
 from hailyard.plans.combine import side_by_side
 from hailyard.sources.schemas import RATINGS, TABLES, TRIPS, VEHICLES, Table
@@ -43,11 +44,11 @@ def _insert(
     now: datetime | None = None,
 ) -> Receipt:
     """`targets` names the tables to append to, each with a function that picks its rows unless it takes them all."""
-    judged = run.journal(f"{feed}_log", lambda: decide(run.unseen(f"{feed}_log", rows)))
+    judged = run.journal(f"{feed}_log", lambda: decide(run.unseen(f"{feed}_log", rows, "intake_id")))
     accepted = judged.where(is_accepted())
 
     def store(table: Table, pick: Transform | None) -> DataFrame:
-        numbered = intake.assign_ids(pick(accepted) if pick else accepted, run[table.name], table.key, ["intake_id"])
+        numbered = rising_ids(pick(accepted) if pick else accepted, run[table.name], table.key, "intake_id")
         typed = conform(numbered, table, now)
         run.append(table.name, typed.select(table.columns))
         return typed
@@ -66,11 +67,7 @@ def append_rows(
     `intake_id` orders the rows and identifies them within `feed`. With `on_error="fail"` one refused row raises
     `RuleViolation` and nothing is written; with `"quarantine"` the others are stored.
     """
-
-    def decide(fresh: DataFrame) -> DataFrame:
-        valid, refused = enforce(fresh, table, run, on_error)
-        return valid.unionByName(refused)
-
+    decide = partial(enforce, table=table, tables=run, on_error=on_error)
     return _insert(run, feed, rows, decide, {table.name: None}, now)
 
 

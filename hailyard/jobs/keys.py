@@ -1,6 +1,5 @@
 """Carrying out requests to delete or renumber stored rows. The audit trail is left as it is."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,9 +8,14 @@ from pyspark.sql import functions as F
 
 from hailyard.operators import keys
 from hailyard.plans.combine import side_by_side, union_all
-from hailyard.sources.schemas import Table
+from hailyard.sources.schemas import CUSTOMERS, DRIVERS, TRIPS, VEHICLES, Table
 from hailyard.sources.warehouse import Run
 
+# Children go first, so that deleting them frees their parents for the next stage.
+DELETION_STAGES = ((TRIPS,), (VEHICLES, CUSTOMERS), (DRIVERS,))
+
+RENUMBERINGS = "renumberings_log"
+
 
 @dataclass(frozen=True)
 class Renumbering:
@@ -21,24 +25,34 @@ class Renumbering:
     refused: DataFrame
 
 
-def _rewrite_tables(run: Run, change: Callable[[DataFrame, Table, DataFrame], DataFrame], outcomes: DataFrame) -> None:
-    def rewrite(table: Table) -> None:
-        run.replace(table.name, change(run[table.name], table, outcomes))
+def delete_rows(run: Run, key_requests: DataFrame) -> DataFrame:
+    """Write new snapshots without the rows that may be deleted, and return the outcome for every row concerned.
 
-    side_by_side(run.spark, [partial(rewrite, table) for table in keys.LINKED])
+    Each stage logs its outcomes in `<table>_deletions_log`, and looks for blockers in the snapshots of those before it.
+    """
+    current = {table.name: run[table.name] for table in keys.LINKED}
 
+    def delete_from(table: Table) -> DataFrame:
+        decide = partial(keys.deletion_outcomes, key_requests, table, current)
+        outcomes = run.journal(f"{table.name}_deletions_log", decide)
+        shrunk = [table, *keys.followers_of(table)]
+        run.publish({each.name: partial(keys.remaining_rows, current[each.name], each, outcomes) for each in shrunk})
+        current.update({each.name: run.written(each.name) for each in shrunk})
+        return outcomes
 
-def delete_rows(run: Run, key_requests: DataFrame) -> DataFrame:
-    """Write new snapshots without the rows that may be deleted, and return the outcome for every row concerned."""
-    outcomes = run.journal("deletions_log", lambda: keys.deletion_outcomes(key_requests, run))
-    _rewrite_tables(run, keys.remaining_rows, outcomes)
-    return outcomes
+    reports = []
+    for stage in DELETION_STAGES:
+        reports += side_by_side(run.spark, [partial(delete_from, table) for table in stage])
+    return union_all(reports)
 
 
 def remap_keys(run: Run, key_requests: DataFrame) -> Renumbering:
-    """Write new snapshots with each applicable new key carried into the parent and all rows that refer to it."""
-    outcomes = run.journal("renumberings_log", lambda: keys.rekey_outcomes(key_requests, run))
-    _rewrite_tables(run, keys.renumbered_rows, outcomes)
+    """Write new snapshots with each applicable new key carried into the parent and all rows that refer to it.
+
+    Every requested pair is logged in `renumberings_log` as `applied` or with the reason why it was refused.
+    """
+    outcomes = run.journal(RENUMBERINGS, partial(keys.rekey_outcomes, key_requests, run))
+    run.publish({table.name: partial(keys.renumbered_rows, run[table.name], table, outcomes) for table in keys.LINKED})
     return Renumbering(
         changed=union_all(keys.renumbered_values(run[table.name], table, outcomes) for table in keys.LINKED),
         refused=outcomes.where(F.col("outcome") != "applied"),

@@ -9,6 +9,7 @@ from hailyard.operators.audit import audit_change_sequence
 from hailyard.operators.revenue import daily_totals
 from hailyard.plans.combine import side_by_side, union_all
 from hailyard.plans.lookup import lookup, narrowed
+from hailyard.plans.ordered import one_copy
 from hailyard.plans.scratch import materialize
 from hailyard.sources.layout import started_between
 from hailyard.sources.warehouse import REMOVED, Run
@@ -17,6 +18,8 @@ APPLIED_CHANGES = "trip_changes_log"
 REFUSED_CHANGES = "trip_changes_quarantine"
 DAILY_REVENUE = "daily_revenue"
 
+REVENUE_COLUMNS = ["trip_id", "start_ts", "final_fare", "status"]
+
 
 def last_change_ids(applied: DataFrame) -> DataFrame:
     """The `last_change_id` of each trip in the log of applied changes."""
@@ -36,7 +39,7 @@ def pending_changes(run: Run, trip_changes: DataFrame) -> DataFrame:
 
 def quarantine_changes(run: Run, trip_changes: DataFrame) -> DataFrame:
     """Set aside, once each, the changes that can't be applied."""
-    return run.append(REFUSED_CHANGES, run.unseen(REFUSED_CHANGES, changes.refused(trip_changes)))
+    return run.append(REFUSED_CHANGES, run.unseen(REFUSED_CHANGES, changes.refused(trip_changes), "change_id"))
 
 
 def apply_trip_updates(run: Run, trip_changes: DataFrame) -> DataFrame:
@@ -44,12 +47,12 @@ def apply_trip_updates(run: Run, trip_changes: DataFrame) -> DataFrame:
 
     Returns the new trips with the numbers of `applied`, `refused` and `audited` changes that this run had for each.
     """
-    applied = run.journal(APPLIED_CHANGES, lambda: pending_changes(run, trip_changes.dropDuplicates(["change_id"])))
+    applied = run.journal(APPLIED_CHANGES, lambda: one_copy(pending_changes(run, trip_changes), "change_id"))
     trips, audited, refused = side_by_side(
         run.spark,
         [
             lambda: run.replace("trips", changes.merged(run["trips"], changes.latest_per_trip(applied))),
-            lambda: append_audit_rows(run, audit_change_sequence(run["trips"], applied), "change_id"),
+            lambda: append_audit_rows(run, materialize(audit_change_sequence(run["trips"], applied)), "change_id"),
             lambda: quarantine_changes(run, trip_changes),
         ],
     )
@@ -70,10 +73,10 @@ def refresh_daily_revenue(run: Run, trip_changes: DataFrame) -> DataFrame:
     as they are: give the same run to `apply_trip_updates`, before or after.
     Returns the new table, with `changed` marking the days whose counts or revenue moved.
     """
-    trips, day = run["trips"], F.to_date("start_ts").alias("day")
+    trips, day = run["trips"].select(REVENUE_COLUMNS), F.to_date("start_ts").alias("day")
     run.warehouse.initialize(DAILY_REVENUE, lambda: daily_totals(trips))
 
-    latest = materialize(changes.latest_per_trip(pending_changes(run, trip_changes.dropDuplicates(["change_id"]))))
+    latest = materialize(changes.latest_per_trip(pending_changes(run, trip_changes)).select(REVENUE_COLUMNS))
     touched = materialize(trips.join(latest, "trip_id", "left_semi").select(day).union(latest.select(day)).distinct())
     first_day, last_day = touched.agg(F.min("day"), F.max("day")).first()
     if first_day is not None:

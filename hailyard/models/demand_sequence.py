@@ -6,6 +6,7 @@ pass every shard trains its own copy of the network, and Spark averages the copi
 """
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +15,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.clock import HOURS_PER_DAY, day_and_hour, day_of_week, hour_at, within
+from hailyard.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, day_and_hour, within
 from hailyard.functions.money import ratio
 from hailyard.models import lstm
 from hailyard.models.holdout import split
 from hailyard.operators.demand import driver_hours, every_hour, gap_free_series, hour_totals
+from hailyard.plans.ordered import hours_in_order
 from hailyard.plans.scratch import materialize
 from hailyard.sources.tables import Tables
 
@@ -29,10 +31,12 @@ STEPS_PER_PASS = 60
 LEARNING_RATES = (0.02, 0.01, 0.005, 0.002)
 
 MEASURES = ("root_trips", "root_drivers", "log_fare")
-INPUTS = len(MEASURES) + HOURS_PER_DAY + 7
+INPUTS = len(MEASURES) + HOURS_PER_DAY + DAYS_PER_WEEK
+SHOWN = ["hour_index", "trips", "prev_hour_trips"]
 
-# The network's code travels with each task, so executors needn't have this package installed.
+# The code that tasks run travels with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(lstm)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def demand_sequence_model(tables: Tables) -> DataFrame:
@@ -50,9 +54,7 @@ def demand_sequence_model(tables: Tables) -> DataFrame:
 
     # Square roots give quiet and busy hours about the same noise, and the logarithm tames mistyped fares.
     fare = F.log1p(F.greatest(ratio(F.col("revenue"), F.col("fares")), F.lit(0)))
-    series = gap_free_series(totals, hours).withColumns(
-        dict(zip(MEASURES, (F.sqrt("trips"), F.sqrt("unique_drivers"), fare)))
-    )
+    series = gap_free_series(totals).withColumns(dict(zip(MEASURES, (F.sqrt("trips"), F.sqrt("unique_drivers"), fare))))
     moments = series.where(within(training)).agg(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in MEASURES)).first()
     scales = {name: (centre, spread or 1.0) for name, (centre, spread) in zip(MEASURES, moments)}
     standardized = series.withColumns({name: (F.col(name) - mid) / unit for name, (mid, unit) in scales.items()})
@@ -67,21 +69,17 @@ def demand_sequence_model(tables: Tables) -> DataFrame:
 
 
 def _examples(series: DataFrame) -> DataFrame:
-    """Per hour its `trips`, their standardized `target` and the `sequence` of inputs from the hours before it."""
-    index, ahead = F.col("hour_index"), F.col("hours_ahead")
-    following = series.withColumn("hour_index", index + 1)
-    hour_flags = F.transform(F.lit(list(range(HOURS_PER_DAY))), lambda hour: (hour == hour_at(index)).cast("double"))
-    day_flags = F.transform(F.lit(list(range(1, 8))), lambda day: (day == day_of_week()).cast("double"))
-    sequences = (
-        following.select("hour_index", "trips", F.concat(F.array(*MEASURES), hour_flags, day_flags).alias("inputs"))
-        .withColumn("hours_ahead", F.explode(F.lit(list(range(LOOKBACK_HOURS)))))
-        .groupBy((index + ahead).alias("hour_index"))
-        .agg(
-            F.flatten(F.sort_array(F.collect_list(F.struct(-ahead, "inputs")))["inputs"]).alias("sequence"),
-            F.min_by("trips", ahead).alias("prev_hour_trips"),
-        )
-    )
-    return series.select("hour_index", "trips", F.col("root_trips").alias("target")).join(sequences, "hour_index")
+    """Per hour its `trips`, their standardized `target` and the `history` of measures from the hours before it."""
+    history = F.collect_list(F.array(*MEASURES)).over(hours_in_order().rowsBetween(-LOOKBACK_HOURS, -1))
+    return series.select(*SHOWN, F.col("root_trips").alias("target"), F.flatten(history).alias("history"))
+
+
+def _sequences(examples: pd.DataFrame) -> np.ndarray:
+    """The network's input: each past hour's measures, with the hour of day and the weekday of the hour after it."""
+    measures = np.stack(examples["history"].tolist()).reshape(-1, LOOKBACK_HOURS, len(MEASURES))
+    following = examples["hour_index"].to_numpy()[:, None] + np.arange(1 - LOOKBACK_HOURS, 1)
+    day, hour = np.divmod(following, HOURS_PER_DAY)
+    return np.concatenate([measures, np.eye(HOURS_PER_DAY)[hour], np.eye(DAYS_PER_WEEK)[day % DAYS_PER_WEEK]], axis=2)
 
 
 def _train(examples: DataFrame, shards: int) -> np.ndarray:
@@ -97,9 +95,8 @@ def _averaged_pass(sharded: DataFrame, weights: np.ndarray, rate: float, number:
 
     def train_shard(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("hour_index")
-        sequences = np.stack(shard["sequence"].tolist()).reshape(-1, LOOKBACK_HOURS, INPUTS)
         seed = [number, int(shard["shard"].iloc[0])]
-        trained = lstm.train(weights, sequences, shard["target"].to_numpy(), STEPS_PER_PASS, rate, seed)
+        trained = lstm.train(weights, _sequences(shard), shard["target"].to_numpy(), STEPS_PER_PASS, rate, seed)
         return pd.DataFrame({"position": np.arange(len(trained)), "weight": trained})
 
     copies = sharded.groupBy("shard").applyInPandas(train_shard, "position long, weight double")
@@ -109,7 +106,6 @@ def _averaged_pass(sharded: DataFrame, weights: np.ndarray, rate: float, number:
 def _with_output(examples: DataFrame, weights: np.ndarray) -> DataFrame:
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sequences = np.stack(batch["sequence"].tolist()).reshape(-1, LOOKBACK_HOURS, INPUTS)
-            yield batch[["hour_index", "trips", "prev_hour_trips"]].assign(output=lstm.predict(weights, sequences))
+            yield batch[SHOWN].assign(output=lstm.predict(weights, _sequences(batch)))
 
     return examples.mapInPandas(apply, "hour_index long, trips long, prev_hour_trips long, output double")

@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hailyard.functions.clock import HOURS_PER_DAY, day_and_hour, day_of_week, hour_index, within
-from hailyard.functions.trips import is_completed
+from hailyard.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, day_and_hour, day_of_week, within
 from hailyard.models.holdout import split
-from hailyard.operators.demand import every_hour, gap_free_series
+from hailyard.operators.demand import every_hour, trips_per_hour
 from hailyard.plans.scratch import materialize
 
 
@@ -18,12 +17,8 @@ def demand_regression(trips: DataFrame) -> DataFrame:
 
     The fit is ordinary least squares on all earlier hours, empty ones counting 0. Forecasts may be negative.
     """
-    counts = materialize(
-        trips.where(is_completed()).groupBy(hour_index("start_ts").alias("hour_index")).agg(F.count("*").alias("trips"))
-    )
-    hours = every_hour(counts)
-    training, held_out = split(hours[1:])
-    series = gap_free_series(counts, hours, prev_hour_trips=-1).select("*", *day_and_hour(), day_of_week())
+    series = materialize(trips_per_hour(trips).select("*", *day_and_hour(), day_of_week()))
+    training, held_out = split(every_hour(series)[1:])
 
     slots = (
         series.where(within(training))
@@ -51,7 +46,7 @@ def _solve(slots: list[Row]) -> tuple[float, list[float], list[float]]:
     Only the previous hour varies within a slot. So the squared error splits into that of the slots' means, weighted by
     their sizes, and one more equation for the slope within slots. The hour effects absorb the intercept.
     """
-    design, target = np.zeros((len(slots) + 1, 1 + HOURS_PER_DAY + 7)), np.zeros(len(slots) + 1)
+    design, target = np.zeros((len(slots) + 1, 1 + HOURS_PER_DAY + DAYS_PER_WEEK)), np.zeros(len(slots) + 1)
     for row, slot in enumerate(slots):
         weight = math.sqrt(slot.hours)
         design[row, [0, 1 + slot.hour, HOURS_PER_DAY + slot.day_of_week]] = weight * slot.mean_x, weight, weight

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import day_at, hour_at, hour_index, is_weekend
-from hailyard.functions.trips import has_position, is_cancelled, is_completed, map_cell
+from hailyard.functions.trips import CELL, has_position, is_cancelled, is_completed, map_cell
 from hailyard.operators.drivers import with_driver
 from hailyard.plans.lookup import lookup
 from hailyard.plans.ordered import row_number, scan
@@ -55,11 +55,11 @@ def driver_repositioning(
     known = tables["trips"].where(F.col("start_ts") <= now)
 
     free = materialize(_free_drivers(known, tables, now, on_duty))
-    queued = scan(free, ["free_since", "driver_id"], "cell", place=row_number())
+    queued = scan(free, ["free_since", "driver_id"], per=CELL, place=row_number())
     departures = _departures(free, _expected_pickups(known, next_hour))
     turn = F.col("turns_before") + F.col("place")
     moves = (
-        lookup(queued, departures, "cell", "inner", spread_by="driver_id", keys_of=free)
+        lookup(queued, departures, CELL, "inner", spread_by="driver_id", keys_of=free)
         .where(F.col("place") <= F.col("surplus"))
         .withColumn("goal", F.array_min(F.filter("goals", lambda goal: goal["last_turn"] >= turn)))
         .select("driver_id", "from_lat", "from_lon", "goal.to_lat", "goal.to_lon", "goal.expected_pickups")
@@ -74,11 +74,6 @@ def driver_repositioning(
     )
 
 
-def _cell(end: str) -> Column:
-    """The cell of a trip's `origin` or `dest` as the text `lat,lon`, a single key to group and join on."""
-    return F.concat_ws(",", *map_cell(end, CELLS_PER_DEGREE)).alias("cell")
-
-
 def _free_drivers(trips: DataFrame, tables: Tables, now: Column, on_duty: timedelta) -> DataFrame:
     recent = trips.where(~is_cancelled() & (F.greatest("start_ts", "end_ts") >= now - F.lit(on_duty)))
     last_trip = F.max(F.struct("start_ts", "trip_id", "status", "end_ts", "dest_lat", "dest_lon"))
@@ -92,7 +87,7 @@ def _free_drivers(trips: DataFrame, tables: Tables, now: Column, on_duty: timede
         .select(
             "driver_id",
             "free_since",
-            _cell("dest"),
+            *map_cell("dest", CELLS_PER_DEGREE),
             F.col("dest_lat").cast("double").alias("from_lat"),
             F.col("dest_lon").cast("double").alias("from_lon"),
         )
@@ -105,7 +100,7 @@ def _expected_pickups(trips: DataFrame, hour: Column) -> DataFrame:
     like_days = trips.where(is_completed() & (day < day_at(hour)) & (is_weekend(day) == is_weekend(day_at(hour))))
     return (
         like_days.where(has_position("origin") & (F.hour("start_ts") == hour_at(hour)))
-        .groupBy(_cell("origin"))
+        .groupBy(map_cell("origin", CELLS_PER_DEGREE))
         .agg(F.count("*").alias("pickups"))
         .withColumn("expected_pickups", F.col("pickups") / like_days.agg(F.count_distinct(day)).scalar())
     )
@@ -118,14 +113,15 @@ def _departures(free: DataFrame, demand: DataFrame) -> DataFrame:
     the turns after `turns_before`, and a goal takes those up to its `last_turn`.
     """
     side = CELLS_PER_DEGREE
-    row, column = (F.split("cell", ",")[axis].cast("int") for axis in (0, 1))
+    row, column = map(F.col, CELL)
     steps = {cell: step for step, cell in enumerate(hilbert_curve(side))}
     step_of_cell = F.expr(f"array({', '.join(str(steps[cell]) for cell in sorted(steps))})")
     region = Window.partitionBy(F.floor(row / side), F.floor(column / side))
     so_far = region.orderBy(step_of_cell[F.pmod(row, side) * side + F.pmod(column, side)])
 
     def drivers_for(pickups: Column) -> Column:
-        return F.round(F.try_divide(pickups, F.sum("pickups").over(region)) * F.sum("drivers").over(region)).cast("long")
+        share = F.try_divide(pickups, F.sum("pickups").over(region))
+        return F.round(share * F.sum("drivers").over(region)).cast("long")
 
     # Rounding the running total, not each share, makes the places add up to the drivers.
     pickups_so_far = F.sum("pickups").over(so_far)
@@ -143,9 +139,9 @@ def _departures(free: DataFrame, demand: DataFrame) -> DataFrame:
         return (goal["last_turn"] > turns_before) & (goal["last_turn"] - goal["places"] < turns_before + surplus)
 
     return (
-        free.groupBy("cell")
+        free.groupBy(CELL)
         .agg(F.count("*").alias("drivers"))
-        .join(demand, "cell", "full")
+        .join(demand, CELL, "full")
         .fillna(0)
         .withColumns({"surplus": F.greatest(excess, F.lit(0)), "places": F.greatest(-excess, F.lit(0))})
         .withColumns({"turns_before": F.sum(surplus).over(so_far) - surplus, "last_turn": F.sum(places).over(so_far)})

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from hailyard.functions.clock import HOURS_PER_WEEK, day_and_hour, hour_index, within
 from hailyard.functions.money import or_zero
-from hailyard.functions.trips import has_position, is_completed, map_cell
+from hailyard.functions.trips import CELL, has_position, is_completed, map_cell
 from hailyard.models.holdout import split
 from hailyard.operators.demand import every_hour
 from hailyard.plans.scratch import materialize
-
-CELL = ["cell_lat", "cell_lon"]
+from hailyard.plans.sizing import shuffle_width
 
 # The candidates: how many trips' worth of weight the city's pattern gets, and how many recent hours set the level.
 PATTERN_WEIGHTS = (0, 10)
@@ -64,11 +63,12 @@ def _with_usual_demand(counts: DataFrame, training: range, held_out: range) -> D
     grid = (
         trained.groupBy(CELL)
         .agg(F.sum("trips").alias("cell_trips"))
+        # Few small rows are about to become many, which Spark can't foresee when it sizes the tasks.
+        .repartition(shuffle_width(counts.sparkSession), *CELL)
         .withColumn("hour_index", F.explode(F.sequence(F.lit(training.start).cast("long"), F.lit(held_out.stop - 1))))
         .join(counts, [*CELL, "hour_index"], "left")
         .select(*CELL, "hour_index", slot, "cell_trips", or_zero("trips").alias("trips"))
         .join(city_pattern, "slot", "left")
-        .repartition(*CELL)
     )
 
     same_slot = Window.partitionBy(*CELL, "slot")

@@ -9,10 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.clock import month_of, utc_day
+from hailyard.functions.clock import moment, month_of, utc_day
 from hailyard.functions.money import TOTAL, or_zero, total
 from hailyard.functions.trips import is_completed
-from hailyard.operators.rules import moment
 from hailyard.plans.lookup import lookup
 from hailyard.plans.ordered import previous, scan
 from hailyard.sources.schemas import INSTANT, SYSTEM_USER
@@ -47,7 +46,7 @@ def audit_change_sequence(trips: DataFrame, applied: DataFrame) -> DataFrame:
     """
     steps = applied.select("change_id", "trip_id", *FARES, "changed_ts", "changed_by")
     stored = trips.select("trip_id", F.struct(*FARES).alias("stored"))
-    sequenced = scan(steps, ["change_id"], "trip_id", before=previous(*FARES))
+    sequenced = scan(steps, ["change_id"], per=["trip_id"], before=previous(*FARES))
     compared = lookup(sequenced, stored, "trip_id", spread_by="change_id", keys_of=steps)
     return logged_changes(compared, F.coalesce("before", "stored"), F.struct(*FARES), "change_id", "trip_id")
 
@@ -82,7 +81,7 @@ def audit_reconciliation(fare_audit: DataFrame, trips: DataFrame) -> DataFrame:
     `breaks` counts entries that don't start from the fares at which the one before ended. `state` tells whether the
     last entry `matches` the stored fares, `differs` from them, or the trip is gone (`trip_missing`).
     """
-    entries = scan(fare_audit, ["audit_id"], "trip_id", before=previous("new_base_fare", "new_final_fare"))
+    entries = scan(fare_audit, ["audit_id"], per=["trip_id"], before=previous("new_base_fare", "new_final_fare"))
     histories = entries.groupBy("trip_id").agg(
         F.count("*").alias("entries"),
         F.count_if(F.col("before").isNotNull() & ~_same_fares("before.new_", "old_")).alias("breaks"),

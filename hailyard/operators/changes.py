@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.plans.combine import any_of
-from hailyard.sources.schemas import TRIP_DETAILS, TRIPS
+from hailyard.plans.ordered import first_per_key
+from hailyard.sources.schemas import TRIP_DETAILS
 
 
 def refusal() -> Column:
@@ -29,11 +30,11 @@ def new_rows(changes: DataFrame) -> DataFrame:
 
 
 def latest_per_trip(rows: DataFrame) -> DataFrame:
-    """Each trip's row with the highest `change_id`. It is an aggregate, so a hot trip shrinks before the shuffle."""
-    return rows.groupBy("trip_id").agg(F.max_by(F.struct(*rows.columns), "change_id").alias("row")).select("row.*")
+    """Each trip's row with the highest `change_id`, once, however often it was delivered."""
+    return first_per_key(rows, "trip_id", F.desc("change_id"))
 
 
 def merged(trips: DataFrame, latest: DataFrame) -> DataFrame:
     """The trips table with the rows of `latest_per_trip` replacing or joining its own."""
     untouched = trips.join(latest.select("trip_id"), "trip_id", "left_anti")
-    return untouched.select(TRIPS.columns).unionByName(latest.select(TRIPS.columns))
+    return untouched.unionByName(latest.select(trips.columns))

@@ -4,46 +4,55 @@ Churn, VIP customers, speed outliers and previous-hour demand are each defined o
 little differently, for the extracts. Both are in use, so this measures how much the choice matters.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.operators import churn, customers, demand, speeds
 from hailyard.plans.combine import side_by_side, union_all
+from hailyard.plans.scratch import materialize
 from hailyard.sources.tables import Tables
 
 
-def _overlap(analysis: str, database: DataFrame, extract: DataFrame, key: list[str]) -> DataFrame:
-    in_database, in_extract = F.col("in_database"), F.col("in_extract")
-    return (
-        database.select(*key, F.lit(True).alias("in_database"))
-        .join(extract.select(*key, F.lit(True).alias("in_extract")), key, "full")
-        .agg(
-            F.lit(analysis).alias("analysis"),
-            F.count_if(in_database & in_extract).alias("in_both"),
-            F.count_if(in_extract.isNull()).alias("database_only"),
-            F.count_if(in_database.isNull()).alias("extract_only"),
-        )
+def _tally(analysis: str, rows: DataFrame, in_database: Column, in_extract: Column) -> DataFrame:
+    return rows.agg(
+        F.lit(analysis).alias("analysis"),
+        F.count_if(in_database & in_extract).alias("in_both"),
+        F.count_if(in_database & ~in_extract).alias("database_only"),
+        F.count_if(~in_database & in_extract).alias("extract_only"),
     )
 
 
-def compare_definitions(tables: Tables) -> DataFrame:
-    """For each of the four analyses, how many findings both definitions share and how many only one has."""
+def _overlap(analysis: str, database: DataFrame, extract: DataFrame, key: list[str]) -> DataFrame:
+    first, second = database.select(*key, F.lit(1).alias("first")), extract.select(*key, F.lit(1).alias("second"))
+    return _tally(analysis, first.join(second, key, "full"), F.col("first").isNotNull(), F.col("second").isNotNull())
+
 
-    def churn_months() -> DataFrame:
-        monthly = churn.driver_monthly_trips(tables)
-        return _overlap("churn", churn.churn_risk(monthly), churn.churn_risk_observed(monthly), ["driver_id", "month"])
+def _churn_months(tables: Tables) -> DataFrame:
+    monthly = materialize(churn.driver_monthly_trips(tables).drop("driver_name"))
+    return _overlap("churn", churn.churn_risk(monthly), churn.churn_risk_observed(monthly), ["driver_id", "month"])
 
-    def vip_ids() -> DataFrame:
-        by_value = customers.spend_quartiles(customers.customer_spend(tables).drop("customer_name")).where("is_vip")
-        return _overlap("vip", customers.vip_customers(tables), by_value, ["customer_id"])
 
-    def fast_trips() -> DataFrame:
-        measured = speeds.trip_speeds(tables["trips"])
-        flagged = speeds.flag_speeds(measured).where("is_outlier")
-        return _overlap("speed", speeds.speed_outliers(measured), flagged, ["trip_id"])
+def _vip_ids(tables: Tables) -> DataFrame:
+    by_value = customers.spend_quartiles(customers.customer_spend(tables).drop("customer_name")).where("is_vip")
+    return _overlap("vip", customers.vip_customers(tables), by_value, ["customer_id"])
 
-    def lagged_hours() -> DataFrame:
-        observed = demand.demand_features_observed(demand.hourly_demand(tables).select("day", "hour", "trips"))
-        return _overlap("demand", demand.demand_features(tables), observed, ["day", "hour", "prev_hour_trips"])
 
-    return union_all(side_by_side(tables["trips"].sparkSession, [churn_months, vip_ids, fast_trips, lagged_hours]))
+def _fast_trips(tables: Tables) -> DataFrame:
+    """The two definitions differ only in their threshold, so one pass applies both."""
+    measured = speeds.trip_speeds(tables["trips"])
+    profile = speeds.SpeedProfile.of(measured)
+    return _tally("speed", measured, *(speeds.faster_than(profile.threshold(sample=of)) for of in (False, True)))
+
+
+def _lagged_hours(tables: Tables) -> DataFrame:
+    by_clock = materialize(demand.demand_features(tables).select("day", "hour", "trips", "prev_hour_trips"))
+    by_row = demand.demand_features_observed(by_clock.drop("prev_hour_trips"))
+    return _overlap("demand", by_clock, by_row, ["day", "hour", "prev_hour_trips"])
+
+
+def compare_definitions(tables: Tables) -> DataFrame:
+    """For each of the four analyses, how many findings both definitions share and how many only one has."""
+    comparisons = [partial(compare, tables) for compare in (_churn_months, _vip_ids, _fast_trips, _lagged_hours)]
+    return union_all(side_by_side(tables["trips"].sparkSession, comparisons))

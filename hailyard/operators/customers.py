@@ -1,7 +1,7 @@
 """Customer spend, segments and histories.
 
-Spend is summed map-side before it is shuffled, and every ranking runs in slices, so neither a company account nor the
-customer base as a whole ends up in one task.
+Spend is summed map-side before it is shuffled, rankings run in slices and quartile edges are found without a sort, so
+neither a company account nor the customer base as a whole ends up in one task.
 """
 
 from collections.abc import Iterable
@@ -18,6 +18,7 @@ from hailyard.functions.trips import is_completed
 from hailyard.plans.combine import sum_of
 from hailyard.plans.ordered import earlier_max, row_number, running_sum, scan
 from hailyard.plans.scratch import materialize
+from hailyard.plans.selection import ranked_values
 from hailyard.sources.tables import Tables
 
 # The label of the highest-spending quarter.
@@ -63,14 +64,6 @@ def vip_customers(tables: Tables, fraction: Number = "0.25") -> DataFrame:
     )
 
 
-def _ranked_values(customers: DataFrame, ranks: Iterable[int], **measures: Column) -> dict[tuple[str, int], Decimal]:
-    """For each measure and each of a few ranks, the exact value at that rank, counted from 1 for the lowest."""
-    wide = customers.select("customer_id", *(value.cast(TOTAL).alias(name) for name, value in measures.items()))
-    values = wide.unpivot("customer_id", list(measures), "measure", "value")
-    ranked = scan(values, ["value", "customer_id"], "measure", rank=row_number())
-    return {(row.measure, row.rank): row.value for row in ranked.where(F.col("rank").isin(list(ranks))).collect()}
-
-
 def _edges_below(value: Column, edges: Iterable[Decimal]) -> Column:
     return sum_of((value > edge).cast("int") for edge in edges)
 
@@ -83,7 +76,7 @@ def quartile_edges(spend: DataFrame) -> list[Decimal]:
         return []
     places = [divmod((count - 1) * quarter, 4) for quarter in QUARTERS]
     ranks = {below + step for below, _ in places for step in (1, 2)}
-    values = _ranked_values(spend, ranks, spend=F.col("total_spend"))
+    values = ranked_values(spend, ranks, spend=F.col("total_spend"))
     edges = []
     for below, quarters_on in places:
         lower, upper = values["spend", below + 1], values["spend", min(below + 2, count)]
@@ -159,7 +152,7 @@ def customer_rfm(tables: Tables) -> DataFrame:
 
     lower_is_better = {"r": F.col("recency_days"), "f": -F.col("frequency"), "m": -F.col("monetary")}
     ranks = [(count * quarter + 3) // 4 for quarter in QUARTERS if count]
-    edges = _ranked_values(scored, ranks, **lower_is_better)
+    edges = ranked_values(scored, ranks, **lower_is_better)
     quartiles = [
         (1 + _edges_below(value, (edges[name, rank] for rank in ranks))).alias(f"{name}_quartile")
         for name, value in lower_is_better.items()
@@ -168,11 +161,11 @@ def customer_rfm(tables: Tables) -> DataFrame:
 
 
 def customer_history(trips: DataFrame) -> DataFrame:
-    """Every trip with its number in the customer's history, the seconds since their last trip and their spend so far."""
+    """Every trip with its number in the customer's history, the seconds since the one before and the spend so far."""
     history = scan(
         trips.select("trip_id", "customer_id", "start_ts", F.when(is_completed(), F.col("final_fare")).alias("spend")),
         ["start_ts", "trip_id"],
-        "customer_id",
+        per=["customer_id"],
         trip_number=row_number(),
         previous_start=earlier_max("start_ts"),
         spend_to_date=running_sum("spend"),

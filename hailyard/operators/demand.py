@@ -14,14 +14,12 @@ from hailyard.functions.clock import (
     hour_at,
     hour_index,
     month_label,
-    within,
 )
 from hailyard.functions.money import mean, or_zero, ratio, total
 from hailyard.functions.trips import is_completed
 from hailyard.operators.drivers import with_driver
 from hailyard.operators.speeds import SpeedProfile, faster_than, with_speed
-from hailyard.plans.ordered import previous, row_number, scan
-from hailyard.plans.scratch import materialize
+from hailyard.plans.ordered import hours_in_order
 from hailyard.sources.layout import started_between
 from hailyard.sources.tables import Tables
 
@@ -111,16 +109,13 @@ def demand_features_observed(hourly: DataFrame) -> DataFrame:
 
     The earliest row has none and is left out. `time_index` numbers the rest, and `first_week` marks its first 168.
     """
-    numbered = scan(materialize(hourly), ["day", "hour"], number=row_number(), before=previous("trips"))
-    time_index = F.col("number") - 1
+    series = hours_in_order("day", "hour")
+    time_index = F.col("time_index")
     return (
-        numbered.where(time_index >= 1)
-        .select(
-            *hourly.columns,
-            F.col("before.trips").alias("prev_hour_trips"),
-            time_index.alias("time_index"),
-            (time_index <= HOURS_PER_WEEK).alias("first_week"),
-        )
+        hourly.withColumn("prev_hour_trips", F.lag("trips").over(series))
+        .withColumn("time_index", F.row_number().over(series).cast("long") - 1)
+        .withColumn("first_week", time_index <= HOURS_PER_WEEK)
+        .where(time_index >= 1)
         .orderBy("day", "hour")
     )
 
@@ -137,35 +132,67 @@ def every_hour(counts: DataFrame) -> range:
     return range(0) if first is None else range(first, last + 1)
 
 
-def gap_free_series(counts: DataFrame, hours: range, **neighbours: int) -> DataFrame:
-    """One row per hour of `hours` from counts keyed by `hour_index`, among them `trips`; empty hours count 0.
+def gap_free_series(counts: DataFrame) -> DataFrame:
+    """One row per hour from the first to the last `hour_index` of the counts, which are 0 in the hours added.
 
-    Each keyword adds a column with the trips of that many hours later, which is null beyond the ends.
+    `prev_hour_trips` and `next_hour_trips` give the `trips` of the neighbouring hours, null beyond the ends.
     """
-    index = F.col("hour_index")
-    series = counts.sparkSession.range(hours.start, hours.stop).toDF("hour_index")
-    series = series.join(counts, "hour_index", "left").fillna(0)
-    for name, step in neighbours.items():
-        neighbour = counts.select((index - step).alias("hour_index"), F.col("trips").alias(name))
-        in_series = within(hours, index + step)
-        series = series.join(neighbour, "hour_index", "left").withColumn(name, F.when(in_series, or_zero(name)))
-    return series
+    index, hours_later = F.col("hour_index"), F.col("hours_later")
+    gap = or_zero(F.lead(index).over(hours_in_order()) - index - 1)
+    return (
+        counts.withColumn("gap", gap)
+        .withColumn("hours_later", F.explode(F.sequence(F.lit(0), "gap")))
+        .select(
+            (index + hours_later).alias("hour_index"),
+            *(F.when(hours_later == 0, F.col(name)).otherwise(0).alias(name) for name in counts.drop(index).columns),
+        )
+        .withColumn("prev_hour_trips", F.lag("trips").over(hours_in_order()))
+        .withColumn("next_hour_trips", F.lead("trips").over(hours_in_order()))
+    )
+
+
+def trips_per_hour(trips: DataFrame) -> DataFrame:
+    """The `gap_free_series` of all completed trips."""
+    hours = trips.where(is_completed()).groupBy(hour_index("start_ts").alias("hour_index"))
+    return gap_free_series(hours.agg(F.count("*").alias("trips")))
 
 
 def clean_demand_series(trips: DataFrame, k: float = 2) -> DataFrame:
     """Completed trips per clock hour without gaps and without speed outliers, with the hour before and after."""
     measured = with_speed(trips)
-    is_outlier = faster_than(SpeedProfile.of(measured).threshold(k))
-    counts = materialize(
-        measured.groupBy(hour_index("start_ts").alias("hour_index")).agg(
-            F.count_if(~is_outlier).alias("trips"), F.count_if(is_outlier).alias("removed_trips")
-        )
+    is_outlier = F.col("is_outlier")
+    counts = (
+        measured.withColumn("is_outlier", faster_than(SpeedProfile.of(measured).threshold(k)))
+        .groupBy(hour_index("start_ts").alias("hour_index"))
+        .agg(F.count_if(~is_outlier).alias("trips"), F.count_if(is_outlier).alias("removed_trips"))
     )
-    return gap_free_series(counts, every_hour(counts), prev_hour_trips=-1, next_hour_trips=1).select(
+    return gap_free_series(counts).select(
         *day_and_hour(), day_of_week(), "trips", "removed_trips", "prev_hour_trips", "next_hour_trips"
     )
 
 
+def weekly_demand_profile(trips: DataFrame) -> DataFrame:
+    """The seasonal pattern of demand: mean, lowest and highest completed trips in each hour of the week.
+
+    Empty hours count as 0. `seasonal_index` is the mean over that of all hours, so 1.5 is half again as busy as usual.
+    """
+    whole_week = Window.partitionBy()
+    overall_mean = ratio(F.sum("total_trips").over(whole_week), F.sum("weeks").over(whole_week))
+    return (
+        trips_per_hour(trips)
+        .groupBy(day_of_week(), hour_at(F.col("hour_index")).alias("hour"))
+        .agg(
+            F.count("*").alias("weeks"),
+            F.sum("trips").alias("total_trips"),
+            mean("trips").alias("avg_trips"),
+            F.min("trips").alias("min_trips"),
+            F.max("trips").alias("max_trips"),
+        )
+        .withColumn("seasonal_index", F.col("avg_trips") / overall_mean)
+        .orderBy("day_of_week", "hour")
+    )
+
+
 def campaign_lift(trips: DataFrame, first_day: date, last_day: date, baseline_days: int = 28) -> DataFrame:
     """For each hour of the day, completed trips during a campaign against those of the days just before it.
 

@@ -1,19 +1,19 @@
 """How the fleet is used, and when and where it is needed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import day_and_hour, hour_index, month_label, month_of
 from hailyard.functions.money import or_zero, ratio, total
 from hailyard.functions.trips import has_position, is_cancelled, is_closed, is_completed, map_cell, was_driven
 from hailyard.operators.drivers import with_scores
-from hailyard.plans.ordered import earlier_max, row_number, running_sum, scan
+from hailyard.plans.ordered import earlier_max, hours_in_order, row_number, scan
 from hailyard.plans.scratch import materialize
 from hailyard.sources.tables import Tables
 
 
 def vehicle_type_report(tables: Tables) -> DataFrame:
-    """Completed and cancelled trips by vehicle type and month, with what the completed ones drove, earned and scored."""
+    """Completed and cancelled trips by vehicle type and month, and the completed ones' km, revenue and rating."""
     measures = ("distance_km", "final_fare", "score_sum", "scores")
     per_vehicle = (
         with_scores(tables["trips"].where(is_closed()), tables["ratings"])
@@ -47,7 +47,7 @@ def vehicle_performance(tables: Tables) -> DataFrame:
     driven = tables["trips"].where(was_driven()).select("vehicle_id", "trip_id", "start_ts", "end_ts", "final_fare")
     added_time = F.greatest("end_ts", "busy_until") - F.greatest("start_ts", "busy_until")
     use = (
-        scan(driven, ["start_ts", "trip_id"], "vehicle_id", busy_until=earlier_max("end_ts"))
+        scan(driven, ["start_ts", "trip_id"], per=["vehicle_id"], busy_until=earlier_max("end_ts"))
         .groupBy("vehicle_id")
         .agg(
             F.count("*").alias("trips"),
@@ -65,36 +65,59 @@ def vehicle_performance(tables: Tables) -> DataFrame:
     )
 
 
-def fleet_need(trips: DataFrame) -> DataFrame:
-    """Per clock hour, the trips that start in it, that are under way in it, and the most under way at one moment.
+def _traffic_by_hour(trips: DataFrame) -> DataFrame:
+    """What the starts and ends within each clock hour do to the number of trips under way.
 
-    This is a sweep over the moments at which trips start or end. Between two such moments nothing changes, so each
-    stretch tells all hours that it touches how many trips had started and ended by then.
+    `net` is the change over the whole hour and `top` the highest that it gets on the way. `gone` counts the trips that
+    end on the stroke of the hour. The window runs over one row per second, however many trips share it.
     """
-    starts, ends = F.col("starts"), F.col("ends")
-    moments = materialize(
+    moment, starts, ends = F.col("moment"), F.col("starts"), F.col("ends")
+    so_far = Window.partitionBy("hour_index").orderBy(moment).rowsBetween(Window.unboundedPreceding, 0)
+    on_the_stroke = F.hour(moment - F.expr("INTERVAL 1 MICROSECOND")) != F.hour(moment)
+    return (
         trips.where(was_driven())
         .select(F.posexplode(F.array("start_ts", "end_ts")).alias("is_end", "moment"))
-        .groupBy("moment")
+        .groupBy(moment)
         .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
-    )
-    swept = scan(moments, ["moment"], since=earlier_max("moment"), started=running_sum(starts), ended=running_sum(ends))
-    stretches = swept.select(
-        hour_index("since").alias("first_hour"),
-        hour_index(F.col("moment") - F.expr("INTERVAL 1 MICROSECOND")).alias("last_hour"),
-        (F.col("started") - starts).alias("started"),
-        (F.col("ended") - ends).alias("ended"),
-    )
-    under_way = F.col("started") - F.col("ended")
-    busy_hours = (
-        stretches.where(under_way > 0)
-        .withColumn("hour_index", F.explode(F.sequence("first_hour", "last_hour")))
+        .withColumn("hour_index", hour_index(moment))
+        .withColumn("rise", F.sum(starts - ends).over(so_far))
         .groupBy("hour_index")
-        .agg((F.max("started") - F.min("ended")).alias("active_trips"), F.max(under_way).alias("peak_concurrent"))
+        .agg(
+            F.sum(starts).alias("started"),
+            F.sum(starts - ends).alias("net"),
+            F.max("rise").alias("top"),
+            F.min(moment).alias("moment"),
+            F.min_by(ends, moment).alias("ends"),
+        )
+        .select("hour_index", "started", "net", "top", F.when(on_the_stroke, ends).otherwise(0).alias("gone"))
     )
-    started = moments.groupBy(hour_index("moment").alias("hour_index")).agg(F.sum(starts).alias("starts"))
-    return busy_hours.join(started, "hour_index", "left").select(
-        *day_and_hour(), or_zero(starts).alias("started_trips"), "active_trips", "peak_concurrent"
+
+
+def fleet_need(trips: DataFrame) -> DataFrame:
+    """Per clock hour, the trips that start in it, that are under way in it, and the most under way at one moment.
+
+    Each hour is swept on its own, and a running sum over the hours supplies the trips carried into it. Hours in which
+    nothing starts or ends just keep the trips left over from the last one that had a change.
+    """
+    index, left_over = F.col("hour_index"), F.col("left_over")
+    carried_in = left_over - F.col("net")
+    at_opening = carried_in - F.col("gone")
+    is_quiet = F.col("hours_later") > 0
+    next_change = F.lead(index).over(hours_in_order())
+    return (
+        _traffic_by_hour(trips)
+        .withColumns({"left_over": F.sum("net").over(hours_in_order()), "until": F.coalesce(next_change - 1, index)})
+        .withColumn("hours_later", F.explode(F.sequence(F.lit(0), F.col("until") - index)))
+        .withColumn("hour_index", index + F.col("hours_later"))
+        .select(
+            *day_and_hour(),
+            F.when(is_quiet, 0).otherwise(F.col("started")).alias("started_trips"),
+            F.when(is_quiet, left_over).otherwise(at_opening + F.col("started")).alias("active_trips"),
+            F.when(is_quiet, left_over)
+            .otherwise(F.greatest(at_opening, carried_in + F.col("top")))
+            .alias("peak_concurrent"),
+        )
+        .where(F.col("active_trips") > 0)
     )
 
 
@@ -115,5 +138,5 @@ def zone_demand(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
         .agg(F.sum(1 - F.col("is_dropoff")).alias("pickups"), F.sum("is_dropoff").alias("dropoffs"))
         .withColumn("shortfall", F.col("pickups") - F.col("dropoffs"))
     )
-    ranked = scan(cells, [-F.col("pickups"), "cell_lat", "cell_lon"], "hour", demand_rank=row_number())
+    ranked = scan(cells, [-F.col("pickups"), "cell_lat", "cell_lon"], per=["hour"], demand_rank=row_number())
     return ranked.withColumn("demand_rank", F.col("demand_rank").cast("int"))

@@ -1,16 +1,15 @@
-"""What becomes of the rows of the intake feeds that don't map straight onto one table, and which ids new rows get."""
+"""What becomes of incoming rows that don't map straight onto one table: people, scores and whole batches."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.money import or_zero
 from hailyard.functions.trips import is_completed
+from hailyard.operators.drivers import with_driver
 from hailyard.operators.rules import ACCEPTED, Sent, is_accepted, is_valid_score, judge, refuse_duplicates
 from hailyard.plans.combine import any_of, union_all
 from hailyard.plans.lookup import lookup, narrowed
-from hailyard.plans.ordered import row_number, scan
 from hailyard.plans.scratch import materialize
 from hailyard.sources.schemas import CUSTOMERS, DRIVERS, RATINGS
 from hailyard.sources.tables import Tables
@@ -18,19 +17,14 @@ from hailyard.sources.tables import Tables
 # For each kind of registration, its table and the column there that takes `joined_on`.
 PERSON_KINDS = {"driver": (DRIVERS, "hire_date"), "customer": (CUSTOMERS, "signup_date")}
 
+# The fields that every registration has, and those that only a driver's has.
+PERSON_FIELDS = (*CUSTOMERS.values[:-1], replace(CUSTOMERS["signup_date"], name="joined_on"))
+DRIVER_ONLY_FIELDS = (DRIVERS["license"], DRIVERS["status"])
+
 # The outcome of a valid row that is refused because another row of its batch is invalid.
 BATCH_REJECTED = "batch"
 
 
-def assign_ids(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add `key`: consecutive ids in `order`, starting after the highest one in `stored`.
-
-    The same rows always get the same ids, however they are partitioned, so a retried job repeats its numbering.
-    """
-    highest = stored.agg(or_zero(F.max(key))).scalar()
-    return scan(rows, order, _position=row_number()).withColumn(key, highest + F.col("_position")).drop("_position")
-
-
 def registrations(people: DataFrame, kind: str) -> DataFrame:
     """The registrations of one kind, with the date under its name in that kind's table."""
     _, date_column = PERSON_KINDS[kind]
@@ -44,16 +38,15 @@ def judge_people(people: DataFrame, tables: Tables) -> DataFrame:
         for kind, (table, date_column) in PERSON_KINDS.items()
     ]
     unknown = people.where(~F.col("kind").isin(*PERSON_KINDS).eqNullSafe(True))
-    common = [Sent(people, field, "joined_on" if field.name == "signup_date" else None) for field in CUSTOMERS.values]
-    outcome = F.when(any_of(map(Sent.is_missing, common)), "required").otherwise("domain")
+    is_incomplete = any_of(Sent.of(people, field).is_missing() for field in PERSON_FIELDS)
+    outcome = F.when(is_incomplete, "required").otherwise("domain")
     return union_all([*known, unknown.withColumn("outcome", outcome)])
 
 
 def _with_trip(scores: DataFrame, tables: Tables) -> DataFrame:
     """Add the `status`, `customer_id` and `driver_id` of the scored trip; null if it or its vehicle is missing."""
     trips = narrowed(tables["trips"].select("trip_id", "customer_id", "vehicle_id", "status"), scores, "trip_id")
-    owners = tables["vehicles"].select("vehicle_id", "driver_id")
-    owned = lookup(trips, owners, "vehicle_id", "inner", spread_by="trip_id").drop("vehicle_id")
+    owned = with_driver(trips, tables["vehicles"]).drop("vehicle_id")
     return lookup(scores, owned, "trip_id", spread_by="intake_id")
 
 

@@ -1,11 +1,11 @@
 """Deleting and renumbering rows without breaking the references between tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.money import or_zero
 from hailyard.plans.chains import chain_ends
-from hailyard.plans.combine import union_all
+from hailyard.plans.combine import sum_of, union_all
 from hailyard.plans.lookup import lookup, narrowed
 from hailyard.plans.scratch import materialize
 from hailyard.sources.schemas import CUSTOMERS, DRIVERS, RATINGS, TRIPS, VEHICLES, Table, children_of
@@ -15,8 +15,16 @@ from hailyard.sources.tables import Tables
 REQUESTABLE = (DRIVERS, VEHICLES, CUSTOMERS, TRIPS)
 LINKED = (*REQUESTABLE, RATINGS)
 
-# Children go first, so that deleting them frees their parents for the next stage.
-DELETION_STAGES = ((TRIPS,), (VEHICLES, CUSTOMERS), (DRIVERS,))
+
+def followers_of(table: Table) -> list[Table]:
+    """The tables whose rows are deleted along with the row of `table` that they refer to."""
+    return [child for child in children_of(table) if child[table.key].deleted_with_parent]
+
+
+def _sightings(key: list[str], **roles: DataFrame) -> DataFrame:
+    """How often each key occurs in each of several frames. One aggregate replaces the joins and absorbs hot keys."""
+    tagged = union_all(rows.select(*key, F.lit(role).alias("role")) for role, rows in roles.items())
+    return tagged.groupBy(key).agg(*(F.count_if(F.col("role") == role).alias(role) for role in roles))
 
 
 def remaining_rows(rows: DataFrame, table: Table, outcomes: DataFrame) -> DataFrame:
@@ -25,60 +33,35 @@ def remaining_rows(rows: DataFrame, table: Table, outcomes: DataFrame) -> DataFr
     return rows.join(gone.select(F.col("row_id").alias(table.key)), table.key, "left_anti")
 
 
-def _deletions_from(table: Table, deletes: DataFrame, tables: Tables) -> DataFrame:
-    key = table.key
-    named = deletes.select(key).dropna()
-
-    def evidence(rows: DataFrame, role: str) -> DataFrame:
-        return narrowed(rows.select(key), named, key).withColumn("role", F.lit(role))
-
-    def report(rows: DataFrame, of: Table, outcome: object, blockers: object) -> DataFrame:
-        return rows.select(
-            F.lit(of.name).alias("table_name"),
-            F.col(of.key).alias("row_id"),
-            F.lit(outcome).alias("outcome"),
-            F.lit(blockers).cast("long").alias("blockers"),
-        )
-
-    blocking = [child for child in children_of(table) if not child[key].deleted_with_parent]
-    sightings = union_all(
-        [
-            named.withColumn("role", F.lit("named")),
-            evidence(tables[table.name], "stored"),
-            *(evidence(tables[child.name], "blockers") for child in blocking),
-        ]
+def _deletion_report(rows: DataFrame, table: Table, outcome: Column | str, blockers: Column | int) -> DataFrame:
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.col(table.key).alias("row_id"),
+        F.lit(outcome).alias("outcome"),
+        F.lit(blockers).cast("long").alias("blockers"),
     )
-    counts = (
-        sightings.groupBy(key)
-        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("named", "stored", "blockers")))
-        .where(F.col("named") > 0)
-    )
-    is_found, blockers = F.col("stored") > 0, F.col("blockers")
-    outcome = F.when(~is_found, "not_found").when(blockers > 0, "blocked").otherwise("deleted")
-    reports = [report(counts, table, outcome, F.when(is_found, blockers).otherwise(0))]
 
-    deleted = counts.where(outcome == "deleted").select(key)
-    for child in children_of(table):
-        if child not in blocking:
-            followers = lookup(tables[child.name], deleted, key, "left_semi", spread_by=child.key)
-            reports.append(report(followers, child, "cascaded", 0))
-    return union_all(reports)
 
+def deletion_outcomes(requests: DataFrame, table: Table, tables: Tables) -> DataFrame:
+    """What becomes of each row of `table` that a delete request names: `deleted`, `not_found` or `blocked`.
 
-def deletion_outcomes(requests: DataFrame, tables: Tables) -> DataFrame:
-    """What becomes of each row that a delete request names: `deleted`, `not_found`, or `blocked` by so many rows.
-
-    A row is blocked while other rows refer to it. The exception is a trip's rating, which is `cascaded` with the trip.
+    A row is blocked while other rows, its `blockers`, refer to it. The exception is a trip's rating, which is listed
+    as `cascaded` with the trip.
     """
-    deletes = requests.where(F.col("kind") == "delete")
-    remaining, stages = {table.name: tables[table.name] for table in LINKED}, []
-    for stage in DELETION_STAGES:
-        outcomes = materialize(union_all(_deletions_from(table, deletes, remaining) for table in stage))
-        stages.append(outcomes)
-        followers = [child for table in stage for child in children_of(table) if child[table.key].deleted_with_parent]
-        for table in (*stage, *followers):
-            remaining[table.name] = remaining_rows(remaining[table.name], table, outcomes)
-    return union_all(stages)
+    key, followers = table.key, followers_of(table)
+    named = requests.where(F.col("kind") == "delete").select(key).dropna()
+    referrers = [child.name for child in children_of(table) if child not in followers]
+    holders = {name: narrowed(tables[name].select(key), named, key) for name in (table.name, *referrers)}
+    counts = _sightings([key], named=named, **holders).where(F.col("named") > 0)
+
+    is_found, blockers = F.col(table.name) > 0, sum_of(map(F.col, referrers))
+    outcome = F.when(~is_found, "not_found").when(blockers > 0, "blocked").otherwise("deleted")
+    reports = [_deletion_report(counts, table, outcome, F.when(is_found, blockers).otherwise(0))]
+    for child in followers:
+        candidates = narrowed(tables[child.name].select(child.key, key), named, key)
+        gone = lookup(candidates, counts.where(outcome == "deleted"), key, "left_semi", spread_by=child.key)
+        reports.append(_deletion_report(gone, child, "cascaded", 0))
+    return union_all(reports)
 
 
 def rekey_outcomes(requests: DataFrame, tables: Tables) -> DataFrame:
@@ -87,24 +70,27 @@ def rekey_outcomes(requests: DataFrame, tables: Tables) -> DataFrame:
     It is `applied` unless its old id is `not_found`, its new id is `taken`, or it shares either id with another
     request (`conflict`). All are judged against the stored keys, so chains of renumberings aren't followed.
     """
+    asked = [F.struct(F.lit(t.key), F.col(t.key).alias("old"), F.col(f"new_{t.key}").alias("new")) for t in REQUESTABLE]
     rekeys = requests.where(F.col("kind") == "rekey")
-    verdicts = []
-    for table in REQUESTABLE:
-        pairs = rekeys.select(F.col(table.key).alias("old_id"), F.col(f"new_{table.key}").alias("new_id")).dropna()
-        judged = distinct = pairs.distinct()
-        for side, other in (("old_id", "new_id"), ("new_id", "old_id")):
-            stored = tables[table.name].select(F.col(table.key).alias(side), F.lit(True).alias(f"{side}_stored"))
-            uses = distinct.groupBy(side).agg(F.count("*").alias(f"{side}_uses"))
-            for facts in (stored, uses):
-                judged = lookup(judged, facts, side, spread_by=other, keys_of=pairs)
-        outcome = (
-            F.when(F.col("old_id_stored").isNull(), "not_found")
-            .when(F.col("new_id_stored"), "taken")
-            .when((F.col("old_id_uses") > 1) | (F.col("new_id_uses") > 1), "conflict")
-            .otherwise("applied")
-        )
-        verdicts.append(judged.select(F.lit(table.key).alias("key"), "old_id", "new_id", outcome.alias("outcome")))
-    return union_all(verdicts)
+    pairs = materialize(rekeys.select(F.inline(F.array(*asked))).toDF("key", "old_id", "new_id").dropna().distinct())
+
+    as_old, as_new = (pairs.select("key", F.col(side).alias("id")) for side in ("old_id", "new_id"))
+    stored = union_all(tables[t.name].select(F.lit(t.key).alias("key"), F.col(t.key).alias("id")) for t in REQUESTABLE)
+    stored = narrowed(stored, as_old.union(as_new), ["key", "id"])
+    uses = _sightings(["key", "id"], as_old=as_old, as_new=as_new, stored=stored)
+    uses = materialize(uses.where(F.col("as_old") + F.col("as_new") > 0))
+
+    judged = pairs
+    for side, other in (("old", "new"), ("new", "old")):
+        facts = uses.select("key", F.col("id").alias(f"{side}_id"), F.struct("as_old", "as_new", "stored").alias(side))
+        judged = lookup(judged, facts, ["key", f"{side}_id"], spread_by=f"{other}_id", keys_of=pairs)
+    outcome = (
+        F.when(F.col("old.stored") == 0, "not_found")
+        .when(F.col("new.stored") > 0, "taken")
+        .when((F.col("old.as_old") > 1) | (F.col("new.as_new") > 1), "conflict")
+        .otherwise("applied")
+    )
+    return judged.select(*pairs.columns, outcome.alias("outcome"))
 
 
 def _with_new_keys(rows: DataFrame, table: Table, outcomes: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -4,74 +4,82 @@ Each check lists `table_name, rule, column_name, row_id` per violation, some wit
 row's first column. Redelivered feed rows count once; they are merged after filtering, when few rows are left.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import elapsed_seconds
+from hailyard.functions.money import or_zero
 from hailyard.functions.text import is_email
 from hailyard.functions.trips import ends_too_early
-from hailyard.operators.intake import PERSON_KINDS
-from hailyard.operators.rules import OMITTED, Sent, is_valid_score, unique_key
+from hailyard.operators.intake import DRIVER_ONLY_FIELDS, PERSON_FIELDS, PERSON_KINDS
+from hailyard.operators.rules import (
+    DOMAIN_RULES,
+    OMITTED,
+    Check,
+    Sent,
+    is_valid_score,
+    read_sent,
+    reference_checks,
+    row_checks,
+    unique_key,
+)
 from hailyard.plans.combine import union_all
 from hailyard.plans.lookup import lookup
-from hailyard.sources.schemas import DRIVERS, FEEDS, RATINGS, TABLES, TEXT, TRIPS, VEHICLES, Field, Table
+from hailyard.sources.schemas import FEEDS, RATINGS, TABLES, TEXT, TRIPS, VEHICLES, Field, Table
 from hailyard.sources.tables import Tables
 
+PERSON_KIND = Field("kind", "kind", TEXT, required=False, allowed=tuple(PERSON_KINDS))
+
 # The fields that the columns of each intake feed are checked against.
 INTAKE_FIELDS = {
     "trip_intake": TRIPS.values,
     "rating_intake": (RATINGS["trip_id"], RATINGS["score"]),
-    "person_intake": (
-        Field("kind", "kind", TEXT, required=False, allowed=tuple(PERSON_KINDS)),
-        *(replace(field, name="joined_on") if field.name == "hire_date" else field for field in DRIVERS.values),
-    ),
+    "person_intake": (PERSON_KIND, *PERSON_FIELDS),
     "vehicle_intake": VEHICLES.values,
 }
-DRIVER_ONLY = ("license", "status")
 
 
 def _report(rows: DataFrame, name: str, rule: Column | str, column: Column | str, *details: Column) -> DataFrame:
-    violations = rows.select(
+    found = rows.select(
         F.lit(name).alias("table_name"),
         F.lit(rule).alias("rule"),
         F.lit(column).alias("column_name"),
         F.col(rows.columns[0]).alias("row_id"),
         *details,
     )
-    return violations.distinct() if name in FEEDS else violations
+    return found.distinct() if name in FEEDS else found
 
 
-def _check_columns(
-    tables: Tables, feeds: Iterable[str], test: Callable[[Sent], tuple[str, Column] | None]
-) -> Iterator[DataFrame]:
-    """Report every column of each feed in one scan. `test` gives a column's rule and when it is broken, or None."""
-    for name in feeds:
-        rows, findings = tables[name], []
-        for field in INTAKE_FIELDS[name]:
-            if check := test(Sent(rows, field)):
-                rule, broken = check
-                if name == "person_intake" and field.name in DRIVER_ONLY:
-                    broken &= F.col("kind") == "driver"
-                findings.append(F.when(broken, F.lit([rule, field.name])))
-        found = rows.select("intake_id", F.explode(F.array(*findings)).alias("finding")).dropna()
-        yield _report(found, name, F.col("finding")[0], F.col("finding")[1])
+def violations(rows: DataFrame, name: str, checks: Iterable[Check]) -> DataFrame:
+    """Every failure of these checks among the rows of the table or feed `name`, found in one scan."""
+    findings = F.array(*(F.when(check.is_broken, F.lit([check.rule, check.column])) for check in checks))
+    found = rows.select(rows.columns[0], F.explode(findings).alias("finding")).where(F.col("finding").isNotNull())
+    return _report(found, name, F.col("finding")[0], F.col("finding")[1])
 
 
-def check_required(tables: Tables) -> DataFrame:
-    """Required values that incoming rows leave null, or omit where there is no default. Empty text is a value."""
+def _intake_violations(rows: DataFrame, feed: str, rules: Collection[str]) -> DataFrame:
+    def checks_of(fields: Iterable[Field]) -> list[Check]:
+        return [check for field in fields for check in Sent.of(rows, field).checks() if check.rule in rules]
+
+    checks = checks_of(INTAKE_FIELDS[feed])
+    if feed == "person_intake":
+        is_driver = F.col("kind") == "driver"
+        checks += [Check(rule, column, is_driver & broken) for rule, column, broken in checks_of(DRIVER_ONLY_FIELDS)]
+    return violations(rows, feed, checks)
 
-    def missing(sent: Sent) -> tuple[str, Column] | None:
-        return ("required", sent.is_missing()) if sent.field.required else None
 
-    return union_all(_check_columns(tables, INTAKE_FIELDS, missing))
+def check_required(tables: Tables) -> DataFrame:
+    """Required values that incoming rows leave null, or omit where there is no default. Empty text is a value."""
+    return union_all(_intake_violations(tables[feed], feed, ["required"]) for feed in INTAKE_FIELDS)
 
 
 def check_domains(tables: Tables) -> DataFrame:
     """Incoming text that is outside its allowed set (`enum`), too long (`length`) or unfit for its `type`."""
-    return union_all(_check_columns(tables, ("trip_intake", "person_intake", "vehicle_intake"), Sent.domain_rule))
+    feeds = ("trip_intake", "person_intake", "vehicle_intake")
+    return union_all(_intake_violations(tables[feed], feed, DOMAIN_RULES) for feed in feeds)
 
 
 def check_emails(tables: Tables) -> DataFrame:
@@ -98,7 +106,7 @@ def check_trip_times(tables: Tables) -> DataFrame:
     intake = tables["trip_intake"]
     sources = {
         "trips": tables["trips"],
-        "trip_intake": intake.withColumns({n: Sent(intake, TRIPS[n]).converted for n in ("start_ts", "end_ts")}),
+        "trip_intake": intake.withColumns({n: Sent.of(intake, TRIPS[n]).converted for n in ("start_ts", "end_ts")}),
         "trip_changes": tables["trip_changes"].select("change_id", "new_row.start_ts", "new_row.end_ts"),
     }
     early_by = elapsed_seconds(F.col("end_ts"), F.col("start_ts")).alias("seconds_early")
@@ -118,7 +126,8 @@ def _clashes(table: Table, column: str, stored: DataFrame, feed: str, incoming:
         for name, rows in ((table.name, stored), (feed, incoming))
     )
     repeated = pool.groupBy("value").agg(F.count("*").alias("clash_size")).where(F.col("clash_size") > 1)
-    return lookup(pool, repeated, "value", "inner", spread_by="row_id").drop("value")
+    values = stored.select(value).union(incoming.select(value))
+    return lookup(pool, repeated, "value", "inner", spread_by="row_id", keys_of=values).drop("value")
 
 
 def check_unique(tables: Tables) -> DataFrame:
@@ -145,3 +154,39 @@ def check_references(tables: Tables) -> DataFrame:
             orphans = lookup(children, parents, field.name, "left_anti", spread_by=table.key)
             reports.append(_report(orphans, table.name, "reference", field.name, F.col(field.name).alias("missing_id")))
     return union_all(reports)
+
+
+def _score(rule: str, column: str, broken_rows: Column) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), broken_rows.alias("violations"))
+
+
+def _row_rule_scores(table: Table, tables: Tables) -> DataFrame:
+    """All rules but uniqueness in one aggregate. Rows are checked before the joins, so that no text is shuffled."""
+    rows, sent = read_sent(tables[table.name], table.fields)
+    own = row_checks({name: replace(column, omitted=F.lit(False)) for name, column in sent.items()})
+    flags = {f"_{rule}_{column}": is_broken for rule, column, is_broken in own}
+    joined, references = reference_checks(rows.withColumns(flags), table, tables, spread_by=table.key)
+    checks = [*(check._replace(is_broken=F.col(flag)) for check, flag in zip(own, flags)), *references]
+    scores = (_score(rule, column, F.count_if(is_broken)) for rule, column, is_broken in checks)
+    return joined.agg(F.count("*").alias("checked_rows"), F.array(*scores).alias("scores"))
+
+
+def _uniqueness_score(rows: DataFrame, field: Field) -> DataFrame:
+    sharing = F.col("count")
+    clashing = or_zero(F.sum(F.when(F.col("value").isNotNull() & (sharing > 1), sharing)))
+    scores = F.array(_score("unique", field.name, clashing))
+    counts = rows.groupBy(unique_key(F.col(field.name), field).alias("value")).count()
+    return counts.agg(or_zero(F.sum(sharing)).alias("checked_rows"), scores.alias("scores"))
+
+
+def quality_scorecard(tables: Tables) -> DataFrame:
+    """For every rule of the six stored tables, repeated keys included, how many rows were checked and break it.
+
+    Bulk loads run with the checks off, so this tells what the tables can be trusted for. Rules that hold show 0.
+    """
+    cards = []
+    for name, table in TABLES.items():
+        unique = [field for field in table.fields if field.unique or field.name == table.key]
+        scores = union_all([_row_rule_scores(table, tables), *(_uniqueness_score(tables[name], f) for f in unique)])
+        cards.append(scores.select(F.lit(name).alias("table_name"), F.inline("scores"), "checked_rows"))
+    return union_all(cards)

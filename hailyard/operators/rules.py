@@ -5,11 +5,15 @@ already typed. A column that is absent, or holds the text `DEFAULT`, was left ou
 An explicit null stays null, and a null breaks no rule but `required`.
 """
 
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.functions.clock import moment
 from hailyard.functions.text import fold, is_email, parse
 from hailyard.plans.combine import any_of, sum_of
 from hailyard.plans.lookup import lookup, narrowed
@@ -27,11 +31,30 @@ FIRST_YEAR, LAST_YEAR = 1901, 2155
 # In these columns the text DEFAULT is only text.
 FREE_TEXT = ("comment",)
 
+# The reasons for refusing a row on its own, the most basic first, and the rules behind each.
+DOMAIN_RULES = ("enum", "length", "type")
+REASONS = {
+    "required": ("required",),
+    "domain": DOMAIN_RULES,
+    "email": ("email",),
+    "score": ("score",),
+    "reference": ("reference",),
+    "time_order": ("time_order",),
+}
+
 
 class RuleViolation(ValueError):
     """Rows that had to be valid as a whole break a rule."""
 
 
+class Check(NamedTuple):
+    """One rule as it applies to one column."""
+
+    rule: str
+    column: str
+    is_broken: Column
+
+
 def is_valid_score(score: Column) -> Column:
     return score.between(LOWEST_SCORE, HIGHEST_SCORE)
 
@@ -40,14 +63,6 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def moment(when: datetime | None) -> Column:
-    """A time that Spark can cast to either timestamp type without the session zone; by default, the present."""
-    when = when or datetime.now().astimezone().replace(microsecond=0)
-    if when.tzinfo is None:
-        raise ValueError(f"The time {when} needs a time zone")
-    return F.lit(when.isoformat())
-
-
 def _converted(sent: Column, is_text: bool, field: Field) -> Column:
     value = parse(sent, field.type) if is_text and field.type != TEXT else sent.try_cast(field.type)
     if field.type == YEAR:
@@ -56,20 +71,26 @@ def _converted(sent: Column, is_text: bool, field: Field) -> Column:
     return value
 
 
+@dataclass(frozen=True)
 class Sent:
-    """One field of a table as it was sent in `rows`."""
-
-    def __init__(self, rows: DataFrame, field: Field, column: str | None = None):
-        column = column or field.name
-        kind = dict(rows.dtypes).get(column)
-        self.field = field
-        self.raw = F.col(column) if kind else F.lit(None).cast(field.type)
-        self.converted = _converted(self.raw, kind == "string", field)
-        if kind == "string" and field.name not in FREE_TEXT:
-            self.omitted = self.raw.eqNullSafe(OMITTED)
-        else:
-            self.omitted = F.lit(kind is None)
-        self.given = self.raw.isNotNull() & ~self.omitted
+    """One field as it was sent: its `raw` value, that value `converted` or else null, and whether it was `omitted`."""
+
+    field: Field
+    raw: Column
+    converted: Column
+    omitted: Column
+    may_not_convert: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, field: Field) -> "Sent":
+        if field.name not in rows.columns:
+            nothing = F.lit(None).cast(field.type)
+            return cls(field, nothing, nothing, omitted=F.lit(True), may_not_convert=False)
+        raw, kind = F.col(field.name), rows.schema[field.name].dataType
+        omitted = raw.eqNullSafe(OMITTED) if kind == TEXT and field.name not in FREE_TEXT else F.lit(False)
+        may_not_convert = kind != field.type or field.type == YEAR
+        converted = _converted(raw, kind == TEXT, field) if may_not_convert else raw
+        return cls(field, raw, converted, omitted, may_not_convert)
 
     def value(self, now: datetime | None = None) -> Column:
         """The value to store: the default if omitted, and null if it doesn't convert."""
@@ -78,15 +99,52 @@ class Sent:
 
     def is_missing(self) -> Column:
         """Null, or omitted with no default to stand in."""
-        return ~self.given if self.field.default is None else self.raw.isNull() & ~self.omitted
+        return F.when(self.omitted, self.field.default is None).otherwise(self.raw.isNull())
+
+    def fails_to_convert(self) -> Column:
+        return self.converted.isNull() & self.raw.isNotNull() & ~self.omitted
+
+    def checks(self) -> Iterable[Check]:
+        """The rules that the field's definition states."""
+        field = self.field
+        if field.required:
+            yield Check("required", field.name, self.is_missing())
+        if field.allowed:
+            yield Check("enum", field.name, ~self.omitted & ~self.raw.isin(*field.allowed))
+        if field.max_length:
+            yield Check("length", field.name, ~self.omitted & (F.length(self.raw) > field.max_length))
+        if self.may_not_convert:
+            yield Check("type", field.name, self.fails_to_convert())
+
+
+def read_sent(rows: DataFrame, fields: Iterable[Field]) -> tuple[DataFrame, dict[str, Sent]]:
+    """The rows with each field's conversion as `_<name>`, so that text is parsed once, and the fields by name."""
+    sent = {field.name: Sent.of(rows, field) for field in fields}
+    converted = rows.withColumns({f"_{name}": column.converted for name, column in sent.items()})
+    return converted, {name: replace(column, converted=F.col(f"_{name}")) for name, column in sent.items()}
+
+
+def row_checks(sent: Mapping[str, Sent]) -> list[Check]:
+    """Every rule that a row of these fields can break without regard to any other row."""
+    checks = [check for column in sent.values() for check in column.checks()]
+    if "email" in sent:
+        checks.append(Check("email", "email", ~is_email(sent["email"].value())))
+    if "score" in sent:
+        checks.append(Check("score", "score", ~is_valid_score(sent["score"].converted)))
+    if "end_ts" in sent:
+        checks.append(Check("time_order", "end_ts", sent["end_ts"].converted <= sent["start_ts"].converted))
+    return checks
+
 
-    def domain_rule(self) -> tuple[str, Column]:
-        """The kind of the field's domain (`enum`, `length` or `type`) and whether the value is outside it."""
-        if self.field.allowed:
-            return "enum", self.given & ~self.raw.isin(*self.field.allowed)
-        if self.field.max_length:
-            return "length", self.given & (F.length(self.raw) > self.field.max_length)
-        return "type", self.given & self.converted.isNull()
+def reference_checks(rows: DataFrame, table: Table, tables: Tables, spread_by: str) -> tuple[DataFrame, list[Check]]:
+    """Look up the parents of rows from `read_sent`, and give the joined rows with one check per foreign key."""
+    joined, checks = rows, []
+    for field in table.foreign_keys:
+        key, found = f"_{field.name}", f"_in_{field.parent}"
+        parents = tables[field.parent].select(F.col(field.name).alias(key), F.lit(True).alias(found))
+        joined = lookup(joined, parents, key, spread_by=spread_by, keys_of=rows)
+        checks.append(Check("reference", field.name, F.col(key).isNotNull() & F.col(found).isNull()))
+    return joined, checks
 
 
 def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
@@ -94,36 +152,30 @@ def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataF
 
     A value that doesn't convert becomes null, and `failed_values` counts those in the row.
     """
-    sent = [Sent(rows, field) for field in table.values]
-    failures = sum_of(broken.cast("int") for rule, broken in map(Sent.domain_rule, sent) if rule == "type")
-    return rows.withColumns({**{column.field.name: column.value(now) for column in sent}, "failed_values": failures})
+    converted, sent = read_sent(rows, table.values)
+    values = {name: column.value(now) for name, column in sent.items()}
+    failures = sum_of(column.fails_to_convert().cast("int") for column in sent.values() if column.may_not_convert)
+    return converted.withColumns({**values, "failed_values": failures}).drop(*(f"_{name}" for name in sent))
+
+
+def _with_reasons(rows: DataFrame, table: Table, tables: Tables, spread_by: str) -> tuple[DataFrame, list[Column]]:
+    """The rows, ready to be judged, and for each of the REASONS its name if it applies to a row, else null."""
+    converted, sent = read_sent(rows, table.values)
+    joined, references = reference_checks(converted, table, tables, spread_by)
+    checks = [*row_checks(sent), *references]
+    return joined, [
+        F.when(any_of(check.is_broken for check in checks if check.rule in rules), reason)
+        for reason, rules in REASONS.items()
+    ]
 
 
 def with_failed_rules(rows: DataFrame, table: Table, tables: Tables, spread_by: str = "intake_id") -> DataFrame:
-    """Add `failed_rules`: every rule that the row breaks on its own, joined by commas, the most basic first.
+    """Add `failed_rules`: every reason to refuse the row on its own, joined by commas.
 
     `tables` gives the parents that foreign keys must be in. `spread_by` tells rows apart that share a hot key.
     """
-    sent = {field.name: Sent(rows, field) for field in table.values}
-    keyed = rows.withColumns({f"_{field.name}": sent[field.name].converted for field in table.foreign_keys})
-    joined, orphaned = keyed, []
-    for field in table.foreign_keys:
-        key, found = f"_{field.name}", f"_in_{field.parent}"
-        parents = tables[field.parent].select(F.col(field.name).alias(key), F.lit(True).alias(found))
-        joined = lookup(joined, parents, key, spread_by=spread_by, keys_of=keyed)
-        orphaned.append(F.col(key).isNotNull() & F.col(found).isNull())
-
-    broken = {"required": any_of(column.is_missing() for column in sent.values() if column.field.required)}
-    broken["domain"] = any_of(column.domain_rule()[1] for column in sent.values())
-    if "email" in sent:
-        broken["email"] = ~is_email(sent["email"].value())
-    if "score" in sent:
-        broken["score"] = ~is_valid_score(sent["score"].converted)
-    broken["reference"] = any_of(orphaned)
-    if "end_ts" in sent:
-        broken["time_order"] = sent["end_ts"].converted <= sent["start_ts"].converted
-    failed = F.concat_ws(",", *(F.when(is_broken, rule) for rule, is_broken in broken.items()))
-    return joined.select(*rows.columns, failed.alias("failed_rules"))
+    joined, reasons = _with_reasons(rows, table, tables, spread_by)
+    return joined.select(*rows.columns, F.concat_ws(",", *reasons).alias("failed_rules"))
 
 
 def unique_key(value: Column, field: Field) -> Column:
@@ -138,22 +190,24 @@ def refuse_duplicates(judged: DataFrame, field: Field, stored: DataFrame) -> Dat
     share is no hot key.
     """
     judged = materialize(judged)
-    claims = (
-        judged.where(is_accepted())
-        .groupBy(unique_key(Sent(judged, field).converted, field).alias("_value"))
-        .agg(F.min("intake_id").alias("intake_id"))
-    )
+    value = unique_key(Sent.of(judged, field).converted, field)
+    claims = judged.where(is_accepted()).select(value.alias("_value"), "intake_id")
     taken = narrowed(stored.select(unique_key(F.col(field.name), field).alias("_value")), claims, "_value")
-    winners = claims.join(taken, "_value", "left_anti").select("intake_id", F.lit(True).alias("_won"))
+    winners = (
+        claims.unionByName(taken, allowMissingColumns=True)
+        .groupBy("_value")
+        .agg(F.min("intake_id").alias("intake_id"), F.every(F.col("intake_id").isNotNull()).alias("_won"))
+        .where("_won")
+        .drop("_value")
+    )
     outcome = F.when(is_accepted() & F.col("_won").isNull(), "duplicate").otherwise(F.col("outcome"))
     return judged.join(winners, "intake_id", "left").withColumn("outcome", outcome).drop("_won")
 
 
 def judge(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
-    """Add each row's `outcome`: the first rule that it breaks, `duplicate`, or `accepted`."""
-    failed = F.col("failed_rules")
-    outcome = F.when(failed == "", ACCEPTED).otherwise(F.substring_index(failed, ",", 1))
-    judged = with_failed_rules(rows, table, tables).withColumn("outcome", outcome).drop("failed_rules")
+    """Add each row's `outcome`: the first reason to refuse it, `duplicate`, or `accepted`."""
+    joined, reasons = _with_reasons(rows, table, tables, spread_by="intake_id")
+    judged = joined.select(*rows.columns, F.coalesce(*reasons, F.lit(ACCEPTED)).alias("outcome"))
     for field in table.values:
         if field.unique:
             judged = refuse_duplicates(judged, field, tables[table.name])
@@ -167,14 +221,15 @@ def require_valid(judged: DataFrame, table: Table) -> None:
         raise RuleViolation(f"Row {first.intake_id} for {table.name} breaks the rule '{first.outcome}'")
 
 
-def enforce(rows: DataFrame, table: Table, tables: Tables, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
-    """Split rows, as sent, into the valid ones and the refused ones, each with its `outcome`.
+def enforce(rows: DataFrame, table: Table, tables: Tables, on_error: str = "fail") -> DataFrame:
+    """The rows as sent, each with its `outcome`; `is_accepted()` tells the valid ones from the refused.
 
-    With `on_error="fail"` one refused row raises `RuleViolation`; with `"quarantine"` it is just set apart.
+    With `on_error="fail"` one refused row raises `RuleViolation`; with `"quarantine"` it is just marked.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error is 'fail' or 'quarantine', not {on_error!r}")
-    judged = materialize(judge(rows, table, tables))
+    judged = judge(rows, table, tables)
     if on_error == "fail":
+        judged = materialize(judged)
         require_valid(judged, table)
-    return judged.where(is_accepted()), judged.where(~is_accepted())
+    return judged

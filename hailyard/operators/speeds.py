@@ -132,6 +132,22 @@ def speed_histogram(speeds: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
+def distance_duration_grid(speeds: DataFrame, minutes: int = 5, kilometres: int = 2, k: float = 2) -> DataFrame:
+    """Trips and outliers per cell of duration and distance, each cell named by its lower edges.
+
+    It charts distance against duration with the outliers of `flag_speeds` marked, for more trips than a scatter plot
+    could show.
+    """
+    return (
+        flag_speeds(speeds.dropna(subset="distance_km"), k)
+        .groupBy(
+            (F.floor(F.col("duration_min") / minutes) * minutes).alias("from_min"),
+            (F.floor(distance_units() / (100 * kilometres)) * kilometres).alias("from_km"),
+        )
+        .agg(F.count("*").alias("trips"), F.count_if("is_outlier").alias("outliers"))
+    )
+
+
 def _between(lowest: float | None, highest: float | None, place: Column, steps: int) -> Column:
     """The speed `place` even steps above `lowest`, the last step ending exactly at `highest`."""
     low, high = F.lit(lowest).cast("double"), F.lit(highest).cast("double")

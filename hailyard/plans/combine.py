@@ -27,11 +27,6 @@ def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(add, terms, F.lit(0))
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle can keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that a small one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

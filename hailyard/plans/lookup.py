@@ -4,53 +4,53 @@ Nothing here forces a broadcast. Each side's size is compared with the session's
 broadcasts the side that passes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.plans.combine import shuffle_width
+from hailyard.plans.combine import any_of
+from hailyard.plans.sizing import fits_broadcast, shuffle_width
 
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """A part of `table` that includes every key of `wanted`.
+def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A part of `table` that includes every key of `wanted`, so that a small batch doesn't shuffle a large table.
 
-    When `wanted` is a small batch, this filters a large table as it is scanned, so that a later join doesn't have to
-    shuffle it. Otherwise the table is returned whole.
+    Ids rise over time, so the range of the wanted ids lets the scan skip most files. If the wanted keys are few enough
+    to broadcast, they also filter the rest as it is read.
     """
-    keys = wanted.select(key)
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table):
         return table
-    return table.join(keys, key, "left_semi").select(table.columns)
+    keys = wanted.select(on)
+    for name, kind in keys.dtypes:
+        if kind == "bigint":
+            table = table.where(F.col(name).between(*keys.agg(F.min(name), F.max(name)).first()))
+    return table.join(keys, on, "left_semi").select(table.columns) if fits_broadcast(keys) else table
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     *,
     spread_by: str,
     keys_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to `table`, which holds each `key` at most once; `how` is inner, left, left_semi or left_anti.
+    """Join `rows` to `table`, which holds each key at most once; `how` is inner, left, left_semi or left_anti.
 
     If both sides are too large to broadcast, the rows of the most frequent keys, and those without a key, are spread
     over many tasks by their `spread_by` column, and only the matching rows of `table` are repeated.
     `keys_of` may name a frame that has all keys of `rows` and is cheaper to read, such as `rows` before other joins.
     """
-    keys = (rows if keys_of is None else keys_of).select(key)
-    if fits_broadcast(table):
-        joined = rows.join(table, key, how)
+    keys = (rows if keys_of is None else keys_of).select(on)
+    if fits_broadcast(table) or spread_by in keys.columns:
+        joined = rows.join(table, on, how)
     elif fits_broadcast(keys):
-        joined = rows.join(narrowed(table, keys, key), key, how)
+        joined = rows.join(narrowed(table, keys, on), on, how)
     else:
         joined = _salted_join(rows, table, keys, how, spread_by)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
@@ -62,12 +62,20 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str, s
     The sample only decides which keys are split, never which rows match. The salt is a hash of the row, so a task
     that is run again after a lost executor sends every row where it went before.
     """
-    (key,) = keys.columns
     salts = min(4 * shuffle_width(rows.sparkSession), MAX_SALTS)
-    frequent = keys.sample(HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count().where(F.col("count") > 1)
-    is_hot = F.col(key).isin([row[key] for row in frequent.orderBy(F.desc("count")).take(salts)])
-
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), salts).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [key, "_salt"], how)
+    key_hash = F.xxhash64(*keys.columns)
+    frequent = (
+        keys.sample(HOT_KEY_SAMPLE, seed=0)
+        .groupBy(key_hash.alias("key_hash"))
+        .count()
+        .where(F.col("count") > 1)
+        .orderBy(F.desc("count"))
+        .take(salts)
+    )
+    is_hot = key_hash.isin([row.key_hash for row in frequent])
+    lacks_key = any_of(F.col(name).isNull() for name in keys.columns)
+
+    salt = F.when(is_hot | lacks_key, F.pmod(F.hash(spread_by), salts)).otherwise(0)
+    every_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.lit([0])))
+    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys.columns, "_salt"], how)
     return salted.drop("_salt")

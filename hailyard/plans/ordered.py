@@ -1,7 +1,7 @@
 """Row numbers, running sums and previous values over groups of any size.
 
 A Spark window sends a whole group to one task, which fails for a ranking of all customers or for an account that
-holds a third of all trips. `scan` cuts the sorted rows into slices of similar size, runs the window inside each slice
+holds a third of all trips. `scan` cuts such large groups into slices of similar size, runs the window inside each slice
 and adds what the earlier slices of the same group carry over. The cuts come from a sample, but they only balance the
 work: the result is exact wherever they fall.
 
@@ -9,6 +9,7 @@ The rows are shuffled once. They are also read two more times, narrowly, for the
 them first if they are costly to compute.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hailyard.functions.money import or_zero
-from hailyard.plans.combine import shuffle_width
+from hailyard.plans.sizing import shuffle_width
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 2**14
@@ -78,67 +79,91 @@ def previous(*columns: str) -> Measure:
     )
 
 
-def scan(rows: DataFrame, order: Sequence[Column | str], group: str | None = None, **measures: Measure) -> DataFrame:
-    """Add one column per measure, taking each `group` (or all rows) in ascending `order`, nulls first.
+def hours_in_order(*time: str) -> WindowSpec:
+    """A window over a series with one row per clock hour, ordered by `hour_index` unless other columns are named.
 
-    The group column must not be null, and the order must have no ties within a group.
+    Such a series needs no slices: it has at most 8,784 rows a year, however many trips are behind them.
+    """
+    return Window.orderBy(*time or ["hour_index"])
+
+
+def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+    """Each key's first row in `order`. Spark applies the limit before the shuffle too, so a hot key shrinks early."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def one_copy(feed: DataFrame, key: str) -> DataFrame:
+    """Each row of a feed once. Rows that share the key are copies, so their other columns needn't be compared."""
+    return first_per_key(feed, key, key)
+
+
+def scan(rows: DataFrame, order: Sequence[Column | str], per: Sequence[str] = (), **measures: Measure) -> DataFrame:
+    """Add one column per measure, taking all rows, or each group of the columns `per`, in ascending `order`.
+
+    Nulls come first. The group columns must not be null, and the order must have no ties within a group.
     """
-    groups = [] if group is None else [group]
     sort_keys = {f"_order_{i}": F.col(term) if isinstance(term, str) else term for i, term in enumerate(order)}
-    keyed = rows.withColumns(sort_keys)
-    position = [*groups, *sort_keys]
-    cuts = _cuts(keyed.select(position))
-    sliced = _with_slice(keyed, position, cuts)
-
-    # Only a group that a cut falls into spans slices, so there are at most 2 * MAX_SLICES carries to broadcast.
-    divided = sliced if group is None else sliced.where(F.col(group).isin(list({cut[group] for cut in cuts})))
-    totals = divided.groupBy(*groups, "_slice").agg(
-        *(measure.slice_total(F.struct(*sort_keys)).alias(f"_total_{name}") for name, measure in measures.items())
+    keyed = rows.withColumns({**sort_keys, "_group": F.xxhash64(*per) if per else F.lit(0)})
+    position = [*per, *sort_keys]
+    cuts = _cuts(keyed, position)
+    is_divided = F.col("_group").isin(list({cut.group for cut in cuts}))
+    sliced = _with_slice(keyed, position, cuts, is_divided)
+
+    # Only divided groups span slices, so there are at most 2 * MAX_SLICES carries to add up and broadcast.
+    totals = (
+        sliced.where(is_divided)
+        .groupBy(*per, "_slice")
+        .agg(*(m.slice_total(F.struct(*sort_keys)).alias(f"_total_{name}") for name, m in measures.items()))
     )
-    earlier_slices = _earlier(Window.partitionBy(*groups).orderBy("_slice"))
+    earlier_slices = _earlier(Window.partitionBy(*per).orderBy("_slice"))
     carries = totals.select(
-        *groups,
+        *per,
         "_slice",
         *(m.carry(f"_total_{name}").over(earlier_slices).alias(f"_carry_{name}") for name, m in measures.items()),
     )
 
-    in_slice = Window.partitionBy(*groups, "_slice").orderBy(*sort_keys)
+    if not per:
+        # Dealing the slices out in turn loads the tasks evenly, where a hash would pile several onto one.
+        sliced = sliced.repartitionById(min(shuffle_width(rows.sparkSession), MAX_SLICES), "_slice")
+    in_slice = Window.partitionBy(*per, "_slice").orderBy(*sort_keys)
     return (
         sliced.withColumns({name: measure.within_slice(in_slice) for name, measure in measures.items()})
-        .join(F.broadcast(carries), [*groups, "_slice"], "left")
+        .join(F.broadcast(carries), [*per, "_slice"], "left")
         .withColumns({name: m.combine(F.col(f"_carry_{name}"), F.col(name)) for name, m in measures.items()})
         .select(*rows.columns, *measures)
     )
 
 
-def _cuts(positions: DataFrame) -> list[Row]:
-    """2**n - 1 ascending positions that split the rows about evenly, each also as `_json`; none without rows.
+def _cuts(rows: DataFrame, position: list[str]) -> list[Row]:
+    """Where to cut the groups that are larger than a slice, in ascending order: the `group`, and the `place` as JSON.
 
     Keeping the row with the least hash in each of a fixed number of hash buckets gives a uniform sample of bounded
     size in one pass, without knowing the row count.
     """
-    wanted = min(SLICES_PER_TASK * shuffle_width(positions.sparkSession), MAX_SLICES)
-    slices = 2 ** (wanted - 1).bit_length()
+    slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
     buckets = slices * SAMPLES_PER_SLICE
-    columns = positions.columns
     sample = (
-        positions.groupBy(F.pmod(F.hash(*columns), buckets))
-        .agg(*(F.min_by(name, F.xxhash64(*columns)).alias(name) for name in columns))
-        .orderBy(*columns)
-        .select(columns[0], F.to_json(F.struct(*columns)).alias("_json"))
+        rows.withColumn("_hash", F.xxhash64(*position))
+        .groupBy(F.pmod("_hash", buckets))
+        .agg(*(F.min_by(name, "_hash").alias(name) for name in ("_group", *position)))
+        .orderBy(*position)
+        .select(F.col("_group").alias("group"), F.to_json(F.struct(*position)).alias("place"))
         .take(buckets)
     )
-    return [sample[cut * len(sample) // slices] for cut in range(1, slices)] if sample else []
+    cuts = [sample[cut * len(sample) // slices] for cut in range(1, slices)] if sample else []
+    cuts_in_group = Counter(cut.group for cut in cuts)
+    return [cut for cut in cuts if cuts_in_group[cut.group] > 1]
 
 
-def _with_slice(rows: DataFrame, position: list[str], cuts: list[Row]) -> DataFrame:
+def _with_slice(rows: DataFrame, position: list[str], cuts: list[Row], is_divided: Column) -> DataFrame:
     """Add `_slice` by binary search over the cuts, one projection per level so that it all stays in generated code."""
     cuts_type = ArrayType(rows.select(position).schema)
-    here, so_far = F.struct(*position), F.col("_slice")
-    rows = rows.withColumn("_slice", F.lit(0))
-    stride = len(cuts) + 1
+    here, so_far = F.col("_position"), F.col("_slice")
+    rows = rows.withColumns({"_position": F.when(is_divided, F.struct(*position)), "_slice": F.lit(0)})
+    stride = 2 ** len(cuts).bit_length()
     while stride > 1:
-        level = ",".join(cut["_json"] for cut in cuts[stride // 2 - 1 :: stride])
+        level = ",".join(cut.place for cut in cuts[stride // 2 - 1 :: stride])
         cut = F.get(F.from_json(F.lit(f"[{level}]"), cuts_type), so_far)
         rows = rows.withColumn("_slice", so_far * 2 + F.when(here > cut, 1).otherwise(0))
         stride //= 2

@@ -8,7 +8,7 @@ from hailyard.jobs import keys as key_jobs
 from hailyard.operators import audit, changes, keys
 from hailyard.queries.reports import DAILY_REVENUE_SQL
 from hailyard.queries.setting import RUN_TIME, SETTINGS, new_run
-from hailyard.queries.terms import COMPLETED
+from hailyard.queries.terms import COMPLETED, rising_id
 from hailyard.sources.schemas import FARE_AUDIT
 from hailyard.sources.tables import load
 
@@ -109,8 +109,7 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
 APPEND_ROWS_SQL = f"""
 SELECT * FROM fare_audit
 UNION ALL
-SELECT (SELECT coalesce(max(audit_id), 0) FROM fare_audit) + row_number() OVER (ORDER BY trip_id), *
-FROM ({AUDIT_FARE_CHANGES_SQL})
+SELECT {rising_id("(SELECT max(audit_id) FROM fare_audit)", "trip_id")}, * FROM ({AUDIT_FARE_CHANGES_SQL})
 """
 
 

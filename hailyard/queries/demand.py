@@ -105,6 +105,19 @@ FROM counts WINDOW series AS (ORDER BY day, hour)
 """
 
 
+def weekly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual demand in each hour of the week, and how it compares with an average hour."""
+    return demand.weekly_demand_profile(load(spark, folder, "trips"))
+
+
+WEEKLY_DEMAND_PROFILE_SQL = f"""
+WITH series AS (SELECT day_of_week, hour, trips + removed_trips AS trips FROM ({CLEAN_DEMAND_SERIES_SQL}))
+SELECT day_of_week, hour, count(*) AS weeks, sum(trips)::BIGINT AS total_trips, avg(trips) AS avg_trips,
+       min(trips) AS min_trips, max(trips) AS max_trips, avg_trips / (SELECT avg(trips) FROM series) AS seasonal_index
+FROM series GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
 def campaign_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the campaign raised demand in each hour of the day, against the four weeks before it."""
     return demand.campaign_lift(load(spark, folder, "trips"), *CAMPAIGN_PERIOD)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.jobs import ingest
-from hailyard.operators import intake, quality, rules
+from hailyard.operators import ids, intake, quality, rules
+from hailyard.plans.ordered import one_copy
 from hailyard.queries.setting import new_run
-from hailyard.queries.terms import COMPLETED
-from hailyard.sources.schemas import TRIPS, VEHICLES
+from hailyard.queries.terms import COMPLETED, rising_id
+from hailyard.sources.schemas import TABLES, TEXT, TRIPS, VEHICLES, Field, Table
 from hailyard.sources.tables import TableFolder, load
 
 _COORDINATES = ("origin_lat", "origin_lon", "dest_lat", "dest_lon")
@@ -100,8 +101,7 @@ def _orphaned(key: str) -> str:
 
 
 def _new_id(highest: str, *groups: str) -> str:
-    number = f"row_number() OVER (PARTITION BY {', '.join(['outcome', *groups])} ORDER BY intake_id)"
-    return f"CASE WHEN outcome = 'accepted' THEN coalesce({highest}, 0) + {number} END"
+    return f"CASE WHEN outcome = 'accepted' THEN {rising_id(highest, 'intake_id', 'outcome', *groups)} END"
 
 
 FAILED_TRIP_RULES = f"""concat_ws(',',
@@ -217,10 +217,48 @@ CHECK_TRIP_TIMES_SQL = "UNION ALL".join(
 )
 
 
+def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored rows break each rule of the six tables."""
+    return quality.quality_scorecard(TableFolder(spark, folder))
+
+
+def _stored_rules(table: Table, field: Field) -> dict[str, str]:
+    name = field.name
+    value = _folded(name) if field.type == TEXT else name
+    conditions = {
+        "required": field.required and f"{name} IS NULL",
+        "enum": field.allowed and f"{name} NOT IN {field.allowed}",
+        "length": field.max_length and f"length({name}) > {field.max_length}",
+        "type": name == "model_year" and "model_year <> 0 AND model_year NOT BETWEEN 1901 AND 2155",
+        "email": name == "email" and f"NOT {_IS_EMAIL}",
+        "score": name == "score" and "score NOT BETWEEN 1 AND 5",
+        "time_order": name == "end_ts" and "end_ts <= start_ts",
+        "reference": field.parent and _orphaned(name),
+        "unique": (field.unique or name == table.key) and f"count({name}) OVER (PARTITION BY {value}) > 1",
+    }
+    return {rule: condition for rule, condition in conditions.items() if condition}
+
+
+QUALITY_SCORECARD_SQL = "UNION ALL".join(
+    f"""
+SELECT '{table.name}' AS table_name, '{rule}' AS rule, '{field.name}' AS column_name,
+       count(*) FILTER (is_broken) AS violations, count(*) AS checked_rows
+FROM (SELECT {condition} AS is_broken FROM {table.name})
+"""
+    for table in TABLES.values()
+    for field in table.fields
+    for rule, condition in _stored_rules(table, field).items()
+)
+
+
+def _delivered(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    return one_copy(load(spark, folder, feed), "intake_id")
+
+
 def conform_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trips converted to the table's types, with the defaults of omitted columns."""
-    typed = rules.conform(load(spark, folder, "trip_intake"), TRIPS)
-    return typed.select("intake_id", *TRIPS.columns[1:], "failed_values").distinct()
+    typed = rules.conform(_delivered(spark, folder, "trip_intake"), TRIPS)
+    return typed.select("intake_id", *TRIPS.columns[1:], "failed_values")
 
 
 CONFORM_TRIPS_SQL = f"""
@@ -236,8 +274,8 @@ FROM (
 
 def conform(spark: SparkSession, folder: str) -> DataFrame:
     """Raw vehicle registrations converted to the table's types."""
-    typed = rules.conform(load(spark, folder, "vehicle_intake"), VEHICLES)
-    return typed.select("intake_id", *VEHICLES.columns[1:], "failed_values").distinct()
+    typed = rules.conform(_delivered(spark, folder, "vehicle_intake"), VEHICLES)
+    return typed.select("intake_id", *VEHICLES.columns[1:], "failed_values")
 
 
 CONFORM_SQL = f"""
@@ -251,9 +289,8 @@ FROM vehicle_intake
 
 def enforce(spark: SparkSession, folder: str) -> DataFrame:
     """A trial insert that stores nothing: the raw trips that would be refused, as sent and with the reason."""
-    tables = TableFolder(spark, folder)
-    _, refused = rules.enforce(tables["trip_intake"].distinct(), TRIPS, tables, on_error="quarantine")
-    return refused
+    sent = _delivered(spark, folder, "trip_intake")
+    return rules.enforce(sent, TRIPS, TableFolder(spark, folder), on_error="quarantine").where(~rules.is_accepted())
 
 
 ENFORCE_SQL = f"""
@@ -265,7 +302,7 @@ WHERE outcome <> 'accepted'
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive trip ids for all incoming trips, in order of arrival, after the highest stored id."""
     arrivals = load(spark, folder, "trip_intake").select("intake_id", "received_ts").distinct()
-    numbered = intake.assign_ids(arrivals, load(spark, folder, "trips"), "trip_id", ["received_ts", "intake_id"])
+    numbered = ids.assign_ids(arrivals, load(spark, folder, "trips"), "trip_id", ["received_ts", "intake_id"])
     return numbered.drop("received_ts")
 
 

@@ -104,6 +104,19 @@ SELECT point, speed_kmh, CASE WHEN density >= 1e-12 THEN density ELSE 0 END AS d
 """
 
 
+def distance_duration_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and speed outliers per five minutes of duration and two kilometres of distance."""
+    return speeds.distance_duration_grid(trip_speeds(spark, folder))
+
+
+DISTANCE_DURATION_GRID_SQL = f"""
+SELECT duration_min // 5 * 5 AS from_min, floor(distance_km * 0.5)::BIGINT * 2 AS from_km, count(*) AS trips,
+       count(*) FILTER (is_outlier) AS outliers
+FROM ({FLAG_SPEEDS_SQL}) WHERE distance_km IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def trim_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Every speed, with the pass of the repeated outlier rule that removes it."""
     return speeds.trim_speed_outliers(trip_speeds(spark, folder))

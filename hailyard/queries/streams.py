@@ -1,10 +1,9 @@
 """The streaming jobs, each fed a whole table in several batches and then read from what it stored."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hailyard.queries.changes import CURRENT_TRIPS, JUDGED_CHANGES
 from hailyard.queries.demand import DEMAND_FEATURES_SQL
@@ -16,17 +15,15 @@ from hailyard.queries.terms import BAND_FACTOR, COMPLETED, MINUTES, SPEED, fare
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Warehouse
 from hailyard.streaming import changes, ratings, trips
-from hailyard.streaming.batches import drain, replay
+from hailyard.streaming.batches import Job, drain, replay
 
 _NEW_ROWS = "(SELECT change_id, trip_id, old_row, unnest(new_row) FROM trip_changes)"
 
 
-def _after(
-    job: Callable[[DataFrame, Warehouse], DataStreamWriter], spark: SparkSession, folder: str, table: str
-) -> Warehouse:
+def _after(job: Job, spark: SparkSession, folder: str, table: str, columns: Sequence[str] = ("*",)) -> Warehouse:
     """A new warehouse after the job has worked through the whole table."""
     warehouse = new_warehouse(spark, folder)
-    drain(job(replay(TableFolder(spark, folder), table), warehouse))
+    drain(job(replay(TableFolder(spark, folder), table, columns), warehouse))
     return warehouse
 
 
@@ -44,7 +41,7 @@ SELECT *, failed_rules = '' AS is_valid FROM (SELECT intake_id, {FAILED_TRIP_RUL
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue, kept current as trips arrive."""
-    return _after(trips.daily_revenue_stream, spark, folder, "trips")[trips.LIVE_DAILY_REVENUE]
+    return _after(trips.daily_revenue_stream, spark, folder, "trips", trips.REVENUE_COLUMNS)[trips.LIVE_DAILY_REVENUE]
 
 
 DAILY_REVENUE_STREAM_SQL = DAILY_REVENUE_SQL
@@ -52,7 +49,8 @@ DAILY_REVENUE_STREAM_SQL = DAILY_REVENUE_SQL
 
 def demand_features_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly forecasting features, kept current as trips arrive."""
-    return trips.live_demand_features(_after(trips.demand_features_stream, spark, folder, "trips"))
+    warehouse = _after(trips.demand_features_stream, spark, folder, "trips", trips.DEMAND_COLUMNS)
+    return trips.live_demand_features(warehouse)
 
 
 DEMAND_FEATURES_STREAM_SQL = DEMAND_FEATURES_SQL

@@ -1,5 +1,6 @@
 """Pieces of DuckDB SQL that the statements of several queries share."""
 
+from hailyard.operators.ids import MOST_IDS_PER_ROW
 from hailyard.queries.setting import REPORT_PERIOD
 
 COMPLETED = "(SELECT * FROM trips WHERE status = 'completed')"
@@ -23,3 +24,11 @@ def fare(factor: str) -> str:
     """SQL for a trip's dynamic fare."""
     subtotal = f"round(5.00 + 1.50 * distance_km::DECIMAL(20,2) + 0.20 * {MINUTES}::DECIMAL(20,0), 2)"
     return f"try_cast(round(try_cast({subtotal} AS DECIMAL(10,2)) * {factor}, 2) AS DECIMAL(10,2))"
+
+
+def rising_id(highest: str, sequence: str, *groups: str) -> str:
+    """SQL for a new id: the sequence shifted past the highest id, or else a row number if the sequence is sparse."""
+    group = f"PARTITION BY {', '.join(groups)}" if groups else ""
+    first, last, count = (f"{of}({sequence}) OVER ({group})" for of in ("min", "max", "count"))
+    return f"""coalesce({highest}, 0) + if({last} - {first} < {count} * {MOST_IDS_PER_ROW},
+        {sequence} - {first} + 1, row_number() OVER ({group} ORDER BY {sequence}))"""

@@ -13,12 +13,14 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailyard.plans.combine import side_by_side, union_all
+from hailyard.plans.combine import side_by_side
 from hailyard.plans.lookup import narrowed
+from hailyard.plans.ordered import first_per_key, one_copy
 from hailyard.sources.files import Folder
 from hailyard.sources.schemas import TABLES
 from hailyard.sources.tables import Tables
@@ -56,33 +58,32 @@ class Warehouse:
         return self.read(name)
 
     def has(self, name: str, before: str | None = None) -> bool:
-        return self.has_source_for(name) or bool(self.writes(name, before))
+        return self._has_source_for(name) or bool(self.writes(name, before))
 
-    def has_source_for(self, name: str) -> bool:
+    def _has_source_for(self, name: str) -> bool:
         return self._source is not None and name in TABLES
 
     def writes(self, name: str, before: str | None = None) -> list[Write]:
         """The finished writes of a table, oldest first, up to but excluding that of the run labelled `before`."""
-        found = []
-        for marker in self.folder.find(f"{name}/*/{MARKER}"):
-            version = marker.split("/")[1]
-            _, mode, label = version.split(".")
-            if label == before:
-                break
-            found.append(Write(f"{self.folder.path}/{name}/{version}", mode, label))
-        return found
+        versions = (marker.split("/")[1] for marker in self.folder.find(f"{name}/*/{MARKER}"))
+        found = (Write(f"{self.folder.path}/{name}/{version}", *version.split(".")[1:]) for version in versions)
+        return list(takewhile(lambda write: write.label != before, found))
+
+    def current_writes(self, name: str, before: str | None = None) -> list[Write]:
+        """The writes that a read opens: the last snapshot and all since. Older ones only serve retries and history."""
+        writes = self.writes(name, before)
+        return writes[max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0) :]
 
     def read(self, name: str, before: str | None = None) -> DataFrame:
         """A table as it is now, or as it was before the run labelled `before`."""
-        writes = self.writes(name, before)
+        writes = self.current_writes(name, before)
         if not writes:
-            if self.has_source_for(name):
+            if self._has_source_for(name):
                 return self._source[name]
             raise KeyError(f"There is no table {name} in {self.folder.path}")
-        start = max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0)
-        end = next((i for i in range(start, len(writes)) if writes[i].mode == UPSERT), len(writes))
-        rows = self.rows_of(name, writes[start:end])
-        return self._with_upserts(rows, writes[end:]) if writes[end:] else rows
+        settled = list(takewhile(lambda write: write.mode != UPSERT, writes))
+        rows, changes = self.rows_of(name, settled), writes[len(settled) :]
+        return self._with_upserts(rows, changes) if changes else rows
 
     def rows_of(self, name: str, writes: list[Write]) -> DataFrame:
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
@@ -92,12 +93,9 @@ class Warehouse:
         """Only the upserted rows are grouped; the large unchanged part just loses their keys."""
         key = rows.columns[0]
         schema = rows.withColumn(REMOVED, F.lit(False)).schema
-        changes = union_all(
-            self.spark.read.schema(schema).parquet(write.path).withColumn("_age", F.lit(-number))
-            for number, write in enumerate(upserts)
-        )
-        newest = changes.groupBy(key).agg(F.min_by(F.struct(*schema.names), "_age").alias("row")).select("row.*")
-        kept = newest.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
+        changes = self.spark.read.schema(schema).parquet(*(write.path for write in upserts))
+        newest = first_per_key(changes.withColumn("_file", F.col("_metadata.file_path")), key, F.desc("_file"))
+        kept = newest.where(~F.col(REMOVED).eqNullSafe(True)).select(rows.columns)
         return rows.join(changes.select(key), key, "left_anti").unionByName(kept)
 
     def commit(self, name: str, mode: str, label: str, write: Callable[[str], None]) -> Write:
@@ -139,8 +137,14 @@ class Run:
     def __contains__(self, name: str) -> bool:
         return self.warehouse.has(name, before=self.label)
 
-    def _own_writes(self, name: str) -> list[Write]:
-        return [write for write in self.warehouse.writes(name) if write.label == self.label]
+    def step(self, name: str) -> "Run":
+        """A run of its own for one step of a longer job. It sees what the earlier steps wrote."""
+        return self.warehouse.run(f"{self.label}-{name}")
+
+    def written(self, name: str) -> DataFrame | None:
+        """The rows that this run, or an earlier attempt at it, has written to a table."""
+        own = [write for write in self.warehouse.writes(name) if write.label == self.label]
+        return self.warehouse.rows_of(name, own) if own else None
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         return self.warehouse.commit_rows(name, REPLACE, self.label, rows)
@@ -151,23 +155,30 @@ class Run:
         def store(name: str) -> None:
             self.replace(name, results[name]())
 
-        side_by_side(self.spark, [partial(store, name) for name in results if not self._own_writes(name)])
+        side_by_side(self.spark, [partial(store, name) for name in results if self.written(name) is None])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         return self._change(name, APPEND, rows)
 
     def journal(self, name: str, decide: Callable[[], DataFrame]) -> DataFrame:
         """Append the run's decisions before acting on them. A retry gets the same ones back, even if its input grew."""
-        own = self._own_writes(name)
-        return self.warehouse.rows_of(name, own) if own else self.append(name, decide())
+        decided = self.written(name)
+        return self.append(name, decide()) if decided is None else decided
 
-    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows by their first column, writing only these rows."""
+    def upsert(self, name: str, rows: DataFrame, compact_after: int | None = None) -> DataFrame:
+        """Insert or replace rows by their first column, writing only these rows.
+
+        For a table that is cheap to rewrite, `compact_after` bounds how many writes may pile up for readers to merge.
+        """
+        if compact_after is not None and len(self.warehouse.current_writes(name, self.label)) >= compact_after:
+            self.step("compaction").compact(name)
         return self._change(name, UPSERT, rows)
 
     def _change(self, name: str, mode: str, rows: DataFrame) -> DataFrame:
         if name not in self:
-            return self.replace(name, rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows)
+            if REMOVED in rows.columns:
+                rows = rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
+            return self.replace(name, rows)
         self.warehouse.initialize(name, lambda: self[name])
         return self.warehouse.commit_rows(name, mode, self.label, rows)
 
@@ -175,14 +186,9 @@ class Run:
         """Fold a table's appends and upserts into one snapshot, so that readers open one folder again."""
         return self.replace(name, self[name])
 
-    def unseen(self, name: str, feed: DataFrame) -> DataFrame:
-        """One copy of each feed row whose id, its first column, isn't in the table `name` yet.
-
-        Feed ids rise over time, so the lowest id of the delivery lets the scan skip nearly all of the table.
-        """
-        key = feed.columns[0]
-        distinct = feed.dropDuplicates([key])
+    def unseen(self, name: str, feed: DataFrame, key: str) -> DataFrame:
+        """One copy of each feed row whose `key` isn't in the table `name` yet."""
+        fresh = one_copy(feed, key)
         if name not in self:
-            return distinct
-        recent = self[name].select(key).where(F.col(key) >= feed.agg(F.min(key)).first()[0])
-        return distinct.join(narrowed(recent, feed, key), key, "left_anti")
+            return fresh
+        return fresh.join(narrowed(self[name].select(key), feed, key), key, "left_anti").select(feed.columns)

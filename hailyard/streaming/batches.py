@@ -1,7 +1,7 @@
 """Getting rows in as a stream, and micro-batches into a warehouse exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,14 @@ from hailyard.sources.schemas import SCHEMAS
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Run, Warehouse
 
+# Replayed pieces are kept small, so that a batch has enough of them for all tasks.
+ROWS_PER_PIECE = 100_000
+
+# A live summary table is folded into one snapshot after this many batches, so that reading it stays cheap.
+SUMMARY_WRITES = 24
+
+Job = Callable[[DataFrame, Warehouse], DataStreamWriter]
+
 
 def read_stream(spark: SparkSession, name: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of table or feed `name` as they arrive in the folder `inbox`, with the declared schema."""
@@ -22,19 +30,21 @@ def read_stream(spark: SparkSession, name: str, inbox: str, files_per_batch: int
     return reader.parquet(inbox)
 
 
-def replay(tables: TableFolder, name: str, batches: int = 3) -> DataFrame:
-    """A whole table at rest as a stream of about that many batches, to backfill a streaming job in one session.
+def replay(tables: TableFolder, name: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+    """These columns of a whole table at rest as a stream of about that many batches, to backfill a streaming job.
 
-    A table with enough files is read where it lies. Otherwise it is first cut into pieces in the scratch folder.
+    A table with enough files is read where it lies. Otherwise it is first cut into pieces in the scratch folder, which
+    last until the application ends.
     """
-    spark, inbox, files = tables.spark, tables.location(name), len(tables[name].inputFiles())
+    rows = tables[name].select(*columns)
+    inbox, files = tables.location(name), len(rows.inputFiles())
     if files < batches:
-        inbox = scratch_path(spark, "replay")
-        tables[name].write.option("maxRecordsPerFile", math.ceil(tables[name].count() / batches)).parquet(inbox)
-        pieces = Folder(spark, inbox)
+        inbox = scratch_path(tables.spark, "replay")
+        rows.write.option("maxRecordsPerFile", min(math.ceil(rows.count() / batches), ROWS_PER_PIECE)).parquet(inbox)
+        pieces = Folder(tables.spark, inbox)
         pieces.remove_at_exit()
         files = len(pieces.find("part-*"))
-    return read_stream(spark, name, inbox, math.ceil(files / batches))
+    return read_stream(tables.spark, name, inbox, math.ceil(files / batches)).select(*columns)
 
 
 def each_batch(
@@ -53,12 +63,17 @@ def each_batch(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
-def append_once(stream: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """Append each row once by its first column, however much later it is delivered again.
+def append_once(stream: DataFrame, warehouse: Warehouse, table: str, key: str) -> DataStreamWriter:
+    """Append each row once by its `key`, however much later it is delivered again.
 
     The table itself is the memory of what was seen, so the stream keeps no state that would grow without end.
     """
-    return each_batch(stream, warehouse, table, lambda run, batch: run.append(table, run.unseen(table, batch)))
+    return each_batch(stream, warehouse, table, lambda run, batch: run.append(table, run.unseen(table, batch, key)))
+
+
+def update_summary(run: Run, table: str, rows: DataFrame) -> None:
+    """Insert or replace rows of a live summary table by their first column."""
+    run.upsert(table, rows, compact_after=SUMMARY_WRITES)
 
 
 def accumulate(run: Run, table: str, increments: DataFrame) -> None:
@@ -66,7 +81,8 @@ def accumulate(run: Run, table: str, increments: DataFrame) -> None:
     key, *sums = increments.schema.fields
     if table in run:
         increments = increments.unionByName(run[table].join(increments.select(key.name), key.name, "left_semi"))
-    run.upsert(table, increments.groupBy(key.name).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums)))
+    totals = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in sums)
+    update_summary(run, table, increments.groupBy(key.name).agg(*totals))
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -26,7 +26,7 @@ def audit_fare_stream(trip_changes: DataFrame, warehouse: Warehouse) -> DataStre
     entries = logged_changes(
         changes.acceptable(trip_changes), F.col("old_row"), F.col("new_row"), "change_id", "trip_id"
     )
-    return append_once(entries, warehouse, FARE_CHANGES)
+    return append_once(entries, warehouse, FARE_CHANGES, "change_id")
 
 
 def price_trip_stream(trip_changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -34,7 +34,7 @@ def price_trip_stream(trip_changes: DataFrame, warehouse: Warehouse) -> DataStre
     not_completed_before = trip_changes.where(~F.col("old_row.status").eqNullSafe("completed"))
     priced = price_by_demand(changes.new_rows(not_completed_before).where(was_driven()))
     columns = ("change_id", "trip_id", "duration_min", "demand_factor", "dynamic_fare")
-    return append_once(priced.select(*columns), warehouse, PRICED_TRIPS)
+    return append_once(priced.select(*columns), warehouse, PRICED_TRIPS, "change_id")
 
 
 def speed_alert_stream(trip_changes: DataFrame, warehouse: Warehouse, k: float = 2) -> DataStreamWriter:
@@ -54,7 +54,7 @@ def speed_alert_stream(trip_changes: DataFrame, warehouse: Warehouse, k: float =
         .where(faster_than(threshold))
         .select("change_id", "trip_id", "speed_kmh", F.lit(threshold).cast("double").alias("threshold_kmh"))
     )
-    return append_once(alerts, warehouse, SPEED_ALERTS)
+    return append_once(alerts, warehouse, SPEED_ALERTS, "change_id")
 
 
 def upsert_trip_stream(trip_changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -44,7 +44,7 @@ def _first_per_trip(scores: DataFrame, prefix: str = "") -> DataFrame:
 
 def _scores_that_count(run: Run, batch: DataFrame) -> DataFrame:
     """The batch's scores that are the earliest yet of a trip without a stored rating, with any score they displace."""
-    unrated = run[RATEABLE_TRIPS].where(F.col("score").isNull()).drop("score")
+    unrated = narrowed(run[RATEABLE_TRIPS].where(F.col("score").isNull()).drop("score"), batch, "trip_id")
     counted = narrowed(run[COUNTED_SCORES], batch, "trip_id") if COUNTED_SCORES in run else batch.limit(0)
     displaced_id = F.col("displaced_intake_id")
     return (

@@ -1,5 +1,7 @@
 """Jobs over arriving trips."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,9 +12,10 @@ from hailyard.operators import demand
 from hailyard.operators.revenue import daily_totals
 from hailyard.operators.rules import conform, with_failed_rules
 from hailyard.plans.combine import side_by_side
+from hailyard.plans.lookup import narrowed
 from hailyard.sources.schemas import TRIPS
 from hailyard.sources.warehouse import Run, Warehouse
-from hailyard.streaming.batches import accumulate, each_batch
+from hailyard.streaming.batches import accumulate, each_batch, update_summary
 
 VALID_TRIPS = "valid_trips"
 INVALID_TRIPS = "invalid_trips"
@@ -20,6 +23,10 @@ LIVE_DAILY_REVENUE = "live_daily_revenue"
 DRIVER_HOURS = "driver_hours_log"
 HOUR_TOTALS = "live_hour_totals"
 
+# The columns of trips that the two summaries are made from.
+REVENUE_COLUMNS = ["start_ts", "final_fare", "status"]
+DEMAND_COLUMNS = ["trip_id", "vehicle_id", *REVENUE_COLUMNS]
+
 
 def validate_trip_stream(trip_intake: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Tag each delivered trip with every rule that it fails.
@@ -31,27 +38,34 @@ def validate_trip_stream(trip_intake: DataFrame, warehouse: Warehouse) -> DataSt
     def step(run: Run, batch: DataFrame) -> None:
         # Copies of a row are kept, so they are told apart by their place in the source, which a reread repeats.
         deliveries = batch.withColumn("delivery", F.monotonically_increasing_id())
-        tagged = with_failed_rules(deliveries, TRIPS, run, spread_by="delivery").drop("delivery")
+        tagged = with_failed_rules(deliveries, TRIPS, run, spread_by="delivery").drop("delivery").persist()
         is_valid = F.col("failed_rules") == ""
-        valid, invalid = conform(tagged.where(is_valid), TRIPS).drop("failed_values"), tagged.where(~is_valid)
-        side_by_side(run.spark, [lambda: run.append(VALID_TRIPS, valid), lambda: run.append(INVALID_TRIPS, invalid)])
+        parts = {
+            VALID_TRIPS: conform(tagged.where(is_valid), TRIPS).drop("failed_values"),
+            INVALID_TRIPS: tagged.where(~is_valid),
+        }
+        try:
+            side_by_side(run.spark, [partial(run.append, table, rows) for table, rows in parts.items()])
+        finally:
+            tagged.unpersist()
 
     return each_batch(trip_intake, warehouse, "validate-trips", step)
 
 
 def daily_revenue_stream(trips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep `live_daily_revenue` current. The state is one row per day, and a batch rewrites the days that it touches."""
-    writer = each_batch(
-        daily_totals(trips), warehouse, "daily-revenue", lambda run, days: run.upsert(LIVE_DAILY_REVENUE, days)
-    )
-    return writer.outputMode("update")
+    """Keep `live_daily_revenue` current. The state is one row per day, and a batch rewrites the days it touches."""
+
+    def step(run: Run, days: DataFrame) -> None:
+        update_summary(run, LIVE_DAILY_REVENUE, days)
+
+    return each_batch(daily_totals(trips), warehouse, "daily-revenue", step).outputMode("update")
 
 
 def demand_features_stream(trips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the hourly totals behind `live_demand_features` current. A late trip corrects its hour and the next.
 
     An exact count of distinct drivers needs to know who has driven in each hour. That is kept as a table, of which a
-    batch reads only the hours from its earliest one on, rather than as stream state.
+    batch reads only its own hours, rather than as stream state.
     """
     pair = ["hour_index", "driver_id"]
 
@@ -59,8 +73,8 @@ def demand_features_stream(trips: DataFrame, warehouse: Warehouse) -> DataStream
         per_driver = demand.driver_hours(batch, run["vehicles"])
         if DRIVER_HOURS not in run:
             return per_driver.withColumn("is_new", F.lit(True))
-        earliest = batch.agg(F.min(hour_index("start_ts"))).first()[0]
-        seen = run[DRIVER_HOURS].where(F.col("is_new") & (F.col("hour_index") >= earliest))
+        hours = batch.select(hour_index("start_ts").alias("hour_index"))
+        seen = narrowed(run[DRIVER_HOURS].where("is_new"), hours, "hour_index")
         compared = per_driver.join(seen.select(*pair, F.lit(False).alias("is_new")), pair, "left")
         return compared.fillna({"is_new": True})
 
@@ -68,7 +82,7 @@ def demand_features_stream(trips: DataFrame, warehouse: Warehouse) -> DataStream
         per_driver = run.journal(DRIVER_HOURS, lambda: with_newcomers(run, batch))
         accumulate(run, HOUR_TOTALS, demand.hour_totals(per_driver, counts_as_driver=F.col("is_new")))
 
-    completed = trips.where(is_completed()).select("trip_id", "vehicle_id", "start_ts", "final_fare", "status")
+    completed = trips.where(is_completed()).select(DEMAND_COLUMNS)
     return each_batch(completed, warehouse, "demand-features", step)
 
 

@@ -23,6 +23,7 @@ ORDERED_QUERIES = {
     "demand_features",
     "demand_features_observed",
     "demand_slice",
+    "weekly_demand_profile",
 }
 
 
