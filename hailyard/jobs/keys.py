@@ -19,10 +19,14 @@ RENUMBERINGS = "renumberings_log"
 
 @dataclass(frozen=True)
 class Renumbering:
-    """Every value that was `changed`, and the requested pairs that were `refused`, with the reason."""
+    """Every value that was `changed`, and the requested `pairs` of old and new id with their outcome."""
 
     changed: DataFrame
-    refused: DataFrame
+    pairs: DataFrame
+
+    @property
+    def refused(self) -> DataFrame:
+        return self.pairs.where(F.col("outcome") != "applied")
 
 
 def delete_rows(run: Run, key_requests: DataFrame) -> DataFrame:
@@ -55,5 +59,5 @@ def remap_keys(run: Run, key_requests: DataFrame) -> Renumbering:
     run.publish({table.name: partial(keys.renumbered_rows, run[table.name], table, outcomes) for table in keys.LINKED})
     return Renumbering(
         changed=union_all(keys.renumbered_values(run[table.name], table, outcomes) for table in keys.LINKED),
-        refused=outcomes.where(F.col("outcome") != "applied"),
+        pairs=outcomes,
     )

@@ -9,6 +9,7 @@ starting it again under the same label only completes the missing writes. One ru
 stopped run must be finished before the next one starts.
 """
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from hailyard.sources.files import Folder
 from hailyard.sources.schemas import TABLES
 from hailyard.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 MARKER = "_COMMITTED"
 INITIAL = "initial"
@@ -102,11 +105,13 @@ class Warehouse:
         """Call `write` with a fresh path and mark it finished, unless this label has written the table already."""
         for earlier in self.writes(name):
             if earlier.label == label:
+                log.info("Keeping %s from an earlier attempt", earlier.path)
                 return earlier
         numbers = [int(path.split("/")[1].split(".")[0]) for path in self.folder.find(f"{name}/[0-9]*")]
         version = f"{name}/{max(numbers, default=0) + 1:08d}.{mode}.{label}"
         write(f"{self.folder.path}/{version}")
         self.folder.touch(f"{version}/{MARKER}")
+        log.info("Stored %s/%s", self.folder.path, version)
         return Write(f"{self.folder.path}/{version}", mode, label)
 
     def commit_rows(self, name: str, mode: str, label: str, rows: DataFrame) -> DataFrame:
