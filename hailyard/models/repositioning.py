@@ -147,5 +147,5 @@ def _departures(free: DataFrame, demand: DataFrame) -> DataFrame:
         .withColumns({"turns_before": F.sum(surplus).over(so_far) - surplus, "last_turn": F.sum(places).over(so_far)})
         .withColumn("goals", F.collect_list(F.when(places > 0, goal)).over(region))
         .where(surplus > 0)
-        .select("cell", surplus, turns_before, F.filter("goals", shares_turns).alias("goals"))
+        .select(*CELL, surplus, turns_before, F.filter("goals", shares_turns).alias("goals"))
     )

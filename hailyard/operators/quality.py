@@ -165,7 +165,8 @@ def _row_rule_scores(table: Table, tables: Tables) -> DataFrame:
     rows, sent = read_sent(tables[table.name], table.fields)
     own = row_checks({name: replace(column, omitted=F.lit(False)) for name, column in sent.items()})
     flags = {f"_{rule}_{column}": is_broken for rule, column, is_broken in own}
-    joined, references = reference_checks(rows.withColumns(flags), table, tables, spread_by=table.key)
+    parents = {field.parent: tables[field.parent].select(field.name).distinct() for field in table.foreign_keys}
+    joined, references = reference_checks(rows.withColumns(flags), table, parents, spread_by=table.key)
     checks = [*(check._replace(is_broken=F.col(flag)) for check, flag in zip(own, flags)), *references]
     scores = (_score(rule, column, F.count_if(is_broken)) for rule, column, is_broken in checks)
     return joined.agg(F.count("*").alias("checked_rows"), F.array(*scores).alias("scores"))

@@ -1,6 +1,10 @@
-"""Holding a query's result against its SQL statement."""
+"""Holding results against their SQL statements, against each other and against known answers."""
 
 import math
+from collections import Counter
+from contextlib import redirect_stdout
+from decimal import Decimal
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -65,3 +69,28 @@ def assert_as_stated(result, name, folder):
     expected = connect(folder).sql(statement(name)).to_arrow_table()
     assert_same_table(result.toArrow(), expected, name in ORDERED_QUERIES)
     return expected.num_rows
+
+
+def values(frame, *columns):
+    """These columns, or all, as tuples in the frame's order. Decimals become text, which keeps their scale visible."""
+    rows = frame.select(*columns or frame.columns).collect()
+    return [tuple(str(value) if isinstance(value, Decimal) else value for value in row) for row in rows]
+
+
+def by_key(frame, key, *columns):
+    """A dict from the key to one column's value, or to a tuple of several."""
+    rows = values(frame, key, *columns)
+    found = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(found) == len(rows), f"{key} repeats"
+    return found
+
+
+def assert_same_rows(found, expected):
+    assert found.dtypes == expected.dtypes
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
+def plan_of(frame):
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
