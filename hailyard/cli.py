@@ -13,6 +13,7 @@ from hailyard.jobs import extracts, fares, feeds, load, rebuild
 from hailyard.operators.quality import quality_scorecard
 from hailyard.queries.index import QUERIES
 from hailyard.session import build_session
+from hailyard.sources.namespace import publish_tables
 from hailyard.sources.schemas import SYSTEM_USER
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Run, Warehouse
@@ -118,6 +119,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         writer.trigger(processingTime=args.every).start().awaitTermination()
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Copy the six tables into a new catalog namespace, with trips and ratings bucketed for their join."""
+    publish_tables(_warehouse(spark, args), args.namespace, args.location, args.buckets)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Fold a table's appends and upserts into one snapshot."""
     _run(spark, args).compact(args.table)
@@ -168,10 +174,15 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--last-day", type=date.fromisoformat, required=True)
     argument("--top", type=int, default=rebuild.RebuildSettings.top_n, help="how many drivers to report")
 
+    argument = command("publish", _publish, warehouse)
+    argument("namespace")
+    argument("location", help="a new folder for the namespace's files")
+    argument("--buckets", type=int, required=True, help="enough to keep each within a few hundred megabytes of trips")
+
     argument = command("stream", _stream, warehouse)
     argument("job", choices=STREAMS)
     argument("inbox", help="the folder in which the files arrive")
-    argument("--every", help="keep running with a batch at this interval, such as '1 minute'; else stop when caught up")
+    argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
     argument("--files-per-batch", type=int)
     return parser
 

@@ -18,6 +18,11 @@ def exact(number: Number) -> Column:
     return F.lit(Decimal(str(number)))
 
 
+def whole_units(number: Column, units_in_one: int) -> Column:
+    """A decimal of up to 15 digits as an exact count of its last place, which is much cheaper to compute with."""
+    return F.rint(number.cast("double") * units_in_one).cast("long")
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

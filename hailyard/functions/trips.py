@@ -4,8 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import elapsed_minutes
+from hailyard.functions.money import whole_units
 
 CELL = ["cell_lat", "cell_lon"]
+UNITS_PER_DEGREE = 10**7
 
 
 def is_completed() -> Column:
@@ -37,7 +39,7 @@ def duration_min() -> Column:
 
 def distance_units() -> Column:
     """The distance as a whole number of hundredths of a kilometre."""
-    return F.rint(F.col("distance_km").cast("double") * 100).cast("long")
+    return whole_units(F.col("distance_km"), 100)
 
 
 def speed_kmh(units: Column, minutes: Column) -> Column:
@@ -52,6 +54,6 @@ def has_position(end: str) -> Column:
 
 def map_cell(end: str, cells_per_degree: int) -> list[Column]:
     """The `cell_lat` and `cell_lon` of the trip's `origin` or `dest`, rounded exactly toward minus infinity."""
-    return [
-        F.floor(F.col(f"{end}_{axis}") * cells_per_degree).cast("int").alias(f"cell_{axis}") for axis in ("lat", "lon")
-    ]
+    units = (whole_units(F.col(f"{end}_{axis}"), UNITS_PER_DEGREE) for axis in ("lat", "lon"))
+    cells = (F.floor(place * cells_per_degree / UNITS_PER_DEGREE).cast("int") for place in units)
+    return [cell.alias(name) for cell, name in zip(cells, CELL)]

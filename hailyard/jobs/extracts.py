@@ -60,7 +60,7 @@ def extract_report(extracts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def analyse_extracts(run: Run, folder: str) -> DataFrame:
-    """From the extracts in `folder` alone, store their shapes and the five analyses, and return the headline figures."""
+    """From the extracts in `folder` alone, store their shapes and the five analyses, and give the headline figures."""
     extracts = read_extracts(run.spark, folder)
     analyses = {
         "extract_shapes": lambda: table_shapes(extracts),

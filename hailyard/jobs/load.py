@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hailyard.functions.trips import ends_too_early
@@ -29,10 +29,14 @@ def load_database(run: Run, folder: str, file_format: str = "csv") -> None:
     A bulk load doesn't check references, so orphans load too. Only trips that end too early are set aside.
     """
     loads = {name: read_table(run.spark, name, f"{folder}/{name}", file_format) for name in TABLES}
-    loads[REJECTED_TRIPS] = loads["trips"].where(ends_too_early())
-    loads["trips"] = loads["trips"].where(~ends_too_early())
+    trips, seen, is_retry = loads["trips"], Observation(), run.written("trips") is not None
+    loads["trips"] = trips.observe(seen, F.count_if(ends_too_early()).alias("rejected")).where(~ends_too_early())
     side_by_side(run.spark, [partial(run.replace, name, rows) for name, rows in loads.items()])
 
+    # A sound dump has no such trips, and then the largest table needn't be parsed a second time.
+    may_have_rejects = is_retry or seen.get["rejected"] > 0
+    run.replace(REJECTED_TRIPS, trips.where(ends_too_early() & may_have_rejects))
+
 
 def _contents(table: Table, tables: Tables) -> DataFrame:
     """Cells are measured before the joins, so that no text is shuffled."""

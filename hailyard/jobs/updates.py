@@ -77,7 +77,8 @@ def refresh_daily_revenue(run: Run, trip_changes: DataFrame) -> DataFrame:
     run.warehouse.initialize(DAILY_REVENUE, lambda: daily_totals(trips))
 
     latest = materialize(changes.latest_per_trip(pending_changes(run, trip_changes)).select(REVENUE_COLUMNS))
-    touched = materialize(trips.join(latest, "trip_id", "left_semi").select(day).union(latest.select(day)).distinct())
+    replaced = narrowed(trips, latest, "trip_id").join(latest, "trip_id", "left_semi")
+    touched = materialize(replaced.select(day).union(latest.select(day)).distinct())
     first_day, last_day = touched.agg(F.min("day"), F.max("day")).first()
     if first_day is not None:
         in_range = changes.merged(started_between(trips, first_day, last_day), latest)

@@ -22,7 +22,7 @@ from hailyard.models.holdout import split
 from hailyard.operators.demand import driver_hours, every_hour, gap_free_series, hour_totals
 from hailyard.plans.ordered import hours_in_order
 from hailyard.plans.scratch import materialize
-from hailyard.sources.tables import Tables
+from hailyard.sources.tables import Tables, no_rows
 
 LOOKBACK_HOURS = 24
 LEAST_SHARDS = 4
@@ -50,7 +50,7 @@ def demand_sequence_model(tables: Tables) -> DataFrame:
     training, held_out = split(hours[LOOKBACK_HOURS:])
     if not training:
         columns = "day date, hour int, trips bigint, prev_hour_trips bigint, predicted_trips double"
-        return totals.sparkSession.createDataFrame([], columns)
+        return no_rows(totals.sparkSession, columns)
 
     # Square roots give quiet and busy hours about the same noise, and the logarithm tames mistyped fares.
     fare = F.log1p(F.greatest(ratio(F.col("revenue"), F.col("fares")), F.lit(0)))

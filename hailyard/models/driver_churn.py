@@ -18,7 +18,7 @@ FEATURES = ("log_trips", "log_late_trips", "log_trips_before", "log_idle_days",
 LATE_DAYS = 10
 LOW_SCORE = 2
 
-# The weight, in training rows, of the penalty on large coefficients. It steadies a small fleet and fades in a large one.
+# The penalty on large coefficients weighs as much as this many rows: it steadies a small fleet and fades in a big one.
 PENALTY_ROWS = 2.0
 
 
@@ -47,7 +47,11 @@ def _driver_months(tables: Tables) -> DataFrame:
         tables["trips"]
         .where(is_completed())
         .groupBy("vehicle_id", month_of("start_ts").alias("month"))
-        .agg(F.count("*").alias("trips"), F.count_if(days_left < LATE_DAYS).alias("late"), F.min(days_left).alias("idle"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(days_left < LATE_DAYS).alias("late"),
+            F.min(days_left).alias("idle"),
+        )
         .join(tables["vehicles"].select("vehicle_id", "driver_id"), "vehicle_id")
         .groupBy("driver_id", "month")
         .agg(F.sum("trips").alias("trips"), F.sum("late").alias("late"), F.min("idle").alias("idle"))

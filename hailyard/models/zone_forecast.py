@@ -2,12 +2,13 @@
 
 The forecast is the cell's usual demand at that hour of the week, scaled by how the last few hours compared with their
 usual demand. A quiet cell's own averages are mostly noise, so they may lean on the city's weekly pattern. How much, and
-how many recent hours count, is chosen by leave-one-out error on the training hours.
+how many recent hours count, is chosen by leave-one-out error on the last weeks of training.
 
-Every window runs over the hours of one cell, so the calendar bounds its size however busy the cell is.
+Only those weeks and the forecast ones get a row for every hour, so a cell's window has a fixed size however busy the
+cell and however long the history.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import HOURS_PER_WEEK, day_and_hour, hour_index, within
@@ -18,6 +19,8 @@ from hailyard.operators.demand import every_hour
 from hailyard.plans.scratch import materialize
 from hailyard.plans.sizing import shuffle_width
 
+TUNING_HOURS = 6 * HOURS_PER_WEEK
+
 # The candidates: how many trips' worth of weight the city's pattern gets, and how many recent hours set the level.
 PATTERN_WEIGHTS = (0, 10)
 RECENT_HOURS = (0, 1, 3, 24)
@@ -36,47 +39,53 @@ def zone_demand_forecast(trips: DataFrame, cells_per_degree: int = 20) -> DataFr
         .agg(F.count("*").alias("trips"))
     )
     training, held_out = split(every_hour(counts))
-    grid = _with_usual_demand(counts, training, held_out)
+    tuning = training[-TUNING_HOURS:]
+    grid = _with_usual_demand(counts, training, range(tuning.start, held_out.stop))
 
     candidates = {
         f"forecast_{weight}_{hours}": _forecast(F.col(f"usual_{weight}"), hours)
         for weight in PATTERN_WEIGHTS
         for hours in RECENT_HOURS
     }
-    previous = F.lag("trips").over(Window.partitionBy(CELL).orderBy("hour_index"))
-    forecasts = materialize(grid.withColumns({**candidates, "prev_hour_trips": previous}))
+    forecasts = materialize(grid.withColumns({**candidates, "prev_hour_trips": F.lag("trips").over(_hours_of_cell())}))
 
     errors = [or_zero(F.sum((F.col(name) - F.col("trips")) ** 2)).alias(name) for name in candidates]
-    training_error = forecasts.where(within(training)).agg(*errors).first()
-    best = min(candidates, key=training_error.__getitem__)
+    tuning_error = forecasts.where(within(tuning)).agg(*errors).first()
+    best = min(candidates, key=tuning_error.__getitem__)
     return forecasts.where(within(held_out)).select(
         *CELL, *day_and_hour(), "trips", "prev_hour_trips", F.col(best).alias("predicted_trips")
     )
 
 
-def _with_usual_demand(counts: DataFrame, training: range, held_out: range) -> DataFrame:
-    """Every hour of every trained cell with its `trips`, and `usual_<weight>` from the other weeks of training."""
+def _hours_of_cell() -> WindowSpec:
+    return Window.partitionBy(CELL).orderBy("hour_index")
+
+
+def _with_usual_demand(counts: DataFrame, training: range, hours: range) -> DataFrame:
+    """These hours of every trained cell with their `trips`, and `usual_<weight>` from the other weeks of training."""
     slot = F.pmod("hour_index", HOURS_PER_WEEK).alias("slot")
     trained = counts.where(within(training))
     city_trips = trained.agg(F.sum("trips")).scalar()
-    city_pattern = trained.groupBy(slot).agg((F.sum("trips") / city_trips).alias("slot_share"))
     grid = (
         trained.groupBy(CELL)
         .agg(F.sum("trips").alias("cell_trips"))
         # Few small rows are about to become many, which Spark can't foresee when it sizes the tasks.
         .repartition(shuffle_width(counts.sparkSession), *CELL)
-        .withColumn("hour_index", F.explode(F.sequence(F.lit(training.start).cast("long"), F.lit(held_out.stop - 1))))
+        .withColumn("hour_index", F.explode(F.sequence(F.lit(hours.start).cast("long"), F.lit(hours.stop - 1))))
+        .withColumn("slot", slot)
         .join(counts, [*CELL, "hour_index"], "left")
-        .select(*CELL, "hour_index", slot, "cell_trips", or_zero("trips").alias("trips"))
-        .join(city_pattern, "slot", "left")
+        .join(trained.groupBy(*CELL, slot).agg(F.sum("trips").alias("slot_trips")), [*CELL, "slot"], "left")
+        .join(trained.groupBy(slot).agg((F.sum("trips") / city_trips).alias("slot_share")), "slot", "left")
+        .fillna(0, ["trips", "slot_trips", "slot_share"])
     )
 
-    same_slot = Window.partitionBy(*CELL, "slot")
+    def slots_before(hour: int) -> Column:
+        return F.ceil((hour - F.col("slot")) / HOURS_PER_WEEK)
+
     trains = within(training).cast("int")
-    weeks = F.sum(trains).over(same_slot)
-    other_weeks = weeks - trains
-    other_trips = F.sum(trains * F.col("trips")).over(same_slot) - trains * F.col("trips")
-    by_pattern = F.col("cell_trips") * or_zero("slot_share") / weeks
+    weeks = slots_before(training.stop) - slots_before(training.start)
+    other_weeks, other_trips = weeks - trains, F.col("slot_trips") - trains * F.col("trips")
+    by_pattern = F.col("cell_trips") * F.col("slot_share") / weeks
 
     def usual(weight: int) -> Column:
         if not weight:
@@ -89,6 +98,6 @@ def _with_usual_demand(counts: DataFrame, training: range, held_out: range) -> D
 def _forecast(usual: Column, recent_hours: int) -> Column:
     if not recent_hours:
         return usual
-    recent = Window.partitionBy(CELL).orderBy("hour_index").rowsBetween(-recent_hours, -1)
+    recent = _hours_of_cell().rowsBetween(-recent_hours, -1)
     seen, expected = (or_zero(F.sum(value).over(recent)) + LEVEL_PRIOR_TRIPS for value in (F.col("trips"), usual))
     return usual * F.least(F.greatest(seen / expected, F.lit(LOWEST_LEVEL)), F.lit(HIGHEST_LEVEL))

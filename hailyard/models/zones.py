@@ -97,7 +97,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, zones: int) -> list[tup
 
 
 def _settle(pickups: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float]]:
-    """Lloyd's iteration over all pickups, one aggregate per pass. An emptied zone restarts at the worst-served pickup."""
+    """Lloyd's iteration over all pickups, one aggregate per pass. An empty zone restarts at the farthest pickup."""
     while True:
         centres = sorted(centres)
         found = (

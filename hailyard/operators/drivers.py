@@ -15,7 +15,7 @@ from hailyard.functions.money import ratio, rounded_ratio, total
 from hailyard.functions.text import full_name
 from hailyard.functions.trips import is_completed
 from hailyard.operators.rules import is_valid_score
-from hailyard.plans.lookup import lookup
+from hailyard.plans.lookup import lookup, narrowed
 from hailyard.sources.layout import started_between
 from hailyard.sources.tables import Tables
 
@@ -37,15 +37,15 @@ def with_scores(trips: DataFrame, ratings: DataFrame) -> DataFrame:
     return trips.join(per_trip, "trip_id", "left")
 
 
-def _performance(trips: DataFrame, drivers: DataFrame, tables: Tables) -> DataFrame:
+def _performance(trips: DataFrame, ratings: DataFrame, vehicles: DataFrame, drivers: DataFrame) -> DataFrame:
     """Trips are summed per vehicle before they meet their owner, so neither join sees a key twice."""
     per_vehicle = (
-        with_scores(trips.where(is_completed()), tables["ratings"])
+        with_scores(trips.where(is_completed()), ratings)
         .groupBy("vehicle_id")
         .agg(F.count("*").alias("trips"), *(F.sum(name).alias(name) for name in ("final_fare", "score_sum", "scores")))
     )
     per_driver = (
-        per_vehicle.join(tables["vehicles"].select("vehicle_id", "driver_id"), "vehicle_id")
+        per_vehicle.join(vehicles.select("vehicle_id", "driver_id"), "vehicle_id")
         .groupBy("driver_id")
         .agg(
             F.sum("trips").alias("completed_trips"),
@@ -61,7 +61,8 @@ def driver_leaderboard(tables: Tables) -> DataFrame:
 
     Ratings count for whoever the trip belongs to, whatever their score. An unrated driver has a null rating.
     """
-    return _performance(tables["trips"], tables["drivers"].where(F.col("status") == "active"), tables)
+    active = tables["drivers"].where(F.col("status") == "active")
+    return _performance(tables["trips"], tables["ratings"], tables["vehicles"], active)
 
 
 def top_drivers(tables: Tables, first_day: date, last_day: date, n: int) -> DataFrame:
@@ -69,8 +70,9 @@ def top_drivers(tables: Tables, first_day: date, last_day: date, n: int) -> Data
 
     Unlike the leaderboard, this includes inactive drivers and shows a rating of 0 for unrated ones.
     """
-    ranked = _performance(started_between(tables["trips"], first_day, last_day), tables["drivers"], tables)
-    return ranked.limit(n).fillna({"avg_rating": 0})
+    trips = started_between(tables["trips"], first_day, last_day)
+    ratings = narrowed(tables["ratings"].select("trip_id", "score"), trips, "trip_id")
+    return _performance(trips, ratings, tables["vehicles"], tables["drivers"]).limit(n).fillna({"avg_rating": 0})
 
 
 def driver_rating_trend(ratings: DataFrame) -> DataFrame:

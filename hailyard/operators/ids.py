@@ -28,7 +28,8 @@ def rising_ids(rows: DataFrame, stored: DataFrame, key: str, sequence: str) -> D
     The sequence is simply shifted, which needs no shuffle but keeps its gaps. Only a sequence so sparse that it would
     waste the range of ids is numbered consecutively instead.
     """
-    count, first, last, highest = rows.agg(F.count("*"), F.min(sequence), F.max(sequence), _highest(stored, key)).first()
+    extent = rows.agg(F.count("*"), F.min(sequence), F.max(sequence), _highest(stored, key))
+    count, first, last, highest = extent.first()
     if count and last - first >= min(count * MOST_IDS_PER_ROW, HIGHEST_ID - highest):
         return assign_ids(rows, stored, key, [sequence])
     return rows.withColumn(key, F.col(sequence).cast("long") - first + 1 + highest)

@@ -2,16 +2,26 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.functions.text import fold
 from hailyard.functions.trips import is_completed
 from hailyard.operators.drivers import with_driver
-from hailyard.operators.rules import ACCEPTED, Sent, is_accepted, is_valid_score, judge, refuse_duplicates
-from hailyard.plans.combine import any_of, union_all
+from hailyard.operators.rules import (
+    ACCEPTED,
+    Check,
+    Sent,
+    is_accepted,
+    is_valid_score,
+    outcome_of,
+    refuse_duplicates,
+    row_checks,
+)
+from hailyard.plans.combine import union_all
 from hailyard.plans.lookup import lookup, narrowed
 from hailyard.plans.scratch import materialize
-from hailyard.sources.schemas import CUSTOMERS, DRIVERS, RATINGS
+from hailyard.sources.schemas import CUSTOMERS, DRIVERS
 from hailyard.sources.tables import Tables
 
 # For each kind of registration, its table and the column there that takes `joined_on`.
@@ -31,16 +41,24 @@ def registrations(people: DataFrame, kind: str) -> DataFrame:
     return people.where(F.col("kind") == kind).withColumn(date_column, F.col("joined_on"))
 
 
+def person_checks(people: DataFrame) -> list[Check]:
+    """The rules for the values of a registration. License and status count only in a driver's."""
+    common = row_checks({field.name: Sent.of(people, field) for field in PERSON_FIELDS})
+    for_drivers = row_checks({field.name: Sent.of(people, field) for field in DRIVER_ONLY_FIELDS})
+    is_driver = F.col("kind") == "driver"
+    return common + [Check(rule, column, is_driver & is_broken) for rule, column, is_broken in for_drivers]
+
+
 def judge_people(people: DataFrame, tables: Tables) -> DataFrame:
-    """Add the `outcome` of each registration under the rules of its kind. An unknown kind is outside its domain."""
-    known = [
-        judge(registrations(people, kind), table, tables).drop(date_column)
-        for kind, (table, date_column) in PERSON_KINDS.items()
-    ]
-    unknown = people.where(~F.col("kind").isin(*PERSON_KINDS).eqNullSafe(True))
-    is_incomplete = any_of(Sent.of(people, field).is_missing() for field in PERSON_FIELDS)
-    outcome = F.when(is_incomplete, "required").otherwise("domain")
-    return union_all([*known, unknown.withColumn("outcome", outcome)])
+    """Add the `outcome` of each registration. An unknown kind is outside its domain, and emails are unique per kind."""
+
+    def claim(kind: Column) -> Column:
+        return F.concat(kind, F.lit(":"), fold(F.col("email"))).alias("claim")
+
+    unknown_kind = Check("enum", "kind", ~F.col("kind").isin(*PERSON_KINDS).eqNullSafe(True))
+    judged = people.select("*", outcome_of([unknown_kind, *person_checks(people)]))
+    taken = union_all(tables[table.name].select(claim(F.lit(kind))) for kind, (table, _) in PERSON_KINDS.items())
+    return refuse_duplicates(judged, claim(F.col("kind")), taken)
 
 
 def _with_trip(scores: DataFrame, tables: Tables) -> DataFrame:
@@ -68,7 +86,7 @@ def judge_scores(scores: DataFrame, tables: Tables) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     judged = _with_trip(scores, tables).withColumn("outcome", outcome).drop("status")
-    return refuse_duplicates(judged, RATINGS["trip_id"], tables["ratings"])
+    return refuse_duplicates(judged, F.col("trip_id"), tables["ratings"].select("trip_id"))
 
 
 def reject_whole_batches(judged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from hailyard.functions.clock import elapsed_seconds
 from hailyard.functions.money import or_zero
 from hailyard.functions.text import is_email
 from hailyard.functions.trips import ends_too_early
-from hailyard.operators.intake import DRIVER_ONLY_FIELDS, PERSON_FIELDS, PERSON_KINDS
+from hailyard.operators.intake import PERSON_KINDS, person_checks
 from hailyard.operators.rules import (
     DOMAIN_RULES,
     OMITTED,
@@ -31,13 +31,11 @@ from hailyard.plans.lookup import lookup
 from hailyard.sources.schemas import FEEDS, RATINGS, TABLES, TEXT, TRIPS, VEHICLES, Field, Table
 from hailyard.sources.tables import Tables
 
-PERSON_KIND = Field("kind", "kind", TEXT, required=False, allowed=tuple(PERSON_KINDS))
-
-# The fields that the columns of each intake feed are checked against.
+# The fields that the columns of each intake feed are checked against. A person's other fields depend on the kind.
 INTAKE_FIELDS = {
     "trip_intake": TRIPS.values,
     "rating_intake": (RATINGS["trip_id"], RATINGS["score"]),
-    "person_intake": (PERSON_KIND, *PERSON_FIELDS),
+    "person_intake": (Field("kind", "kind", TEXT, required=False, allowed=tuple(PERSON_KINDS)),),
     "vehicle_intake": VEHICLES.values,
 }
 
@@ -61,14 +59,10 @@ def violations(rows: DataFrame, name: str, checks: Iterable[Check]) -> DataFrame
 
 
 def _intake_violations(rows: DataFrame, feed: str, rules: Collection[str]) -> DataFrame:
-    def checks_of(fields: Iterable[Field]) -> list[Check]:
-        return [check for field in fields for check in Sent.of(rows, field).checks() if check.rule in rules]
-
-    checks = checks_of(INTAKE_FIELDS[feed])
+    checks = row_checks({field.name: Sent.of(rows, field) for field in INTAKE_FIELDS[feed]})
     if feed == "person_intake":
-        is_driver = F.col("kind") == "driver"
-        checks += [Check(rule, column, is_driver & broken) for rule, column, broken in checks_of(DRIVER_ONLY_FIELDS)]
-    return violations(rows, feed, checks)
+        checks += person_checks(rows)
+    return violations(rows, feed, (check for check in checks if check.rule in rules))
 
 
 def check_required(tables: Tables) -> DataFrame:

@@ -158,24 +158,28 @@ def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataF
     return converted.withColumns({**values, "failed_values": failures}).drop(*(f"_{name}" for name in sent))
 
 
-def _with_reasons(rows: DataFrame, table: Table, tables: Tables, spread_by: str) -> tuple[DataFrame, list[Column]]:
-    """The rows, ready to be judged, and for each of the REASONS its name if it applies to a row, else null."""
-    converted, sent = read_sent(rows, table.values)
-    joined, references = reference_checks(converted, table, tables, spread_by)
-    checks = [*row_checks(sent), *references]
-    return joined, [
+def _reasons(checks: list[Check]) -> list[Column]:
+    """For each of the REASONS, its name where one of its checks fails, else null."""
+    return [
         F.when(any_of(check.is_broken for check in checks if check.rule in rules), reason)
         for reason, rules in REASONS.items()
     ]
 
 
+def outcome_of(checks: list[Check]) -> Column:
+    """The first reason that these checks give to refuse a row, or `accepted`."""
+    return F.coalesce(*_reasons(checks), F.lit(ACCEPTED)).alias("outcome")
+
+
 def with_failed_rules(rows: DataFrame, table: Table, tables: Tables, spread_by: str = "intake_id") -> DataFrame:
     """Add `failed_rules`: every reason to refuse the row on its own, joined by commas.
 
     `tables` gives the parents that foreign keys must be in. `spread_by` tells rows apart that share a hot key.
     """
-    joined, reasons = _with_reasons(rows, table, tables, spread_by)
-    return joined.select(*rows.columns, F.concat_ws(",", *reasons).alias("failed_rules"))
+    converted, sent = read_sent(rows, table.values)
+    joined, references = reference_checks(converted, table, tables, spread_by)
+    failed = F.concat_ws(",", *_reasons(row_checks(sent) + references))
+    return joined.select(*rows.columns, failed.alias("failed_rules"))
 
 
 def unique_key(value: Column, field: Field) -> Column:
@@ -183,18 +187,16 @@ def unique_key(value: Column, field: Field) -> Column:
     return fold(value) if field.type == TEXT else value
 
 
-def refuse_duplicates(judged: DataFrame, field: Field, stored: DataFrame) -> DataFrame:
-    """Turn the `outcome` of accepted rows into `duplicate` if a stored or an earlier accepted row has their value.
+def refuse_duplicates(judged: DataFrame, claim: Column, taken: DataFrame) -> DataFrame:
+    """Turn the `outcome` of accepted rows into `duplicate` if their `claim` is `taken` or an earlier one made it.
 
-    The first claim on each value is an aggregate and comes back by `intake_id`, so a placeholder that very many rows
-    share is no hot key.
+    `taken` has one column. The first claim on each value is an aggregate and comes back by `intake_id`, so a
+    placeholder that very many rows share is no hot key.
     """
     judged = materialize(judged)
-    value = unique_key(Sent.of(judged, field).converted, field)
-    claims = judged.where(is_accepted()).select(value.alias("_value"), "intake_id")
-    taken = narrowed(stored.select(unique_key(F.col(field.name), field).alias("_value")), claims, "_value")
+    claims = judged.where(is_accepted()).select(claim.alias("_value"), "intake_id")
     winners = (
-        claims.unionByName(taken, allowMissingColumns=True)
+        claims.unionByName(narrowed(taken.toDF("_value"), claims, "_value"), allowMissingColumns=True)
         .groupBy("_value")
         .agg(F.min("intake_id").alias("intake_id"), F.every(F.col("intake_id").isNotNull()).alias("_won"))
         .where("_won")
@@ -206,11 +208,13 @@ def refuse_duplicates(judged: DataFrame, field: Field, stored: DataFrame) -> Dat
 
 def judge(rows: DataFrame, table: Table, tables: Tables) -> DataFrame:
     """Add each row's `outcome`: the first reason to refuse it, `duplicate`, or `accepted`."""
-    joined, reasons = _with_reasons(rows, table, tables, spread_by="intake_id")
-    judged = joined.select(*rows.columns, F.coalesce(*reasons, F.lit(ACCEPTED)).alias("outcome"))
+    converted, sent = read_sent(rows, table.values)
+    joined, references = reference_checks(converted, table, tables, spread_by="intake_id")
+    judged = joined.select(*rows.columns, outcome_of(row_checks(sent) + references))
     for field in table.values:
         if field.unique:
-            judged = refuse_duplicates(judged, field, tables[table.name])
+            taken = tables[table.name].select(unique_key(F.col(field.name), field))
+            judged = refuse_duplicates(judged, unique_key(Sent.of(rows, field).converted, field), taken)
     return judged
 
 

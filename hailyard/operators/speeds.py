@@ -13,7 +13,7 @@ from hailyard.functions.money import or_zero, ratio, total
 from hailyard.functions.trips import distance_units, duration_min, is_completed, speed_kmh
 from hailyard.operators.drivers import driver_names
 from hailyard.plans.scratch import materialize
-from hailyard.sources.tables import Tables
+from hailyard.sources.tables import Tables, no_rows
 
 # A speed can lie exactly on the threshold, as 70 does among 30, 30, 30, 30 and 70. This relative margin keeps rounding
 # in the mean and the deviation from lifting it over.
@@ -167,7 +167,7 @@ def speed_density(speeds: DataFrame, points: int = 200) -> DataFrame:
     spark = speeds.sparkSession
     profile = SpeedProfile.of(speeds)
     if profile.lowest == profile.highest:
-        return spark.createDataFrame([], "point int, speed_kmh double, density double")
+        return no_rows(spark, "point int, speed_kmh double, density double")
 
     bandwidth = profile.sample_deviation * profile.count ** (-1 / 5)
     kernel_peak = 1 / (bandwidth * math.sqrt(2 * math.pi))

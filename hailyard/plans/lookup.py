@@ -6,13 +6,13 @@ broadcasts the side that passes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.plans.combine import any_of
 from hailyard.plans.sizing import fits_broadcast, shuffle_width
 
 HOT_KEY_SAMPLE = 0.01
+SALTS_PER_TASK = 4
 MAX_SALTS = 1024
 
 
@@ -42,8 +42,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table`, which holds each key at most once; `how` is inner, left, left_semi or left_anti.
 
-    If both sides are too large to broadcast, the rows of the most frequent keys, and those without a key, are spread
-    over many tasks by their `spread_by` column, and only the matching rows of `table` are repeated.
+    If both sides are too large to broadcast, the rows of the most frequent keys, null included, are spread over many
+    tasks by their `spread_by` column, and only the matching rows of `table` are repeated.
     `keys_of` may name a frame that has all keys of `rows` and is cheaper to read, such as `rows` before other joins.
     """
     keys = (rows if keys_of is None else keys_of).select(on)
@@ -57,25 +57,27 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str, spread_by: str) -> DataFrame:
-    """Split the n most frequent keys n ways; any other key then holds at most an n-th of the rows.
+    """Split each key that holds more than an n-th of the rows n ways.
 
-    The sample only decides which keys are split, never which rows match. The salt is a hash of the row, so a task
-    that is run again after a lost executor sends every row where it went before.
+    The salt is a hash of the row, so a task that is run again after a lost executor sends every row where it went
+    before.
     """
-    salts = min(4 * shuffle_width(rows.sparkSession), MAX_SALTS)
+    salts = min(SALTS_PER_TASK * shuffle_width(rows.sparkSession), MAX_SALTS)
     key_hash = F.xxhash64(*keys.columns)
-    frequent = (
-        keys.sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"))
-        .take(salts)
-    )
-    is_hot = key_hash.isin([row.key_hash for row in frequent])
-    lacks_key = any_of(F.col(name).isNull() for name in keys.columns)
-
-    salt = F.when(is_hot | lacks_key, F.pmod(F.hash(spread_by), salts)).otherwise(0)
+    hot = _frequent_values(keys, key_hash, salts)
+    if not hot:
+        return rows.join(table, keys.columns, how)
+
+    is_hot = key_hash.isin(hot)
+    salt = F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0)
     every_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.lit([0])))
     salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys.columns, "_salt"], how)
     return salted.drop("_salt")
+
+
+def _frequent_values(rows: DataFrame, value: Column, n: int) -> list[int]:
+    """The values that make up more than an n-th of a sample. It only decides what is split, never which rows match."""
+    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(value.alias("value"))
+    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(n))
+    size = counts.pop(None, 0)
+    return [value for value, count in counts.items() if count > max(size / n, 1)]

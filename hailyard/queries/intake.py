@@ -8,7 +8,7 @@ from hailyard.plans.ordered import one_copy
 from hailyard.queries.setting import new_run
 from hailyard.queries.terms import COMPLETED, rising_id
 from hailyard.sources.schemas import TABLES, TEXT, TRIPS, VEHICLES, Field, Table
-from hailyard.sources.tables import TableFolder, load
+from hailyard.sources.tables import TableFolder, load, no_rows
 
 _COORDINATES = ("origin_lat", "origin_lon", "dest_lat", "dest_lon")
 _AMOUNTS = ("distance_km", "base_fare", "final_fare")
@@ -111,7 +111,8 @@ FAILED_TRIP_RULES = f"""concat_ws(',',
     CASE WHEN {_time("end_ts")} <= {_time("start_ts")} THEN 'time_order' END)"""
 
 _TRIP_OUTCOMES = f"""(
-SELECT DISTINCT intake_id, batch_id, coalesce(nullif(split_part({FAILED_TRIP_RULES}, ',', 1), ''), 'accepted') AS outcome
+SELECT DISTINCT intake_id, batch_id,
+       coalesce(nullif(split_part({FAILED_TRIP_RULES}, ',', 1), ''), 'accepted') AS outcome
 FROM trip_intake)"""
 
 
@@ -344,8 +345,10 @@ LEFT JOIN ({CONFORM_TRIPS_SQL}) typed ON typed.intake_id = CASE WHEN outcome = '
 
 
 def enforce_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert the raw trips batch by batch, all or nothing, and report on each batch."""
-    receipt = ingest.ingest_trips(new_run(spark, folder), load(spark, folder, "trip_intake"), whole_batches=True)
+    """Insert the raw trips into a new trips table batch by batch, all or nothing, and report on each batch."""
+    run = new_run(spark, folder)
+    run.warehouse.initialize("trips", lambda: no_rows(spark, TRIPS.schema))
+    receipt = ingest.ingest_trips(run, load(spark, folder, "trip_intake"), whole_batches=True)
     return intake.batch_report(receipt.judged)
 
 
@@ -372,7 +375,8 @@ WITH checked AS (
     FROM vehicle_intake
 ), judged AS (
     SELECT *, coalesce(fault, if(
-        claim IN (SELECT {_folded("plate")} FROM vehicles) OR intake_id > min(intake_id) OVER (PARTITION BY claim, fault),
+        claim IN (SELECT {_folded("plate")} FROM vehicles)
+        OR intake_id > min(intake_id) OVER (PARTITION BY claim, fault),
         'duplicate', 'accepted')) AS outcome
     FROM checked
 )
@@ -432,7 +436,8 @@ WITH checked AS (
     FROM checked
 )
 SELECT intake_id, trip_id, score, outcome, {_new_id("(SELECT max(rating_id) FROM ratings)")} AS rating_id,
-       if(outcome = 'accepted', customer_id, NULL) AS customer_id, if(outcome = 'accepted', driver_id, NULL) AS driver_id,
+       if(outcome = 'accepted', customer_id, NULL) AS customer_id,
+       if(outcome = 'accepted', driver_id, NULL) AS driver_id,
        if(outcome = 'accepted', received_ts, NULL) AS rated_ts
 FROM judged
 """

@@ -190,7 +190,13 @@ COMPARE_DEFINITIONS_SQL = "UNION ALL".join(
         ("churn", "driver_id, month", people.CHURN_RISK_SQL, people.CHURN_RISK_OBSERVED_SQL, "true"),
         ("vip", "customer_id", people.VIP_CUSTOMERS_SQL, people.SPEND_QUARTILES_SQL, "is_vip"),
         ("speed", "trip_id", speeds.SPEED_OUTLIERS_SQL, speeds.FLAG_SPEEDS_SQL, "is_outlier"),
-        ("demand", "day, hour, prev_hour_trips", demand.DEMAND_FEATURES_SQL, demand.DEMAND_FEATURES_OBSERVED_SQL, "true"),
+        (
+            "demand",
+            "day, hour, prev_hour_trips",
+            demand.DEMAND_FEATURES_SQL,
+            demand.DEMAND_FEATURES_OBSERVED_SQL,
+            "true",
+        ),
     )
 )
 

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hailyard.sources.schemas import SCHEMAS
 
@@ -31,3 +33,9 @@ class TableFolder:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a table folder."""
     return TableFolder(spark, folder)[name]
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. Unlike `createDataFrame`, it starts no Python workers when it is read."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields])

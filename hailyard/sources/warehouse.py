@@ -97,7 +97,8 @@ class Warehouse:
         key = rows.columns[0]
         schema = rows.withColumn(REMOVED, F.lit(False)).schema
         changes = self.spark.read.schema(schema).parquet(*(write.path for write in upserts))
-        newest = first_per_key(changes.withColumn("_file", F.col("_metadata.file_path")), key, F.desc("_file"))
+        number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
+        newest = first_per_key(changes.withColumn("_write", number), key, F.desc("_write"))
         kept = newest.where(~F.col(REMOVED).eqNullSafe(True)).select(rows.columns)
         return rows.join(changes.select(key), key, "left_anti").unionByName(kept)
 

@@ -66,8 +66,9 @@ def assert_same_table(found, expected, ordered=False):
 
 
 def assert_as_stated(result, name, folder):
+    """Compare a DataFrame or an Arrow table with the query's SQL, and return the number of rows."""
     expected = connect(folder).sql(statement(name)).to_arrow_table()
-    assert_same_table(result.toArrow(), expected, name in ORDERED_QUERIES)
+    assert_same_table(result if isinstance(result, pa.Table) else result.toArrow(), expected, name in ORDERED_QUERIES)
     return expected.num_rows
 
 

@@ -41,6 +41,11 @@ def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def odd(spark, odd_folder):
+    return TableFolder(spark, odd_folder)
+
+
 @pytest.fixture
 def given(spark, tmp_path_factory):
     """Build a table folder from lists of rows."""

@@ -18,9 +18,10 @@ PLATES = ["p1", "P1 ", " P1", "Ñ-1", "n-1", "", "  ", "12345678901", "🚕" * 1
 NUMBERS = ["12.345", "-0.005", "999999.994", "999999.995", "999.99999995", "0" * 50 + "7", "0.004" + "9" * 50, "9" * 50]
 NUMBERS += ["1.2e1", "1,5", "+1", ".5", "5.", " 1", "1\n", "１２", "", "NaN", "DEFAULT", "default", None]
 TIMES = ["2026-03-08 02:30:00", "2024-02-29 23:59:59", "2026-02-29 10:00:00", "2026-05-01 24:00:00", "2026-05-01"]
-TIMES += ["2026-05-01 10:00:60", "2026-05-01T10:00:00", "2026-5-1 10:00:00", "2026-05-01 10:00:00\n", "0000-01-01 00:00:00"]
-TIMES += ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", "", "DEFAULT", None]
+TIMES += ["2026-05-01 10:00:60", "2026-05-01T10:00:00", "2026-5-1 10:00:00", "2026-05-01 10:00:00\n", "", "DEFAULT"]
+TIMES += ["0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", None]
 DATES = ["2024-02-29", "2026-02-29", "2026-5-1", "2026-05-01 ", "0001-01-01", "1582-10-10", "", "DEFAULT", None]
+YEARS = ["0000", "1900", "1901", "2155", "2156", "0", "02020", "-000", "2020\n", "２０２０", "DEFAULT", None]
 STATUSES = ["cancelled", "cancelled", "in_progress", "Completed", "completed ", "completado", "activo", "", "a\nb"]
 MOMENTS = ["2025-12-31 23:59:59", "2026-01-01", "2026-02-28 23:59:59.999999", "2026-03-01", "2026-03-08 01:59:30"]
 MOMENTS += ["2026-03-08 02:30:00", "2026-03-08 03:00:00", "2026-03-15 23:59:59"]
@@ -101,7 +102,7 @@ class _Maker:
     def sent_vehicle(self, intake_id):
         odd = {
             "make": ["", "m" * 31, "DEFAULT", None],
-            "model_year": ["0000", "1900", "1901", "2155", "2156", "0", "02020", "-000", "2020\n", "２０２０", "DEFAULT", None],
+            "model_year": YEARS,
             "vehicle_type": ["van", "Van", "DEFAULT", None],
             "driver_id": [9001, 2**40, None],
         }

@@ -23,7 +23,8 @@ def assert_near_quantile(estimate, ascending, share, error):
 
 
 def test_spend_thresholds_are_near_the_quartiles(spark, folder):
-    spends = sorted(spend for *_, spend in connect(folder).sql(people.CUSTOMER_SPEND_SQL).fetchall() if spend is not None)
+    riders = connect(folder).sql(people.CUSTOMER_SPEND_SQL).fetchall()
+    spends = sorted(spend for *_, spend in riders if spend is not None)
     rows = people.approx_spend_quartiles(spark, folder).collect()
     assert [(row.percent, row.customers) for row in rows] == [(percent, len(spends)) for percent in (25, 50, 75)]
     for row in rows:

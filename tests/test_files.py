@@ -6,22 +6,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
+from hailyard.cli import main
 from hailyard.jobs.extracts import export_extracts, read_extracts
 from hailyard.operators.customers import customer_spend
+from hailyard.operators.drivers import driver_leaderboard
 from hailyard.operators.revenue import revenue_report
 from hailyard.sources import layout
 from hailyard.sources.dumps import read_table, write_dump
 from hailyard.sources.extracts import read_extract, write_extract
+from hailyard.sources.namespace import Namespace, publish_tables
 from hailyard.sources.schemas import TABLES
-from hailyard.sources.tables import TableFolder
-from tests.compare import assert_same_rows, values
+from tests.compare import assert_same_rows, plan_of, values
 from tests.tables import customer, driver, trip
 
-
-@pytest.fixture
-def odd(spark, odd_folder):
-    return TableFolder(spark, odd_folder)
+VEHICLE_HEADER = "id_vehiculo,placa,marca,modelo,anio,tipo,id_conductor"
+SPEND_HEADER = '"id_cliente","nombre_cliente","total_gastado"\r\n'
 
 
 def text_of(folder):
@@ -45,17 +46,15 @@ def test_a_dump_is_in_spanish(given, tmp_path):
     ]
 
 
-VEHICLE_HEADER = "id_vehiculo,placa,marca,modelo,anio,tipo,id_conductor"
-
-
 def test_a_dump_from_another_program_may_end_its_lines_with_crlf(spark, tmp_path):
     (tmp_path / "dump.csv").write_bytes(f'{VEHICLE_HEADER}\r\n"1","P1","Any","One","2020","van","7"\r\n'.encode())
-    assert values(read_table(spark, "vehicles", str(tmp_path), line_end=None)) == [(1, "P1", "Any", "One", 2020, "van", 7)]
+    vehicles = read_table(spark, "vehicles", str(tmp_path), line_end=None)
+    assert values(vehicles) == [(1, "P1", "Any", "One", 2020, "van", 7)]
 
 
-@pytest.mark.parametrize("text", [f"{VEHICLE_HEADER}\n1,P1,Any,One,new,van,7\n", "a,b,c,d,e,f,g\n1,P1,Any,One,0,van,7\n"])
-def test_a_faulty_dump_stops_the_read(spark, tmp_path, text):
-    (tmp_path / "dump.csv").write_text(text)
+@pytest.mark.parametrize("header, year", [(VEHICLE_HEADER, "new"), ("a,b,c,d,e,f,g", "2020")])
+def test_a_faulty_dump_stops_the_read(spark, tmp_path, header, year):
+    (tmp_path / "dump.csv").write_text(f"{header}\n1,P1,Any,One,{year},van,7\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_table(spark, "vehicles", str(tmp_path)).collect()
 
@@ -63,12 +62,12 @@ def test_a_faulty_dump_stops_the_read(spark, tmp_path, text):
 def test_an_extract_quotes_every_field_and_ends_lines_with_crlf(given, tmp_path):
     tables = given(customers=[customer(1, first_name='Zoë "Z"', last_name="Paz")], trips=[trip(1, final_fare=None)])
     write_extract(customer_spend(tables), "gasto_cliente", str(tmp_path / "extract"))
-    assert text_of(tmp_path / "extract") == '"id_cliente","nombre_cliente","total_gastado"\r\n"1","Zoë ""Z"" Paz",""\r\n'
+    assert text_of(tmp_path / "extract") == SPEND_HEADER + '"1","Zoë ""Z"" Paz",""\r\n'
 
 
 def test_an_empty_extract_still_has_its_header(given, tmp_path):
     write_extract(customer_spend(given()), "gasto_cliente", str(tmp_path / "extract"))
-    assert text_of(tmp_path / "extract") == '"id_cliente","nombre_cliente","total_gastado"\r\n'
+    assert text_of(tmp_path / "extract") == SPEND_HEADER
 
 
 def test_another_csv_reader_gets_the_same_names_from_every_file(odd, tmp_path):
@@ -107,3 +106,18 @@ def test_trips_lie_by_month_in_vehicle_order_and_a_date_range_opens_only_its_mon
 
     february = date(2026, 2, 1), date(2026, 2, 28)
     assert_same_rows(revenue_report(layout.read_trips(warehouse), *february), revenue_report(odd["trips"], *february))
+
+
+def test_published_trips_and_ratings_join_without_a_shuffle(spark, odd, no_broadcast, tmp_path):
+    main(["publish", str(tmp_path), "rides", str(tmp_path / "rides"), "--buckets", "4", "--start-from", odd.path])
+    plain, bucketed = driver_leaderboard(odd), driver_leaderboard(Namespace(spark, "rides"))
+    assert "hashpartitioning(trip_id" in plan_of(plain) and "hashpartitioning(trip_id" not in plan_of(bucketed)
+    assert_same_rows(bucketed, plain)
+
+
+def test_publishing_leaves_files_that_are_already_there_alone(odd, tmp_path):
+    (tmp_path / "trips").mkdir()
+    (tmp_path / "trips" / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException):
+        publish_tables(odd, "occupied", str(tmp_path), buckets=4)
+    assert (tmp_path / "trips" / "notes.txt").read_text() == "keep"

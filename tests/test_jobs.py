@@ -83,7 +83,7 @@ def test_trips_are_stored_typed_and_refused_ones_as_sent(given, stopped):
 
 
 def test_no_row_of_a_rejected_batch_is_stored_even_if_it_comes_late(given, stopped):
-    sent = [sent_trip(1, batch_id=1), sent_trip(2, batch_id=1, status="lost"), sent_trip(3, batch_id=2, final_fare="33")]
+    sent = [sent_trip(1, batch_id=1), sent_trip(2, batch_id=1, status="?"), sent_trip(3, batch_id=2, final_fare="33")]
     tables = given(**PARENTS, trip_intake=sent)
     in_whole_batches = partial(ingest.ingest_trips, whole_batches=True)
     warehouse, _ = stopped(tables, in_whole_batches, tables["trip_intake"])

@@ -28,11 +28,6 @@ def sample(spark, data_dir):
     return TableFolder(spark, f"{data_dir}/sf0.1")
 
 
-@pytest.fixture
-def odd(spark, odd_folder):
-    return TableFolder(spark, odd_folder)
-
-
 def squared_error(predicted, actual):
     return np.mean((np.asarray(predicted, float) - np.asarray(actual, float)) ** 2)
 

@@ -29,7 +29,8 @@ def test_daily_revenue_counts_cancelled_trips_but_averages_only_fares(given):
 def test_revenue_report_takes_the_last_day_in_full(given):
     starts = ["2026-01-31 23:59:59", "2026-02-01", "2026-02-28 23:59:59.999999", "2026-03-01"]
     tables = given(trips=[trip(number, start) for number, start in enumerate(starts)])
-    assert by_key(revenue.revenue_report(tables["trips"], *FEBRUARY), "day", "completed_trips") == dict.fromkeys(FEBRUARY, 1)
+    report = revenue.revenue_report(tables["trips"], *FEBRUARY)
+    assert by_key(report, "day", "completed_trips") == dict.fromkeys(FEBRUARY, 1)
 
 
 def test_leaderboard_and_top_drivers_differ_on_inactive_and_unrated_drivers(given):

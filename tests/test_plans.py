@@ -69,11 +69,12 @@ def test_first_per_key_shrinks_a_hot_key_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("on", [["key"], ["key", "value"]])
+@pytest.mark.parametrize("on", [["key"], ["key", "sign"]])
 def test_salted_lookup_equals_a_join(spark, no_broadcast, how, on):
-    rows = skewed_rows(spark, 6000)
+    rows = skewed_rows(spark, 6000).withColumn("sign", F.col("value") > 0)
     table = rows.select(on).distinct().where("key % 4 != 0").withColumn("found", F.hash(*on))
     found = lookup(rows, table, on, how, spread_by="id")
+    assert "_salt" in plan_of(found)
     assert_same_rows(found, rows.join(table, on, how).select(found.columns))
 
 

@@ -1,26 +1,62 @@
 """Every query that SQL can state, against that statement: columns, types, rows and, where promised, order."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hailyard.queries.index import QUERIES
 from tests.compare import STATED_QUERIES, assert_as_stated
 
+AT_ONCE = 5
+
+
+def start_queries(request, spark, folder, settings):
+    """Yield the future result of each query that a selected test will ask this fixture for.
+
+    On small tables a query mostly waits for Spark to plan and schedule it, so several run at once, in a session each.
+    """
+
+    def compute(name):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return QUERIES[name](session, folder).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(AT_ONCE)
+    yield {name: pool.submit(compute, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    yield from start_queries(request, spark, f"{data_dir}/sf0.01", {})
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_folder):
+    yield from start_queries(request, spark, odd_folder, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_folder):
+    yield from start_queries(request, spark, empty_folder, {})
+
 
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = f"{data_dir}/sf0.01"
-    assert assert_as_stated(QUERIES[name](spark, folder), name, folder) > 0
+def test_on_sample_tables(sample_results, data_dir, name):
+    assert assert_as_stated(sample_results[name].result(), name, f"{data_dir}/sf0.01") > 0
 
 
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_on_odd_tables_without_broadcasts(spark, odd_folder, no_broadcast, name):
-    assert assert_as_stated(QUERIES[name](spark, odd_folder), name, odd_folder) > 0
+def test_on_odd_tables_without_broadcasts(odd_results, odd_folder, name):
+    assert assert_as_stated(odd_results[name].result(), name, odd_folder) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
+def test_on_empty_tables(empty_results, empty_folder, name):
+    result = empty_results[name].result()
     if name in STATED_QUERIES:
         assert_as_stated(result, name, empty_folder)
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
