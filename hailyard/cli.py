@@ -17,24 +17,12 @@ from hailyard.sources.namespace import publish_tables
 from hailyard.sources.schemas import SYSTEM_USER
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Run, Warehouse
-from hailyard.streaming import changes, ratings, trips
-from hailyard.streaming.batches import drain, read_stream
+from hailyard.streaming.batches import drain
+from hailyard.streaming.index import STREAMS
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
-# Each streaming job, and the table or feed that it reads.
-STREAMS = {
-    "validate-trips": (trips.validate_trip_stream, "trip_intake"),
-    "daily-revenue": (trips.daily_revenue_stream, "trips"),
-    "demand-features": (trips.demand_features_stream, "trips"),
-    "audit-fares": (changes.audit_fare_stream, "trip_changes"),
-    "price-trips": (changes.price_trip_stream, "trip_changes"),
-    "speed-alerts": (changes.speed_alert_stream, "trip_changes"),
-    "upsert-trips": (changes.upsert_trip_stream, "trip_changes"),
-    "driver-ratings": (ratings.driver_rating_stream, "rating_intake"),
-}
-
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, TableFolder(spark, args.start_from) if args.start_from else None)
@@ -56,8 +44,9 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Read any table of a warehouse, such as a published result or a quarantine."""
-    return _warehouse(spark, args)[args.table]
+    """Read any table of a warehouse, such as a quarantine, or the current result of a streaming job."""
+    warehouse = _warehouse(spark, args)
+    return STREAMS[args.name].result(warehouse) if args.name in STREAMS else warehouse[args.name]
 
 
 def _check(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -111,8 +100,7 @@ def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job, source = STREAMS[args.job]
-    writer = job(read_stream(spark, source, args.inbox, args.files_per_batch), _warehouse(spark, args))
+    writer = STREAMS[args.job].watch(args.inbox, _warehouse(spark, args), args.files_per_batch)
     if args.every is None:
         drain(writer)
     else:
@@ -153,7 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     argument("tables", help="the table folder")
 
     command("sql", _sql, warehouse, result)("statement")
-    command("show", _show, warehouse, result)("table")
+    command("show", _show, warehouse, result)("name", help="a table or a streaming job")
     command("check", _check, warehouse, result)
     command("load", _load, warehouse, dumps, labelled, result)
     command("dump", _dump, warehouse, dumps)

@@ -22,6 +22,7 @@ from hailyard.plans.sizing import shuffle_width
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 2**14
+LEAST_ROWS_PER_SLICE = 500
 SAMPLES_PER_SLICE = 8
 
 
@@ -125,7 +126,7 @@ def scan(rows: DataFrame, order: Sequence[Column | str], per: Sequence[str] = ()
 
     if not per:
         # Dealing the slices out in turn loads the tasks evenly, where a hash would pile several onto one.
-        sliced = sliced.repartitionById(min(shuffle_width(rows.sparkSession), MAX_SLICES), "_slice")
+        sliced = sliced.repartitionById(min(shuffle_width(rows.sparkSession), len(cuts) + 1), "_slice")
     in_slice = Window.partitionBy(*per, "_slice").orderBy(*sort_keys)
     return (
         sliced.withColumns({name: measure.within_slice(in_slice) for name, measure in measures.items()})
@@ -141,17 +142,18 @@ def _cuts(rows: DataFrame, position: list[str]) -> list[Row]:
     Keeping the row with the least hash in each of a fixed number of hash buckets gives a uniform sample of bounded
     size in one pass, without knowing the row count.
     """
-    slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
-    buckets = slices * SAMPLES_PER_SLICE
+    most_slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
+    buckets = most_slices * SAMPLES_PER_SLICE
     sample = (
         rows.withColumn("_hash", F.xxhash64(*position))
         .groupBy(F.pmod("_hash", buckets))
-        .agg(*(F.min_by(name, "_hash").alias(name) for name in ("_group", *position)))
+        .agg(F.count("*").alias("size"), *(F.min_by(name, "_hash").alias(name) for name in ("_group", *position)))
         .orderBy(*position)
-        .select(F.col("_group").alias("group"), F.to_json(F.struct(*position)).alias("place"))
+        .select("size", F.col("_group").alias("group"), F.to_json(F.struct(*position)).alias("place"))
         .take(buckets)
     )
-    cuts = [sample[cut * len(sample) // slices] for cut in range(1, slices)] if sample else []
+    slices = min(most_slices, sum(bucket.size for bucket in sample) // LEAST_ROWS_PER_SLICE)
+    cuts = [sample[cut * len(sample) // slices] for cut in range(1, slices)]
     cuts_in_group = Counter(cut.group for cut in cuts)
     return [cut for cut in cuts if cuts_in_group[cut.group] > 1]
 

@@ -7,7 +7,10 @@ from hailyard.queries.terms import COMPLETED, MINUTES, SPEED, rounded
 from hailyard.sources.tables import TableFolder, load
 
 MEASURED = f"(SELECT *, {MINUTES} AS duration_min, {SPEED} AS speed_kmh FROM {COMPLETED} WHERE speed_kmh IS NOT NULL)"
-THRESHOLD = f"(SELECT avg(speed_kmh) + 2 * stddev_pop(speed_kmh) FROM {MEASURED})"
+
+# Rounding could put the mean of equal speeds just below them, and so make every one of them an outlier.
+MEAN = f"(SELECT greatest(avg(speed_kmh), min(speed_kmh)) FROM {MEASURED})"
+THRESHOLD = f"(SELECT {MEAN} + 2 * stddev_pop(speed_kmh) FROM {MEASURED})"
 
 
 def trip_speeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +40,7 @@ def flag_speeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FLAG_SPEEDS_SQL = f"""
-SELECT *, coalesce(speed_kmh > avg(speed_kmh) OVER () + 2 * stddev_samp(speed_kmh) OVER (), false) AS is_outlier
+SELECT *, coalesce(speed_kmh > {MEAN} + 2 * stddev_samp(speed_kmh) OVER (), false) AS is_outlier
 FROM ({TRIP_SPEEDS_SQL})
 """
 
@@ -49,7 +52,7 @@ def speed_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 SPEED_STATS_SQL = f"""
 WITH variants AS (
-    SELECT unnest(['population', 'sample']) AS variant, count(*) AS speeds, avg(speed_kmh) AS mean_kmh,
+    SELECT unnest(['population', 'sample']) AS variant, count(*) AS speeds, {MEAN} AS mean_kmh,
            unnest([stddev_pop(speed_kmh), stddev_samp(speed_kmh)]) AS stddev_kmh
     FROM {MEASURED}
 )

@@ -1,9 +1,6 @@
 """The streaming jobs, each fed a whole table in several batches and then read from what it stored."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hailyard.queries.changes import CURRENT_TRIPS, JUDGED_CHANGES
 from hailyard.queries.demand import DEMAND_FEATURES_SQL
@@ -12,26 +9,14 @@ from hailyard.queries.reports import DAILY_REVENUE_SQL
 from hailyard.queries.setting import new_warehouse
 from hailyard.queries.speeds import THRESHOLD
 from hailyard.queries.terms import BAND_FACTOR, COMPLETED, MINUTES, SPEED, fare
-from hailyard.sources.tables import TableFolder
-from hailyard.sources.warehouse import Warehouse
-from hailyard.streaming import changes, ratings, trips
-from hailyard.streaming.batches import Job, drain, replay
+from hailyard.streaming.index import STREAMS
 
 _NEW_ROWS = "(SELECT change_id, trip_id, old_row, unnest(new_row) FROM trip_changes)"
 
 
-def _after(job: Job, spark: SparkSession, folder: str, table: str, columns: Sequence[str] = ("*",)) -> Warehouse:
-    """A new warehouse after the job has worked through the whole table."""
-    warehouse = new_warehouse(spark, folder)
-    drain(job(replay(TableFolder(spark, folder), table, columns), warehouse))
-    return warehouse
-
-
 def validate_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered trip with all the rules that it fails."""
-    warehouse = _after(trips.validate_trip_stream, spark, folder, "trip_intake")
-    tags = ["intake_id", "failed_rules", (F.col("failed_rules") == "").alias("is_valid")]
-    return warehouse[trips.VALID_TRIPS].select(tags).union(warehouse[trips.INVALID_TRIPS].select(tags))
+    return STREAMS["validate_trip_stream"].backfill(folder, new_warehouse(spark, folder))
 
 
 VALIDATE_TRIP_STREAM_SQL = f"""
@@ -41,7 +26,7 @@ SELECT *, failed_rules = '' AS is_valid FROM (SELECT intake_id, {FAILED_TRIP_RUL
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue, kept current as trips arrive."""
-    return _after(trips.daily_revenue_stream, spark, folder, "trips", trips.REVENUE_COLUMNS)[trips.LIVE_DAILY_REVENUE]
+    return STREAMS["daily_revenue_stream"].backfill(folder, new_warehouse(spark, folder))
 
 
 DAILY_REVENUE_STREAM_SQL = DAILY_REVENUE_SQL
@@ -49,8 +34,7 @@ DAILY_REVENUE_STREAM_SQL = DAILY_REVENUE_SQL
 
 def demand_features_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly forecasting features, kept current as trips arrive."""
-    warehouse = _after(trips.demand_features_stream, spark, folder, "trips", trips.DEMAND_COLUMNS)
-    return trips.live_demand_features(warehouse)
+    return STREAMS["demand_features_stream"].backfill(folder, new_warehouse(spark, folder))
 
 
 DEMAND_FEATURES_STREAM_SQL = DEMAND_FEATURES_SQL
@@ -58,7 +42,7 @@ DEMAND_FEATURES_STREAM_SQL = DEMAND_FEATURES_SQL
 
 def audit_fare_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The fare audit log written from the feed of before and after images."""
-    return _after(changes.audit_fare_stream, spark, folder, "trip_changes")[changes.FARE_CHANGES]
+    return STREAMS["audit_fare_stream"].backfill(folder, new_warehouse(spark, folder))
 
 
 AUDIT_FARE_STREAM_SQL = f"""
@@ -72,7 +56,7 @@ WHERE (old_base_fare <> new_base_fare OR old_final_fare <> new_final_fare)
 
 def price_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The dynamic fare of each completion, priced as it arrives."""
-    return _after(changes.price_trip_stream, spark, folder, "trip_changes")[changes.PRICED_TRIPS]
+    return STREAMS["price_trip_stream"].backfill(folder, new_warehouse(spark, folder))
 
 
 PRICE_TRIP_STREAM_SQL = f"""
@@ -84,7 +68,7 @@ FROM {_NEW_ROWS} WHERE status = 'completed' AND end_ts > start_ts AND old_row.st
 
 def speed_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each arriving change that is faster than the threshold learned from the stored trips."""
-    return _after(changes.speed_alert_stream, spark, folder, "trip_changes")[changes.SPEED_ALERTS]
+    return STREAMS["speed_alert_stream"].backfill(folder, new_warehouse(spark, folder))
 
 
 SPEED_ALERT_STREAM_SQL = f"""
@@ -96,7 +80,7 @@ WHERE speed_kmh > threshold_kmh
 
 def upsert_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The trips, kept current from the out-of-order feed of inserts and updates."""
-    return changes.versioned_trips(_after(changes.upsert_trip_stream, spark, folder, "trip_changes"))
+    return STREAMS["upsert_trip_stream"].backfill(folder, new_warehouse(spark, folder))
 
 
 UPSERT_TRIP_STREAM_SQL = f"SELECT * EXCLUDE (change_id), change_id AS last_change_id FROM {CURRENT_TRIPS}"
@@ -104,7 +88,7 @@ UPSERT_TRIP_STREAM_SQL = f"SELECT * EXCLUDE (change_id), change_id AS last_chang
 
 def driver_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each driver's mean rating, kept current as scores arrive."""
-    return ratings.live_driver_ratings(_after(ratings.driver_rating_stream, spark, folder, "rating_intake"))
+    return STREAMS["driver_rating_stream"].backfill(folder, new_warehouse(spark, folder))
 
 
 DRIVER_RATING_STREAM_SQL = f"""

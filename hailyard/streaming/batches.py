@@ -19,8 +19,6 @@ ROWS_PER_PIECE = 100_000
 # A live summary table is folded into one snapshot after this many batches, so that reading it stays cheap.
 SUMMARY_WRITES = 24
 
-Job = Callable[[DataFrame, Warehouse], DataStreamWriter]
-
 
 def read_stream(spark: SparkSession, name: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of table or feed `name` as they arrive in the folder `inbox`, with the declared schema."""

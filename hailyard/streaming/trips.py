@@ -23,10 +23,6 @@ LIVE_DAILY_REVENUE = "live_daily_revenue"
 DRIVER_HOURS = "driver_hours_log"
 HOUR_TOTALS = "live_hour_totals"
 
-# The columns of trips that the two summaries are made from.
-REVENUE_COLUMNS = ["start_ts", "final_fare", "status"]
-DEMAND_COLUMNS = ["trip_id", "vehicle_id", *REVENUE_COLUMNS]
-
 
 def validate_trip_stream(trip_intake: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Tag each delivered trip with every rule that it fails.
@@ -52,6 +48,12 @@ def validate_trip_stream(trip_intake: DataFrame, warehouse: Warehouse) -> DataSt
     return each_batch(trip_intake, warehouse, "validate-trips", step)
 
 
+def validated_trips(warehouse: Warehouse) -> DataFrame:
+    """Every trip that `validate_trip_stream` has been delivered, with the rules that it fails."""
+    tags = ["intake_id", "failed_rules", (F.col("failed_rules") == "").alias("is_valid")]
+    return warehouse[VALID_TRIPS].select(tags).union(warehouse[INVALID_TRIPS].select(tags))
+
+
 def daily_revenue_stream(trips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `live_daily_revenue` current. The state is one row per day, and a batch rewrites the days it touches."""
 
@@ -82,8 +84,7 @@ def demand_features_stream(trips: DataFrame, warehouse: Warehouse) -> DataStream
         per_driver = run.journal(DRIVER_HOURS, lambda: with_newcomers(run, batch))
         accumulate(run, HOUR_TOTALS, demand.hour_totals(per_driver, counts_as_driver=F.col("is_new")))
 
-    completed = trips.where(is_completed()).select(DEMAND_COLUMNS)
-    return each_batch(completed, warehouse, "demand-features", step)
+    return each_batch(trips.where(is_completed()), warehouse, "demand-features", step)
 
 
 def live_demand_features(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,9 @@
 import os
+from unittest.mock import patch
 
 import pytest
 
+from hailyard.plans import ordered
 from hailyard.session import build_session
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Warehouse
@@ -26,6 +28,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def thin_slices():
+    """Cut the tests' small tables into as many slices as large ones, so that carries between slices are exercised."""
+    with patch.object(ordered, "LEAST_ROWS_PER_SLICE", 2):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]

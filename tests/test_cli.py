@@ -71,5 +71,5 @@ def test_rebuild(hailyard, tables, tmp_path):
 def test_a_stream_catches_up_and_stops(hailyard, tables, tmp_path):
     warehouse, inbox = str(tmp_path / "warehouse"), str(tmp_path / "inbox")
     tables["trip_changes"].write.parquet(inbox)
-    main(["stream", warehouse, "audit-fares", inbox])
-    assert values(hailyard("show", warehouse, "fare_changes"), "change_id", "new_final_fare") == [(1, "20.00")]
+    main(["stream", warehouse, "audit_fare_stream", inbox])
+    assert values(hailyard("show", warehouse, "audit_fare_stream"), "change_id", "new_final_fare") == [(1, "20.00")]

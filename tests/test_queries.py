@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from hailyard.queries.index import QUERIES
+from hailyard.session import with_settings
 from tests.compare import STATED_QUERIES, assert_as_stated
+from tests.tables import trip
 
 AT_ONCE = 5
 
@@ -17,10 +19,7 @@ def start_queries(request, spark, folder, settings):
     """
 
     def compute(name):
-        session = spark.newSession()
-        for setting, value in settings.items():
-            session.conf.set(setting, value)
-        return QUERIES[name](session, folder).toArrow()
+        return QUERIES[name](with_settings(spark.newSession(), settings), folder).toArrow()
 
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(AT_ONCE)
@@ -60,3 +59,9 @@ def test_on_empty_tables(empty_results, empty_folder, name):
         assert_as_stated(result, name, empty_folder)
     else:
         assert result.num_rows == 0
+
+
+@pytest.mark.parametrize("name", ["speed_outliers", "flag_speeds", "speed_stats", "speed_histogram", "speed_density"])
+def test_on_equal_speeds_that_no_double_holds_exactly(spark, given, name):
+    folder = given(trips=[trip(key, seconds=420, distance_km="1.01") for key in range(200)]).path
+    assert_as_stated(QUERIES[name](spark, folder), name, folder)

@@ -2,51 +2,35 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from hailyard.jobs.updates import REFUSED_CHANGES
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Warehouse
 from hailyard.streaming import changes, ratings, trips
 from hailyard.streaming.batches import drain, read_stream, replay
+from hailyard.streaming.index import STREAMS
 from tests.compare import assert_as_stated, by_key, values
 from tests.stops import with_stops
 from tests.tables import arrow_table, change, customer, sent_score, sent_trip, trip, vehicle
 
 
-def validated(warehouse):
-    tags = ["intake_id", "failed_rules", (F.col("failed_rules") == "").alias("is_valid")]
-    return warehouse[trips.VALID_TRIPS].select(tags).union(warehouse[trips.INVALID_TRIPS].select(tags))
-
-
-JOBS = [
-    (trips.validate_trip_stream, "trip_intake", validated),
-    (trips.daily_revenue_stream, "trips", lambda warehouse: warehouse[trips.LIVE_DAILY_REVENUE]),
-    (trips.demand_features_stream, "trips", trips.live_demand_features),
-    (changes.audit_fare_stream, "trip_changes", lambda warehouse: warehouse[changes.FARE_CHANGES]),
-    (changes.price_trip_stream, "trip_changes", lambda warehouse: warehouse[changes.PRICED_TRIPS]),
-    (changes.speed_alert_stream, "trip_changes", lambda warehouse: warehouse[changes.SPEED_ALERTS]),
-    (changes.upsert_trip_stream, "trip_changes", changes.versioned_trips),
-    (ratings.driver_rating_stream, "rating_intake", ratings.live_driver_ratings),
-]
-
-
-@pytest.mark.parametrize("job, feed, result", JOBS, ids=[job.__name__ for job, _, _ in JOBS])
-def test_stops_inside_batches_change_nothing(spark, odd_folder, tmp_path, job, feed, result):
+@pytest.mark.parametrize("name", STREAMS)
+def test_stops_inside_batches_change_nothing(spark, odd, tmp_path, name):
+    stream = STREAMS[name]
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    rows = pq.read_table(f"{odd_folder}/{feed}.parquet")
+    rows = pq.read_table(odd.location(stream.source))
     newest_first = rows.sort_by([(rows.column_names[0], "descending")])
     middle = len(rows) // 2
     for number, part in enumerate([newest_first[:middle], newest_first[middle:]]):
         pq.write_table(part, inbox / f"{number}.parquet")
 
     def attempt():
-        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), TableFolder(spark, odd_folder))
-        drain(job(read_stream(spark, feed, str(inbox), files_per_batch=1), warehouse))
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), odd)
+        drain(stream.watch(str(inbox), warehouse, files_per_batch=1))
         return warehouse
 
-    assert assert_as_stated(result(with_stops(attempt)), job.__name__, odd_folder) > 0
+    assert assert_as_stated(stream.result(with_stops(attempt)), name, odd.path) > 0
 
 
 @pytest.fixture
@@ -101,7 +85,7 @@ def test_a_registration_counts_from_the_next_batch_on(given, warehouse_over, del
     deliver(trips.validate_trip_stream, warehouse, "trip_intake", [sent_trip(1)])
     warehouse.run("signup").append("customers", given(customers=[customer(1)])["customers"])
     deliver(trips.validate_trip_stream, warehouse, "trip_intake", [sent_trip(2)])
-    assert by_key(validated(warehouse), "intake_id", "failed_rules") == {1: "reference", 2: ""}
+    assert by_key(trips.validated_trips(warehouse), "intake_id", "failed_rules") == {1: "reference", 2: ""}
 
 
 def test_the_alert_threshold_stays_when_the_trips_change(given, warehouse_over, deliver):
