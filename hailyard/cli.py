@@ -58,7 +58,8 @@ def _check(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the six tables with dumps of the operational database."""
     run = _run(spark, args)
-    load.load_database(run, args.dumps, args.format)
+    line_end = "\r\n" if args.crlf else "\n"
+    load.load_database(run, args.dumps, file_format=args.format, line_end=line_end, null_text=args.null_text)
     return load.load_report(run.warehouse)
 
 
@@ -143,13 +144,16 @@ def build_parser() -> argparse.ArgumentParser:
     command("sql", _sql, warehouse, result)("statement")
     command("show", _show, warehouse, result)("name", help="a table or a streaming job")
     command("check", _check, warehouse, result)
-    command("load", _load, warehouse, dumps, labelled, result)
     command("dump", _dump, warehouse, dumps)
     command("apply-feeds", _apply_feeds, warehouse, labelled, result)("feeds", help="the table folder with the feeds")
     command("export", _export, warehouse, labelled, result)("extracts", help="the folder for the extracts")
     command("analyse", _analyse, warehouse, labelled, result)("extracts", help="the folder with the extracts")
     command("compact", _compact, warehouse, labelled)("table")
 
+    argument = command("load", _load, warehouse, dumps, labelled, result)
+    argument("--crlf", action="store_true", help="the rows of the CSV dumps end with CRLF")
+    argument("--null-text", help="the word for null in the CSV dumps, if it isn't an empty field")
+
     argument = command("adjust-fares", _adjust_fares, warehouse, labelled, result)
     argument("--factor", required=True, help="such as 1.10")
     argument("--where", required=True, help="a SQL condition that chooses the trips")

@@ -24,7 +24,7 @@ _LAYOUTS = {
 _EMAIL = r"(?s)\A.[^@]*+@..[^.]*+[.].."
 
 # The Unicode blocks of combining accents.
-_ACCENTS = r"[̀-ͯ᪰-᫿᷀-᷿︠-︯]"
+_ACCENTS = r"[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\ufe20-\ufe2f]"
 
 
 def parse(text: Column, to: DataType) -> Column:

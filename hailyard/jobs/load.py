@@ -23,12 +23,12 @@ def dump_database(tables: Tables, folder: str, file_format: str = "csv") -> None
     side_by_side(tables["trips"].sparkSession, dumps)
 
 
-def load_database(run: Run, folder: str, file_format: str = "csv") -> None:
-    """Replace the six tables with the dumps `<folder>/<table>`.
+def load_database(run: Run, folder: str, **dialect: str | None) -> None:
+    """Replace the six tables with the dumps `<folder>/<table>`, whose `dialect` is given as for `read_table`.
 
     A bulk load doesn't check references, so orphans load too. Only trips that end too early are set aside.
     """
-    loads = {name: read_table(run.spark, name, f"{folder}/{name}", file_format) for name in TABLES}
+    loads = {name: read_table(run.spark, name, f"{folder}/{name}", **dialect) for name in TABLES}
     trips, seen, is_retry = loads["trips"], Observation(), run.written("trips") is not None
     loads["trips"] = trips.observe(seen, F.count_if(ends_too_early()).alias("rejected")).where(~ends_too_early())
     side_by_side(run.spark, [partial(run.replace, name, rows) for name, rows in loads.items()])

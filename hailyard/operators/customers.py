@@ -6,6 +6,7 @@ neither a company account nor the customer base as a whole ends up in one task.
 
 from collections.abc import Iterable
 from decimal import Decimal
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,14 +75,14 @@ def quartile_edges(spend: DataFrame) -> list[Decimal]:
     count = spend.count()
     if not count:
         return []
-    places = [divmod((count - 1) * quarter, 4) for quarter in QUARTERS]
-    ranks = {below + step for below, _ in places for step in (1, 2)}
-    values = ranked_values(spend, ranks, spend=F.col("total_spend"))
-    edges = []
-    for below, quarters_on in places:
-        lower, upper = values["spend", below + 1], values["spend", min(below + 2, count)]
-        edges.append(lower + (upper - lower) * quarters_on / 4)
-    return edges
+    places = [1 + Decimal(count - 1) * quarter / 4 for quarter in QUARTERS]
+    values = ranked_values(spend, {*map(floor, places), *map(ceil, places)}, spend=F.col("total_spend"))
+
+    def value_at(place: Decimal) -> Decimal:
+        lower, upper = values["spend", floor(place)], values["spend", ceil(place)]
+        return lower + (upper - lower) * (place % 1)
+
+    return [value_at(place) for place in places]
 
 
 def spend_quartiles(spend: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from hailyard.operators.rules import (
     unique_key,
 )
 from hailyard.plans.combine import union_all
+from hailyard.plans.hot_keys import HotKeys, with_group_size
 from hailyard.plans.lookup import lookup
 from hailyard.sources.schemas import FEEDS, RATINGS, TABLES, TEXT, TRIPS, VEHICLES, Field, Table
 from hailyard.sources.tables import Tables
@@ -110,18 +111,24 @@ def check_trip_times(tables: Tables) -> DataFrame:
 
 
 def _clashes(table: Table, column: str, stored: DataFrame, feed: str, incoming: DataFrame) -> DataFrame:
-    """Count each value map-side, then look the few repeated ones up again, so no value's rows meet in one task."""
     field = table[column]
     if field.type == TEXT:
         incoming = incoming.where(F.col(column) != OMITTED)
-    value = unique_key(F.col(column), field).alias("value")
-    pool = union_all(
-        _report(rows.dropna(subset=column), name, "unique", column, value)
-        for name, rows in ((table.name, stored), (feed, incoming))
+
+    def claims(rows: DataFrame, is_stored: bool) -> DataFrame:
+        value = unique_key(F.col(column), field)
+        return rows.dropna(subset=column).select(rows.columns[0], value, F.lit(is_stored)).toDF("id", "value", "stored")
+
+    kept, sent = claims(stored, True), claims(incoming, False)
+    hot = HotKeys.among(kept.union(sent).select("value"))
+    sized = with_group_size(kept.union(sent.distinct()), "clash_size", hot, spread_by="id")
+    return sized.where(F.col("clash_size") > 1).select(
+        F.when(F.col("stored"), table.name).otherwise(feed).alias("table_name"),
+        F.lit("unique").alias("rule"),
+        F.lit(column).alias("column_name"),
+        F.col("id").alias("row_id"),
+        "clash_size",
     )
-    repeated = pool.groupBy("value").agg(F.count("*").alias("clash_size")).where(F.col("clash_size") > 1)
-    values = stored.select(value).union(incoming.select(value))
-    return lookup(pool, repeated, "value", "inner", spread_by="row_id", keys_of=values).drop("value")
 
 
 def check_unique(tables: Tables) -> DataFrame:

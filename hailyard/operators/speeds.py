@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.money import or_zero, ratio, total
+from hailyard.functions.money import ratio, total
 from hailyard.functions.trips import distance_units, duration_min, is_completed, speed_kmh
 from hailyard.operators.drivers import driver_names
 from hailyard.plans.scratch import materialize
@@ -116,18 +116,19 @@ def speed_histogram(speeds: DataFrame, bins: int = 50) -> DataFrame:
         above_lowest = (units * low_minutes - minutes * low_units) * high_minutes
         whole_range = minutes * (high_units * low_minutes - low_units * high_minutes)
         place = F.least(F.call_function("div", above_lowest * bins, whole_range), F.lit(bins - 1))
-    distinct = measured.groupBy("units", "duration_min").count()
-    counts = distinct.withColumn("id", place).groupBy("id").agg(F.sum("count").alias("trips"))
+    counts = measured.groupBy("units", "duration_min").count().select(place.alias("id"), "count")
+    empty_bins = speeds.sparkSession.range(bins, numPartitions=1).withColumn("count", F.lit(0))
 
-    place = F.col("id")
+    number = F.col("id")
     return (
-        speeds.sparkSession.range(bins, numPartitions=1)
-        .join(counts, "id", "left")
+        counts.union(empty_bins)
+        .groupBy(number)
+        .agg(F.sum("count").alias("trips"))
         .select(
-            (place + 1).cast("int").alias("bin"),
-            _between(lowest, highest, place, bins).alias("lower_kmh"),
-            _between(lowest, highest, place + 1, bins).alias("upper_kmh"),
-            or_zero("trips").alias("trips"),
+            (number + 1).cast("int").alias("bin"),
+            _between(lowest, highest, number, bins).alias("lower_kmh"),
+            _between(lowest, highest, number + 1, bins).alias("upper_kmh"),
+            "trips",
         )
     )
 

@@ -6,14 +6,11 @@ broadcasts the side that passes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.plans.sizing import fits_broadcast, shuffle_width
-
-HOT_KEY_SAMPLE = 0.01
-SALTS_PER_TASK = 4
-MAX_SALTS = 1024
+from hailyard.plans.hot_keys import HotKeys
+from hailyard.plans.sizing import fits_broadcast
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -52,32 +49,12 @@ def lookup(
     elif fits_broadcast(keys):
         joined = rows.join(narrowed(table, keys, on), on, how)
     else:
-        joined = _salted_join(rows, table, keys, how, spread_by)
+        joined = _salted_join(rows, table, HotKeys.among(keys), how, spread_by)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: DataFrame, how: str, spread_by: str) -> DataFrame:
-    """Split each key that holds more than an n-th of the rows n ways.
-
-    The salt is a hash of the row, so a task that is run again after a lost executor sends every row where it went
-    before.
-    """
-    salts = min(SALTS_PER_TASK * shuffle_width(rows.sparkSession), MAX_SALTS)
-    key_hash = F.xxhash64(*keys.columns)
-    hot = _frequent_values(keys, key_hash, salts)
-    if not hot:
-        return rows.join(table, keys.columns, how)
-
-    is_hot = key_hash.isin(hot)
-    salt = F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0)
-    every_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.lit([0])))
-    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys.columns, "_salt"], how)
-    return salted.drop("_salt")
-
-
-def _frequent_values(rows: DataFrame, value: Column, n: int) -> list[int]:
-    """The values that make up more than an n-th of a sample. It only decides what is split, never which rows match."""
-    sample = rows.sample(HOT_KEY_SAMPLE, seed=0).select(value.alias("value"))
-    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(n))
-    size = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count > max(size / n, 1)]
+def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, spread_by: str) -> DataFrame:
+    if not hot.hashes:
+        return rows.join(table, list(hot.columns), how)
+    repeated = table.withColumn("_salt", F.explode(hot.all_salts()))
+    return rows.withColumn("_salt", hot.salt(spread_by)).join(repeated, [*hot.columns, "_salt"], how).drop("_salt")

@@ -25,14 +25,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/hailyard-{purpose}-{uuid.uuid4().hex}"
 
 
+def write_temporary(rows: DataFrame, **options: object) -> Folder:
+    """Write the rows as Parquet to a new scratch folder, which is removed again when the application ends."""
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "step"))
+    rows.write.options(**options).parquet(folder.path)
+    folder.remove_at_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from Parquet, which cuts their lineage.
 
     Unlike `checkpoint()`, a table lets later steps read single columns and tells Spark its true size.
-    The folder made here is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_temporary(rows).path)

@@ -1,8 +1,8 @@
 """Exact values at given ranks, without sorting.
 
-Each pass counts the values of the range that holds a wanted rank in a fixed number of bins, and goes on in the bin
-that the rank falls into. That is a map-side aggregate, so no rows are shuffled, and a range of any width narrows to a
-single value in a few passes: two for amounts up to half a million, five for the widest decimal(18,2).
+A first pass counts the values by their magnitude. Each further pass divides only the bin that a wanted rank fell into,
+until that bin holds a single value. The passes are map-side aggregates over a bounded number of bins, so no rows are
+shuffled. Two suffice for amounts up to about 2,000, and six for the widest decimal(18,2).
 """
 
 from collections.abc import Iterable
@@ -14,23 +14,31 @@ from pyspark.sql import functions as F
 
 from hailyard.functions.money import TOTAL
 
-BINS = 8192
+BINS = 4096
+BINS_PER_DIGIT = BINS // (2 * TOTAL.precision)
 
 
 @dataclass(frozen=True)
 class _Span:
-    """The values of one measure from `lowest` to `highest`, both of which occur."""
+    """The values of one measure: all of them, or those from `lowest` to `highest`, both of which occur."""
 
     measure: str
-    lowest: Decimal
-    highest: Decimal
+    lowest: Decimal | None = None
+    highest: Decimal | None = None
+
+    def is_one_value(self) -> bool:
+        return self.lowest is not None and self.lowest == self.highest
 
     def place(self) -> Column:
         """A row's `bin` and `value`, or null if the value is outside the span."""
         value = F.col(self.measure)
-        share = (value - self.lowest).cast("double") / float(self.highest - self.lowest)
-        place = F.struct(F.floor(share * BINS).alias("bin"), value.alias("value"))
-        return F.when(value.between(self.lowest, self.highest), place)
+        if self.lowest is None:
+            is_inside = value.isNotNull()
+            position = F.signum(value) * F.log10(1 + F.abs(value.cast("double"))) * BINS_PER_DIGIT
+        else:
+            is_inside = value.between(self.lowest, self.highest)
+            position = (value - self.lowest).cast("double") / float(self.highest - self.lowest) * (BINS - 1)
+        return F.when(is_inside, F.struct(F.floor(position).alias("bin"), value.alias("value")))
 
 
 def ranked_values(rows: DataFrame, ranks: Iterable[int], **measures: Column) -> dict[tuple[str, int], Decimal]:
@@ -40,19 +48,17 @@ def ranked_values(rows: DataFrame, ranks: Iterable[int], **measures: Column) ->
     if they are costly to compute.
     """
     values = rows.select([value.cast(TOTAL).alias(name) for name, value in measures.items()])
-    extremes = values.agg(*(F.struct(F.min(name), F.max(name)) for name in measures)).first()
-    whole = [_Span(name, *ends) for name, ends in zip(measures, extremes)]
 
     # What is left to search for each measure and rank: a span, and the rank within that span.
-    searches = {(span.measure, rank): (span, rank) for rank in ranks for span in whole}
-    while wide := {span for span, _ in searches.values() if span.lowest < span.highest}:
+    searches = {(name, rank): (_Span(name), rank) for rank in ranks for name in measures}
+    while wide := {span for span, _ in searches.values() if not span.is_one_value()}:
         bins = _histograms(values, list(wide))
         searches |= {key: _narrow(span, rank, bins[span]) for key, (span, rank) in searches.items() if span in wide}
     return {key: span.lowest for key, (span, _) in searches.items()}
 
 
 def _histograms(values: DataFrame, spans: list[_Span]) -> dict[_Span, list[Row]]:
-    """The occupied bins of each span in ascending order, at most BINS + 1 of them."""
+    """The occupied bins of each span in ascending order, at most BINS of them."""
     bins = (
         values.select(F.posexplode(F.array(*(span.place() for span in spans))).alias("span", "place"))
         .where(F.col("place").isNotNull())

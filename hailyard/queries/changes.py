@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hailyard.jobs import fares, ingest, updates
 from hailyard.jobs import keys as key_jobs
 from hailyard.operators import audit, changes, keys
+from hailyard.queries.defaults import RUN_TIME, SETTINGS, new_run
 from hailyard.queries.reports import DAILY_REVENUE_SQL
-from hailyard.queries.setting import RUN_TIME, SETTINGS, new_run
 from hailyard.queries.terms import COMPLETED, rising_id
 from hailyard.sources.schemas import FARE_AUDIT
 from hailyard.sources.tables import load

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailyard import catalog
 from hailyard.operators import demand, fleet
-from hailyard.queries.setting import CAMPAIGN_PERIOD
+from hailyard.queries.defaults import CAMPAIGN_PERIOD
 from hailyard.queries.speeds import THRESHOLD
 from hailyard.queries.terms import COMPLETED, SPEED
 from hailyard.sources.tables import TableFolder, load

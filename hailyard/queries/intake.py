@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailyard.jobs import ingest
 from hailyard.operators import ids, intake, quality, rules
 from hailyard.plans.ordered import one_copy
-from hailyard.queries.setting import new_run
+from hailyard.queries.defaults import new_run
 from hailyard.queries.terms import COMPLETED, rising_id
 from hailyard.sources.schemas import TABLES, TEXT, TRIPS, VEHICLES, Field, Table
 from hailyard.sources.tables import TableFolder, load, no_rows

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailyard import catalog
 from hailyard.functions.fares import DEMAND_FACTORS
 from hailyard.operators import drivers, pricing, revenue
-from hailyard.queries.setting import REPORT_PERIOD, SETTINGS
+from hailyard.queries.defaults import REPORT_PERIOD, SETTINGS
 from hailyard.queries.terms import BAND, BAND_FACTOR, COMPLETED, IN_REPORT_PERIOD, MINUTES, fare, rounded
 from hailyard.sources.tables import TableFolder, load
 

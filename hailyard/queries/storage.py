@@ -10,7 +10,7 @@ from hailyard.jobs import rebuild
 from hailyard.operators import comparison, shapes
 from hailyard.plans.scratch import scratch_path
 from hailyard.queries import changes, demand, people, reports, speeds
-from hailyard.queries.setting import SETTINGS, new_run
+from hailyard.queries.defaults import SETTINGS, new_run
 from hailyard.sources import dumps, extracts, layout
 from hailyard.sources.schemas import DUMP_STATUSES, TABLES, TEXT, Table
 from hailyard.sources.tables import TableFolder, load

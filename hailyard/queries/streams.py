@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.queries.changes import CURRENT_TRIPS, JUDGED_CHANGES
+from hailyard.queries.defaults import new_warehouse
 from hailyard.queries.demand import DEMAND_FEATURES_SQL
 from hailyard.queries.intake import FAILED_TRIP_RULES
 from hailyard.queries.reports import DAILY_REVENUE_SQL
-from hailyard.queries.setting import new_warehouse
 from hailyard.queries.speeds import THRESHOLD
 from hailyard.queries.terms import BAND_FACTOR, COMPLETED, MINUTES, SPEED, fare
 from hailyard.streaming.index import STREAMS

@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that the statements of several queries share."""
 
 from hailyard.operators.ids import MOST_IDS_PER_ROW
-from hailyard.queries.setting import REPORT_PERIOD
+from hailyard.queries.defaults import REPORT_PERIOD
 
 COMPLETED = "(SELECT * FROM trips WHERE status = 'completed')"
 MINUTES = "date_sub('minute', start_ts, end_ts)"

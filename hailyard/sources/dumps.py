@@ -43,13 +43,19 @@ def write_dump(rows: DataFrame, name: str, path: str, file_format: str = "csv")
 
 
 def read_table(
-    spark: SparkSession, name: str, path: str, file_format: str = "csv", line_end: str | None = LINE_END
+    spark: SparkSession,
+    name: str,
+    path: str,
+    file_format: str = "csv",
+    line_end: str | None = LINE_END,
+    null_text: str | None = None,
 ) -> DataFrame:
     """Read a `csv` or `parquet` dump of table `name` with its declared schema, under English names and statuses.
 
     Unknown statuses pass unchanged. A wrong header or a value that doesn't convert stops the job instead of loading
     as null. Values may hold line breaks if `line_end` says what ends a CSV row. For a dump without such values pass
-    None, which takes either line end and lets many tasks share a file.
+    None, which takes either line end and lets many tasks share a file. `null_text` is the word that another program's
+    dump has for null, such as `NULL`.
     """
     table = TABLES[name]
     schema = StructType([StructField(field.dump_name, field.type) for field in table.fields])
@@ -57,7 +63,7 @@ def read_table(
     if file_format == "csv":
         # Spark turns unquoted empty fields into the null text, and then all fields equal to it into nulls. A null
         # text that occurs nowhere keeps every real text, the empty one included.
-        reader = reader.options(**_CSV, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")
+        reader = reader.options(**_CSV, nullValue=null_text or uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")
         if line_end is not None:
             reader = reader.options(multiLine=True, lineSep=line_end)
     english = {word: status for status, word in _status_words(table).items()}

@@ -1,8 +1,11 @@
 """The five CSV extracts that analysts work from: a header, every field quoted, UTF-8 and CRLF line ends."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailyard.plans.combine import side_by_side
 from hailyard.sources.files import Folder
 
 # The columns of each extract: our name, its Spanish header in the file, and its type.
@@ -56,22 +59,20 @@ def write_extract(rows: DataFrame, name: str, path: str) -> None:
     values, which would change names for every other reader.
     """
     spark = rows.sparkSession
-    header = ",".join(f'"{title}"' for _, title, _ in EXTRACTS[name])
+    folder = Folder(spark, path)
+    header = ",".join(f'"{title}"' for _, title, _ in EXTRACTS[name]) + LINE_END
     line = F.concat_ws(",", *(_quoted(F.col(column)) for column, _, _ in EXTRACTS[name]))
     opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    lines = rows.select(F.concat(F.when(opens_file, header + LINE_END).otherwise(""), line))
-
-    written = Observation()
-    lines = lines.observe(written, F.count("*").alias("rows"))
+    lines = rows.select(F.concat(F.when(opens_file, header).otherwise(""), line))
     lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
-    if not written.get["rows"]:
-        header_only = spark.range(1, numPartitions=1).select(F.lit(header))
-        header_only.write.mode("append").text(path, compression="none", lineSep=LINE_END)
 
-    folder = Folder(spark, path)
-    for part in folder.find("part-*.txt"):
+    def finish(part: str) -> None:
+        if not folder.size(part):
+            folder.fill(part, header)
         folder.rename(part, part.removesuffix(".txt") + ".csv")
 
+    side_by_side(spark, [partial(finish, part) for part in folder.find("part-*.txt")])
+
 
 def read_extract(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read a file or folder of the extract `name` with its declared schema, under our column names."""

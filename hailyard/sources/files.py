@@ -14,8 +14,8 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._at(name))
+    def size(self, name: str) -> int:
+        return self._files.getFileStatus(self._at(name)).getLen()
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob pattern."""
@@ -28,6 +28,12 @@ class Folder:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._at(name), False).close()
 
+    def fill(self, name: str, text: str) -> None:
+        """Put a short text into an empty file."""
+        stream = self._files.create(self._at(name), True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")

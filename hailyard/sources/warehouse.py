@@ -36,6 +36,10 @@ INITIAL = "initial"
 REMOVED = "_removed"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another run changed a table while this one was writing it. This write doesn't count."""
+
+
 @dataclass(frozen=True)
 class Write:
     path: str
@@ -104,13 +108,16 @@ class Warehouse:
 
     def commit(self, name: str, mode: str, label: str, write: Callable[[str], None]) -> Write:
         """Call `write` with a fresh path and mark it finished, unless this label has written the table already."""
-        for earlier in self.writes(name):
+        finished = self.writes(name)
+        for earlier in finished:
             if earlier.label == label:
                 log.info("Keeping %s from an earlier attempt", earlier.path)
                 return earlier
         numbers = [int(path.split("/")[1].split(".")[0]) for path in self.folder.find(f"{name}/[0-9]*")]
         version = f"{name}/{max(numbers, default=0) + 1:08d}.{mode}.{label}"
         write(f"{self.folder.path}/{version}")
+        if self.writes(name) != finished:
+            raise ConcurrentWrite(f"Run {label} was overtaken while it wrote {name}")
         self.folder.touch(f"{version}/{MARKER}")
         log.info("Stored %s/%s", self.folder.path, version)
         return Write(f"{self.folder.path}/{version}", mode, label)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hailyard.plans.scratch import scratch_path
-from hailyard.sources.files import Folder
+from hailyard.plans.scratch import write_temporary
 from hailyard.sources.schemas import SCHEMAS
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Run, Warehouse
@@ -37,11 +36,8 @@ def replay(tables: TableFolder, name: str, columns: Sequence[str] = ("*",), batc
     rows = tables[name].select(*columns)
     inbox, files = tables.location(name), len(rows.inputFiles())
     if files < batches:
-        inbox = scratch_path(tables.spark, "replay")
-        rows.write.option("maxRecordsPerFile", min(math.ceil(rows.count() / batches), ROWS_PER_PIECE)).parquet(inbox)
-        pieces = Folder(tables.spark, inbox)
-        pieces.remove_at_exit()
-        files = len(pieces.find("part-*"))
+        pieces = write_temporary(rows, maxRecordsPerFile=min(math.ceil(rows.count() / batches), ROWS_PER_PIECE))
+        inbox, files = pieces.path, len(pieces.find("part-*"))
     return read_stream(tables.spark, name, inbox, math.ceil(files / batches)).select(*columns)
 
 

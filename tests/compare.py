@@ -2,9 +2,7 @@
 
 import math
 from collections import Counter
-from contextlib import redirect_stdout
 from decimal import Decimal
-from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -92,6 +90,5 @@ def assert_same_rows(found, expected):
 
 
 def plan_of(frame):
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints, without going through the output stream that all threads share."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

@@ -46,10 +46,11 @@ def test_a_dump_is_in_spanish(given, tmp_path):
     ]
 
 
-def test_a_dump_from_another_program_may_end_its_lines_with_crlf(spark, tmp_path):
-    (tmp_path / "dump.csv").write_bytes(f'{VEHICLE_HEADER}\r\n"1","P1","Any","One","2020","van","7"\r\n'.encode())
-    vehicles = read_table(spark, "vehicles", str(tmp_path), line_end=None)
-    assert values(vehicles) == [(1, "P1", "Any", "One", 2020, "van", 7)]
+@pytest.mark.parametrize("line_end", ["\r\n", None])
+def test_a_dump_from_another_program_may_have_crlf_and_a_word_for_null(spark, tmp_path, line_end):
+    (tmp_path / "dump.csv").write_bytes(f'{VEHICLE_HEADER}\r\n"1","P1","Any","One",NULL,"van","7"\r\n'.encode())
+    vehicles = read_table(spark, "vehicles", str(tmp_path), line_end=line_end, null_text="NULL")
+    assert values(vehicles) == [(1, "P1", "Any", "One", None, "van", 7)]
 
 
 @pytest.mark.parametrize("header, year", [(VEHICLE_HEADER, "new"), ("a,b,c,d,e,f,g", "2020")])

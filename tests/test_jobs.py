@@ -11,7 +11,7 @@ from hailyard.jobs import fares, feeds, ingest, keys, load, rebuild, updates
 from hailyard.operators.quality import check_references
 from hailyard.operators.revenue import daily_totals
 from hailyard.operators.rules import RuleViolation
-from hailyard.queries.setting import SETTINGS
+from hailyard.queries.defaults import SETTINGS
 from hailyard.sources.schemas import DRIVERS, RATINGS, TABLES
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Warehouse

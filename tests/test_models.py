@@ -2,7 +2,8 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import pairwise, starmap
+from math import floor
 from random import Random
 
 import numpy as np
@@ -15,9 +16,10 @@ from hailyard.models.demand_sequence import demand_sequence_model
 from hailyard.models.driver_churn import driver_churn_model
 from hailyard.models.holdout import HELD_OUT_HOURS
 from hailyard.models.regression import demand_regression
-from hailyard.models.repositioning import driver_repositioning, hilbert_curve
+from hailyard.models.repositioning import CELLS_PER_DEGREE, driver_repositioning, hilbert_curve
 from hailyard.models.zone_forecast import zone_demand_forecast
 from hailyard.models.zones import pickup_zones
+from hailyard.queries.people import DRIVER_MONTHLY_TRIPS_SQL
 from hailyard.sources.tables import TableFolder
 from tests.compare import by_key, connect
 from tests.tables import NOON, driver, trip, vehicle
@@ -132,6 +134,14 @@ def test_churn_model_sees_neither_the_latest_month_nor_the_status(sample):
     assert blind == pytest.approx(seeing, abs=1e-6)
 
 
+def test_churn_model_on_odd_tables_has_a_row_for_each_driver_of_the_month_before(odd):
+    monthly = connect(odd.path).sql(DRIVER_MONTHLY_TRIPS_SQL).fetchall()
+    stayed = {key for key, _, month, _ in monthly if month == "2026-04"}
+    expected = {key: (trips, key not in stayed) for key, _, month, trips in monthly if month == "2026-03"}
+    found = driver_churn_model(odd).where("churn_probability BETWEEN 0 AND 1")
+    assert expected and by_key(found, "driver_id", "prev_trips", "churned") == expected
+
+
 def test_churn_model_without_earlier_months_ranks_by_trips(given):
     drives = [(1, "2026-01-05"), (1, "2026-01-06"), (2, "2026-01-05"), (1, "2026-02-05"), (3, "2026-02-05")]
     tables = given(
@@ -210,6 +220,39 @@ def test_free_drivers_are_shared_out_by_expected_demand(given):
     assert {(move.day, move.hour) for move in moves} == {(NOON.date(), 13)}
 
 
+def test_moves_leave_every_cell_within_one_driver_of_its_share_of_its_region(given):
+    random, last_week = Random(6), NOON - timedelta(days=7) + timedelta(hours=1)
+
+    def places(count):
+        """A third are in one cell, and the others lie around a corner at which four regions meet."""
+        scattered = [(random.randrange(-99, 99, 2) / 1000, random.randrange(-99, 99, 2) / 1000) for _ in range(count)]
+        return [*scattered, *scattered[:1] * (count // 2)]
+
+    def cell(lat, lon):
+        return floor(lat * CELLS_PER_DEGREE), floor(lon * CELLS_PER_DEGREE)
+
+    waiting, pickups = places(200), places(400)
+    arrivals = [
+        trip(key, NOON - timedelta(hours=2), vehicle_id=key, dest_lat=lat, dest_lon=lon)
+        for key, (lat, lon) in enumerate([*waiting, (0, 0)])
+    ]
+    history = [
+        trip(1000 + key, last_week, vehicle_id=-1, origin_lat=lat, origin_lon=lon)
+        for key, (lat, lon) in enumerate([*pickups, (0, 0)])
+    ]
+    keys = range(len(arrivals))
+    tables = given(drivers=map(driver, keys), vehicles=map(vehicle, keys, keys), trips=arrivals + history)
+
+    drivers, demand = Counter(starmap(cell, waiting)), Counter(starmap(cell, pickups))
+    before = drivers.copy()
+    for key, goal in by_key(driver_repositioning(tables, at=NOON), "driver_id", "to_lat", "to_lon").items():
+        drivers.update({cell(*waiting[key]): -1, cell(*goal): 1})
+    for place in before | demand:
+        region = [other for other in before | demand if (other[0] < 0, other[1] < 0) == (place[0] < 0, place[1] < 0)]
+        share = demand[place] / sum(demand[other] for other in region) * sum(before[other] for other in region)
+        assert abs(drivers[place] - share) <= 1
+
+
 def test_repositioning_moves_each_active_driver_at_most_once_and_not_far(sample):
     moves = by_key(driver_repositioning(sample), "driver_id", "distance_km")
     statuses = by_key(sample["drivers"], "driver_id", "status")

@@ -1,6 +1,7 @@
 """Answers worked out by hand, for the cases in which a plausible misreading would give another result."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import count
 
 import pytest
@@ -80,6 +81,7 @@ def test_the_two_lags_differ_after_an_empty_hour(driving):
 @pytest.mark.parametrize(
     "spends, by_rank, quartiles",
     [
+        ([10], [], [4]),
         ([10, 20, 30], [], [4, 3, 1]),
         ([10, 20, 30, 40, 50], [4], [4, 4, 3, 2, 1]),
         ([10, 10, 10, 10, None], [0], [4, 4, 4, 4, None]),
@@ -95,6 +97,11 @@ def test_top_quarter_by_rank_and_by_value(given, spends, by_rank, quartiles):
     assert by_key(labelled, "customer_id", "quartile") == dict(enumerate(quartiles))
 
 
+def test_quartile_edges_are_interpolated(spark):
+    spend = spark.sql("SELECT explode(array(10.00, 20.01, 40.00, 80.00, NULL)) AS total_spend")
+    assert customers.quartile_edges(spend) == [Decimal("17.5075"), Decimal("30.005"), Decimal("50")]
+
+
 @pytest.fixture
 def measured(given):
     """The `trip_speeds` of trips with these speeds."""

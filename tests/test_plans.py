@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hailyard.plans.chains import chain_ends
+from hailyard.plans.hot_keys import HotKeys, with_group_size
 from hailyard.plans.lookup import lookup, narrowed
 from hailyard.plans.ordered import earlier_max, first_per_key, previous, row_number, running_sum, scan
 from hailyard.plans.scratch import CHECKPOINT_SETTING, materialize, scratch_path
@@ -86,6 +87,13 @@ def test_lookup_spreads_a_hot_or_missing_key(spark, no_broadcast, fixed_tasks, h
     assert largest_share(lookup(rows, table, "key", spread_by="id")) < 0.1
 
 
+def test_group_sizes_equal_a_window_and_spread_a_hot_key(spark, no_broadcast, fixed_tasks):
+    rows = skewed_rows(spark, 30_000)
+    sized = with_group_size(rows, "size", HotKeys.among(rows.select("key")), spread_by="id")
+    assert_same_rows(sized, rows.withColumn("size", F.count("*").over(Window.partitionBy("key"))))
+    assert largest_share(sized.where("size > 0")) < 0.1
+
+
 def test_a_small_batch_narrows_the_scan_of_a_large_table(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1000")
     table = materialize(spark.range(50_000))

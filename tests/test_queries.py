@@ -1,12 +1,13 @@
 """Every query that SQL can state, against that statement: columns, types, rows and, where promised, order."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hailyard.queries.index import QUERIES
 from hailyard.session import with_settings
-from tests.compare import STATED_QUERIES, assert_as_stated
+from tests.compare import STATED_QUERIES, assert_as_stated, plan_of
 from tests.tables import trip
 
 AT_ONCE = 5
@@ -16,10 +17,13 @@ def start_queries(request, spark, folder, settings):
     """Yield the future result of each query that a selected test will ask this fixture for.
 
     On small tables a query mostly waits for Spark to plan and schedule it, so several run at once, in a session each.
+    None may pair all rows with all others or call Python row by row.
     """
 
     def compute(name):
-        return QUERIES[name](with_settings(spark.newSession(), settings), folder).toArrow()
+        result = QUERIES[name](with_settings(spark.newSession(), settings), folder)
+        assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+        return result.toArrow()
 
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(AT_ONCE)
@@ -65,3 +69,23 @@ def test_on_empty_tables(empty_results, empty_folder, name):
 def test_on_equal_speeds_that_no_double_holds_exactly(spark, given, name):
     folder = given(trips=[trip(key, seconds=420, distance_km="1.01") for key in range(200)]).path
     assert_as_stated(QUERIES[name](spark, folder), name, folder)
+
+
+@pytest.mark.parametrize(
+    "name, columns, pushed",
+    [
+        ("daily_revenue", "start_ts final_fare status", "In(status, [cancelled,completed])"),
+        ("revenue_report", "start_ts final_fare status", "LessThan(start_ts,2026-03-01T00:00)"),
+        ("top_drivers", "trip_id vehicle_id start_ts final_fare status", "LessThan(start_ts,2026-03-01T00:00)"),
+        ("campaign_lift", "start_ts status", "GreaterThanOrEqual(start_ts,2026-02-09T00:00)"),
+        ("peak_hours", "start_ts status", "EqualTo(status,completed)"),
+        ("churn_risk", "vehicle_id start_ts status", "EqualTo(status,completed)"),
+        ("demand_features", "vehicle_id start_ts final_fare status", "EqualTo(status,completed)"),
+        ("fleet_need", "start_ts end_ts status", "EqualTo(status,completed)"),
+    ],
+)
+def test_trips_are_scanned_once_narrowly_and_filtered_at_the_source(spark, odd_folder, name, columns, pushed):
+    nodes = plan_of(QUERIES[name](spark, odd_folder)).split("\n\n")
+    (scan,) = (node for node in nodes if "ReadSchema" in node and "start_ts" in node)
+    assert re.findall(r"[<,](\w+):", scan.partition("ReadSchema")[2]) == columns.split()
+    assert pushed in scan

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from hailyard.sources.warehouse import REMOVED, Warehouse
+from hailyard.sources.warehouse import REMOVED, REPLACE, ConcurrentWrite, Warehouse
 from tests.compare import by_key
 from tests.stops import with_stops
 from tests.tables import trip
@@ -49,6 +49,16 @@ def test_files_of_a_stopped_write_are_never_read(warehouse, rows):
     assert contents(warehouse["totals"]) == {"a": 1, "b": 2}
 
 
+def test_a_write_that_another_run_overtakes_does_not_count(warehouse, rows):
+    def slow_write(path):
+        rows(a=1).write.parquet(path)
+        warehouse.run("quick").replace("totals", rows(a=2))
+
+    with pytest.raises(ConcurrentWrite):
+        warehouse.commit("totals", REPLACE, "slow", slow_write)
+    assert [write.label for write in warehouse.writes("totals")] == ["quick"]
+
+
 def test_a_retry_gets_its_earlier_decisions_back(warehouse, rows):
     warehouse.run("first").journal("log", lambda: rows(a=1))
     assert contents(warehouse.run("first").journal("log", lambda: rows(a=1, b=2))) == {"a": 1}
