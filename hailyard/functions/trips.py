@@ -44,7 +44,7 @@ def distance_units() -> Column:
 
 def speed_kmh(units: Column, minutes: Column) -> Column:
     """Mean speed, null below one minute. One division of two integers, so equal speeds are equal doubles."""
-    return F.when(minutes >= 1, (units * 60) / (minutes * 100))
+    return F.try_divide(units * 60, F.greatest(minutes, F.lit(0)) * 100)
 
 
 def has_position(end: str) -> Column:

@@ -1,23 +1,33 @@
 """Demand zones learned from pickup positions by k-means.
 
-A poor start can leave k-means far from its best, and every restart would cost many passes over the trips. So Spark
-first sums the pickups into a grid of bounded size, several starts are tried on that grid, and only the best is then
-settled on all pickups, which seldom takes more than a pass or two.
+A poor start can leave k-means far from its best, and every step or restart would cost a pass over the trips. So the
+centres are found from coarse to fine. Spark sums the pickups into street blocks, and those into a grid of bounded size
+on which several starts are tried. Lloyd's iteration then settles the best start on the blocks, and last on all pickups,
+where one pass is usually enough to confirm it.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.trips import has_position, is_completed
+from hailyard.plans.scratch import materialize
+
+Position = tuple[float, float]
+
+# In degrees: the side of a block, and how close to the mean of its pickups a centre must be to have settled.
+BLOCK_SIZE = 1e-3
+TOLERANCE = 2e-4
+
+# With fewer blocks than this for each zone, the blocks are too coarse to stand in for the pickups.
+LEAST_BLOCKS_PER_ZONE = 50
 
 MAX_GRID_CELLS = 4096
 STARTS = 10
 STEPS_PER_START = 200
 
-# In degrees: a centre has settled when it is this close to the mean of its pickups.
-TOLERANCE = 2e-4
-
 
 def pickup_zones(trips: DataFrame, zones: int = 12) -> DataFrame:
     """Assign each completed trip with a known origin to the nearest of `zones` centres, by plain distance in degrees.
@@ -25,10 +35,12 @@ def pickup_zones(trips: DataFrame, zones: int = 12) -> DataFrame:
     Zones are numbered from 1 by latitude, then longitude. None is empty, so there are fewer if positions are fewer.
     """
     pickups = trips.where(is_completed() & has_position("origin")).select(
-        "trip_id", F.col("origin_lat").cast("double").alias("lat"), F.col("origin_lon").cast("double").alias("lon")
+        "trip_id",
+        F.col("origin_lat").cast("double").alias("lat"),
+        F.col("origin_lon").cast("double").alias("lon"),
+        F.lit(1).alias("weight"),
     )
-    cells = _grid(pickups)
-    centres = _settle(pickups, _best_start(cells[:, :2], cells[:, 2], zones)) if len(cells) else [(0.0, 0.0)]
+    centres = _centres(pickups, zones) or [(0.0, 0.0)]
     zone = F.col("zone")
     latitudes, longitudes = (F.lit(list(axis)) for axis in zip(*centres))
     return _with_zone(pickups, centres).select(
@@ -36,42 +48,62 @@ def pickup_zones(trips: DataFrame, zones: int = 12) -> DataFrame:
     )
 
 
-def _with_zone(pickups: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
+def _centres(pickups: DataFrame, zones: int) -> list[Position]:
+    blocks = materialize(_summed(pickups, BLOCK_SIZE).drop("is_mixed"))
+    count = blocks.count()
+    if not count:
+        return []
+    levels = [blocks, pickups] if count >= zones * LEAST_BLOCKS_PER_ZONE else [pickups]
+    cells = _grid(levels[0])
+    centres = _best_start(cells[:, :2], cells[:, 2], zones)
+    for points in levels:
+        centres = _settle(points, centres)
+    return centres
+
+
+def _mean(axis: str) -> Column:
+    return (F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis)
+
+
+def _summed(points: DataFrame, size: float, corner: Position = (0, 0)) -> DataFrame:
+    """One weighted point for each occupied cell of a grid, with whether it stands for several positions."""
+    is_mixed = (F.min("lat") < F.max("lat")) | (F.min("lon") < F.max("lon"))
+    return (
+        points.groupBy(F.floor((F.col("lat") - corner[0]) / size), F.floor((F.col("lon") - corner[1]) / size))
+        .agg(_mean("lat"), _mean("lon"), F.sum("weight").alias("weight"), is_mixed.alias("is_mixed"))
+        .select("lat", "lon", "weight", "is_mixed")
+    )
+
+
+def _with_zone(points: DataFrame, centres: list[Position]) -> DataFrame:
     """Add the 1-based `zone` of the nearest centre and the squared distance to it, `miss`."""
 
-    def miss(centre: tuple[float, float]) -> Column:
+    def miss(centre: Position) -> Column:
         north, east = F.col("lat") - centre[0], F.col("lon") - centre[1]
         return north * north + east * east
 
-    measured = pickups.withColumn("misses", F.array(*map(miss, centres))).withColumn("miss", F.array_min("misses"))
+    measured = points.withColumn("misses", F.array(*map(miss, centres))).withColumn("miss", F.array_min("misses"))
     return measured.withColumn("zone", F.array_position("misses", F.col("miss")).cast("int"))
 
 
-def _grid(pickups: DataFrame) -> np.ndarray:
-    """Mean latitude, mean longitude and count of the pickups in each occupied cell of a grid, at most MAX_GRID_CELLS.
+def _grid(points: DataFrame) -> np.ndarray:
+    """Latitude, longitude and weight of the points summed into at most MAX_GRID_CELLS cells.
 
     Stray positions far from the city make most of a grid empty. So cells are divided again for as long as the occupied
     ones are sure to stay within the limit, or until each holds a single position.
     """
-    south, north, west, east = pickups.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
-    if south is None:
-        return np.empty((0, 3))
+    south, north, west, east = points.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
     size, occupied = 1.001 * max(north - south, east - west) or 1.0, 1
-    is_mixed = (F.min("lat") < F.max("lat")) | (F.min("lon") < F.max("lon"))
     while (parts := int(np.sqrt(MAX_GRID_CELLS / occupied))) > 1:
         size /= parts
-        cells = (
-            pickups.groupBy(F.floor((F.col("lat") - south) / size), F.floor((F.col("lon") - west) / size))
-            .agg(F.struct(F.avg("lat"), F.avg("lon"), F.count("*")).alias("summary"), is_mixed.alias("is_mixed"))
-            .collect()
-        )
+        cells = _summed(points, size, (south, west)).collect()
         occupied = len(cells)
         if not any(cell.is_mixed for cell in cells):
             break
-    return np.array([cell.summary for cell in sorted(cells)])
+    return np.array(sorted((cell.lat, cell.lon, cell.weight) for cell in cells))
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, zones: int) -> list[tuple[float, float]]:
+def _best_start(points: np.ndarray, weights: np.ndarray, zones: int) -> list[Position]:
     """The cheapest of several runs of weighted k-means on the grid, each seeded by k-means++."""
     random = np.random.default_rng(0)
 
@@ -96,21 +128,17 @@ def _best_start(points: np.ndarray, weights: np.ndarray, zones: int) -> list[tup
     return [tuple(centre) for centre in best.tolist()]
 
 
-def _settle(pickups: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float]]:
-    """Lloyd's iteration over all pickups, one aggregate per pass. An empty zone restarts at the farthest pickup."""
+def _settle(points: DataFrame, centres: list[Position]) -> list[Position]:
+    """Lloyd's iteration, one aggregate per pass. An empty zone restarts at the point farthest from its centre."""
     while True:
         centres = sorted(centres)
-        found = (
-            _with_zone(pickups, centres)
-            .groupBy("zone")
-            .agg(F.struct(F.avg("lat"), F.avg("lon")).alias("mean"))
-            .collect()
-        )
-        means = {row.zone - 1: tuple(row["mean"]) for row in found}
+        zoned = _with_zone(points, centres)
+        found = zoned.groupBy("zone").agg(_mean("lat"), _mean("lon")).collect()
+        means = {row.zone - 1: (row.lat, row.lon) for row in found}
         empty = [place for place in range(len(centres)) if place not in means]
         if empty:
-            worst = _with_zone(pickups, centres).orderBy(F.desc("miss"), "lat", "lon").first()
-            means[empty[0]] = (worst.lat, worst.lon)
-        elif all(np.hypot(*np.subtract(means[place], centre)) <= TOLERANCE for place, centre in enumerate(centres)):
+            farthest = zoned.orderBy(F.desc("miss"), "lat", "lon").first()
+            means[empty[0]] = (farthest.lat, farthest.lon)
+        elif all(math.dist(means[place], centre) <= TOLERANCE for place, centre in enumerate(centres)):
             return centres
         centres = [means.get(place, centre) for place, centre in enumerate(centres)]

@@ -6,7 +6,7 @@ neither a company account nor the customer base as a whole ends up in one task.
 
 from collections.abc import Iterable
 from decimal import Decimal
-from math import ceil, floor
+from math import ceil, floor, inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from hailyard.sources.tables import Tables
 TOP_SEGMENT = "Cuartil 1 (alto)"
 
 QUARTERS = (1, 2, 3)
+SKETCH_ACCURACY = 2000
 
 
 def _spend_by_id(trips: DataFrame) -> DataFrame:
@@ -47,10 +48,14 @@ def vip_customers(tables: Tables, fraction: Number = "0.25") -> DataFrame:
     Riders who are missing from the customers table count and use up their rank, but have no row.
     """
     spend = materialize(_spend_by_id(tables["trips"]))
-    riders = spend.count()
     amount = F.col("total_spend")
+
+    # A sketch with a guaranteed rank error finds a spend safely below the cut, and only those above it need a rank.
+    level = F.coalesce(amount.cast("double"), F.lit(-inf))
+    safely_below = max(1 - float(fraction) - 10 / SKETCH_ACCURACY, 0)
+    riders, least = spend.agg(F.count("*"), F.percentile_approx(level, safely_below, SKETCH_ACCURACY)).first()
     return (
-        scan(spend, [amount.isNull(), -amount, "customer_id"], spend_rank=row_number())
+        scan(spend.where(level >= least), [amount.isNull(), -amount, "customer_id"], spend_rank=row_number())
         .where(F.col("spend_rank") <= int(riders * Decimal(str(fraction))))
         .join(_names(tables["customers"]), "customer_id")
         .select(
@@ -118,7 +123,7 @@ def quartile_summary(quartiles: DataFrame) -> DataFrame:
     ).orderBy("quartile")
 
 
-def approx_spend_quartiles(spend: DataFrame, accuracy: int = 2000) -> DataFrame:
+def approx_spend_quartiles(spend: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """The three quartile thresholds from a mergeable sketch, without a sort. Ranks are off by at most n/`accuracy`."""
     shares = [quarter / 4 for quarter in QUARTERS]
     return (

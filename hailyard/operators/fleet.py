@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import day_and_hour, hour_index, month_label, month_of
-from hailyard.functions.money import or_zero, ratio, total
+from hailyard.functions.money import mean, or_zero, ratio, total
 from hailyard.functions.trips import has_position, is_cancelled, is_closed, is_completed, map_cell, was_driven
-from hailyard.operators.drivers import with_scores
+from hailyard.operators.drivers import scores_of
+from hailyard.plans.lookup import lookup
 from hailyard.plans.ordered import earlier_max, hours_in_order, row_number, scan
 from hailyard.plans.scratch import materialize
 from hailyard.sources.tables import Tables
@@ -14,18 +15,17 @@ from hailyard.sources.tables import Tables
 
 def vehicle_type_report(tables: Tables) -> DataFrame:
     """Completed and cancelled trips by vehicle type and month, and the completed ones' km, revenue and rating."""
-    measures = ("distance_km", "final_fare", "score_sum", "scores")
-    per_vehicle = (
-        with_scores(tables["trips"].where(is_closed()), tables["ratings"])
-        .groupBy("vehicle_id", month_of("start_ts").alias("month"))
+    types = tables["vehicles"].select("vehicle_id", "vehicle_type")
+    trips = tables["trips"].withColumn("month", month_of("start_ts"))
+    use = (
+        trips.where(is_closed())
+        .groupBy("vehicle_id", "month")
         .agg(
             F.count_if(is_completed()).alias("completed"),
             F.count_if(is_cancelled()).alias("cancelled"),
-            *(F.sum(F.when(is_completed(), F.col(name))).alias(name) for name in measures),
+            *(F.sum(F.when(is_completed(), F.col(name))).alias(name) for name in ("distance_km", "final_fare")),
         )
-    )
-    return (
-        per_vehicle.join(tables["vehicles"].select("vehicle_id", "vehicle_type"), "vehicle_id")
+        .join(types, "vehicle_id")
         .groupBy("vehicle_type", "month")
         .agg(
             F.sum("completed").alias("completed_trips"),
@@ -33,10 +33,15 @@ def vehicle_type_report(tables: Tables) -> DataFrame:
             F.count_if(F.col("completed") > 0).alias("active_vehicles"),
             total("distance_km").alias("total_km"),
             total("final_fare").alias("revenue"),
-            ratio(F.sum("score_sum"), F.sum("scores")).alias("avg_rating"),
         )
-        .withColumn("month", month_label("month"))
     )
+    scores = scores_of(trips.where(is_completed()).select("trip_id", "vehicle_id", "month"), tables["ratings"])
+    rated = (
+        lookup(scores, types, "vehicle_id", "inner", spread_by="rating_id", keys_of=trips)
+        .groupBy("vehicle_type", "month")
+        .agg(mean("score").alias("avg_rating"))
+    )
+    return use.join(rated, ["vehicle_type", "month"], "left").withColumn("month", month_label("month"))
 
 
 def vehicle_performance(tables: Tables) -> DataFrame:

@@ -23,8 +23,8 @@ def followers_of(table: Table) -> list[Table]:
 
 def _sightings(key: list[str], **roles: DataFrame) -> DataFrame:
     """How often each key occurs in each of several frames. One aggregate replaces the joins and absorbs hot keys."""
-    tagged = union_all(rows.select(*key, F.lit(role).alias("role")) for role, rows in roles.items())
-    return tagged.groupBy(key).agg(*(F.count_if(F.col("role") == role).alias(role) for role in roles))
+    tagged = union_all(rows.select(*key, F.lit(tag).alias("tag")) for tag, rows in enumerate(roles.values()))
+    return tagged.groupBy(key).agg(*(F.count_if(F.col("tag") == tag).alias(role) for tag, role in enumerate(roles)))
 
 
 def remaining_rows(rows: DataFrame, table: Table, outcomes: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def rekey_outcomes(requests: DataFrame, tables: Tables) -> DataFrame:
 
     as_old, as_new = (pairs.select("key", F.col(side).alias("id")) for side in ("old_id", "new_id"))
     stored = union_all(tables[t.name].select(F.lit(t.key).alias("key"), F.col(t.key).alias("id")) for t in REQUESTABLE)
-    stored = narrowed(stored, as_old.union(as_new), ["key", "id"])
+    stored = narrowed(stored, as_old.union(as_new), "id")
     uses = _sightings(["key", "id"], as_old=as_old, as_new=as_new, stored=stored)
     uses = materialize(uses.where(F.col("as_old") + F.col("as_new") > 0))
 

@@ -56,7 +56,7 @@ def faster_than(threshold: float | None) -> Column:
     """Whether `speed_kmh` is strictly above the threshold. False, never null, if either is missing."""
     if threshold is None:
         return F.lit(False)
-    return F.col("speed_kmh").isNotNull() & (F.col("speed_kmh") > _with_margin(threshold))
+    return F.coalesce(F.col("speed_kmh") > _with_margin(threshold), F.lit(False))
 
 
 def with_speed(trips: DataFrame) -> DataFrame:

@@ -58,6 +58,11 @@ STREAMS = {
         Stream(changes.price_trip_stream, "trip_changes", itemgetter(changes.PRICED_TRIPS)),
         Stream(changes.speed_alert_stream, "trip_changes", itemgetter(changes.SPEED_ALERTS)),
         Stream(changes.upsert_trip_stream, "trip_changes", changes.versioned_trips),
-        Stream(ratings.driver_rating_stream, "rating_intake", ratings.live_driver_ratings),
+        Stream(
+            ratings.driver_rating_stream,
+            "rating_intake",
+            ratings.live_driver_ratings,
+            columns=("intake_id", "trip_id", "score"),
+        ),
     )
 }

@@ -18,6 +18,7 @@ from hailyard.sources.dumps import read_table, write_dump
 from hailyard.sources.extracts import read_extract, write_extract
 from hailyard.sources.namespace import Namespace, publish_tables
 from hailyard.sources.schemas import TABLES
+from hailyard.sources.tables import TableFolder
 from tests.compare import assert_same_rows, plan_of, values
 from tests.tables import customer, driver, trip
 
@@ -109,13 +110,20 @@ def test_trips_lie_by_month_in_vehicle_order_and_a_date_range_opens_only_its_mon
     assert_same_rows(revenue_report(layout.read_trips(warehouse), *february), revenue_report(odd["trips"], *february))
 
 
-def test_published_trips_and_ratings_join_without_a_shuffle(spark, odd, no_broadcast, tmp_path):
-    main(["publish", str(tmp_path), "rides", str(tmp_path / "rides"), "--buckets", "4", "--start-from", odd.path])
-    plain, bucketed = driver_leaderboard(odd), driver_leaderboard(Namespace(spark, "rides"))
+def test_published_trips_and_ratings_join_without_a_shuffle(spark, data_dir, no_broadcast, tmp_path):
+    folder = f"{data_dir}/sf0.01"
+    main(["publish", str(tmp_path), "rides", str(tmp_path / "rides"), "--buckets", "4", "--start-from", folder])
+    plain, bucketed = driver_leaderboard(TableFolder(spark, folder)), driver_leaderboard(Namespace(spark, "rides"))
     assert "hashpartitioning(trip_id" in plan_of(plain) and "hashpartitioning(trip_id" not in plan_of(bucketed)
     assert_same_rows(bucketed, plain)
 
 
+def test_a_bucket_that_one_trips_ratings_overfill_is_still_spread(odd, no_broadcast, tmp_path):
+    bucketed = driver_leaderboard(publish_tables(odd, "skewed", str(tmp_path), buckets=4))
+    assert "_salt" in plan_of(bucketed)
+    assert_same_rows(bucketed, driver_leaderboard(odd))
+
+
 def test_publishing_leaves_files_that_are_already_there_alone(odd, tmp_path):
     (tmp_path / "trips").mkdir()
     (tmp_path / "trips" / "notes.txt").write_text("keep")

@@ -97,6 +97,14 @@ def test_top_quarter_by_rank_and_by_value(given, spends, by_rank, quartiles):
     assert by_key(labelled, "customer_id", "quartile") == dict(enumerate(quartiles))
 
 
+@pytest.mark.parametrize("fraction, listed", [(0, 0), ("0.25", 2), (0.5, 4), (1, 8)])
+def test_customers_without_spend_rank_last_but_can_make_the_cut(given, fraction, listed):
+    spends = {7: 5, 3: -2, **dict.fromkeys([0, 1, 2, 4, 5, 6])}
+    trips = [trip(key, customer_id=key, final_fare=spend) for key, spend in spends.items()]
+    ranked = customers.vip_customers(given(customers=map(customer, spends), trips=trips), fraction)
+    assert values(ranked, "spend_rank", "customer_id") == list(enumerate(spends, 1))[:listed]
+
+
 def test_quartile_edges_are_interpolated(spark):
     spend = spark.sql("SELECT explode(array(10.00, 20.01, 40.00, 80.00, NULL)) AS total_spend")
     assert customers.quartile_edges(spend) == [Decimal("17.5075"), Decimal("30.005"), Decimal("50")]
