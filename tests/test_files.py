@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from hailyard.cli import main
 from hailyard.jobs.extracts import export_extracts, read_extracts
@@ -119,7 +120,10 @@ def test_published_trips_and_ratings_join_without_a_shuffle(spark, data_dir, no_
 
 
 def test_a_bucket_that_one_trips_ratings_overfill_is_still_spread(odd, no_broadcast, tmp_path):
-    bucketed = driver_leaderboard(publish_tables(odd, "skewed", str(tmp_path), buckets=4))
+    copies = odd["ratings"].withColumn("copy", F.explode(F.lit(list(range(40)))))
+    ratings = copies.withColumn("rating_id", F.col("rating_id") * 40 + F.col("copy")).drop("copy")
+    tables = {**{name: odd[name] for name in TABLES}, "ratings": ratings}
+    bucketed = driver_leaderboard(publish_tables(tables, "skewed", str(tmp_path), buckets=4))
     assert "_salt" in plan_of(bucketed)
     assert_same_rows(bucketed, driver_leaderboard(odd))
 

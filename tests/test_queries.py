@@ -2,9 +2,11 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
+from hailyard.plans import hot_keys
 from hailyard.queries.index import QUERIES
 from hailyard.session import with_settings
 from tests.compare import STATED_QUERIES, assert_as_stated, plan_of
@@ -38,7 +40,9 @@ def sample_results(request, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def odd_results(request, spark, odd_folder):
-    yield from start_queries(request, spark, odd_folder, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Planned as on large tables: nothing is broadcast, and the sample is large enough to find every hot key."""
+    with patch.object(hot_keys, "SAMPLE", 1.0):
+        yield from start_queries(request, spark, odd_folder, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="module")
