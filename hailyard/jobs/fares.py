@@ -3,14 +3,15 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.money import AMOUNT, Number, exact
-from hailyard.functions.trips import ends_too_early
+from hailyard.functions.money import Number
 from hailyard.operators.audit import FARES, logged_changes, signed
 from hailyard.operators.ids import rising_ids
+from hailyard.operators.pricing import propose_fares
 from hailyard.plans.combine import side_by_side
 from hailyard.plans.scratch import materialize
 from hailyard.sources.schemas import FARE_AUDIT, SYSTEM_USER, TRIPS
@@ -42,24 +43,16 @@ def adjust_fares(
     It is all or nothing: a chosen trip that ends too early, or whose new fare doesn't fit, is `refused` and cancels the
     run. A retry starts from the trips as they were before this run, so it can't compound the factor.
     """
-    old, new = F.col("old_final_fare"), F.col("final_fare")
-    is_chosen, raised = F.col("is_chosen"), (old * exact(factor)).try_cast(AMOUNT)
-    is_refused = is_chosen & (ends_too_early() | (old.isNotNull() & raised.isNull()))
-    proposed = (
-        run["trips"]
-        .withColumns({"is_chosen": condition.eqNullSafe(True), "old_final_fare": F.col("final_fare")})
-        .withColumns({"final_fare": F.when(is_chosen, raised).otherwise(old), "refused": is_refused})
-    )
+    trips, old, new = run["trips"], F.col("old_final_fare"), F.col("final_fare")
+    proposed = propose_fares(trips, factor, condition)
+    chosen = materialize(propose_fares(trips.where(condition), factor).select("trip_id", *FARES, old, "refused"))
 
-    chosen = materialize(proposed.where(is_chosen).select("trip_id", *FARES, old, "refused"))
-    applied = chosen.where("refused").count() == 0
+    applied = chosen.where("refused").isEmpty()
     if applied:
         before = F.struct("base_fare", old.alias("final_fare"))
         entries = logged_changes(signed(chosen, user, now), before, F.struct(*FARES), "trip_id")
-        snapshot = proposed.select(TRIPS.columns)
-        side_by_side(
-            run.spark, [lambda: run.replace("trips", snapshot), lambda: append_audit_rows(run, entries, "trip_id")]
-        )
+        store_trips = partial(run.replace, "trips", proposed.select(TRIPS.columns))
+        side_by_side(run.spark, [store_trips, partial(append_audit_rows, run, entries, "trip_id")])
     else:
         log.warning("Fare adjustment %s is cancelled because some chosen trips are refused", run.label)
         proposed = proposed.withColumn("final_fare", old)

@@ -81,8 +81,7 @@ def refresh_daily_revenue(run: Run, trip_changes: DataFrame) -> DataFrame:
     touched = materialize(replaced.select(day).union(latest.select(day)).distinct())
     first_day, last_day = touched.agg(F.min("day"), F.max("day")).first()
     if first_day is not None:
-        in_range = changes.merged(started_between(trips, first_day, last_day), latest)
-        fresh = daily_totals(in_range.withColumn("day", day).join(touched, "day", "left_semi"))
+        fresh = daily_totals(changes.merged(started_between(trips, first_day, last_day), latest))
         run.upsert(DAILY_REVENUE, touched.join(fresh, "day", "left").withColumn(REMOVED, F.col("total_trips").isNull()))
 
     figures = F.struct("total_trips", "cancelled_trips", "total_revenue")

@@ -1,12 +1,12 @@
-"""Demand-based pricing of trips."""
+"""Pricing trips by demand, and changing their fares in bulk."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import is_weekend, month_label, month_of
 from hailyard.functions.fares import demand_band, demand_factor, dynamic_fare
-from hailyard.functions.money import TOTAL, Number, total
-from hailyard.functions.trips import duration_min, was_driven
+from hailyard.functions.money import AMOUNT, TOTAL, Number, exact, total
+from hailyard.functions.trips import duration_min, ends_too_early, was_driven
 
 
 def price_trips(trips: DataFrame, **factors: Column | Number) -> DataFrame:
@@ -15,6 +15,22 @@ def price_trips(trips: DataFrame, **factors: Column | Number) -> DataFrame:
     return trips.withColumn("duration_min", duration_min()).withColumns(fares)
 
 
+def propose_fares(trips: DataFrame, factor: Number, condition: Column | bool = True) -> DataFrame:
+    """Multiply the `final_fare` of the trips that meet `condition`, rounding to cents, and keep the `old_final_fare`.
+
+    `refused` marks those of them that couldn't be stored so: they end too early, or the new fare doesn't fit.
+    """
+    is_chosen, fare = F.lit(condition).eqNullSafe(True), F.col("final_fare")
+    raised = (fare * exact(factor)).try_cast(AMOUNT)
+    return trips.withColumns(
+        {
+            "old_final_fare": fare,
+            "final_fare": F.when(is_chosen, raised).otherwise(fare),
+            "refused": is_chosen & (ends_too_early() | (fare.isNotNull() & raised.isNull())),
+        }
+    )
+
+
 def demand_bands(trips: DataFrame) -> DataFrame:
     """Add the demand `band` of the start hour, `is_weekend` and the band's `demand_factor`."""
     return trips.withColumns(

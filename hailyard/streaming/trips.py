@@ -1,7 +1,5 @@
 """Jobs over arriving trips."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,8 +9,7 @@ from hailyard.functions.trips import is_completed
 from hailyard.operators import demand
 from hailyard.operators.revenue import daily_totals
 from hailyard.operators.rules import conform, with_failed_rules
-from hailyard.plans.combine import side_by_side
-from hailyard.plans.lookup import narrowed
+from hailyard.plans.lookup import lookup, narrowed
 from hailyard.sources.schemas import TRIPS
 from hailyard.sources.warehouse import Run, Warehouse
 from hailyard.streaming.batches import accumulate, each_batch, update_summary
@@ -31,34 +28,38 @@ def validate_trip_stream(trip_intake: DataFrame, warehouse: Warehouse) -> DataSt
     anew for every batch, so a registration counts as soon as it is stored.
     """
 
+    def failing(deliveries: DataFrame, run: Run) -> DataFrame:
+        tagged = with_failed_rules(deliveries, TRIPS, run, spread_by="delivery")
+        return tagged.where(F.col("failed_rules") != "").drop("delivery")
+
     def step(run: Run, batch: DataFrame) -> None:
         # Copies of a row are kept, so they are told apart by their place in the source, which a reread repeats.
         deliveries = batch.withColumn("delivery", F.monotonically_increasing_id())
-        tagged = with_failed_rules(deliveries, TRIPS, run, spread_by="delivery").drop("delivery").persist()
-        is_valid = F.col("failed_rules") == ""
-        parts = {
-            VALID_TRIPS: conform(tagged.where(is_valid), TRIPS).drop("failed_values"),
-            INVALID_TRIPS: tagged.where(~is_valid),
-        }
-        try:
-            side_by_side(run.spark, [partial(run.append, table, rows) for table, rows in parts.items()])
-        finally:
-            tagged.unpersist()
+        invalid = run.journal(INVALID_TRIPS, lambda: failing(deliveries, run))
+
+        # Valid is whatever wasn't quarantined. Judging again after a stop could give a trip a second verdict.
+        quarantined = invalid.select("intake_id").distinct()
+        valid = lookup(deliveries, quarantined, "intake_id", "left_anti", spread_by="delivery")
+        run.append(VALID_TRIPS, conform(valid, TRIPS).select(batch.columns))
 
     return each_batch(trip_intake, warehouse, "validate-trips", step)
 
 
 def validated_trips(warehouse: Warehouse) -> DataFrame:
     """Every trip that `validate_trip_stream` has been delivered, with the rules that it fails."""
-    tags = ["intake_id", "failed_rules", (F.col("failed_rules") == "").alias("is_valid")]
-    return warehouse[VALID_TRIPS].select(tags).union(warehouse[INVALID_TRIPS].select(tags))
+    valid = warehouse[VALID_TRIPS].select("intake_id", F.lit("").alias("failed_rules"), F.lit(True).alias("is_valid"))
+    return valid.union(warehouse[INVALID_TRIPS].select("intake_id", "failed_rules", F.lit(False)))
 
 
 def daily_revenue_stream(trips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `live_daily_revenue` current. The state is one row per day, and a batch rewrites the days it touches."""
 
     def step(run: Run, days: DataFrame) -> None:
-        update_summary(run, LIVE_DAILY_REVENUE, days)
+        if run.written(LIVE_DAILY_REVENUE) is None:
+            update_summary(run, LIVE_DAILY_REVENUE, days)
+        else:
+            # A repeated batch has nothing left to store, but Spark only commits its state once it has been computed.
+            days.write.format("noop").mode("append").save()
 
     return each_batch(daily_totals(trips), warehouse, "daily-revenue", step).outputMode("update")
 

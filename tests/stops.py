@@ -13,22 +13,23 @@ class Stopped(Exception):
     pass
 
 
-def with_stops(job, writes_per_attempt=1):
-    """Call the job until it finishes, letting each attempt complete only so many writes.
+def stop_after(writes):
+    """A context in which any further write is stopped at the worst moment: its files in place but not yet marked."""
+    mark, finished = Folder.touch, count()
 
-    Further writes of that attempt are stopped at the worst moment: with their files in place but not yet marked.
-    """
-    mark = Folder.touch
-    for attempt in range(40):
-        finished = count()
+    def mark_or_stop(folder, name):
+        if next(finished) >= writes:
+            raise Stopped
+        mark(folder, name)
+
+    return patch.object(Folder, "touch", mark_or_stop)
 
-        def mark_or_stop(folder, name, finished=finished):
-            if next(finished) >= writes_per_attempt:
-                raise Stopped
-            mark(folder, name)
 
+def with_stops(job, writes_per_attempt=1):
+    """Call the job until it finishes, letting each attempt complete only so many writes."""
+    for attempt in range(40):
         try:
-            with patch.object(Folder, "touch", mark_or_stop):
+            with stop_after(writes_per_attempt):
                 result = job()
         except Stopped:
             continue

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hailyard.jobs.updates import REFUSED_CHANGES
 from hailyard.sources.tables import TableFolder
@@ -10,7 +11,7 @@ from hailyard.streaming import changes, ratings, trips
 from hailyard.streaming.batches import drain, read_stream, replay
 from hailyard.streaming.index import STREAMS
 from tests.compare import assert_as_stated, by_key, values
-from tests.stops import with_stops
+from tests.stops import Stopped, stop_after, with_stops
 from tests.tables import arrow_table, change, customer, sent_score, sent_trip, trip, vehicle
 
 
@@ -32,6 +33,12 @@ def test_stops_inside_batches_change_nothing(spark, odd, tmp_path, name):
 
     assert assert_as_stated(stream.result(with_stops(attempt)), name, odd.path) > 0
 
+    # A stop after the last batch's writes, but before Spark has noted that batch as done, leaves this checkpoint.
+    (commits,) = tmp_path.glob("warehouse/_streams/*/commits")
+    for note in commits.glob("*1*"):
+        note.unlink()
+    assert_as_stated(stream.result(attempt()), name, odd.path)
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -88,6 +95,15 @@ def test_a_registration_counts_from_the_next_batch_on(given, warehouse_over, del
     assert by_key(trips.validated_trips(warehouse), "intake_id", "failed_rules") == {1: "reference", 2: ""}
 
 
+def test_a_registration_during_a_stop_neither_loses_nor_repeats_a_trip(given, warehouse_over, deliver):
+    warehouse = warehouse_over(given(vehicles=[vehicle(1, 1)]))
+    with stop_after(1), pytest.raises(StreamingQueryException, match=Stopped.__name__):
+        deliver(trips.validate_trip_stream, warehouse, "trip_intake", [sent_trip(1)])
+    warehouse.run("signup").append("customers", given(customers=[customer(1)])["customers"])
+    deliver(trips.validate_trip_stream, warehouse, "trip_intake", [])
+    assert values(trips.validated_trips(warehouse), "intake_id") == [(1,)]
+
+
 def test_the_alert_threshold_stays_when_the_trips_change(given, warehouse_over, deliver):
     warehouse = warehouse_over(given(trips=[trip(1, distance_km=20), trip(2, distance_km=40)]))
     deliver(changes.speed_alert_stream, warehouse, "trip_changes", [change(1, trip(3, distance_km=50))])
