@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle can keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailyard.jobs import ingest
 from hailyard.operators import ids, intake, quality, rules
 from hailyard.plans.ordered import one_copy
+from hailyard.plans.scratch import materialize
 from hailyard.queries.defaults import new_run
 from hailyard.queries.terms import COMPLETED, rising_id
 from hailyard.sources.schemas import TABLES, TEXT, TRIPS, VEHICLES, Field, Table
@@ -302,7 +303,7 @@ WHERE outcome <> 'accepted'
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive trip ids for all incoming trips, in order of arrival, after the highest stored id."""
-    arrivals = load(spark, folder, "trip_intake").select("intake_id", "received_ts").distinct()
+    arrivals = materialize(load(spark, folder, "trip_intake").select("intake_id", "received_ts").distinct())
     numbered = ids.assign_ids(arrivals, load(spark, folder, "trips"), "trip_id", ["received_ts", "intake_id"])
     return numbered.drop("received_ts")
 

@@ -21,10 +21,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like `spark` but for these settings. `spark` itself is left as it is."""
-    if not settings:
-        return spark
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+    """A copy of the session with these settings changed. Unlike `newSession()`, it keeps all the others."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session

@@ -47,44 +47,46 @@ LINE_END = "\r\n"
 _IDS_PER_TASK = 2**33
 
 
-def _quoted(value: Column) -> Column:
-    text = F.coalesce(value.cast("string"), F.lit(""))
-    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+def _holds_text(name: str) -> bool:
+    """Whether the extract's values can contain line breaks. Those of the largest extracts can't."""
+    return any(kind == "string" for _, _, kind in EXTRACTS[name])
 
 
 def write_extract(rows: DataFrame, name: str, path: str) -> None:
-    """Write the extract `name` to a new folder, one CSV file with a header per task.
-
-    The lines are put together here because Spark's CSV writer, asked for CRLF, also rewrites the line breaks inside
-    values, which would change names for every other reader.
-    """
-    spark = rows.sparkSession
-    folder = Folder(spark, path)
-    header = ",".join(f'"{title}"' for _, title, _ in EXTRACTS[name]) + LINE_END
-    line = F.concat_ws(",", *(_quoted(F.col(column)) for column, _, _ in EXTRACTS[name]))
+    """Write the extract `name` to a new folder, one CSV file with a header per task."""
+    extract = rows.select([F.col(column).alias(title) for column, title, _ in EXTRACTS[name]])
+    if _holds_text(name):
+        _write_keeping_line_breaks(extract, path)
+    else:
+        extract.write.csv(path, header=True, quoteAll=True, escape='"', lineSep=LINE_END, compression="none")
+
+
+def _quoted(column: str) -> Column:
+    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def _write_keeping_line_breaks(extract: DataFrame, path: str) -> None:
+    """Spark's CSV writer, asked for CRLF, also rewrites the line breaks inside values, so this writes plain text."""
+    folder = Folder(extract.sparkSession, path)
+    header = ",".join(f'"{title}"' for title in extract.columns) + LINE_END
     opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    lines = rows.select(F.concat(F.when(opens_file, header).otherwise(""), line))
-    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
+    line = F.concat(F.when(opens_file, header).otherwise(""), F.concat_ws(",", *map(_quoted, extract.columns)))
+    extract.select(line).write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
 
     def finish(part: str) -> None:
         if not folder.size(part):
             folder.fill(part, header)
         folder.rename(part, part.removesuffix(".txt") + ".csv")
 
-    side_by_side(spark, [partial(finish, part) for part in folder.find("part-*.txt")])
+    side_by_side(extract.sparkSession, [partial(finish, part) for part in folder.find("part-*.txt")])
 
 
 def read_extract(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read a file or folder of the extract `name` with its declared schema, under our column names."""
-    columns = EXTRACTS[name]
-    rows = spark.read.csv(
-        path,
-        schema=", ".join(f"{title} {kind}" for _, title, kind in columns),
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        escape='"',
-        # Only names can hold line breaks. The other extracts, the largest among them, can be split between tasks.
-        **({"multiLine": True, "lineSep": LINE_END} if any(kind == "string" for _, _, kind in columns) else {}),
-    )
-    return rows.toDF(*(column for column, _, _ in columns))
+    schema = ", ".join(f"{title} {kind}" for _, title, kind in EXTRACTS[name])
+    reader = spark.read.schema(schema).options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    if _holds_text(name):
+        # This gives each file to one task. The other extracts' files can be split between tasks.
+        reader = reader.options(multiLine=True, lineSep=LINE_END)
+    return reader.csv(path).toDF(*(column for column, _, _ in EXTRACTS[name]))

@@ -1,20 +1,14 @@
 """Getting rows in as a stream, and micro-batches into a warehouse exactly once."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hailyard.plans.scratch import write_temporary
 from hailyard.sources.schemas import SCHEMAS
-from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Run, Warehouse
 
-# Replayed pieces are kept small, so that a batch has enough of them for all tasks.
-ROWS_PER_PIECE = 100_000
-
 # A live summary table is folded into one snapshot after this many batches, so that reading it stays cheap.
 SUMMARY_WRITES = 24
 
@@ -27,20 +21,6 @@ def read_stream(spark: SparkSession, name: str, inbox: str, files_per_batch: int
     return reader.parquet(inbox)
 
 
-def replay(tables: TableFolder, name: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
-    """These columns of a whole table at rest as a stream of about that many batches, to backfill a streaming job.
-
-    A table with enough files is read where it lies. Otherwise it is first cut into pieces in the scratch folder, which
-    last until the application ends.
-    """
-    rows = tables[name].select(*columns)
-    inbox, files = tables.location(name), len(rows.inputFiles())
-    if files < batches:
-        pieces = write_temporary(rows, maxRecordsPerFile=min(math.ceil(rows.count() / batches), ROWS_PER_PIECE))
-        inbox, files = pieces.path, len(pieces.find("part-*"))
-    return read_stream(tables.spark, name, inbox, math.ceil(files / batches)).select(*columns)
-
-
 def each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, step: Callable[[Run, DataFrame], object]
 ) -> DataStreamWriter:
@@ -73,10 +53,14 @@ def update_summary(run: Run, table: str, rows: DataFrame) -> None:
 def accumulate(run: Run, table: str, increments: DataFrame) -> None:
     """Add increments to a table of sums keyed by its first column, rewriting only the rows that they concern."""
     key, *sums = increments.schema.fields
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key.name).agg(*(F.sum(of.name).cast(of.dataType).alias(of.name) for of in sums))
+
+    totals = summed(increments)
     if table in run:
-        increments = increments.unionByName(run[table].join(increments.select(key.name), key.name, "left_semi"))
-    totals = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in sums)
-    update_summary(run, table, increments.groupBy(key.name).agg(*totals))
+        totals = summed(totals.unionByName(run[table].join(totals, key.name, "left_semi")))
+    update_summary(run, table, totals)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -2,16 +2,21 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from math import ceil
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from hailyard.session import with_settings
+from hailyard.sources.files import Folder
 from hailyard.sources.tables import TableFolder
-from hailyard.sources.warehouse import Warehouse
+from hailyard.sources.warehouse import REPLACE, Warehouse
 from hailyard.streaming import changes, ratings, trips
-from hailyard.streaming.batches import drain, read_stream, replay
+from hailyard.streaming.batches import drain, read_stream
+
+# The pieces of a backfill are kept small, so that a batch has enough of them for all tasks.
+ROWS_PER_PIECE = 100_000
 
 
 @dataclass(frozen=True)
@@ -29,10 +34,20 @@ class Stream:
         session = with_settings(warehouse.spark, self.settings)
         return self.job(read_stream(session, self.source, inbox, files_per_batch).select(*self.columns), warehouse)
 
-    def backfill(self, folder: str, warehouse: Warehouse) -> DataFrame:
-        """Work through the whole source in a table folder, in several batches, and return the result."""
-        tables = TableFolder(with_settings(warehouse.spark, self.settings), folder)
-        drain(self.job(replay(tables, self.source, self.columns), warehouse))
+    def backfill(self, folder: str, warehouse: Warehouse, batches: int = 3) -> DataFrame:
+        """Work through the whole source in a table folder, in about that many batches, and return the result.
+
+        A table with enough files is read where it lies. Otherwise it is first cut into pieces. Those are kept in the
+        warehouse, so that a stopped backfill finds the same files again and goes on where it was.
+        """
+        tables = TableFolder(warehouse.spark, folder)
+        rows, inbox = tables[self.source].select(*self.columns), tables.location(self.source)
+        files = rows.inputFiles()
+        if len(files) < batches:
+            writer = rows.write.option("maxRecordsPerFile", min(ceil(rows.count() / batches), ROWS_PER_PIECE))
+            inbox = warehouse.commit(f"{self.job.__name__}_pieces", REPLACE, "backfill", writer.parquet).path
+            files = Folder(warehouse.spark, inbox).find("part-*")
+        drain(self.watch(inbox, warehouse, ceil(len(files) / batches)))
         return self.result(warehouse)
 
 

@@ -14,6 +14,7 @@ from hailyard.jobs.extracts import export_extracts, read_extracts
 from hailyard.operators.customers import customer_spend
 from hailyard.operators.drivers import driver_leaderboard
 from hailyard.operators.revenue import revenue_report
+from hailyard.operators.speeds import trip_speeds
 from hailyard.sources import layout
 from hailyard.sources.dumps import read_table, write_dump
 from hailyard.sources.extracts import read_extract, write_extract
@@ -68,6 +69,11 @@ def test_an_extract_quotes_every_field_and_ends_lines_with_crlf(given, tmp_path)
     assert text_of(tmp_path / "extract") == SPEND_HEADER + '"1","Zoë ""Z"" Paz",""\r\n'
 
 
+def test_an_extract_of_numbers_has_the_same_format(given, tmp_path):
+    write_extract(trip_speeds(given(trips=[trip(1, distance_km=None)])["trips"]), "velocidad_viajes", f"{tmp_path}/x")
+    assert text_of(tmp_path / "x") == '"id_viaje","distancia_km","duracion_min","velocidad_kmh"\r\n"1","","60",""\r\n'
+
+
 def test_an_empty_extract_still_has_its_header(given, tmp_path):
     write_extract(customer_spend(given()), "gasto_cliente", str(tmp_path / "extract"))
     assert text_of(tmp_path / "extract") == SPEND_HEADER

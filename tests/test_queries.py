@@ -23,7 +23,7 @@ def start_queries(request, spark, folder, settings):
     """
 
     def compute(name):
-        result = QUERIES[name](with_settings(spark.newSession(), settings), folder)
+        result = QUERIES[name](with_settings(spark, settings), folder)
         assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
         return result.toArrow()
 

@@ -5,10 +5,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hailyard.jobs.updates import REFUSED_CHANGES
-from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Warehouse
 from hailyard.streaming import changes, ratings, trips
-from hailyard.streaming.batches import drain, read_stream, replay
+from hailyard.streaming.batches import drain, read_stream
 from hailyard.streaming.index import STREAMS
 from tests.compare import assert_as_stated, by_key, values
 from tests.stops import Stopped, stop_after, with_stops
@@ -113,10 +112,10 @@ def test_the_alert_threshold_stays_when_the_trips_change(given, warehouse_over,
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_table_is_replayed_whole_in_several_batches(spark, given, tmp_path, files):
+def test_a_backfill_takes_several_batches_and_resumes_after_stops(given, warehouse_over, tmp_path, files):
     rows = given(trips=[trip(key) for key in range(60)])["trips"]
     rows.repartition(files).write.parquet(str(tmp_path / "trips.parquet"))
-    batches = []
-    stream = replay(TableFolder(spark, str(tmp_path)), "trips", ["trip_id"])
-    drain(stream.writeStream.foreachBatch(lambda batch, number: batches.append(values(batch))))
-    assert len(batches) == 3 and sorted(sum(batches, [])) == [(key,) for key in range(60)]
+    warehouse = warehouse_over()
+    result = with_stops(lambda: STREAMS["daily_revenue_stream"].backfill(str(tmp_path), warehouse))
+    assert values(result, "total_trips") == [(60,)]
+    assert len(warehouse.writes(trips.LIVE_DAILY_REVENUE)) == 3
