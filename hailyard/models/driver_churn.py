@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from hailyard.functions.clock import month_label, month_of
 from hailyard.functions.money import or_zero
 from hailyard.functions.trips import is_completed
-from hailyard.operators.rules import is_valid_score
+from hailyard.operators.rules import LOWEST_SCORE
 from hailyard.plans.combine import sum_of
 from hailyard.plans.scratch import materialize
 from hailyard.sources.tables import Tables
 
-FEATURES = ("log_trips", "log_late_trips", "log_trips_before", "log_idle_days", "low_score_share")
+# The number of trips foretells churn in any month. The other signs change their meaning when a month is unusual or
+# still under way, so a firm ridge penalty holds their weights back. Scaling a feature up all but exempts it.
+PENALTY = 0.15
+FEATURE_SCALES = {"log_trips": 20, "log_late_trips": 1, "log_trips_before": 1, "log_idle_days": 1, "log_low_scores": 1}
 
 LATE_DAYS = 10
 LOW_SCORE = 2
 
-# The penalty on large coefficients weighs as much as this many rows: it steadies a small fleet and fades in a big one.
-PENALTY_ROWS = 2.0
-
 
 def driver_churn_model(tables: Tables) -> DataFrame:
     """For the latest month, each driver who drove the month before, whether they `churned`, and how likely that was.
@@ -59,9 +59,9 @@ def _driver_months(tables: Tables) -> DataFrame:
     )
     feedback = (
         tables["ratings"]
-        .where(is_valid_score(F.col("score")))
+        .where(F.col("score").between(LOWEST_SCORE, LOW_SCORE))
         .groupBy("driver_id", month_of("rated_ts").alias("month"))
-        .agg((F.count_if(F.col("score") <= LOW_SCORE) / (F.count("*") + 1)).alias("low_score_share"))
+        .agg(F.count("*").alias("low_scores"))
     )
 
     def trips_in(months_later: int) -> Column:
@@ -77,7 +77,7 @@ def _driver_months(tables: Tables) -> DataFrame:
         F.log1p("late").alias("log_late_trips"),
         F.log1p(trips_in(-1)).alias("log_trips_before"),
         F.log1p("idle").alias("log_idle_days"),
-        or_zero("low_score_share").alias("low_score_share"),
+        F.log1p(or_zero("low_scores")).alias("log_low_scores"),
     )
 
 
@@ -88,9 +88,10 @@ def _fit(examples: DataFrame) -> Column:
         # With one outcome only there is nothing to tell apart: a smoothed share, lower for those who drove more.
         return (churned + 1) / (count + 2) / F.sqrt("trips")
 
+    features = [F.col(name) * scale for name, scale in FEATURE_SCALES.items()]
     labelled = examples.select(
-        array_to_vector(F.array(*FEATURES)).alias("features"), F.col("churned").cast("double").alias("label")
+        array_to_vector(F.array(*features)).alias("features"), F.col("churned").cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=PENALTY_ROWS / count).fit(labelled)
-    terms = (F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.toArray().tolist()))
+    model = LogisticRegression(regParam=PENALTY, standardization=False).fit(labelled)
+    terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
     return 1 / (1 + F.exp(-(model.intercept + sum_of(terms))))

@@ -21,6 +21,10 @@ from hailyard.plans.sizing import shuffle_width
 
 TUNING_HOURS = 6 * HOURS_PER_WEEK
 
+# In a slot's usual demand, its busiest week counts for at most this many times the mean of the others plus one trip, so
+# that a one-off event isn't expected again every week.
+FREAK_FACTOR = 5
+
 # The candidates: how many trips' worth of weight the city's pattern gets, and how many recent hours set the level.
 PATTERN_WEIGHTS = (0, 10)
 RECENT_HOURS = (0, 1, 3, 24)
@@ -61,30 +65,44 @@ def _hours_of_cell() -> WindowSpec:
     return Window.partitionBy(CELL).orderBy("hour_index")
 
 
+def _slot() -> Column:
+    """The hour of the week."""
+    return F.pmod("hour_index", HOURS_PER_WEEK).alias("slot")
+
+
+def _weeks_in(hours: range) -> Column:
+    """How often a row's `slot` occurs in these hours."""
+    before_stop, before_start = (F.ceil((end - F.col("slot")) / HOURS_PER_WEEK) for end in (hours.stop, hours.start))
+    return before_stop - before_start
+
+
+def _slot_totals(counts: DataFrame, training: range) -> DataFrame:
+    """The training `slot_trips` of each cell and slot, in which no week counts for more than the slot's `ceiling`."""
+    busiest, others = F.max("trips"), F.sum("trips") - F.max("trips")
+    ceiling = F.least(busiest, FREAK_FACTOR * (others / (_weeks_in(training) - 1) + 1))
+    slots = counts.where(within(training)).withColumn("slot", _slot()).groupBy(*CELL, "slot")
+    return slots.agg((others + ceiling).alias("slot_trips"), ceiling.alias("ceiling"))
+
+
 def _with_usual_demand(counts: DataFrame, training: range, hours: range) -> DataFrame:
     """These hours of every trained cell with their `trips`, and `usual_<weight>` from the other weeks of training."""
-    slot = F.pmod("hour_index", HOURS_PER_WEEK).alias("slot")
-    trained = counts.where(within(training))
-    city_trips = trained.agg(F.sum("trips")).scalar()
+    slots = _slot_totals(counts, training)
+    share_of_week = F.sum("slot_trips") / F.sum(F.sum("slot_trips")).over(Window.partitionBy())
     grid = (
-        trained.groupBy(CELL)
-        .agg(F.sum("trips").alias("cell_trips"))
+        slots.groupBy(CELL)
+        .agg(F.sum("slot_trips").alias("cell_trips"))
         # Few small rows are about to become many, which Spark can't foresee when it sizes the tasks.
         .repartition(shuffle_width(counts.sparkSession), *CELL)
         .withColumn("hour_index", F.explode(F.sequence(F.lit(hours.start).cast("long"), F.lit(hours.stop - 1))))
-        .withColumn("slot", slot)
+        .withColumn("slot", _slot())
         .join(counts, [*CELL, "hour_index"], "left")
-        .join(trained.groupBy(*CELL, slot).agg(F.sum("trips").alias("slot_trips")), [*CELL, "slot"], "left")
-        .join(trained.groupBy(slot).agg((F.sum("trips") / city_trips).alias("slot_share")), "slot", "left")
+        .join(slots, [*CELL, "slot"], "left")
+        .join(slots.groupBy("slot").agg(share_of_week.alias("slot_share")), "slot", "left")
         .fillna(0, ["trips", "slot_trips", "slot_share"])
     )
 
-    def slots_before(hour: int) -> Column:
-        return F.ceil((hour - F.col("slot")) / HOURS_PER_WEEK)
-
-    trains = within(training).cast("int")
-    weeks = slots_before(training.stop) - slots_before(training.start)
-    other_weeks, other_trips = weeks - trains, F.col("slot_trips") - trains * F.col("trips")
+    trains, weeks = within(training).cast("int"), _weeks_in(training)
+    other_weeks, other_trips = weeks - trains, F.col("slot_trips") - trains * F.least("trips", "ceiling")
     by_pattern = F.col("cell_trips") * F.col("slot_share") / weeks
 
     def usual(weight: int) -> Column:

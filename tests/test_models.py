@@ -111,6 +111,12 @@ def test_zone_forecast_beats_each_cells_mean_for_the_hour_of_the_week(sample):
     assert squared_error(found.predicted_trips, found.trips) < squared_error(usual, held_out)
 
 
+def test_a_one_off_event_is_not_expected_every_week(given):
+    steady = [trip(hour, NOON + timedelta(hours=hour)) for hour in range(1200)]
+    concert = [trip(2000 + number, NOON + timedelta(hours=700)) for number in range(600)]
+    assert zone_demand_forecast(given(trips=steady + concert)["trips"]).toPandas().predicted_trips.between(0.8, 3).all()
+
+
 def area_under_curve(scores, outcomes):
     positives = outcomes.sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
@@ -123,6 +129,13 @@ def test_churn_model_beats_ranking_by_trips_and_any_constant_guess(sample):
     assert squared_error(found.churn_probability, found.churned) < squared_error(found.churned.mean(), found.churned)
 
 
+def test_churn_model_keeps_up_with_ranking_by_trips_while_the_month_is_young(sample):
+    tables = {name: sample[name] for name in ("vehicles", "drivers", "ratings")}
+    found = driver_churn_model({**tables, "trips": sample["trips"].where("start_ts < '2026-04-04'")}).toPandas()
+    by_trips = area_under_curve(-found.prev_trips, found.churned)
+    assert area_under_curve(found.churn_probability, found.churned) > by_trips - 0.01
+
+
 def test_churn_model_sees_neither_the_latest_month_nor_the_status(sample):
     blinded = {
         "trips": sample["trips"].where("start_ts < '2026-04-02'"),
