@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, day_and_hour, within
+from hailyard.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK, day_and_hour, within
 from hailyard.functions.money import ratio
 from hailyard.models import lstm
 from hailyard.models.holdout import split
@@ -40,27 +40,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def demand_sequence_model(tables: Tables) -> DataFrame:
-    """Forecast each of the last 336 hours from the 24 hours before it, with an LSTM trained on all earlier hours.
+    """Forecast each of the last 336 hours from the 24 hours before it, with an LSTM trained on the earlier hours.
 
     It sees each hour's completed trips, distinct drivers and mean fare, and the time of week of the hour that follows.
     With less than two weeks to train on there are no rows.
     """
     totals = materialize(hour_totals(driver_hours(tables["trips"], tables["vehicles"])).where(F.col("trips") > 0))
-    hours = every_hour(totals)
-    training, held_out = split(hours[LOOKBACK_HOURS:])
+    training, held_out = split(every_hour(totals)[LOOKBACK_HOURS:])
     if not training:
         columns = "day date, hour int, trips bigint, prev_hour_trips bigint, predicted_trips double"
         return no_rows(totals.sparkSession, columns)
 
-    # Square roots give quiet and busy hours about the same noise, and the logarithm tames mistyped fares.
-    fare = F.log1p(F.greatest(ratio(F.col("revenue"), F.col("fares")), F.lit(0)))
-    series = gap_free_series(totals).withColumns(dict(zip(MEASURES, (F.sqrt("trips"), F.sqrt("unique_drivers"), fare))))
-    moments = series.where(within(training)).agg(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in MEASURES)).first()
+    series = _measured_series(totals, training)
+    moments = series.where("is_taught").agg(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in MEASURES)).first()
     scales = {name: (centre, spread or 1.0) for name, (centre, spread) in zip(MEASURES, moments)}
     standardized = series.withColumns({name: (F.col(name) - mid) / unit for name, (mid, unit) in scales.items()})
 
-    examples = materialize(_examples(standardized))
-    weights = _train(examples.where(within(training)), max(LEAST_SHARDS, math.ceil(len(training) / EXAMPLES_PER_SHARD)))
+    examples = materialize(_examples(standardized).where(F.col("is_taught") | within(held_out)))
+    weights = _train(examples.where("is_taught"))
     centre, spread = scales["root_trips"]
     predicted = F.greatest(F.col("output") * spread + centre, F.lit(0)) ** 2
     return _with_output(examples.where(within(held_out)), weights).select(
@@ -68,10 +65,28 @@ def demand_sequence_model(tables: Tables) -> DataFrame:
     )
 
 
+def _measured_series(totals: DataFrame, training: range) -> DataFrame:
+    """Every hour with its MEASURES, and whether the network `is_taught` it.
+
+    Square roots give quiet and busy hours about the same noise, and the logarithm tames mistyped fares. After a week
+    without any trip, further empty hours teach nothing new, and one mistyped date could add years of them.
+    """
+    index = F.col("hour_index")
+    hours_idle = index - F.max(F.when(F.col("trips") > 0, index)).over(hours_in_order())
+    return gap_free_series(totals).withColumns(
+        {
+            "root_trips": F.sqrt("trips"),
+            "root_drivers": F.sqrt("unique_drivers"),
+            "log_fare": F.log1p(F.greatest(ratio(F.col("revenue"), F.col("fares")), F.lit(0))),
+            "is_taught": within(training) & (hours_idle <= HOURS_PER_WEEK),
+        }
+    )
+
+
 def _examples(series: DataFrame) -> DataFrame:
     """Per hour its `trips`, their standardized `target` and the `history` of measures from the hours before it."""
     history = F.collect_list(F.array(*MEASURES)).over(hours_in_order().rowsBetween(-LOOKBACK_HOURS, -1))
-    return series.select(*SHOWN, F.col("root_trips").alias("target"), F.flatten(history).alias("history"))
+    return series.select(*SHOWN, "is_taught", F.col("root_trips").alias("target"), F.flatten(history).alias("history"))
 
 
 def _sequences(examples: pd.DataFrame) -> np.ndarray:
@@ -82,7 +97,8 @@ def _sequences(examples: pd.DataFrame) -> np.ndarray:
     return np.concatenate([measures, np.eye(HOURS_PER_DAY)[hour], np.eye(DAYS_PER_WEEK)[day % DAYS_PER_WEEK]], axis=2)
 
 
-def _train(examples: DataFrame, shards: int) -> np.ndarray:
+def _train(examples: DataFrame) -> np.ndarray:
+    shards = max(LEAST_SHARDS, math.ceil(examples.count() / EXAMPLES_PER_SHARD))
     sharded = examples.withColumn("shard", F.pmod(F.hash("hour_index"), shards)).repartitionById(shards, "shard")
     weights = lstm.initial_weights(INPUTS)
     for number, rate in enumerate(LEARNING_RATES):

@@ -26,7 +26,7 @@ def driver_churn_model(tables: Tables) -> DataFrame:
     """For the latest month, each driver who drove the month before, whether they `churned`, and how likely that was.
 
     A logistic regression learns from all earlier pairs of months how a month's activity foretells an empty next month.
-    Nothing dated in the latest month reaches it, and neither does the driver's status.
+    Nothing dated in the latest month reaches it, and neither does a driver's status.
     """
     months = materialize(_driver_months(tables))
     next_month = F.add_months("month", 1)

@@ -71,7 +71,7 @@ def churn_risk(monthly: DataFrame, drop_pct: Number = 5) -> DataFrame:
 
 
 def churn_risk_observed(monthly: DataFrame, drop_pct: Number = 5) -> DataFrame:
-    """Like `churn_risk`, but against the driver's previous month with trips, even across a gap, and unrounded."""
+    """Like `churn_risk`, but against each driver's previous month with trips, even across a gap, and unrounded."""
     return (
         _with_previous(monthly)
         .where(_fell_more_than(drop_pct))

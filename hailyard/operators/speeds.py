@@ -1,6 +1,6 @@
 """Trip speeds, their distribution and their outliers, which point to position faults or fraud.
 
-Everything but `trip_speeds` and `driver_outlier_review` takes the result of `trip_speeds`, live or from its extract.
+An argument named `speeds` is the result of `trip_speeds`, live or from its extract.
 """
 
 import math
@@ -13,6 +13,7 @@ from hailyard.functions.money import ratio, total
 from hailyard.functions.trips import distance_units, duration_min, is_completed, speed_kmh
 from hailyard.operators.drivers import driver_names
 from hailyard.plans.scratch import materialize
+from hailyard.plans.sizing import shuffle_width
 from hailyard.sources.tables import Tables, no_rows
 
 # A speed can lie exactly on the threshold, as 70 does among 30, 30, 30, 30 and 70. This relative margin keeps rounding
@@ -240,6 +241,8 @@ def approx_speed_percentiles(trips: DataFrame, accuracy: int = 2000) -> DataFram
     estimates = F.percentile_approx("speed_kmh", [percent / 100 for percent in percents], accuracy)
     return (
         with_speed(trips)
+        # One task merges all sketches of an hour, so their number should follow the cluster's size, not the table's.
+        .coalesce(shuffle_width(trips.sparkSession))
         .groupBy(F.hour("start_ts").alias("hour"))
         .agg(
             F.count("speed_kmh").alias("speeds"),

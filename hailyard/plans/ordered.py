@@ -28,7 +28,11 @@ SAMPLES_PER_SLICE = 8
 
 @dataclass(frozen=True)
 class Measure:
-    """A value that depends on the earlier rows of a group, in the four steps that let slices compute it apart."""
+    """A value that depends on the earlier rows of a group, in the four steps that let slices compute it apart.
+
+    `within_slice` computes it over the window of one slice. `slice_total` sums a slice up, given the rows' position.
+    `carry` aggregates the totals of the earlier slices, and `combine` merges that carry with the slice's own value.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_total: Callable[[Column], Column]

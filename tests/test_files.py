@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from hailyard.cli import main
 from hailyard.jobs.extracts import export_extracts, read_extracts
-from hailyard.operators.customers import customer_spend
+from hailyard.operators.churn import churn_risk_observed, driver_monthly_trips
+from hailyard.operators.customers import customer_spend, spend_quartiles
+from hailyard.operators.demand import demand_features_observed, hourly_demand
 from hailyard.operators.drivers import driver_leaderboard
 from hailyard.operators.revenue import revenue_report
-from hailyard.operators.speeds import trip_speeds
+from hailyard.operators.speeds import flag_speeds, trip_speeds
 from hailyard.sources import layout
 from hailyard.sources.dumps import read_table, write_dump
 from hailyard.sources.extracts import read_extract, write_extract
 from hailyard.sources.namespace import Namespace, publish_tables
 from hailyard.sources.schemas import TABLES
 from hailyard.sources.tables import TableFolder
-from tests.compare import assert_same_rows, plan_of, values
+from tests.compare import assert_as_stated, assert_same_rows, plan_of, values
 from tests.tables import customer, driver, trip
 
 VEHICLE_HEADER = "id_vehiculo,placa,marca,modelo,anio,tipo,id_conductor"
@@ -94,6 +96,20 @@ def test_a_single_file_exported_by_hand_can_be_read(spark, tmp_path):
     assert values(read_extract(spark, "viajes_por_hora", str(tmp_path / "viajes_por_hora.csv"))) == [(8, 41), (3, 2)]
 
 
+@pytest.mark.parametrize(
+    "analysis, extract, live",
+    [
+        (churn_risk_observed, "viajes_conductor_mes", driver_monthly_trips),
+        (spend_quartiles, "gasto_cliente", customer_spend),
+        (flag_speeds, "velocidad_viajes", lambda tables: trip_speeds(tables["trips"])),
+        (demand_features_observed, "demanda_horaria", hourly_demand),
+    ],
+)
+def test_an_analysis_gives_the_same_rows_from_its_extract(spark, odd, tmp_path, analysis, extract, live):
+    write_extract(live(odd), extract, str(tmp_path / extract))
+    assert_as_stated(analysis(read_extract(spark, extract, str(tmp_path / extract))), analysis.__name__, odd.path)
+
+
 def test_a_new_export_replaces_the_last(spark, given, warehouse_over):
     folder = warehouse_over()
     for label, size in (("monday", 3), ("tuesday", 1)):

@@ -177,6 +177,13 @@ def test_new_ids_keep_small_gaps_and_close_those_that_waste_ids(spark, highest,
     assert by_key(ids.rising_ids(rows, stored, "key", "number"), "number", "key") == dict(zip(sequence, expected))
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_consecutive_ids_do_not_depend_on_how_the_rows_are_split(spark, tasks):
+    rows = spark.range(500).withColumn("arrival", F.col("id") % 3).repartition(tasks)
+    numbered = ids.assign_ids(rows, spark.range(10).toDF("key"), "key", ["arrival", "id"])
+    assert by_key(numbered, "key", "id") == dict(enumerate(sorted(range(500), key=lambda n: (n % 3, n)), 10))
+
+
 def test_scorecard_finds_repeated_keys_and_takes_stored_text_as_it_is(given):
     tables = given(
         drivers=[driver(1, first_name="DEFAULT"), driver(1, email="x@mail.example", phone=None)],
