@@ -31,25 +31,14 @@ def driver_names(drivers: DataFrame) -> DataFrame:
     return drivers.select("driver_id", full_name().alias("driver_name"))
 
 
-def scores_of(trips: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per rating of these trips: its `score` and the trip's columns, of which pass only those needed."""
-    return lookup(ratings.select("rating_id", "trip_id", "score"), trips, "trip_id", "inner", spread_by="rating_id")
-
-
 def _performance(trips: DataFrame, ratings: DataFrame, vehicles: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Fares bypass the large join of trips and ratings, and all is summed per vehicle before it meets the owner."""
-    completed = trips.where(is_completed())
-    scores = scores_of(completed.select("trip_id", "vehicle_id"), ratings).select("vehicle_id", "score")
+    """Ratings are summed per trip, and trips per vehicle, before each join, so that no join sees a key twice."""
+    per_trip = ratings.groupBy("trip_id").agg(F.sum("score").alias("score_sum"), F.count("score").alias("scores"))
     per_vehicle = (
-        completed.select("vehicle_id", "final_fare", F.lit(True).alias("is_trip"))
-        .unionByName(scores, allowMissingColumns=True)
+        trips.where(is_completed())
+        .join(per_trip, "trip_id", "left")
         .groupBy("vehicle_id")
-        .agg(
-            F.count("is_trip").alias("trips"),
-            F.sum("final_fare").alias("final_fare"),
-            F.sum("score").alias("score_sum"),
-            F.count("score").alias("scores"),
-        )
+        .agg(F.count("*").alias("trips"), *(F.sum(name).alias(name) for name in ("final_fare", "score_sum", "scores")))
     )
     per_driver = (
         per_vehicle.join(vehicles.select("vehicle_id", "driver_id"), "vehicle_id")
@@ -78,7 +67,7 @@ def top_drivers(tables: Tables, first_day: date, last_day: date, n: int) -> Data
     Unlike the leaderboard, this includes inactive drivers and shows a rating of 0 for unrated ones.
     """
     trips = started_between(tables["trips"], first_day, last_day)
-    ratings = narrowed(tables["ratings"].select("rating_id", "trip_id", "score"), trips, "trip_id")
+    ratings = narrowed(tables["ratings"].select("trip_id", "score"), trips, "trip_id")
     return _performance(trips, ratings, tables["vehicles"], tables["drivers"]).limit(n).fillna({"avg_rating": 0})
 
 

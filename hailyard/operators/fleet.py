@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hailyard.functions.clock import day_and_hour, hour_index, month_label, month_of
 from hailyard.functions.money import mean, or_zero, ratio, total
 from hailyard.functions.trips import has_position, is_cancelled, is_closed, is_completed, map_cell, was_driven
-from hailyard.operators.drivers import scores_of
 from hailyard.plans.lookup import lookup
 from hailyard.plans.ordered import earlier_max, hours_in_order, row_number, scan
 from hailyard.plans.scratch import materialize
@@ -35,7 +34,10 @@ def vehicle_type_report(tables: Tables) -> DataFrame:
             total("final_fare").alias("revenue"),
         )
     )
-    scores = scores_of(trips.where(is_completed()).select("trip_id", "vehicle_id", "month"), tables["ratings"])
+
+    # The ratings are joined apart from the amounts, which keeps that largest shuffle narrow.
+    completed = trips.where(is_completed()).select("trip_id", "vehicle_id", "month")
+    scores = lookup(tables["ratings"], completed, "trip_id", "inner", spread_by="rating_id")
     rated = (
         lookup(scores, types, "vehicle_id", "inner", spread_by="rating_id", keys_of=trips)
         .groupBy("vehicle_type", "month")
