@@ -9,13 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from hailyard.sources.schemas import SCHEMAS
 from hailyard.sources.warehouse import Run, Warehouse
 
+# Left to itself, Spark silently skips a file that is dated more than a week before the newest one that it has read.
+ANY_AGE = "36500d"
+
 # A live summary table is folded into one snapshot after this many batches, so that reading it stays cheap.
 SUMMARY_WRITES = 24
 
 
 def read_stream(spark: SparkSession, name: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of table or feed `name` as they arrive in the folder `inbox`, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

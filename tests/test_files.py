@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hailyard.cli import main
-from hailyard.jobs.extracts import export_extracts, read_extracts
+from hailyard.jobs.extracts import analyse_extracts, export_extracts, read_extracts
 from hailyard.operators.churn import churn_risk_observed, driver_monthly_trips
 from hailyard.operators.customers import customer_spend, spend_quartiles
 from hailyard.operators.demand import demand_features_observed, hourly_demand
@@ -18,10 +18,10 @@ from hailyard.operators.revenue import revenue_report
 from hailyard.operators.speeds import flag_speeds, trip_speeds
 from hailyard.sources import layout
 from hailyard.sources.dumps import read_table, write_dump
-from hailyard.sources.extracts import read_extract, write_extract
+from hailyard.sources.extracts import EXTRACTS, read_extract, write_extract
 from hailyard.sources.namespace import Namespace, publish_tables
 from hailyard.sources.schemas import TABLES
-from tests.compare import assert_as_stated, assert_same_rows, plan_of, values
+from tests.compare import assert_as_stated, assert_same_rows, by_key, plan_of, values
 from tests.tables import customer, driver, trip
 
 VEHICLE_HEADER = "id_vehiculo,placa,marca,modelo,anio,tipo,id_conductor"
@@ -89,9 +89,14 @@ def test_another_csv_reader_gets_the_same_names_from_every_file(odd, tmp_path):
     assert names == dict(values(spend, "customer_id", "customer_name"))
 
 
-def test_a_single_file_exported_by_hand_can_be_read(spark, tmp_path):
-    (tmp_path / "viajes_por_hora.csv").write_bytes(b'"hora","total_viajes"\r\n"8","41"\r\n"3","2"\r\n')
+def test_single_files_exported_by_hand_can_be_analysed(spark, warehouse_over, tmp_path):
+    for name, columns in EXTRACTS.items():
+        rows = '"8","41"\r\n"3","2"\r\n' if name == "viajes_por_hora" else ""
+        header = ",".join(f'"{title}"' for _, title, _ in columns)
+        (tmp_path / f"{name}.csv").write_bytes(f"{header}\r\n{rows}".encode())
     assert values(read_extract(spark, "viajes_por_hora", str(tmp_path / "viajes_por_hora.csv"))) == [(8, 41), (3, 2)]
+    figures = by_key(analyse_extracts(warehouse_over().run("monday"), str(tmp_path)), "metric", "value")
+    assert (figures["busiest_hour"], figures["top_ten_hour_trips"], figures["mean_kmh"]) == (8, 43, None)
 
 
 @pytest.mark.parametrize(

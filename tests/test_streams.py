@@ -1,12 +1,15 @@
 """The streaming jobs with rows that come late and twice, and with stops between and inside their batches."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hailyard.functions.clock import SECONDS_PER_DAY
 from hailyard.jobs.updates import REFUSED_CHANGES
 from hailyard.sources.warehouse import Warehouse
-from hailyard.streaming import changes, ratings, trips
+from hailyard.streaming import batches, changes, ratings, trips
 from hailyard.streaming.batches import drain, read_stream
 from hailyard.streaming.index import STREAMS
 from tests.compare import assert_as_stated, by_key, values
@@ -69,6 +72,17 @@ def test_a_change_delivered_again_much_later_is_logged_once(warehouse_over, deli
     assert by_key(warehouse[changes.FARE_CHANGES], "change_id", "new_final_fare") == {1: "12.00", 500: "511.00"}
 
 
+def test_a_file_that_was_held_up_for_a_month_still_counts(warehouse_over, deliver, tmp_path):
+    warehouse = warehouse_over()
+    deliver(trips.daily_revenue_stream, warehouse, "trips", [trip(1)])
+    held_up = tmp_path / "held-up.parquet"
+    pq.write_table(arrow_table("trips", [trip(2)]), held_up)
+    written_at = held_up.stat().st_mtime - 30 * SECONDS_PER_DAY
+    os.utime(held_up, (written_at, written_at))
+    deliver(trips.daily_revenue_stream, warehouse, "trips", [trip(3)])
+    assert values(warehouse[trips.LIVE_DAILY_REVENUE], "total_trips") == [(3,)]
+
+
 def test_an_earlier_score_that_comes_late_replaces_the_counted_one(given, warehouse_over, deliver):
     warehouse = warehouse_over(given(vehicles=[vehicle(1, 8)], trips=[trip(1)]))
     for intake_id, score, mean in [(5, 1, 1.0), (2, 4, 4.0), (3, 2, 4.0)]:
@@ -119,3 +133,16 @@ def test_a_backfill_takes_several_batches_and_resumes_after_stops(given, warehou
     result = with_stops(lambda: STREAMS["daily_revenue_stream"].backfill(str(tmp_path), warehouse))
     assert values(result, "total_trips") == [(60,)]
     assert len(warehouse.writes(trips.LIVE_DAILY_REVENUE)) == 3
+
+
+def test_a_long_running_summary_is_folded_without_counting_a_batch_twice(given, warehouse_over, monkeypatch):
+    monkeypatch.setattr(batches, "SUMMARY_WRITES", 2)
+    tables = given(
+        vehicles=[vehicle(1, 8)],
+        trips=[trip(key) for key in range(4)],
+        rating_intake=[sent_score(key, key, key + 1) for key in range(4)],
+    )
+    warehouse = warehouse_over(tables)
+    result = with_stops(lambda: STREAMS["driver_rating_stream"].backfill(tables.path, warehouse, batches=4))
+    assert values(result) == [(8, 4, 4, 2.5)]
+    assert len(warehouse.current_writes(ratings.RATING_TOTALS)) == 2
