@@ -5,9 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailyard.session import setting
 from hailyard.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -29,10 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from Parquet, which cuts their lineage.
 
     Unlike `checkpoint()`, a table lets later steps read single columns and tells Spark its true size.
-    The folder made here is removed when the application ends.
+    Spark frees the shuffles behind it at once, and the folder made here is removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    with setting(spark, FREE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """A Spark session for the command line, scripts and tests."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,14 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a `with` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
