@@ -19,7 +19,7 @@ from hailyard.functions.money import mean, or_zero, ratio, total
 from hailyard.functions.trips import is_completed
 from hailyard.operators.drivers import with_driver
 from hailyard.operators.speeds import SpeedProfile, faster_than, with_speed
-from hailyard.plans.ordered import hours_in_order
+from hailyard.plans.ordered import hours_in_order, with_following_hours
 from hailyard.sources.layout import started_between
 from hailyard.sources.tables import Tables
 
@@ -137,17 +137,17 @@ def gap_free_series(counts: DataFrame) -> DataFrame:
 
     `prev_hour_trips` and `next_hour_trips` give the `trips` of the neighbouring hours, null beyond the ends.
     """
-    index, hours_later = F.col("hour_index"), F.col("hours_later")
-    gap = or_zero(F.lead(index).over(hours_in_order()) - index - 1)
-    return (
-        counts.withColumn("gap", gap)
-        .withColumn("hours_later", F.explode(F.sequence(F.lit(0), "gap")))
-        .select(
-            (index + hours_later).alias("hour_index"),
-            *(F.when(hours_later == 0, F.col(name)).otherwise(0).alias(name) for name in counts.drop(index).columns),
-        )
-        .withColumn("prev_hour_trips", F.lag("trips").over(hours_in_order()))
-        .withColumn("next_hour_trips", F.lead("trips").over(hours_in_order()))
+    index, hours_later, gap = F.col("hour_index"), F.col("hours_later"), F.col("gap")
+    counted = F.struct("hour_index", "trips")
+    neighbours = {"earlier": F.lag(counted).over(hours_in_order()), "later": F.lead(counted).over(hours_in_order())}
+    counts_with_gaps = counts.withColumns(neighbours).withColumn("gap", or_zero(F.col("later.hour_index") - index - 1))
+    just_before = F.col("earlier.trips") * (F.col("earlier.hour_index") == index - 1).cast("int")
+    before = F.when(hours_later == 0, just_before).when(hours_later == 1, F.col("trips")).otherwise(0)
+    return with_following_hours(counts_with_gaps, gap).select(
+        (index + hours_later).alias("hour_index"),
+        *(F.when(hours_later == 0, F.col(name)).otherwise(0).alias(name) for name in counts.drop(index).columns),
+        before.alias("prev_hour_trips"),
+        F.when(hours_later == gap, F.col("later.trips")).otherwise(0).alias("next_hour_trips"),
     )
 
 

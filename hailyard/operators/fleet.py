@@ -7,7 +7,7 @@ from hailyard.functions.clock import day_and_hour, hour_index, month_label, mont
 from hailyard.functions.money import mean, or_zero, ratio, total
 from hailyard.functions.trips import has_position, is_cancelled, is_closed, is_completed, map_cell, was_driven
 from hailyard.plans.lookup import lookup
-from hailyard.plans.ordered import earlier_max, hours_in_order, row_number, scan
+from hailyard.plans.ordered import earlier_max, hours_in_order, row_number, scan, with_following_hours
 from hailyard.plans.scratch import materialize
 from hailyard.sources.tables import Tables
 
@@ -111,10 +111,11 @@ def fleet_need(trips: DataFrame) -> DataFrame:
     at_opening = carried_in - F.col("gone")
     is_quiet = F.col("hours_later") > 0
     next_change = F.lead(index).over(hours_in_order())
+    changes = _traffic_by_hour(trips).withColumns(
+        {"left_over": F.sum("net").over(hours_in_order()), "until": F.coalesce(next_change - 1, index)}
+    )
     return (
-        _traffic_by_hour(trips)
-        .withColumns({"left_over": F.sum("net").over(hours_in_order()), "until": F.coalesce(next_change - 1, index)})
-        .withColumn("hours_later", F.explode(F.sequence(F.lit(0), F.col("until") - index)))
+        with_following_hours(changes, F.when(left_over > 0, F.col("until") - index).otherwise(0))
         .withColumn("hour_index", index + F.col("hours_later"))
         .select(
             *day_and_hour(),

@@ -241,9 +241,10 @@ def approx_speed_percentiles(trips: DataFrame, accuracy: int = 2000) -> DataFram
     estimates = F.percentile_approx("speed_kmh", [percent / 100 for percent in percents], accuracy)
     return (
         with_speed(trips)
+        .select("trip_id", F.hour("start_ts").alias("hour"), "speed_kmh")
         # One task merges all sketches of an hour, so their number should follow the cluster's size, not the table's.
-        .coalesce(shuffle_width(trips.sparkSession))
-        .groupBy(F.hour("start_ts").alias("hour"))
+        .repartition(shuffle_width(trips.sparkSession), "trip_id")
+        .groupBy("hour")
         .agg(
             F.count("speed_kmh").alias("speeds"),
             *(estimates[place].alias(f"p{percent}_kmh") for place, percent in enumerate(percents)),

@@ -1,31 +1,70 @@
 """Joins from many rows to a table with one row per key, safe against hot keys.
 
-Nothing here forces a broadcast. Each side's size is compared with the session's broadcast threshold, and Spark
-broadcasts the side that passes.
+Each side's size is compared with the session's broadcast threshold, and Spark broadcasts the side that passes. The only
+forced broadcast is a bitmap of fixed size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.plans.combine import any_of
 from hailyard.plans.hot_keys import HotKeys
 from hailyard.plans.sizing import fits_broadcast
 
+MAX_RANGES = 16
+BITMAP_WORDS = 2**18
+
+Range = tuple[int, int]
+
 
 def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """A part of `table` that includes every key of `wanted`, so that a small batch doesn't shuffle a large table.
 
-    Ids rise over time, so the range of the wanted ids lets the scan skip most files. If the wanted keys are few enough
-    to broadcast, they also filter the rest as it is read.
+    Ids rise over time, so a few ranges of them let the scan skip most files, also if some of the wanted ids are old.
+    The keys themselves, or a bitmap of them if they are too many to broadcast, filter the rest as it is read.
     """
     if fits_broadcast(table):
         return table
     keys = wanted.select(on)
-    for name, kind in keys.dtypes:
-        if kind == "bigint":
-            table = table.where(F.col(name).between(*keys.agg(F.min(name), F.max(name)).first()))
-    return table.join(keys, on, "left_semi").select(table.columns) if fits_broadcast(keys) else table
+    ids = [name for name, kind in keys.dtypes if kind == "bigint"]
+    for name in ids:
+        table = table.where(any_of(F.col(name).between(*ends) for ends in _id_ranges(keys.select(name))))
+    if fits_broadcast(keys):
+        return table.join(keys, on, "left_semi").select(table.columns)
+    return probably_among(table, keys.select(ids[0])) if ids else table
+
+
+def few_ranges(ranges: Iterable[Range]) -> list[Range]:
+    """At most MAX_RANGES closed ranges that cover these separate ones, leaving out the widest gaps between them."""
+    ranges = sorted(ranges)
+    gaps = [(before[1], after[0]) for before, after in pairwise(ranges) if after[0] > before[1] + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    ends = [ranges[0][0], *(end for gap in widest for end in gap), ranges[-1][1]] if ranges else []
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def _id_ranges(ids: DataFrame) -> list[Range]:
+    """Ids are grouped by the logarithm of their distance from the newest, which gives at most 512 groups."""
+    (name,) = ids.columns
+    age = ids.agg(F.max(name)).scalar().cast("double") - F.col(name)
+    groups = ids.dropna().withColumn("age", F.floor(8 * F.log2(age + 1))).groupBy("age").agg(F.min(name), F.max(name))
+    return few_ranges((first, last) for _, first, last in groups.collect())
+
+
+def probably_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose id is in the single column of `ids`, and few others, without a shuffle of the rows.
+
+    The ids set bits in a bitmap of at most BITMAP_WORDS numbers. The more ids there are, the more other rows pass.
+    """
+    (name,) = ids.columns
+    word = F.pmod(F.shiftright(name, 6), BITMAP_WORDS)
+    bit = F.expr(f"shiftleft(1L, int(`{name}` & 63))")
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def lookup(
@@ -37,7 +76,7 @@ def lookup(
     spread_by: str,
     keys_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to `table`, which holds each key at most once; `how` is inner, left, left_semi or left_anti.
+    """Join `rows` to `table`, which has no hot key of its own; `how` is inner, left, left_semi or left_anti.
 
     If both sides are too large to broadcast, the rows of the most frequent keys, null included, are spread over many
     tasks by their `spread_by` column, and only the matching rows of `table` are repeated.

@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from hailyard.functions.clock import HOURS_PER_WEEK
 from hailyard.functions.money import or_zero
-from hailyard.plans.sizing import shuffle_width
+from hailyard.plans.sizing import fits_broadcast, shuffle_width
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 2**14
 LEAST_ROWS_PER_SLICE = 500
 SAMPLES_PER_SLICE = 8
+HOURS_PER_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -85,13 +87,37 @@ def previous(*columns: str) -> Measure:
 
 
 def hours_in_order(*time: str) -> WindowSpec:
-    """A window over a series with one row per clock hour, ordered by `hour_index` unless other columns are named.
+    """A window over the clock hours that have trips, ordered by `hour_index` unless other columns are named.
 
     Such a series needs no slices: it has at most 8,784 rows a year, however many trips are behind them.
     """
     return Window.orderBy(*time or ["hour_index"])
 
 
+def with_following_hours(rows: DataFrame, following: Column, key: Sequence[str] = ("hour_index",)) -> DataFrame:
+    """Repeat each row for itself and for the `following` hours, with `hours_later` from 0.
+
+    One mistyped date can ask for millions of hours, so they are dealt out a week at a time before they are listed.
+    """
+    last, week = F.col("_following"), F.col("_week")
+    return (
+        rows.withColumn("_following", following)
+        .withColumn("_week", F.explode(F.sequence(F.lit(0), last, F.lit(HOURS_PER_WEEK))))
+        .repartition(shuffle_width(rows.sparkSession), *key, "_week")
+        .withColumn("hours_later", F.explode(F.sequence(week, F.least(week + HOURS_PER_WEEK - 1, last))))
+        .drop("_following", "_week")
+    )
+
+
+def in_blocks(hours: DataFrame, lookback: int) -> DataFrame:
+    """Add a `block` to partition a window by, for a series of any length whose window looks so many hours back.
+
+    A block's last hours come again at the start of the next, where `is_own_block` is false.
+    """
+    own, last = (F.floor((F.col("hour_index") + ahead) / HOURS_PER_BLOCK) for ahead in (0, lookback))
+    return hours.withColumn("block", F.explode(F.sequence(own, last))).withColumn("is_own_block", F.col("block") == own)
+
+
 def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     """Each key's first row in `order`. Spark applies the limit before the shuffle too, so a hot key shrinks early."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(order))
@@ -111,7 +137,7 @@ def scan(rows: DataFrame, order: Sequence[Column | str], per: Sequence[str] = ()
     sort_keys = {f"_order_{i}": F.col(term) if isinstance(term, str) else term for i, term in enumerate(order)}
     keyed = rows.withColumns({**sort_keys, "_group": F.xxhash64(*per) if per else F.lit(0)})
     position = [*per, *sort_keys]
-    cuts = _cuts(keyed, position)
+    cuts = [] if fits_broadcast(rows) else _cuts(keyed, position)
     is_divided = F.col("_group").isin(list({cut.group for cut in cuts}))
     sliced = _with_slice(keyed, position, cuts, is_divided)
 

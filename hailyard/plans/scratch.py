@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.session import setting
@@ -22,20 +24,26 @@ def _shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+@cache
+def _own_folder(context: SparkContext, root: str) -> str:
+    name = f"hailyard-{uuid.uuid4().hex}"
+    Folder(context, root).make_temporary(name)
+    return f"{root.rstrip('/')}/{name}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{_shared_root(spark).rstrip('/')}/hailyard-{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used before, in a folder that this application makes and removes when it ends."""
+    return f"{_own_folder(spark.sparkContext, _shared_root(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from Parquet, which cuts their lineage.
 
     Unlike `checkpoint()`, a table lets later steps read single columns and tells Spark its true size.
-    Spark frees the shuffles behind it at once, and the folder made here is removed when the application ends.
+    Spark frees the shuffles behind it at once.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     with setting(spark, FREE_SHUFFLES_SETTING, "true"):
         rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

@@ -13,3 +13,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that `explain("cost")` shows is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def bytes_per_scan_task(spark: SparkSession) -> int:
+    """`spark.sql.files.maxPartitionBytes` as a number."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -2,11 +2,12 @@
 
 import re
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession | SparkContext, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -17,6 +18,18 @@ class Folder:
     def size(self, name: str) -> int:
         return self._files.getFileStatus(self._at(name)).getLen()
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a subfolder, or none if it doesn't exist."""
+        entries = self._files.listStatus(self._at(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def largest_file(self) -> int:
+        """The size of the largest file directly in the folder. The path may also be that of a single file."""
+        return max((entry.getLen() for entry in self._files.listStatus(self._hadoop_path(self.path))), default=0)
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob pattern."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
@@ -38,6 +51,8 @@ class Folder:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends. Only for a folder that the caller has just made."""
-        self._files.deleteOnExit(self._hadoop_path(self.path))
+    def make_temporary(self, name: str) -> None:
+        """Make a subfolder, which must not exist yet, and have it removed when the application ends."""
+        if self.exists(name) or not self._files.mkdirs(self._at(name)):
+            raise OSError(f"Could not make {name} in {self.path}")
+        self._files.deleteOnExit(self._at(name))

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from hailyard.plans.chains import chain_ends
 from hailyard.plans.hot_keys import HotKeys, with_group_size
 from hailyard.plans.lookup import lookup, narrowed
-from hailyard.plans.ordered import earlier_max, first_per_key, previous, row_number, running_sum, scan
+from hailyard.plans.ordered import (
+    earlier_max,
+    first_per_key,
+    previous,
+    row_number,
+    running_sum,
+    scan,
+    with_following_hours,
+)
 from hailyard.plans.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 from hailyard.plans.selection import ranked_values
 from tests.compare import assert_same_rows, by_key, plan_of
@@ -40,7 +48,7 @@ def fixed_tasks(configure):
 
 @pytest.mark.parametrize("per", [[], ["key"]])
 @pytest.mark.parametrize("size, width", [(0, 8), (1, 8), (5, 8), (3000, 8), (3000, 150)])
-def test_scan_equals_a_window(spark, configure, per, size, width):
+def test_scan_equals_a_window(spark, configure, no_broadcast, per, size, width):
     configure("spark.sql.shuffle.partitions", str(width))
     rows = skewed_rows(spark, size)
     measures = {"n": row_number(), "sum": running_sum("value"), "top": earlier_max("id"), "last": previous("value")}
@@ -57,7 +65,7 @@ def test_scan_equals_a_window(spark, configure, per, size, width):
 
 
 @pytest.mark.parametrize("per", [[], ["key"]])
-def test_scan_spreads_a_hot_group(spark, fixed_tasks, per):
+def test_scan_spreads_a_hot_group(spark, no_broadcast, fixed_tasks, per):
     numbered = scan(skewed_rows(spark, 60_000), ["id"], per, n=row_number())
     assert largest_share(numbered.where("n > 0")) < 0.1
 
@@ -97,12 +105,25 @@ def test_group_sizes_equal_a_window_and_spread_a_hot_key(spark, no_broadcast, fi
 def test_a_small_batch_narrows_the_scan_of_a_large_table(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1000")
     table = materialize(spark.range(50_000))
-    part = narrowed(table, spark.range(100, 200, 40), "id")
-    assert sorted(row.id for row in part.collect()) == [100, 140, 180]
+    part = narrowed(table, spark.range(100, 181), "id")
+    assert sorted(row.id for row in part.collect()) == list(range(100, 181))
     assert "GreaterThanOrEqual(id,100), LessThanOrEqual(id,180)" in plan_of(part)
     assert narrowed(table, spark.range(0), "id").isEmpty()
 
 
+def test_many_scattered_ids_are_all_kept_when_a_table_is_narrowed(spark, no_broadcast):
+    table = spark.range(-3000, 3000).union(spark.sql(f"VALUES ({2**63 - 1}), ({-(2**63)}), (NULL)"))
+    wanted = table.where("id % 7 = 0 OR id < -3000")
+    part = {row.id for row in narrowed(table, wanted, "id").collect()}
+    assert part >= {row.id for row in wanted.collect()} and len(part) < 900
+
+
+def test_a_gap_of_centuries_is_filled_by_many_tasks(spark):
+    gap = spark.range(1).select(F.col("id").alias("hour_index"))
+    hours = with_following_hours(gap, F.lit(2_000_000))
+    assert largest_share(hours) < 0.2 and hours.agg(F.sum("hours_later")).first()[0] == sum(range(2_000_001))
+
+
 def test_ranked_values_equal_a_sort(spark):
     random = Random(1)
     cents = [random.randrange(-(10**digits), 10**digits) for digits in range(1, 19) for _ in range(40)]
