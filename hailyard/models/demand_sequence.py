@@ -1,8 +1,8 @@
 """A recurrent-network forecast of next-hour demand, trained across the cluster.
 
 Spark cuts the hourly features into one example per hour and deals the examples into shards of bounded size. In each
-pass every shard trains its own copy of the network, and Spark averages the copies into the start of the next pass
-(local SGD). Only the weights ever leave the executors.
+pass every shard trains its own copy of the network on all of its examples, and Spark averages the copies into the start
+of the next pass (local SGD). Only the weights ever leave the executors.
 """
 
 import math
@@ -12,22 +12,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailyard.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK, day_and_hour, within
+from hailyard.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, day_and_hour, within
 from hailyard.functions.money import ratio
 from hailyard.models import lstm
 from hailyard.models.holdout import split
 from hailyard.operators.demand import driver_hours, every_hour, gap_free_series, hour_totals
-from hailyard.plans.ordered import hours_in_order
+from hailyard.plans.ordered import in_blocks
 from hailyard.plans.scratch import materialize
 from hailyard.sources.tables import Tables, no_rows
 
 LOOKBACK_HOURS = 24
 LEAST_SHARDS = 4
 EXAMPLES_PER_SHARD = 2048
-STEPS_PER_PASS = 60
+EPOCHS_PER_PASS = 4
 LEARNING_RATES = (0.02, 0.01, 0.005, 0.002)
 
 MEASURES = ("root_trips", "root_drivers", "log_fare")
@@ -68,25 +68,27 @@ def demand_sequence_model(tables: Tables) -> DataFrame:
 def _measured_series(totals: DataFrame, training: range) -> DataFrame:
     """Every hour with its MEASURES, and whether the network `is_taught` it.
 
-    Square roots give quiet and busy hours about the same noise, and the logarithm tames mistyped fares. After a week
-    without any trip, further empty hours teach nothing new, and one mistyped date could add years of them.
+    Square roots give quiet and busy hours about the same noise, and the logarithm tames mistyped fares.
     """
-    index = F.col("hour_index")
-    hours_idle = index - F.max(F.when(F.col("trips") > 0, index)).over(hours_in_order())
     return gap_free_series(totals).withColumns(
         {
             "root_trips": F.sqrt("trips"),
             "root_drivers": F.sqrt("unique_drivers"),
             "log_fare": F.log1p(F.greatest(ratio(F.col("revenue"), F.col("fares")), F.lit(0))),
-            "is_taught": within(training) & (hours_idle <= HOURS_PER_WEEK),
+            "is_taught": within(training),
         }
     )
 
 
 def _examples(series: DataFrame) -> DataFrame:
     """Per hour its `trips`, their standardized `target` and the `history` of measures from the hours before it."""
-    history = F.collect_list(F.array(*MEASURES)).over(hours_in_order().rowsBetween(-LOOKBACK_HOURS, -1))
-    return series.select(*SHOWN, "is_taught", F.col("root_trips").alias("target"), F.flatten(history).alias("history"))
+    before = Window.partitionBy("block").orderBy("hour_index").rowsBetween(-LOOKBACK_HOURS, -1)
+    return (
+        in_blocks(series, LOOKBACK_HOURS)
+        .withColumn("history", F.flatten(F.collect_list(F.array(*MEASURES)).over(before)))
+        .where("is_own_block")
+        .select(*SHOWN, "is_taught", F.col("root_trips").alias("target"), "history")
+    )
 
 
 def _sequences(examples: pd.DataFrame) -> np.ndarray:
@@ -112,7 +114,7 @@ def _averaged_pass(sharded: DataFrame, weights: np.ndarray, rate: float, number:
     def train_shard(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("hour_index")
         seed = [number, int(shard["shard"].iloc[0])]
-        trained = lstm.train(weights, _sequences(shard), shard["target"].to_numpy(), STEPS_PER_PASS, rate, seed)
+        trained = lstm.train(weights, _sequences(shard), shard["target"].to_numpy(), EPOCHS_PER_PASS, rate, seed)
         return pd.DataFrame({"position": np.arange(len(trained)), "weight": trained})
 
     copies = sharded.groupBy("shard").applyInPandas(train_shard, "position long, weight double")

@@ -3,6 +3,8 @@
 Weights are one flat vector, so that Spark can average them position by position.
 """
 
+import math
+
 import numpy as np
 
 HIDDEN = 16
@@ -63,13 +65,14 @@ def gradient(weights: np.ndarray, sequences: np.ndarray, targets: np.ndarray) ->
 
 
 def train(
-    weights: np.ndarray, sequences: np.ndarray, targets: np.ndarray, steps: int, rate: float, seed: list[int]
+    weights: np.ndarray, sequences: np.ndarray, targets: np.ndarray, epochs: int, rate: float, seed: list[int]
 ) -> np.ndarray:
-    """The weights after so many Adam steps on random batches."""
+    """The weights after Adam has gone through all sequences so many times, in shuffled batches."""
     random = np.random.default_rng(seed)
+    orders = (random.permutation(len(targets)) for _ in range(epochs))
+    batches = (batch for order in orders for batch in np.array_split(order, math.ceil(len(order) / BATCH)))
     mean = square = 0
-    for step in range(1, steps + 1):
-        batch = random.integers(len(targets), size=BATCH)
+    for step, batch in enumerate(batches, 1):
         slope = gradient(weights, sequences[batch], targets[batch])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)

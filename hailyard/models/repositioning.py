@@ -1,16 +1,18 @@
 """Recommending where free drivers should go ahead of the next hour's demand.
 
 The map is cut into regions of one degree, each into 32 by 32 cells of about 3 km. A region's free drivers are shared
-out over its cells in proportion to expected pickups. Those a cell has too many of are paired with the places that other
-cells lack, both taken in order along a Hilbert curve. That is the shortest pairing along the curve, keeps most moves
-short on the map, and never compares every driver with every cell.
-
-Windows run over the cells of one region, so they hold at most 1,024 rows. Nobody is sent out of their region.
+out over its cells in proportion to expected pickups. Those a cell has too many of go to the cells that lack some, by
+the flows between cells with the least total distance. One task plans one region, from at most 1,024 rows however many
+drivers there are. Nobody is sent out of their region.
 """
 
+import sys
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import day_at, hour_at, hour_index, is_weekend
@@ -25,43 +27,28 @@ from hailyard.sources.tables import Tables
 CELLS_PER_DEGREE = 32
 KM_PER_DEGREE = 111.195
 
-
-def hilbert_curve(side: int) -> list[tuple[int, int]]:
-    """The cells of a square grid, whose side is a power of two, in an order that always steps to a neighbour."""
-    path, half = [(0, 0)], 1
-    while half < side:
-        path = [
-            *((y, x) for x, y in path),
-            *((x, y + half) for x, y in path),
-            *((x + half, y + half) for x, y in path),
-            *((2 * half - 1 - y, half - 1 - x) for x, y in path),
-        ]
-        half *= 2
-    return path
+# The code that tasks run travels with them, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def driver_repositioning(
-    tables: Tables, at: datetime | None = None, on_duty: timedelta = timedelta(hours=24)
-) -> DataFrame:
-    """One row per driver who should move for the hour after `at`, by default the latest start of any trip.
+def driver_repositioning(tables: Tables, at: datetime, on_duty: timedelta = timedelta(hours=24)) -> DataFrame:
+    """One row per driver who should move for the hour after the wall-clock time `at`. Later trips play no part.
 
     A driver is free if active, and their last trip ended at a known place within `on_duty` before `at`. Of a cell's
     drivers, those who have waited longest are sent on. Each row says from where to which cell's centre, how far that
     is, and how many pickups are expected there.
     """
-    at = str(at) if at else tables["trips"].agg(F.max("start_ts").cast("string")).first()[0]
-    now = F.lit(at).cast(WALL_CLOCK)
+    now = F.lit(str(at)).cast(WALL_CLOCK)
     next_hour = hour_index(now) + 1
     known = tables["trips"].where(F.col("start_ts") <= now)
 
     free = materialize(_free_drivers(known, tables, now, on_duty))
     queued = scan(free, ["free_since", "driver_id"], per=CELL, place=row_number())
     departures = _departures(free, _expected_pickups(known, next_hour))
-    turn = F.col("turns_before") + F.col("place")
     moves = (
         lookup(queued, departures, CELL, "inner", spread_by="driver_id", keys_of=free)
         .where(F.col("place") <= F.col("surplus"))
-        .withColumn("goal", F.array_min(F.filter("goals", lambda goal: goal["last_turn"] >= turn)))
+        .withColumn("goal", F.array_min(F.filter("goals", lambda goal: goal["last_place"] >= F.col("place"))))
         .select("driver_id", "from_lat", "from_lon", "goal.to_lat", "goal.to_lon", "goal.expected_pickups")
     )
     north, east = F.col("to_lat") - F.col("from_lat"), F.col("to_lon") - F.col("from_lon")
@@ -107,45 +94,69 @@ def _expected_pickups(trips: DataFrame, hour: Column) -> DataFrame:
 
 
 def _departures(free: DataFrame, demand: DataFrame) -> DataFrame:
-    """The cells with a `surplus` of drivers, each with the `goals` that its drivers fill.
-
-    Along a region's curve, surplus drivers take turns 1, 2, 3 and so on, and so do open places. A cell's drivers have
-    the turns after `turns_before`, and a goal takes those up to its `last_turn`.
-    """
-    side = CELLS_PER_DEGREE
-    row, column = map(F.col, CELL)
-    steps = {cell: step for step, cell in enumerate(hilbert_curve(side))}
-    step_of_cell = F.expr(f"array({', '.join(str(steps[cell]) for cell in sorted(steps))})")
-    region = Window.partitionBy(F.floor(row / side), F.floor(column / side))
-    so_far = region.orderBy(step_of_cell[F.pmod(row, side) * side + F.pmod(column, side)])
-
-    def drivers_for(pickups: Column) -> Column:
-        share = F.try_divide(pickups, F.sum("pickups").over(region))
-        return F.round(share * F.sum("drivers").over(region)).cast("long")
-
-    # Rounding the running total, not each share, makes the places add up to the drivers.
-    pickups_so_far = F.sum("pickups").over(so_far)
-    excess = F.col("drivers") - (drivers_for(pickups_so_far) - drivers_for(pickups_so_far - F.col("pickups")))
-    surplus, places, turns_before = F.col("surplus"), F.col("places"), F.col("turns_before")
-    goal = F.struct(
-        "last_turn",
-        places,
-        ((row + 0.5) / side).alias("to_lat"),
-        ((column + 0.5) / side).alias("to_lon"),
-        "expected_pickups",
-    )
-
-    def shares_turns(goal: Column) -> Column:
-        return (goal["last_turn"] > turns_before) & (goal["last_turn"] - goal["places"] < turns_before + surplus)
-
+    """The cells with a `surplus` of drivers, and their `goals`: each takes the drivers up to its `last_place`."""
+    flow = "cell_lat int, cell_lon int, last_place bigint, to_lat double, to_lon double, expected_pickups double"
     return (
         free.groupBy(CELL)
-        .agg(F.count("*").alias("drivers"))
+        .agg(F.count("*").alias("drivers"), F.avg("from_lat").alias("from_lat"), F.avg("from_lon").alias("from_lon"))
         .join(demand, CELL, "full")
         .fillna(0)
-        .withColumns({"surplus": F.greatest(excess, F.lit(0)), "places": F.greatest(-excess, F.lit(0))})
-        .withColumns({"turns_before": F.sum(surplus).over(so_far) - surplus, "last_turn": F.sum(places).over(so_far)})
-        .withColumn("goals", F.collect_list(F.when(places > 0, goal)).over(region))
-        .where(surplus > 0)
-        .select(*CELL, surplus, turns_before, F.filter("goals", shares_turns).alias("goals"))
+        .groupBy(*(F.floor(F.col(axis) / CELLS_PER_DEGREE).alias(f"region_{axis}") for axis in CELL))
+        .applyInPandas(_plan_region, flow)
+        .groupBy(CELL)
+        .agg(
+            F.max("last_place").alias("surplus"),
+            F.collect_list(F.struct("last_place", "to_lat", "to_lon", "expected_pickups")).alias("goals"),
+        )
     )
+
+
+def _plan_region(cells: pd.DataFrame) -> pd.DataFrame:
+    """One row per flow. Rounding the running total, not each share, makes the places add up to the drivers."""
+    cells = cells.sort_values(CELL)
+    cells[["to_lat", "to_lon"]] = (cells[CELL] + 0.5) / CELLS_PER_DEGREE
+    shares = cells.pickups if cells.pickups.any() else cells.drivers
+    places = np.diff((shares.cumsum() / shares.sum() * cells.drivers.sum()).round().astype(int), prepend=0)
+    excess = cells.drivers.to_numpy() - places
+    origins, goals = cells[excess > 0], cells[excess < 0]
+
+    north = np.subtract.outer(origins.from_lat.to_numpy(), goals.to_lat.to_numpy())
+    east = np.subtract.outer(origins.from_lon.to_numpy(), goals.to_lon.to_numpy())
+    metres = 1000 * KM_PER_DEGREE * np.hypot(north, east * np.cos(np.radians(cells.to_lat.mean())))
+    flows = cheapest_flows(metres.round(), excess[excess > 0], -excess[excess < 0])
+
+    origin, goal = flows.nonzero()
+    moves = goals.iloc[goal][["to_lat", "to_lon", "expected_pickups"]]
+    moves = moves.assign(**{axis: origins[axis].to_numpy()[origin] for axis in CELL})
+    return moves.assign(last_place=flows.cumsum(axis=1)[origin, goal])
+
+
+def cheapest_flows(costs: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """How many go from each row to each column, for equal totals and whole-number costs.
+
+    Each step sends more along the cheapest way to a column that still has demand. That way may take back earlier
+    flows, which is what makes the total the least possible (successive shortest paths).
+    """
+    flows = np.zeros(costs.shape, int)
+    while (lacking := demand - flows.sum(axis=0)).any():
+        spare = supply - flows.sum(axis=1)
+        to_row, via_column = np.where(spare > 0, 0, np.inf), np.full(len(supply), -1)
+        to_column, via_row = np.full(len(demand), np.inf), np.full(len(demand), -1)
+        while _shorten(to_column, via_row, to_row[:, None] + costs):
+            _shorten(to_row, via_column, np.where(flows > 0, to_column - costs, np.inf).T)
+
+        columns, rows = [np.where(lacking > 0, to_column, np.inf).argmin()], []
+        while columns[-1] >= 0:
+            rows.append(via_row[columns[-1]])
+            columns.append(via_column[rows[-1]])
+        amount = min(lacking[columns[0]], spare[rows[-1]], *flows[rows[:-1], columns[1:-1]])
+        flows[rows, columns[:-1]] += amount
+        flows[rows[:-1], columns[1:-1]] -= amount
+    return flows
+
+
+def _shorten(distances: np.ndarray, sources: np.ndarray, offers: np.ndarray) -> bool:
+    """Take each column's best offer where that is shorter, note the row it came from, and tell whether any was."""
+    is_shorter = offers.min(axis=0) < distances
+    distances[is_shorter], sources[is_shorter] = offers.min(axis=0)[is_shorter], offers.argmin(axis=0)[is_shorter]
+    return is_shorter.any()

@@ -2,10 +2,9 @@
 
 The forecast is the cell's usual demand at that hour of the week, scaled by how the last few hours compared with their
 usual demand. A quiet cell's own averages are mostly noise, so they may lean on the city's weekly pattern. How much, and
-how many recent hours count, is chosen by leave-one-out error on the last weeks of training.
+how many recent hours count, is chosen by leave-one-out error on all training hours.
 
-Only those weeks and the forecast ones get a row for every hour, so a cell's window has a fixed size however busy the
-cell and however long the history.
+A cell's hours are laid out in blocks, so a window has a fixed size however busy the cell and however long the history.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,14 +15,8 @@ from hailyard.functions.money import or_zero
 from hailyard.functions.trips import CELL, has_position, is_completed, map_cell
 from hailyard.models.holdout import split
 from hailyard.operators.demand import every_hour
+from hailyard.plans.ordered import in_blocks, with_following_hours
 from hailyard.plans.scratch import materialize
-from hailyard.plans.sizing import shuffle_width
-
-TUNING_HOURS = 6 * HOURS_PER_WEEK
-
-# In a slot's usual demand, its busiest week counts for at most this many times the mean of the others plus one trip, so
-# that a one-off event isn't expected again every week.
-FREAK_FACTOR = 5
 
 # The candidates: how many trips' worth of weight the city's pattern gets, and how many recent hours set the level.
 PATTERN_WEIGHTS = (0, 10)
@@ -35,26 +28,31 @@ LEVEL_PRIOR_TRIPS = 30
 LOWEST_LEVEL, HIGHEST_LEVEL = 0.25, 3.0
 
 
-def zone_demand_forecast(trips: DataFrame, cells_per_degree: int = 20) -> DataFrame:
-    """Forecast each of the last 336 hours, from earlier trips only, for every cell that had a pickup before them."""
+def zone_demand_forecast(trips: DataFrame, cells_per_degree: int = 20, freak_factor: float | None = None) -> DataFrame:
+    """Forecast each of the last 336 hours, from earlier trips only, for every cell that had a pickup before them.
+
+    Every training trip counts in full, unless `freak_factor` is given. Then the busiest week of an hour of the week
+    counts for at most that many times the mean of the others plus one, so a one-off event isn't expected every week.
+    """
     counts = materialize(
         trips.where(is_completed() & has_position("origin"))
         .groupBy(*map_cell("origin", cells_per_degree), hour_index("start_ts").alias("hour_index"))
         .agg(F.count("*").alias("trips"))
     )
     training, held_out = split(every_hour(counts))
-    tuning = training[-TUNING_HOURS:]
-    grid = _with_usual_demand(counts, training, range(tuning.start, held_out.stop))
+    slots = _slot_totals(counts, training, freak_factor)
+    grid = in_blocks(_with_usual_demand(counts, slots, training, held_out.stop), lookback=max(RECENT_HOURS))
 
     candidates = {
         f"forecast_{weight}_{hours}": _forecast(F.col(f"usual_{weight}"), hours)
         for weight in PATTERN_WEIGHTS
         for hours in RECENT_HOURS
     }
-    forecasts = materialize(grid.withColumns({**candidates, "prev_hour_trips": F.lag("trips").over(_hours_of_cell())}))
+    forecasts = grid.withColumns({**candidates, "prev_hour_trips": F.lag("trips").over(_hours_of_cell())})
+    forecasts = materialize(forecasts.where("is_own_block"))
 
     errors = [or_zero(F.sum((F.col(name) - F.col("trips")) ** 2)).alias(name) for name in candidates]
-    tuning_error = forecasts.where(within(tuning)).agg(*errors).first()
+    tuning_error = forecasts.where(within(training)).agg(*errors).first()
     best = min(candidates, key=tuning_error.__getitem__)
     return forecasts.where(within(held_out)).select(
         *CELL, *day_and_hour(), "trips", "prev_hour_trips", F.col(best).alias("predicted_trips")
@@ -62,7 +60,7 @@ def zone_demand_forecast(trips: DataFrame, cells_per_degree: int = 20) -> DataFr
 
 
 def _hours_of_cell() -> WindowSpec:
-    return Window.partitionBy(CELL).orderBy("hour_index")
+    return Window.partitionBy(*CELL, "block").orderBy("hour_index")
 
 
 def _slot() -> Column:
@@ -76,24 +74,21 @@ def _weeks_in(hours: range) -> Column:
     return before_stop - before_start
 
 
-def _slot_totals(counts: DataFrame, training: range) -> DataFrame:
+def _slot_totals(counts: DataFrame, training: range, freak_factor: float | None) -> DataFrame:
     """The training `slot_trips` of each cell and slot, in which no week counts for more than the slot's `ceiling`."""
     busiest, others = F.max("trips"), F.sum("trips") - F.max("trips")
-    ceiling = F.least(busiest, FREAK_FACTOR * (others / (_weeks_in(training) - 1) + 1))
+    ceiling = F.least(busiest, F.lit(freak_factor) * (others / (_weeks_in(training) - 1) + 1))
     slots = counts.where(within(training)).withColumn("slot", _slot()).groupBy(*CELL, "slot")
     return slots.agg((others + ceiling).alias("slot_trips"), ceiling.alias("ceiling"))
 
 
-def _with_usual_demand(counts: DataFrame, training: range, hours: range) -> DataFrame:
-    """These hours of every trained cell with their `trips`, and `usual_<weight>` from the other weeks of training."""
-    slots = _slot_totals(counts, training)
+def _with_usual_demand(counts: DataFrame, slots: DataFrame, training: range, stop: int) -> DataFrame:
+    """Every trained cell's hours before `stop` with their `trips`, and `usual_<weight>` from other training weeks."""
     share_of_week = F.sum("slot_trips") / F.sum(F.sum("slot_trips")).over(Window.partitionBy())
+    cells = slots.groupBy(CELL).agg(F.sum("slot_trips").alias("cell_trips"))
     grid = (
-        slots.groupBy(CELL)
-        .agg(F.sum("slot_trips").alias("cell_trips"))
-        # Few small rows are about to become many, which Spark can't foresee when it sizes the tasks.
-        .repartition(shuffle_width(counts.sparkSession), *CELL)
-        .withColumn("hour_index", F.explode(F.sequence(F.lit(hours.start).cast("long"), F.lit(hours.stop - 1))))
+        with_following_hours(cells, F.lit(max(0, stop - training.start - 1)).cast("long"), CELL)
+        .withColumn("hour_index", training.start + F.col("hours_later"))
         .withColumn("slot", _slot())
         .join(counts, [*CELL, "hour_index"], "left")
         .join(slots, [*CELL, "slot"], "left")

@@ -1,14 +1,14 @@
-"""Demand zones learned from pickup positions by k-means.
+"""Demand zones learned from pickup positions, by scalable k-means++ (Bahmani et al. 2012).
 
-A poor start can leave k-means far from its best, and every step or restart would cost a pass over the trips. So the
-centres are found from coarse to fine. Spark sums the pickups into street blocks, and those into a grid of bounded size
-on which several starts are tried. Lloyd's iteration then settles the best start on the blocks, and last on all pickups,
-where one pass is usually enough to confirm it.
+Spark draws candidate centres from all distinct positions, round by round, each with a chance in proportion to its trips
+and its squared distance from the candidates so far. That goes on until the candidates describe the pickups far better
+than the zones will. The best of several choices among them is then settled by Lloyd's iteration on all positions.
 """
 
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +17,14 @@ from hailyard.plans.scratch import materialize
 
 Position = tuple[float, float]
 
-# In degrees: the side of a block, and how close to the mean of its pickups a centre must be to have settled.
-BLOCK_SIZE = 1e-3
-TOLERANCE = 2e-4
+CANDIDATES_PER_ZONE = 8
+STARTS = 4
 
-# With fewer blocks than this for each zone, the blocks are too coarse to stand in for the pickups.
-LEAST_BLOCKS_PER_ZONE = 50
+# Drawing ends when the candidates' squared error is at most this share of that of the best start.
+CANDIDATE_ERROR = 0.1
 
-MAX_GRID_CELLS = 4096
-STARTS = 10
-STEPS_PER_START = 200
+# In degrees: how close to the mean of its pickups a centre must be to have settled.
+TOLERANCE = 5e-4
 
 
 def pickup_zones(trips: DataFrame, zones: int = 12) -> DataFrame:
@@ -35,12 +33,10 @@ def pickup_zones(trips: DataFrame, zones: int = 12) -> DataFrame:
     Zones are numbered from 1 by latitude, then longitude. None is empty, so there are fewer if positions are fewer.
     """
     pickups = trips.where(is_completed() & has_position("origin")).select(
-        "trip_id",
-        F.col("origin_lat").cast("double").alias("lat"),
-        F.col("origin_lon").cast("double").alias("lon"),
-        F.lit(1).alias("weight"),
+        "trip_id", F.col("origin_lat").cast("double").alias("lat"), F.col("origin_lon").cast("double").alias("lon")
     )
-    centres = _centres(pickups, zones) or [(0.0, 0.0)]
+    positions = materialize(pickups.groupBy("lat", "lon").agg(F.count("*").alias("weight")))
+    centres = [(0.0, 0.0)] if positions.isEmpty() else _settle(positions, _start(positions, zones))
     zone = F.col("zone")
     latitudes, longitudes = (F.lit(list(axis)) for axis in zip(*centres))
     return _with_zone(pickups, centres).select(
@@ -48,33 +44,10 @@ def pickup_zones(trips: DataFrame, zones: int = 12) -> DataFrame:
     )
 
 
-def _centres(pickups: DataFrame, zones: int) -> list[Position]:
-    blocks = materialize(_summed(pickups, BLOCK_SIZE).drop("is_mixed"))
-    count = blocks.count()
-    if not count:
-        return []
-    levels = [blocks, pickups] if count >= zones * LEAST_BLOCKS_PER_ZONE else [pickups]
-    cells = _grid(levels[0])
-    centres = _best_start(cells[:, :2], cells[:, 2], zones)
-    for points in levels:
-        centres = _settle(points, centres)
-    return centres
-
-
 def _mean(axis: str) -> Column:
     return (F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis)
 
 
-def _summed(points: DataFrame, size: float, corner: Position = (0, 0)) -> DataFrame:
-    """One weighted point for each occupied cell of a grid, with whether it stands for several positions."""
-    is_mixed = (F.min("lat") < F.max("lat")) | (F.min("lon") < F.max("lon"))
-    return (
-        points.groupBy(F.floor((F.col("lat") - corner[0]) / size), F.floor((F.col("lon") - corner[1]) / size))
-        .agg(_mean("lat"), _mean("lon"), F.sum("weight").alias("weight"), is_mixed.alias("is_mixed"))
-        .select("lat", "lon", "weight", "is_mixed")
-    )
-
-
 def _with_zone(points: DataFrame, centres: list[Position]) -> DataFrame:
     """Add the 1-based `zone` of the nearest centre and the squared distance to it, `miss`."""
 
@@ -86,46 +59,52 @@ def _with_zone(points: DataFrame, centres: list[Position]) -> DataFrame:
     return measured.withColumn("zone", F.array_position("misses", F.col("miss")).cast("int"))
 
 
-def _grid(points: DataFrame) -> np.ndarray:
-    """Latitude, longitude and weight of the points summed into at most MAX_GRID_CELLS cells.
+def _with_candidate(points: DataFrame, candidates: list[Position]) -> DataFrame:
+    """Like `_with_zone`, for more centres than fit into generated code."""
 
-    Stray positions far from the city make most of a grid empty. So cells are divided again for as long as the occupied
-    ones are sure to stay within the limit, or until each holds a single position.
-    """
-    south, north, west, east = points.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
-    size, occupied = 1.001 * max(north - south, east - west) or 1.0, 1
-    while (parts := int(np.sqrt(MAX_GRID_CELLS / occupied))) > 1:
-        size /= parts
-        cells = _summed(points, size, (south, west)).collect()
-        occupied = len(cells)
-        if not any(cell.is_mixed for cell in cells):
-            break
-    return np.array(sorted((cell.lat, cell.lon, cell.weight) for cell in cells))
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, zones: int) -> list[Position]:
-    """The cheapest of several runs of weighted k-means on the grid, each seeded by k-means++."""
-    random = np.random.default_rng(0)
-
-    def misses(centres: np.ndarray) -> np.ndarray:
-        return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
-
-    def attempt() -> np.ndarray:
-        centres, odds = np.empty((0, 2)), weights
-        while len(centres) < zones and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * misses(centres).min(axis=1)
-        for _ in range(STEPS_PER_START):
-            members = (misses(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            means = np.divide(members @ points, sizes, out=centres.copy(), where=sizes > 0)
-            if np.array_equal(means, centres):
-                break
-            centres = means
-        return centres
-
-    best = min((attempt() for _ in range(STARTS)), key=lambda centres: weights @ misses(centres).min(axis=1))
-    return [tuple(centre) for centre in best.tolist()]
+    @F.arrow_udf("zone bigint, miss double")
+    def nearest(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        lat, lon = lat.to_numpy(), lon.to_numpy()
+        zones, misses = np.zeros(len(lat), np.int64), np.full(len(lat), np.inf)
+        for zone, (north, east) in enumerate(candidates, 1):
+            miss = (lat - north) ** 2 + (lon - east) ** 2
+            zones[miss < misses] = zone
+            np.minimum(misses, miss, out=misses)
+        return pa.StructArray.from_arrays([zones, misses], ["zone", "miss"])
+
+    return points.withColumn("nearest", nearest("lat", "lon")).select(*points.columns, "nearest.*")
+
+
+def _start(positions: DataFrame, zones: int) -> list[Position]:
+    candidates, measured, error = [], positions.withColumn("miss", F.lit(1.0)), F.col("weight") * F.col("miss")
+    while True:
+        luck = (F.shiftrightunsigned(F.xxhash64("lat", "lon", F.lit(len(candidates))), 11) + 1) / 2**53
+        drawn = measured.withColumn("turn", F.try_divide(-F.log(luck), error)).orderBy(F.asc_nulls_last("turn"))
+        candidates += [(row.lat, row.lon) for row in drawn.take(CANDIDATES_PER_ZONE * zones) if row.miss]
+        measured = _with_candidate(positions, candidates)
+        cells = measured.groupBy("zone").agg(_mean("lat"), _mean("lon"), F.sum("weight"), F.sum(error)).collect()
+        _, lat, lon, weights, errors = np.array(sorted(cells)).T
+        random = np.random.default_rng(0)
+        starts = [_choose(np.stack([lat, lon], axis=1), weights, min(zones, len(cells)), random) for _ in range(STARTS)]
+        least_error, centres = min(starts)
+        if errors.sum() <= CANDIDATE_ERROR * least_error:
+            return centres
+
+
+def _choose(
+    points: np.ndarray, weights: np.ndarray, zones: int, random: np.random.Generator
+) -> tuple[float, list[Position]]:
+    """Pick candidates, swap one for another while that helps, and give their groups' squared error and means."""
+    costs = weights[:, None] * ((points[:, None] - points) ** 2).sum(axis=2)
+    chosen, before = random.choice(len(points), zones, replace=False), math.inf
+    while (error := costs[:, chosen].min(axis=1).sum()) < before:
+        before = error
+        for place in range(zones):
+            without = costs[:, np.delete(chosen, place)].min(axis=1, initial=math.inf, keepdims=True)
+            chosen[place] = np.minimum(costs, without).sum(axis=0).argmin()
+    groups = np.unique(costs[:, chosen].argmin(axis=1), return_inverse=True)[1]
+    means = np.stack([np.bincount(groups, weights * axis) / np.bincount(groups, weights) for axis in points.T], axis=1)
+    return weights @ ((points - means[groups]) ** 2).sum(axis=1), list(map(tuple, means.tolist()))
 
 
 def _settle(points: DataFrame, centres: list[Position]) -> list[Position]:

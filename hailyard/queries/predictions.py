@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.models import demand_sequence, driver_churn, regression, repositioning, zone_forecast, zones
+from hailyard.queries.defaults import DISPATCH_TIME
 from hailyard.sources.tables import TableFolder, load
 
 
@@ -32,5 +33,5 @@ def pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_repositioning(spark: SparkSession, folder: str) -> DataFrame:
-    """Which free drivers should move where, ahead of the hour after the latest trip."""
-    return repositioning.driver_repositioning(TableFolder(spark, folder))
+    """Which free drivers should move where, ahead of the evening rush hour."""
+    return repositioning.driver_repositioning(TableFolder(spark, folder), DISPATCH_TIME)

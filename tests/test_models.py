@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import pairwise, starmap
+from itertools import permutations, starmap
 from math import floor
 from random import Random
 
@@ -16,12 +16,13 @@ from hailyard.models.demand_sequence import demand_sequence_model
 from hailyard.models.driver_churn import driver_churn_model
 from hailyard.models.holdout import HELD_OUT_HOURS
 from hailyard.models.regression import demand_regression
-from hailyard.models.repositioning import CELLS_PER_DEGREE, driver_repositioning, hilbert_curve
+from hailyard.models.repositioning import CELLS_PER_DEGREE, cheapest_flows, driver_repositioning
 from hailyard.models.zone_forecast import zone_demand_forecast
 from hailyard.models.zones import pickup_zones
+from hailyard.queries.defaults import DISPATCH_TIME
 from hailyard.queries.people import DRIVER_MONTHLY_TRIPS_SQL
 from hailyard.sources.tables import TableFolder
-from tests.compare import by_key, connect
+from tests.compare import assert_same_rows, by_key, connect
 from tests.tables import NOON, driver, trip, vehicle
 
 
@@ -76,6 +77,13 @@ def test_network_gradient_equals_finite_differences():
         assert (above - below) / 2e-6 == pytest.approx(slope @ direction, rel=1e-5)
 
 
+def test_an_epoch_shows_the_network_every_example_once(monkeypatch):
+    shown = Counter()
+    monkeypatch.setattr(lstm, "gradient", lambda weights, sequences, targets: shown.update(targets) or 0 * weights)
+    lstm.train(lstm.initial_weights(1), np.zeros((150, 2, 1)), np.arange(150), epochs=3, rate=0.1, seed=[0])
+    assert shown == dict.fromkeys(range(150), 3)
+
+
 def test_sequence_model_beats_the_previous_hour_and_the_regression(sample):
     found, linear = demand_sequence_model(sample).toPandas(), demand_regression(sample["trips"]).toPandas()
     error = squared_error(found.predicted_trips, found.trips)
@@ -111,10 +119,12 @@ def test_zone_forecast_beats_each_cells_mean_for_the_hour_of_the_week(sample):
     assert squared_error(found.predicted_trips, found.trips) < squared_error(usual, held_out)
 
 
-def test_a_one_off_event_is_not_expected_every_week(given):
+def test_a_one_off_event_can_be_kept_from_being_expected_every_week(given):
     steady = [trip(hour, NOON + timedelta(hours=hour)) for hour in range(1200)]
     concert = [trip(2000 + number, NOON + timedelta(hours=700)) for number in range(600)]
-    assert zone_demand_forecast(given(trips=steady + concert)["trips"]).toPandas().predicted_trips.between(0.8, 3).all()
+    trips = given(trips=steady + concert)["trips"]
+    assert zone_demand_forecast(trips, freak_factor=5).toPandas().predicted_trips.between(0.8, 3).all()
+    assert zone_demand_forecast(trips).toPandas().predicted_trips.max() > 50
 
 
 def area_under_curve(scores, outcomes):
@@ -200,16 +210,33 @@ def test_zones_find_planted_clusters_of_very_different_sizes(given):
     assert error <= planted_error / len(trips)
 
 
+@pytest.mark.parametrize("singles", [598, 599])
+def test_two_busy_doors_of_one_station_get_a_zone_each(given, singles):
+    places = [(19.4005 + 0.001 * (n % 25), -99.1495 + 0.001 * (n // 25), 1) for n in range(singles)]
+    places += [(19.43005, -99.13995, 50_000), (19.43095, -99.13905, 50_000)]
+    rows = [trip(copies, origin_lat=f"{lat:.7f}", origin_lon=f"{lon:.7f}") for lat, lon, copies in places]
+    trips = given(trips=rows)["trips"].withColumn("copy", F.explode(F.sequence(F.lit(1), "trip_id")))
+    trips = trips.withColumn("trip_id", F.xxhash64("origin_lat", "origin_lon", "copy"))
+    miss = F.expr("pow(origin_lat - centre_lat, 2) + pow(origin_lon - centre_lon, 2)")
+
+    # One centre for each door and ten for the rest have a summed error of 0.00608.
+    assert pickup_zones(trips).join(trips, "trip_id").agg(F.sum(miss)).first()[0] < 1.2 * 0.00608
+
+
 def test_few_positions_get_a_zone_each(given):
     places = ["19.0000001", "19.0000002", "19.0000002", "-60"]
     centres, error = settled_zones(given(trips=[trip(key, origin_lat=lat) for key, lat in enumerate(places)]))
     assert len(centres) == 3 and error < 1e-20
 
 
-def test_hilbert_curve_visits_every_cell_by_single_steps():
-    path = hilbert_curve(32)
-    assert len(set(path)) == len(path) == 32 * 32
-    assert all(abs(x - next_x) + abs(y - next_y) == 1 for (x, y), (next_x, next_y) in pairwise(path))
+def test_flows_cost_no_more_than_the_best_of_all_pairings():
+    random = np.random.default_rng(7)
+    for _ in range(40):
+        costs, (origins, goals) = random.integers(20, size=(4, 4)).astype(float), random.integers(4, size=(2, 6))
+        supply, demand = np.bincount(origins, minlength=4), np.bincount(goals, minlength=4)
+        flows = cheapest_flows(costs, supply, demand)
+        assert (flows >= 0).all() and (flows.sum(axis=1) == supply).all() and (flows.sum(axis=0) == demand).all()
+        assert (flows * costs).sum() == min(costs[origins, order].sum() for order in permutations(goals))
 
 
 def test_free_drivers_are_shared_out_by_expected_demand(given):
@@ -266,8 +293,21 @@ def test_moves_leave_every_cell_within_one_driver_of_its_share_of_its_region(giv
         assert abs(drivers[place] - share) <= 1
 
 
-def test_repositioning_moves_each_active_driver_at_most_once_and_not_far(sample):
-    moves = by_key(driver_repositioning(sample), "driver_id", "distance_km")
+def test_repositioning_moves_active_drivers_once_and_swapping_their_goals_saves_little(sample):
+    moves = driver_repositioning(sample, DISPATCH_TIME).toPandas()
     statuses = by_key(sample["drivers"], "driver_id", "status")
-    assert len(moves) > 50 and {statuses[key] for key in moves} == {"active"}
-    assert np.median(list(moves.values())) < 15
+    assert len(moves) > 50 and moves.driver_id.is_unique and set(moves.driver_id.map(statuses)) == {"active"}
+
+    north, east = (np.subtract.outer(*moves[[f"from_{axis}", f"to_{axis}"]].to_numpy().T) for axis in ("lat", "lon"))
+    distances = np.hypot(north, east * np.cos(np.radians(moves.from_lat.mean())))
+    planned = distances.trace()
+    while (gains := np.add.outer(*[distances.diagonal()] * 2) - distances - distances.T).max() > 1e-12:
+        pair = list(divmod(gains.argmax(), len(moves)))
+        distances[:, pair] = distances[:, pair[::-1]]
+    assert planned < 1.08 * distances.trace()
+
+
+def test_a_stray_future_trip_changes_no_move(sample, given):
+    stray = given(trips=[trip(-1, "2026-06-15 12:00", status="cancelled")])["trips"]
+    tables = {"trips": sample["trips"].union(stray), "vehicles": sample["vehicles"], "drivers": sample["drivers"]}
+    assert_same_rows(driver_repositioning(tables, DISPATCH_TIME), driver_repositioning(sample, DISPATCH_TIME))
