@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.functions.fares import FLAT_CHARGE, PER_KM, PER_MINUTE
 from hailyard.operators import demand, drivers, revenue
+from hailyard.sources.layout import START_MONTH, as_stored
 from hailyard.sources.schemas import TABLES
 from hailyard.sources.tables import Tables
 
@@ -14,6 +15,8 @@ VIEWS = {
 }
 
 # Spark inlines SQL functions into the calling query, so these run as fast as the operators that they restate.
+# A function's argument can't be a LIMIT. So `top_drivers` ranks drivers within bands of revenue 0.4% wide, of which
+# there are fewer than 20,000, and adds the number of drivers in the higher bands.
 _FUNCTIONS = (
     f"""
     dynamic_fare(distance_km DECIMAL(10,2), duration_min BIGINT, demand_factor DECIMAL(3,2)) RETURNS DECIMAL(10,2)
@@ -27,8 +30,9 @@ _FUNCTIONS = (
     """,
     """
     completed_between(from_day DATE, to_day DATE) RETURNS TABLE
-    RETURN SELECT * FROM trips
+    RETURN SELECT * EXCEPT (start_month) FROM trips_by_month
     WHERE status = 'completed'
+      AND start_month BETWEEN substring_index(string(from_day), '-', 2) AND substring_index(string(to_day), '-', 2)
       AND start_ts >= CAST(from_day AS TIMESTAMP_NTZ) AND start_ts < CAST(to_day + 1 AS TIMESTAMP_NTZ)
     """,
     """
@@ -41,21 +45,31 @@ _FUNCTIONS = (
     """,
     """
     top_drivers(from_day DATE, to_day DATE, n INT) RETURNS TABLE
-    RETURN WITH scored AS (
-        SELECT trip_id, sum(score) AS score_sum, count(score) AS scores FROM ratings GROUP BY trip_id
+    RETURN WITH driven AS (
+        SELECT trip_id, vehicle_id, final_fare FROM completed_between(from_day, to_day)
+    ), scored AS (
+        SELECT trip_id, sum(score) AS score_sum, count(score) AS scores FROM ratings
+        WHERE trip_id >= (SELECT min(trip_id) FROM driven) AND trip_id <= (SELECT max(trip_id) FROM driven)
+        GROUP BY trip_id
     ), per_vehicle AS (
         SELECT vehicle_id, count(*) AS trips, sum(final_fare) AS revenue,
                sum(score_sum) AS score_sum, sum(scores) AS scores
-        FROM completed_between(from_day, to_day) LEFT JOIN scored USING (trip_id)
+        FROM driven LEFT JOIN scored USING (trip_id)
         GROUP BY vehicle_id
     ), per_driver AS (
         SELECT driver_id, sum(trips) AS completed_trips, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue,
                CAST(try_divide(CAST(sum(score_sum) AS DECIMAL(20,2)), sum(scores)) AS DECIMAL(5,2)) AS avg_rating
         FROM per_vehicle JOIN vehicles USING (vehicle_id)
         GROUP BY driver_id
-    ), ranked AS (
-        SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, driver_id) AS place
+    ), banded AS (
+        SELECT *, coalesce(floor(256 * sign(revenue) * log1p(abs(revenue))), -99999) AS band
         FROM per_driver JOIN drivers USING (driver_id)
+    ), bands AS (
+        SELECT band, sum(count(*)) OVER (ORDER BY band DESC) - count(*) AS higher FROM banded GROUP BY band
+    ), ranked AS (
+        SELECT *, higher + row_number() OVER (PARTITION BY band ORDER BY revenue DESC, driver_id) AS place
+        FROM banded JOIN bands USING (band)
+        WHERE higher < n
     )
     SELECT driver_id, first_name || ' ' || last_name AS driver_name, completed_trips, revenue,
            coalesce(avg_rating, 0.00) AS avg_rating
@@ -76,12 +90,15 @@ def register_sql(spark: SparkSession, tables: Tables) -> None:
     """Define, or define again, these names in the session.
 
     - The six tables, and the views `daily_revenue`, `driver_leaderboard` and `demand_by_hour`.
+    - `trips_by_month`: the trips with their `start_month`, by which a warehouse's trips can be pruned.
     - The table functions `revenue_report(from_day, to_day)`, `top_drivers(from_day, to_day, n)` and
       `completed_between(from_day, to_day)`.
     - The scalar functions `dynamic_fare(distance_km, duration_min, demand_factor)` and `elapsed_minutes(since, until)`.
     """
-    for name in TABLES:
-        tables[name].createOrReplaceTempView(name)
+    for name, table in TABLES.items():
+        tables[name].select(table.columns).createOrReplaceTempView(name)
+    trips = tables["trips"]
+    (trips if START_MONTH in trips.columns else as_stored("trips", trips)).createOrReplaceTempView("trips_by_month")
     for name in VIEWS:
         register_view(spark, tables, name)
     for definition in _FUNCTIONS:

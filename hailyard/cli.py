@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.catalog import register_sql
-from hailyard.jobs import extracts, fares, feeds, load, rebuild
+from hailyard.jobs import cleaning, extracts, fares, feeds, load, rebuild
 from hailyard.operators.quality import quality_scorecard
 from hailyard.queries.index import QUERIES
 from hailyard.session import build_session
@@ -59,10 +59,16 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the six tables with dumps of the operational database."""
     run = _run(spark, args)
     line_end = "\r\n" if args.crlf else "\n"
-    load.load_database(run, args.dumps, file_format=args.format, line_end=line_end, null_text=args.null_text)
+    dialect = {"file_format": args.format, "line_end": line_end, "null_text": args.null_text}
+    load.load_database(run, args.dumps, args.namespace, **dialect)
     return load.load_report(run.warehouse)
 
 
+def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Set aside the stored rows that break a rule, and those that depend on them."""
+    return cleaning.clean_database(_run(spark, args)).groupBy("table_name", "reason").agg(F.count("*").alias("rows"))
+
+
 def _dump(spark: SparkSession, args: Arguments) -> None:
     """Write the six tables as dumps for the operational database."""
     load.dump_database(_warehouse(spark, args), args.dumps, args.format)
@@ -70,7 +76,7 @@ def _dump(spark: SparkSession, args: Arguments) -> None:
 
 def _apply_feeds(spark: SparkSession, args: Arguments) -> DataFrame:
     """Insert, update, delete and renumber rows as the six feeds ask."""
-    return feeds.apply_feeds(_run(spark, args), TableFolder(spark, args.feeds))
+    return feeds.apply_feeds(_run(spark, args), TableFolder(spark, args.feeds)).orderBy("step", "table_name", "outcome")
 
 
 def _adjust_fares(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -109,7 +115,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Copy the six tables into a new catalog namespace, with trips and ratings bucketed for their join."""
+    """Copy the six tables into a catalog namespace, with trips and ratings bucketed for their join."""
     publish_tables(_warehouse(spark, args), args.namespace, args.location, args.buckets)
 
 
@@ -144,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("sql", _sql, warehouse, result)("statement")
     command("show", _show, warehouse, result)("name", help="a table or a streaming job")
     command("check", _check, warehouse, result)
+    command("clean", _clean, warehouse, labelled, result)
     command("dump", _dump, warehouse, dumps)
     command("apply-feeds", _apply_feeds, warehouse, labelled, result)("feeds", help="the table folder with the feeds")
     command("export", _export, warehouse, labelled, result)("extracts", help="the folder for the extracts")
@@ -151,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", _compact, warehouse, labelled)("table")
 
     argument = command("load", _load, warehouse, dumps, labelled, result)
+    argument("--namespace", default="rides", help="where the catalog shows the loaded tables")
     argument("--crlf", action="store_true", help="the rows of the CSV dumps end with CRLF")
     argument("--null-text", help="the word for null in the CSV dumps, if it isn't an empty field")
 
@@ -168,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     argument = command("publish", _publish, warehouse)
     argument("namespace")
-    argument("location", help="a new folder for the namespace's files")
+    argument("location", help="the folder in which each copy gets a new subfolder")
     argument("--buckets", type=int, required=True, help="enough to keep each within a few hundred megabytes of trips")
 
     argument = command("stream", _stream, warehouse)

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.money import Number
+from hailyard.jobs.upkeep import ids_ever_held, refresh_days
 from hailyard.operators.audit import FARES, logged_changes, signed
-from hailyard.operators.ids import rising_ids
+from hailyard.operators.ids import assign_ids
 from hailyard.operators.pricing import propose_fares
 from hailyard.plans.combine import side_by_side
 from hailyard.plans.scratch import materialize
+from hailyard.sources.layout import STORED_SCHEMAS, as_stored
 from hailyard.sources.schemas import FARE_AUDIT, SYSTEM_USER, TRIPS
 from hailyard.sources.warehouse import Run
 
@@ -30,9 +32,27 @@ class Adjustment:
 
 
 def append_audit_rows(run: Run, entries: DataFrame, sequence: str) -> DataFrame:
-    """Append audit rows with fresh ids that rise with the `sequence` column, and return them as stored."""
-    numbered = rising_ids(entries, run["fare_audit"], FARE_AUDIT.key, sequence)
-    return run.append("fare_audit", numbered.select(FARE_AUDIT.columns))
+    """Append audit rows with the next ids in the order of the `sequence` column, and return them as stored."""
+    used = ids_ever_held(run, FARE_AUDIT, _newest_audit_rows(run))
+    numbered = assign_ids(as_stored("fare_audit", entries), used, FARE_AUDIT.key, [sequence])
+    return run.append("fare_audit", numbered.select(STORED_SCHEMAS["fare_audit"].names))
+
+
+def audit_once(run: Run, entries: DataFrame) -> DataFrame:
+    """Append the audit rows whose `change_id` no job or stream has logged yet, and return them as stored."""
+    logged = run.written("fare_audit")
+    if logged is not None:
+        return logged
+    return append_audit_rows(run, run.unseen("fare_audit", entries, "change_id"), "change_id")
+
+
+def _newest_audit_rows(run: Run) -> DataFrame:
+    """Some rows that include the highest id. Ids only rise, so the whole trail needn't be read for it."""
+    for write in reversed(run.warehouse.writes("fare_audit", run.label)[1:]):
+        rows = run.warehouse.rows_of("fare_audit", [write])
+        if not rows.isEmpty():
+            return rows
+    return run["fare_audit"]
 
 
 def adjust_fares(
@@ -53,6 +73,7 @@ def adjust_fares(
         entries = logged_changes(signed(chosen, user, now), before, F.struct(*FARES), "trip_id")
         store_trips = partial(run.replace, "trips", proposed.select(TRIPS.columns))
         side_by_side(run.spark, [store_trips, partial(append_audit_rows, run, entries, "trip_id")])
+        refresh_days(run, lambda: trips.where(condition))
     else:
         log.warning("Fare adjustment %s is cancelled because some chosen trips are refused", run.label)
         proposed = proposed.withColumn("final_fare", old)

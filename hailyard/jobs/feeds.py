@@ -1,46 +1,66 @@
 """The regular upkeep of the tables: applying everything that the six feeds have delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.jobs import ingest, keys, updates
+from hailyard.jobs.upkeep import store_daily_revenue
+from hailyard.operators.changes import REJUDGED
 from hailyard.plans.combine import union_all
+from hailyard.sources.schemas import TABLES
 from hailyard.sources.tables import Tables
 from hailyard.sources.warehouse import Run
 
 HANDLED_REQUESTS = "key_requests_log"
 
+_REPORTED = ["step", "table_name", "outcome"]
+_ROW_STEPS = (
+    (ingest.ingest_people, "person_intake"),
+    (ingest.ingest_vehicles, "vehicle_intake"),
+    (updates.apply_trip_updates, "trip_changes"),
+    (ingest.ingest_trips, "trip_intake"),
+    (ingest.ingest_ratings, "rating_intake"),
+)
+
 
 def apply_feeds(run: Run, feeds: Tables) -> DataFrame:
-    """Apply the feed rows that no earlier run has handled, and count the `rows` of each `step` by `outcome`.
+    """Apply the feed rows that no earlier run has handled, and keep the stored daily revenue current.
 
     Parents are inserted before their children. Trip changes bring their own ids, so they go before the trips that
     are numbered here. Deleting and renumbering come last, because the other feeds still use the old keys.
+
+    Returns the `row_count` of each `step`, `table_name` and `outcome`. The step `final` counts the rows that the six
+    tables hold afterwards, with the `id_sum` of their keys as a control total.
     """
-    outcomes = {
-        "people": ingest.ingest_people(run.step("people"), feeds["person_intake"]).judged,
-        "vehicles": ingest.ingest_vehicles(run.step("vehicles"), feeds["vehicle_intake"]).judged,
-        "changes": _apply_changes(run.step("changes"), feeds["trip_changes"]),
-        "trips": ingest.ingest_trips(run.step("trips"), feeds["trip_intake"]).judged,
-        "ratings": ingest.ingest_ratings(run.step("ratings"), feeds["rating_intake"]).judged,
-    }
+    store_daily_revenue(run)
+    reports = []
+
+    def report(step: str, rows: DataFrame, table: Column | str, outcome: Column | str, key: str | None = None) -> None:
+        row_id = (F.col(key) if key else F.lit(None)).cast("decimal(38,0)")
+        reports.append(rows.select(F.lit(step), F.lit(table), F.lit(outcome), row_id).toDF(*_REPORTED, "row_id"))
+
+    for job, feed in _ROW_STEPS:
+        step = run.step(job.__name__)
+        result = job(step, feeds[feed])
+        judged = result.judged if isinstance(result, ingest.Receipt) else _change_outcomes(step)
+        report(job.__name__, judged, feed, F.col("outcome"))
+
     requests = run.journal(HANDLED_REQUESTS, lambda: run.unseen(HANDLED_REQUESTS, feeds["key_requests"], "request_id"))
 
     # These two steps rewrite whole tables, so they are left out when nobody asks for them.
     if not requests.where(F.col("kind") == "delete").isEmpty():
-        outcomes["deletions"] = keys.delete_rows(run.step("deletions"), requests)
+        outcomes = keys.delete_rows(run.step("delete_rows"), requests)
+        report("delete_rows", outcomes, F.col("table_name"), F.col("outcome"))
     if not requests.where(F.col("kind") == "rekey").isEmpty():
-        outcomes["renumberings"] = keys.remap_keys(run.step("renumberings"), requests).pairs
+        report("remap_keys", keys.remap_keys(run.step("remap_keys"), requests).changed, F.col("table_name"), "changed")
 
-    return (
-        union_all(rows.select(F.lit(step).alias("step"), "outcome") for step, rows in outcomes.items())
-        .groupBy("step", "outcome")
-        .agg(F.count("*").alias("rows"))
-        .orderBy("step", "outcome")
-    )
+    for name, table in TABLES.items():
+        report("final", run.warehouse[name], name, "stored", table.key)
+    return union_all(reports).groupBy(_REPORTED).agg(F.count("*").alias("row_count"), F.sum("row_id").alias("id_sum"))
 
 
-def _apply_changes(run: Run, trip_changes: DataFrame) -> DataFrame:
-    updates.apply_trip_updates(run, trip_changes)
-    applied = run.written(updates.APPLIED_CHANGES).select(F.lit("applied").alias("outcome"))
-    return applied.union(run.written(updates.REFUSED_CHANGES).select("outcome"))
+def _change_outcomes(run: Run) -> DataFrame:
+    accepted = run.written(updates.CHANGE_LOG).select(F.col("role").alias("outcome"))
+    others = {"refused": updates.REFUSED_CHANGES, "audited": "fare_audit"}
+    tagged = (run.written(table).select(F.lit(outcome).alias("outcome")) for outcome, table in others.items())
+    return union_all([accepted.where(F.col("outcome") != REJUDGED), *tagged])

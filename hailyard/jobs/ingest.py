@@ -13,9 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.jobs.upkeep import ids_ever_held, refresh_days
 from hailyard.operators import intake
-from hailyard.operators.ids import rising_ids
-from hailyard.operators.rules import conform, enforce, is_accepted, judge
+from hailyard.operators.ids import assign_ids
+from hailyard.operators.rules import ACCEPTED, conform, enforce, is_accepted, judge
 from hailyard.plans.combine import side_by_side
 from hailyard.sources.schemas import RATINGS, TABLES, TRIPS, VEHICLES, Table
 from hailyard.sources.warehouse import Run
@@ -48,10 +49,11 @@ def _insert(
     accepted = judged.where(is_accepted())
 
     def store(table: Table, pick: Transform | None) -> DataFrame:
-        numbered = rising_ids(pick(accepted) if pick else accepted, run[table.name], table.key, "intake_id")
-        typed = conform(numbered, table, now)
-        run.append(table.name, typed.select(table.columns))
-        return typed
+        numbered = assign_ids(pick(accepted) if pick else accepted, ids_ever_held(run, table), table.key, ["intake_id"])
+        stored = run.append(table.name, conform(numbered, table, now).select(*table.columns, "intake_id"))
+        if table == TRIPS:
+            refresh_days(run, lambda: stored)
+        return stored.withColumn("outcome", F.lit(ACCEPTED))
 
     quarantine = partial(run.append, f"{feed}_quarantine", judged.where(~is_accepted()))
     appends = [partial(store, TABLES[name], pick) for name, pick in targets.items()]

@@ -1,20 +1,23 @@
 """Carrying out requests to delete or renumber stored rows. The audit trail is left as it is."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.jobs.upkeep import refresh_days, remember_highest_id, stored_trips_among
 from hailyard.operators import keys
 from hailyard.plans.combine import side_by_side, union_all
-from hailyard.sources.schemas import CUSTOMERS, DRIVERS, TRIPS, VEHICLES, Table
+from hailyard.sources.schemas import CUSTOMERS, DRIVERS, TRIPS, VEHICLES, Table, children_of
 from hailyard.sources.warehouse import Run
 
 # Children go first, so that deleting them frees their parents for the next stage.
 DELETION_STAGES = ((TRIPS,), (VEHICLES, CUSTOMERS), (DRIVERS,))
 
 RENUMBERINGS = "renumberings_log"
+RENUMBERED_VALUES = "renumbered_values_log"
 
 
 @dataclass(frozen=True)
@@ -29,23 +32,28 @@ class Renumbering:
         return self.pairs.where(F.col("outcome") != "applied")
 
 
-def delete_rows(run: Run, key_requests: DataFrame) -> DataFrame:
+def delete_rows(run: Run, key_requests: DataFrame, stages: Sequence[Sequence[Table]] = DELETION_STAGES) -> DataFrame:
     """Write new snapshots without the rows that may be deleted, and return the outcome for every row concerned.
 
     Each stage logs its outcomes in `<table>_deletions_log`, and looks for blockers in the snapshots of those before it.
     """
-    current = {table.name: run[table.name] for table in keys.LINKED}
+    concerned = {each.name for stage in stages for table in stage for each in (table, *children_of(table))}
+    current = {name: run[name] for name in concerned}
 
     def delete_from(table: Table) -> DataFrame:
         decide = partial(keys.deletion_outcomes, key_requests, table, current)
         outcomes = run.journal(f"{table.name}_deletions_log", decide)
         shrunk = [table, *keys.followers_of(table)]
+        side_by_side(run.spark, [partial(remember_highest_id, run, each) for each in shrunk])
         run.publish({each.name: partial(keys.remaining_rows, current[each.name], each, outcomes) for each in shrunk})
         current.update({each.name: run.written(each.name) for each in shrunk})
+        if table == TRIPS:
+            gone = outcomes.where(F.col("outcome") == "deleted").select(F.col("row_id").alias("trip_id"))
+            refresh_days(run, partial(stored_trips_among, run, gone))
         return outcomes
 
     reports = []
-    for stage in DELETION_STAGES:
+    for stage in stages:
         reports += side_by_side(run.spark, [partial(delete_from, table) for table in stage])
     return union_all(reports)
 
@@ -53,11 +61,16 @@ def delete_rows(run: Run, key_requests: DataFrame) -> DataFrame:
 def remap_keys(run: Run, key_requests: DataFrame) -> Renumbering:
     """Write new snapshots with each applicable new key carried into the parent and all rows that refer to it.
 
-    Every requested pair is logged in `renumberings_log` as `applied` or with the reason why it was refused.
+    Every requested pair is logged in `renumberings_log` as `applied` or with the reason why it was refused, and every
+    changed value in `renumbered_values_log`.
     """
-    outcomes = run.journal(RENUMBERINGS, partial(keys.rekey_outcomes, key_requests, run))
-    run.publish({table.name: partial(keys.renumbered_rows, run[table.name], table, outcomes) for table in keys.LINKED})
-    return Renumbering(
-        changed=union_all(keys.renumbered_values(run[table.name], table, outcomes) for table in keys.LINKED),
-        pairs=outcomes,
+    outcomes, *_ = side_by_side(
+        run.spark,
+        [
+            partial(run.journal, RENUMBERINGS, partial(keys.rekey_outcomes, key_requests, run)),
+            *(partial(remember_highest_id, run, table) for table in keys.REQUESTABLE),
+        ],
     )
+    changed = run.journal(RENUMBERED_VALUES, partial(keys.renumbered_values, run, outcomes))
+    run.publish({table.name: partial(keys.renumbered_rows, run[table.name], table, changed) for table in keys.LINKED})
+    return Renumbering(changed, pairs=outcomes)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hailyard.functions.trips import ends_too_early
+from hailyard.jobs.upkeep import refresh_days
 from hailyard.operators.shapes import characters, grand_total, null_cells
 from hailyard.plans.combine import any_of, side_by_side, union_all
 from hailyard.plans.lookup import lookup
 from hailyard.sources.dumps import read_table, write_dump
+from hailyard.sources.namespace import register_tables
 from hailyard.sources.schemas import TABLES, TEXT, Table
 from hailyard.sources.tables import Tables
 from hailyard.sources.warehouse import Run
@@ -23,10 +25,11 @@ def dump_database(tables: Tables, folder: str, file_format: str = "csv") -> None
     side_by_side(tables["trips"].sparkSession, dumps)
 
 
-def load_database(run: Run, folder: str, **dialect: str | None) -> None:
+def load_database(run: Run, folder: str, namespace: str = "rides", **dialect: str | None) -> None:
     """Replace the six tables with the dumps `<folder>/<table>`, whose `dialect` is given as for `read_table`.
 
-    A bulk load doesn't check references, so orphans load too. Only trips that end too early are set aside.
+    A bulk load doesn't check references, so orphans load too. Only trips that end too early are set aside. The
+    loaded tables also become those of the catalog's `namespace`.
     """
     loads = {name: read_table(run.spark, name, f"{folder}/{name}", **dialect) for name in TABLES}
     trips, seen, is_retry = loads["trips"], Observation(), run.written("trips") is not None
@@ -36,6 +39,8 @@ def load_database(run: Run, folder: str, **dialect: str | None) -> None:
     # A sound dump has no such trips, and then the largest table needn't be parsed a second time.
     may_have_rejects = is_retry or seen.get["rejected"] > 0
     run.replace(REJECTED_TRIPS, trips.where(ends_too_early() & may_have_rejects))
+    refresh_days(run)
+    register_tables(run.warehouse, namespace, run.label)
 
 
 def _contents(table: Table, tables: Tables) -> DataFrame:

@@ -1,90 +1,99 @@
-"""Applying the feed of trip inserts and updates, and keeping the daily revenue table in step with it."""
+"""Applying the feed of trip inserts and updates.
+
+Every acceptable change is logged once in `trip_changes_log`, with the fares that it found, before anything else is
+written. A change that arrives after a later one of its trip doesn't touch the trip, but is audited all the same.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.jobs.fares import append_audit_rows
+from hailyard.jobs.fares import audit_once
+from hailyard.jobs.upkeep import DAILY_REVENUE, refresh_days, store_daily_revenue, stored_trips_among
 from hailyard.operators import changes
-from hailyard.operators.audit import audit_change_sequence
-from hailyard.operators.revenue import daily_totals
-from hailyard.plans.combine import side_by_side, union_all
-from hailyard.plans.lookup import lookup, narrowed
+from hailyard.operators.audit import FARES, logged_changes
+from hailyard.plans.combine import side_by_side
+from hailyard.plans.lookup import narrowed
 from hailyard.plans.ordered import one_copy
 from hailyard.plans.scratch import materialize
-from hailyard.sources.layout import started_between
-from hailyard.sources.warehouse import REMOVED, Run
+from hailyard.sources.schemas import TRIPS
+from hailyard.sources.warehouse import Run
 
-APPLIED_CHANGES = "trip_changes_log"
+CHANGE_LOG = "trip_changes_log"
 REFUSED_CHANGES = "trip_changes_quarantine"
-DAILY_REVENUE = "daily_revenue"
-
-REVENUE_COLUMNS = ["trip_id", "start_ts", "final_fare", "status"]
 
 
-def last_change_ids(applied: DataFrame) -> DataFrame:
-    """The `last_change_id` of each trip in the log of applied changes."""
-    return applied.groupBy("trip_id").agg(F.max("change_id").alias("last_change_id"))
-
-
-def pending_changes(run: Run, trip_changes: DataFrame) -> DataFrame:
-    """The new trip rows of the acceptable changes, without those that a change applied earlier has overtaken."""
-    rows = changes.new_rows(changes.acceptable(trip_changes))
-    if APPLIED_CHANGES not in run:
-        return rows
-    versions = last_change_ids(narrowed(run[APPLIED_CHANGES].select("trip_id", "change_id"), rows, "trip_id"))
-    last = F.col("last_change_id")
-    compared = lookup(rows, versions, "trip_id", spread_by="change_id")
-    return compared.where(last.isNull() | (F.col("change_id") > last)).drop("last_change_id")
+def apply_trip_updates(run: Run, trip_changes: DataFrame) -> DataFrame:
+    """Merge the changes into a new snapshot of trips in `change_id` order, auditing every fare change on the way.
 
+    Returns the new trips with the numbers of `applied`, `refused` and `audited` changes that this run had for each.
+    """
+    applied, refused, audited = _record(run, trip_changes)
+    events = applied.withColumn("event", F.lit("applied"))
+    for event, rows in {"refused": refused, "audited": audited}.items():
+        events = events.unionByName(rows.select("trip_id", F.lit(event).alias("event")), allowMissingColumns=True)
 
-def quarantine_changes(run: Run, trip_changes: DataFrame) -> DataFrame:
-    """Set aside, once each, the changes that can't be applied."""
-    return run.append(REFUSED_CHANGES, run.unseen(REFUSED_CHANGES, changes.refused(trip_changes), "change_id"))
+    # The counts are stored in the snapshot's files, though not as columns of the table, to spare a second join.
+    merged = changes.merged(run["trips"], events, ["applied", "refused", "audited"])
+    stored = run.replace("trips", merged)
+    _refresh_days(run, applied)
+    return stored.select(merged.columns)
 
 
-def apply_trip_updates(run: Run, trip_changes: DataFrame) -> DataFrame:
-    """Merge the changes into a new snapshot of trips in `change_id` order, auditing every fare change on the way.
+def upsert_trips(run: Run, trip_changes: DataFrame, trust_old_rows: bool = False) -> None:
+    """Like `apply_trip_updates`, but writing only the changed trips, which suits a small batch.
 
-    Returns the new trips with the numbers of `applied`, `refused` and `audited` changes that this run had for each.
+    With `trust_old_rows` a change is audited by its own two images, so that no stored trip is read.
     """
-    applied = run.journal(APPLIED_CHANGES, lambda: one_copy(pending_changes(run, trip_changes), "change_id"))
-    trips, audited, refused = side_by_side(
-        run.spark,
-        [
-            lambda: run.replace("trips", changes.merged(run["trips"], changes.latest_per_trip(applied))),
-            lambda: append_audit_rows(run, materialize(audit_change_sequence(run["trips"], applied)), "change_id"),
-            lambda: quarantine_changes(run, trip_changes),
-        ],
-    )
-    events = {"applied": applied, "refused": refused, "audited": audited}
-    counts = (
-        union_all(rows.select("trip_id", F.lit(event).alias("event")) for event, rows in events.items())
-        .groupBy("trip_id")
-        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in events))
-    )
-    return trips.join(counts, "trip_id", "left").fillna(0, list(events))
+    applied, _, _ = _record(run, trip_changes, trust_old_rows)
+    run.upsert("trips", changes.latest_per_trip(applied).select(TRIPS.columns))
+    _refresh_days(run, applied)
 
 
 def refresh_daily_revenue(run: Run, trip_changes: DataFrame) -> DataFrame:
-    """Bring the stored daily revenue up to date with the changes, rewriting only the days that they touch.
+    """Apply the changes that no run has applied yet, and bring the stored daily revenue up to date with them.
 
-    A change touches the day on which its trip started before it and the day on which it starts now. Those days are
-    computed afresh rather than corrected by differences, so applying a change again alters nothing. The trips are left
-    as they are: give the same run to `apply_trip_updates`, before or after.
-    Returns the new table, with `changed` marking the days whose counts or revenue moved.
+    A change touches the day on which its trip started before it and the day on which it starts now. Only those days
+    are read and rewritten. Returns the new table, with `changed` marking the days whose counts or revenue moved.
     """
-    trips, day = run["trips"].select(REVENUE_COLUMNS), F.to_date("start_ts").alias("day")
-    run.warehouse.initialize(DAILY_REVENUE, lambda: daily_totals(trips))
-
-    latest = materialize(changes.latest_per_trip(pending_changes(run, trip_changes)).select(REVENUE_COLUMNS))
-    replaced = narrowed(trips, latest, "trip_id").join(latest, "trip_id", "left_semi")
-    touched = materialize(replaced.select(day).union(latest.select(day)).distinct())
-    first_day, last_day = touched.agg(F.min("day"), F.max("day")).first()
-    if first_day is not None:
-        fresh = daily_totals(changes.merged(started_between(trips, first_day, last_day), latest))
-        run.upsert(DAILY_REVENUE, touched.join(fresh, "day", "left").withColumn(REMOVED, F.col("total_trips").isNull()))
+    run = run.step("revenue")
+    store_daily_revenue(run)
+    upsert_trips(run, trip_changes)
 
     figures = F.struct("total_trips", "cancelled_trips", "total_revenue")
     before = run[DAILY_REVENUE].select("day", figures.alias("before"))
     after = run.warehouse[DAILY_REVENUE].join(before, "day", "left")
     return after.withColumn("changed", ~figures.eqNullSafe(F.col("before"))).drop("before")
+
+
+def _record(run: Run, trip_changes: DataFrame, trust_old_rows: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Log, audit and quarantine the changes not seen before. Gives those to apply, the refused and the audit rows."""
+
+    def accept() -> tuple[DataFrame, DataFrame]:
+        logged = run.journal(CHANGE_LOG, partial(_new_entries, run, trip_changes, trust_old_rows))
+        entries = logged_changes(logged, F.col("before"), F.struct(*FARES), "change_id", "trip_id")
+        return logged.where(F.col("role") == changes.APPLIED), audit_once(run, entries)
+
+    def refuse() -> DataFrame:
+        return run.append(REFUSED_CHANGES, run.unseen(REFUSED_CHANGES, changes.refused(trip_changes), "change_id"))
+
+    (applied, audited), refused = side_by_side(run.spark, [accept, refuse])
+    return applied, refused, audited
+
+
+def _new_entries(run: Run, trip_changes: DataFrame, trust_old_rows: bool) -> DataFrame:
+    sent = changes.new_rows(changes.acceptable(trip_changes))
+    fresh, earlier = one_copy(sent, "change_id"), sent.limit(0)
+    if CHANGE_LOG in run:
+        handled = narrowed(run[CHANGE_LOG], sent, "trip_id").where(F.col("role") != changes.REJUDGED)
+        earlier = materialize(handled.join(sent.select("trip_id").distinct(), "trip_id", "left_semi"))
+        fresh = materialize(fresh.join(earlier, "change_id", "left_anti"))
+    entries = changes.with_roles(fresh, earlier)
+    if not trust_old_rows:
+        entries = changes.in_sequence(entries, earlier, run["trips"])
+    return entries.select(*sent.columns, "role")
+
+
+def _refresh_days(run: Run, applied: DataFrame) -> None:
+    refresh_days(run, lambda: stored_trips_among(run, applied).union(applied.select("trip_id", "start_ts")))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from hailyard.functions.clock import moment, month_of, utc_day
 from hailyard.functions.money import TOTAL, or_zero, total
 from hailyard.functions.trips import is_completed
-from hailyard.plans.lookup import lookup
 from hailyard.plans.ordered import previous, scan
 from hailyard.sources.schemas import INSTANT, SYSTEM_USER
 
@@ -39,18 +38,6 @@ def audit_fare_changes(
     return logged_changes(signed(old.join(new, "trip_id"), user, now), F.col("old"), F.struct(*FARES), "trip_id")
 
 
-def audit_change_sequence(trips: DataFrame, applied: DataFrame) -> DataFrame:
-    """The audit rows, with their `change_id`, of applying new trip rows to `trips` one after another.
-
-    Each is compared with the trip as the change before left it, and the first with the stored trip, if there is one.
-    """
-    steps = applied.select("change_id", "trip_id", *FARES, "changed_ts", "changed_by")
-    stored = trips.select("trip_id", F.struct(*FARES).alias("stored"))
-    sequenced = scan(steps, ["change_id"], per=["trip_id"], before=previous(*FARES))
-    compared = lookup(sequenced, stored, "trip_id", spread_by="change_id", keys_of=steps)
-    return logged_changes(compared, F.coalesce("before", "stored"), F.struct(*FARES), "change_id", "trip_id")
-
-
 def audit_count(fare_audit: DataFrame) -> DataFrame:
     """The size of the audit trail."""
     return fare_audit.agg(F.count("*").alias("audit_rows"))

@@ -1,11 +1,18 @@
 """Reading the feed of trip inserts and updates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailyard.functions.money import or_zero
+from hailyard.operators.audit import FARES
 from hailyard.plans.combine import any_of
-from hailyard.plans.ordered import first_per_key
-from hailyard.sources.schemas import TRIP_DETAILS
+from hailyard.plans.lookup import lookup, narrowed
+from hailyard.plans.ordered import first_per_key, previous, scan
+from hailyard.sources.schemas import TRIP_DETAILS, TRIPS
+
+APPLIED, OVERTAKEN, REJUDGED = "applied", "overtaken", "rejudged"
 
 
 def refusal() -> Column:
@@ -25,8 +32,9 @@ def acceptable(changes: DataFrame) -> DataFrame:
 
 
 def new_rows(changes: DataFrame) -> DataFrame:
-    """Each change as the trip that it would leave, between its `change_id` and its time and user."""
-    return changes.select("change_id", "trip_id", "customer_id", "vehicle_id", "new_row.*", "changed_ts", "changed_by")
+    """Each change as the trip that it would leave, with its id, time and user, and its old fares as `before`."""
+    before = F.struct(*(f"old_row.{fare}" for fare in FARES)).alias("before")
+    return changes.select(*TRIPS.columns[:3], "new_row.*", "change_id", "changed_ts", "changed_by", before)
 
 
 def latest_per_trip(rows: DataFrame) -> DataFrame:
@@ -34,7 +42,51 @@ def latest_per_trip(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, "trip_id", F.desc("change_id"))
 
 
-def merged(trips: DataFrame, latest: DataFrame) -> DataFrame:
-    """The trips table with the rows of `latest_per_trip` replacing or joining its own."""
-    untouched = trips.join(latest.select("trip_id"), "trip_id", "left_anti")
-    return untouched.unionByName(latest.select(trips.columns))
+def with_roles(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add each new change's `role`, given the `earlier` changes of its trip that have been handled.
+
+    It is `overtaken` if a later change is among those, and else `applied`. `origin` is what the first of them found.
+    """
+    histories = earlier.groupBy("trip_id").agg(
+        F.max("change_id").alias("last_change_id"), F.min_by("before", "change_id").alias("origin")
+    )
+    role = F.when(F.col("change_id") < F.col("last_change_id"), OVERTAKEN).otherwise(APPLIED)
+    return lookup(fresh, histories, "trip_id", spread_by="change_id").withColumn("role", role).drop("last_change_id")
+
+
+def in_sequence(fresh: DataFrame, earlier: DataFrame, trips: DataFrame) -> DataFrame:
+    """The rows of `with_roles` with `before`: the trip's fares just before the change in the order of `change_id`.
+
+    An overtaken change takes its place among the earlier ones. The change that then follows it has another `before`
+    than it had, and is given again with the role `rejudged`.
+    """
+    role, last = F.col("role"), F.col("last")
+    steps = fresh.unionByName(earlier.withColumn("role", F.lit(REJUDGED)), allowMissingColumns=True)
+    steps = steps.withColumn("fares", F.struct(*FARES))
+    stored = narrowed(trips.select("trip_id", F.struct(*FARES).alias("stored")), fresh, "trip_id")
+    sequenced = scan(steps, ["change_id"], per=["trip_id"], last=previous("fares", "role"))
+    follows_stored = (role == APPLIED) & ~last["role"].eqNullSafe(APPLIED)
+    return (
+        lookup(sequenced, stored, "trip_id", spread_by="change_id", keys_of=steps)
+        .where((role != REJUDGED) | (last["role"] == OVERTAKEN))
+        .withColumn("before", F.when(follows_stored, F.col("stored")).otherwise(F.coalesce(last["fares"], "origin")))
+    )
+
+
+def merged(trips: DataFrame, events: DataFrame, counted: Sequence[str]) -> DataFrame:
+    """The trips after the rows of `events` whose `event` is `applied`, with their numbers of the `counted` events.
+
+    The events are summed per trip first, so the trips are shuffled once.
+    """
+    event, values = F.col("event"), F.struct(*TRIPS.columns[1:])
+    per_trip = events.groupBy("trip_id").agg(
+        F.max_by(values, F.when(event == APPLIED, F.col("change_id"))).alias("new"),
+        *(F.count_if(event == name).alias(name) for name in counted),
+    )
+    return (
+        trips.select("trip_id", values.alias("old"))
+        .join(per_trip, "trip_id", "full")
+        .withColumn("trip", F.coalesce("new", "old"))
+        .where(F.isnotnull("trip"))
+        .select("trip_id", "trip.*", *(or_zero(name).alias(name) for name in counted))
+    )

@@ -8,28 +8,8 @@ from pyspark.sql import functions as F
 from hailyard.functions.money import or_zero
 from hailyard.plans.ordered import row_number, scan
 
-HIGHEST_ID = 2**63 - 1
-MOST_IDS_PER_ROW = 100
-
-
-def _highest(stored: DataFrame, key: str) -> Column:
-    return stored.agg(or_zero(F.max(key))).scalar()
-
 
 def assign_ids(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """Add `key`: consecutive ids in `order`, starting after the highest one in `stored`."""
-    numbered = scan(rows, order, _number=row_number())
-    return numbered.withColumn(key, _highest(stored, key) + F.col("_number")).drop("_number")
-
-
-def rising_ids(rows: DataFrame, stored: DataFrame, key: str, sequence: str) -> DataFrame:
-    """Add `key`: ids above those in `stored` that rise with the rows' own distinct numbers in the column `sequence`.
-
-    The sequence is simply shifted, which needs no shuffle but keeps its gaps. Only a sequence so sparse that it would
-    waste the range of ids is numbered consecutively instead.
-    """
-    extent = rows.agg(F.count("*"), F.min(sequence), F.max(sequence), _highest(stored, key))
-    count, first, last, highest = extent.first()
-    if count and last - first >= min(count * MOST_IDS_PER_ROW, HIGHEST_ID - highest):
-        return assign_ids(rows, stored, key, [sequence])
-    return rows.withColumn(key, F.col(sequence).cast("long") - first + 1 + highest)
+    highest = stored.agg(or_zero(F.max(key))).scalar()
+    return scan(rows, order, _number=row_number()).withColumn(key, highest + F.col("_number")).drop("_number")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hailyard.functions.money import or_zero
 from hailyard.plans.chains import chain_ends
 from hailyard.plans.combine import sum_of, union_all
-from hailyard.plans.lookup import lookup, narrowed
+from hailyard.plans.lookup import lookup, narrowed, probably_among
 from hailyard.plans.scratch import materialize
 from hailyard.sources.schemas import CUSTOMERS, DRIVERS, RATINGS, TRIPS, VEHICLES, Table, children_of
 from hailyard.sources.tables import Tables
@@ -93,35 +93,37 @@ def rekey_outcomes(requests: DataFrame, tables: Tables) -> DataFrame:
     return judged.select(*pairs.columns, outcome.alias("outcome"))
 
 
-def _with_new_keys(rows: DataFrame, table: Table, outcomes: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add `new_<key>` for each key that the table holds, null where it stays, and name those keys."""
-    keys = [parent.key for parent in REQUESTABLE if parent.key in table.columns]
-    joined = rows
-    for key in keys:
-        applied = outcomes.where((F.col("key") == key) & (F.col("outcome") == "applied"))
-        mapping = applied.select(F.col("old_id").alias(key), F.col("new_id").alias(f"new_{key}"))
-        joined = lookup(joined, mapping, key, spread_by=table.key, keys_of=rows)
-    return joined, keys
+def _keys_in(table: Table) -> list[str]:
+    return [parent.key for parent in REQUESTABLE if parent.key in table.columns]
 
 
-def renumbered_rows(rows: DataFrame, table: Table, outcomes: DataFrame) -> DataFrame:
-    """The rows of a table with the applied `rekey_outcomes` carried into its own and its foreign keys."""
-    joined, keys = _with_new_keys(rows, table, outcomes)
-    return joined.withColumns({key: F.coalesce(f"new_{key}", key) for key in keys}).select(table.columns)
+def renumbered_values(tables: Tables, outcomes: DataFrame) -> DataFrame:
+    """`table_name, column_name, row_id, old_id, new_id` for each value that the applied `rekey_outcomes` change.
+
+    `row_id` is the row's key before any change. Only key columns are read, and those of all tables share one join.
+    """
 
+    def held(table: Table) -> DataFrame:
+        cells = [F.struct(F.lit(key).alias("key"), F.col(key).alias("old_id")) for key in _keys_in(table)]
+        row = F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")
+        return tables[table.name].select(*row, F.inline(F.array(*cells)))
 
-def renumbered_values(rows: DataFrame, table: Table, outcomes: DataFrame) -> DataFrame:
-    """One row per value that `renumbered_rows` changes; `row_id` is the row's key before any change."""
-    joined, keys = _with_new_keys(rows, table, outcomes)
-    values = [
-        F.struct(F.lit(key).alias("column_name"), F.col(key).alias("old_id"), F.col(f"new_{key}").alias("new_id"))
-        for key in keys
-    ]
-    return (
-        joined.select(F.col(table.key).alias("row_id"), F.inline(F.array(*values)))
-        .dropna(subset="new_id")
-        .select(F.lit(table.name).alias("table_name"), "column_name", "row_id", "old_id", "new_id")
+    applied = outcomes.where(F.col("outcome") == "applied")
+    values = probably_among(union_all(map(held, LINKED)), applied.select("old_id"))
+    changed = lookup(values, applied, ["key", "old_id"], "inner", spread_by="row_id")
+    return changed.select("table_name", F.col("key").alias("column_name"), "row_id", "old_id", "new_id")
+
+
+def renumbered_rows(rows: DataFrame, table: Table, changed: DataFrame) -> DataFrame:
+    """The rows of a table with its `renumbered_values` put in, by one join on the table's own key."""
+    keys = _keys_in(table)
+    new_keys = (
+        changed.where(F.col("table_name") == table.name)
+        .groupBy(F.col("row_id").alias(table.key))
+        .agg(*(F.max(F.when(F.col("column_name") == key, F.col("new_id"))).alias(f"new_{key}") for key in keys))
     )
+    joined = rows.join(new_keys, table.key, "left")
+    return joined.withColumns({key: F.coalesce(f"new_{key}", key) for key in keys}).select(table.columns)
 
 
 def trace_audit_trips(fare_audit: DataFrame, requests: DataFrame) -> DataFrame:

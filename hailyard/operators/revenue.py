@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.functions.money import AMOUNT, mean, rounded_ratio, total
+from hailyard.functions.clock import month_label, month_of
+from hailyard.functions.money import AMOUNT, TOTAL, mean, or_zero, rounded_ratio, total
 from hailyard.functions.trips import is_cancelled, is_closed, is_completed
 from hailyard.sources.layout import started_between
 
@@ -45,3 +46,34 @@ def revenue_report(trips: DataFrame, first_day: date, last_day: date) -> DataFra
         )
         .orderBy("day")
     )
+
+
+def reconcile_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each month's trips differ between two states of the table, and the completed trips and revenue it has now.
+
+    A trip is `added` or `removed` if the other state lacks its id, and has moved if it starts in another month there.
+    """
+    old = before.select("trip_id", month_of("start_ts").alias("old"))
+    new = after.select("trip_id", month_of("start_ts").alias("new"), "status", "final_fare")
+    views = [
+        F.struct(F.col(own).alias("month"), F.col(other).alias("other"), F.lit(own == "new").alias("is_now"))
+        for own, other in (("old", "new"), ("new", "old"))
+    ]
+    is_now, is_alone, has_moved = F.col("is_now"), F.isnull("other"), F.col("other") != F.col("month")
+    return (
+        old.join(new, "trip_id", "full")
+        .select("status", "final_fare", F.inline(F.array(*views)))
+        .dropna(subset="month")
+        .groupBy("month")
+        .agg(
+            F.count_if(~is_now).alias("trips_before"),
+            F.count_if(is_now & is_alone).alias("added"),
+            F.count_if(is_now & has_moved).alias("moved_in"),
+            F.count_if(~is_now & is_alone).alias("removed"),
+            F.count_if(~is_now & has_moved).alias("moved_out"),
+            F.count_if(is_now).alias("trips_after"),
+            F.count_if(is_now & is_completed()).alias("completed_trips"),
+            or_zero(F.sum(F.when(is_now & is_completed(), F.col("final_fare")))).cast(TOTAL).alias("revenue"),
+        )
+        .withColumn("month", month_label("month"))
+    )

@@ -8,7 +8,7 @@ from hailyard.jobs import keys as key_jobs
 from hailyard.operators import audit, changes, keys
 from hailyard.queries.defaults import RUN_TIME, SETTINGS, new_run
 from hailyard.queries.reports import DAILY_REVENUE_SQL
-from hailyard.queries.terms import COMPLETED, rising_id
+from hailyard.queries.terms import COMPLETED, next_id
 from hailyard.sources.schemas import FARE_AUDIT
 from hailyard.sources.tables import load
 
@@ -17,12 +17,12 @@ SELECT *, coalesce(end_ts <= start_ts, false) OR start_ts IS NULL OR origin_lat
           OR dest_lat IS NULL OR dest_lon IS NULL OR base_fare IS NULL OR status IS NULL AS is_refused
 FROM (SELECT trip_id, customer_id, vehicle_id, unnest(new_row), change_id FROM (SELECT DISTINCT * FROM trip_changes))
 )"""
-_TRIP_VERSIONS = f"""(
+TRIP_VERSIONS = f"""(
 SELECT *, NULL::BIGINT AS change_id FROM trips
 UNION ALL SELECT * EXCLUDE (is_refused) FROM {JUDGED_CHANGES} WHERE NOT is_refused
 )"""
 CURRENT_TRIPS = f"""(
-SELECT * FROM {_TRIP_VERSIONS} QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY change_id DESC NULLS LAST) = 1
+SELECT * FROM {TRIP_VERSIONS} QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY change_id DESC NULLS LAST) = 1
 )"""
 
 
@@ -60,7 +60,7 @@ WITH tallies AS (
     SELECT trip_id, count(*) FILTER (NOT is_refused) AS applied, count(*) FILTER (is_refused) AS refused
     FROM {JUDGED_CHANGES} GROUP BY trip_id
 ), logged AS (
-    SELECT trip_id FROM {_TRIP_VERSIONS} WINDOW steps AS (PARTITION BY trip_id ORDER BY change_id NULLS FIRST)
+    SELECT trip_id FROM {TRIP_VERSIONS} WINDOW steps AS (PARTITION BY trip_id ORDER BY change_id NULLS FIRST)
     QUALIFY base_fare <> lag(base_fare) OVER steps OR final_fare <> lag(final_fare) OVER steps
 )
 SELECT t.* EXCLUDE (change_id), coalesce(applied, 0) AS applied, coalesce(refused, 0) AS refused,
@@ -71,7 +71,7 @@ FROM {CURRENT_TRIPS} t LEFT JOIN tallies USING (trip_id)
 
 def refresh_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily revenue, refresh the days that the changes touch, and mark those that moved."""
-    return updates.refresh_daily_revenue(new_run(spark, folder), load(spark, folder, "trip_changes"))
+    return updates.refresh_daily_revenue(new_run(spark, folder, ["trips"]), load(spark, folder, "trip_changes"))
 
 
 REFRESH_DAILY_REVENUE_SQL = f"""
@@ -103,13 +103,13 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run(spark, folder)
     entries = audit_fare_changes(spark, folder).select(F.col("trip_id").alias("intake_id"), "*")
     ingest.append_rows(run, FARE_AUDIT, entries, feed="snapshot_differences")
-    return run.warehouse["fare_audit"]
+    return run.warehouse["fare_audit"].select(FARE_AUDIT.columns)
 
 
 APPEND_ROWS_SQL = f"""
 SELECT * FROM fare_audit
 UNION ALL
-SELECT {rising_id("(SELECT max(audit_id) FROM fare_audit)", "trip_id")}, * FROM ({AUDIT_FARE_CHANGES_SQL})
+SELECT {next_id("(SELECT max(audit_id) FROM fare_audit)", "trip_id")}, * FROM ({AUDIT_FARE_CHANGES_SQL})
 """
 
 

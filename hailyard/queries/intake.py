@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.jobs import ingest
 from hailyard.operators import ids, intake, quality, rules
+from hailyard.plans.combine import union_all
 from hailyard.plans.ordered import one_copy
 from hailyard.plans.scratch import materialize
 from hailyard.queries.defaults import new_run
-from hailyard.queries.terms import COMPLETED, rising_id
+from hailyard.queries.terms import COMPLETED, next_id
 from hailyard.sources.schemas import TABLES, TEXT, TRIPS, VEHICLES, Field, Table
 from hailyard.sources.tables import TableFolder, load, no_rows
 
@@ -102,7 +103,7 @@ def _orphaned(key: str) -> str:
 
 
 def _new_id(highest: str, *groups: str) -> str:
-    return f"CASE WHEN outcome = 'accepted' THEN {rising_id(highest, 'intake_id', 'outcome', *groups)} END"
+    return f"CASE WHEN outcome = 'accepted' THEN {next_id(highest, 'intake_id', 'outcome', *groups)} END"
 
 
 FAILED_TRIP_RULES = f"""concat_ws(',',
@@ -224,9 +225,14 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_scorecard(TableFolder(spark, folder))
 
 
-def _stored_rules(table: Table, field: Field) -> dict[str, str]:
-    name = field.name
-    value = _folded(name) if field.type == TEXT else name
+def unique_value(field: Field) -> str:
+    """SQL for what two values of a unique field must not share."""
+    return _folded(field.name) if field.type == TEXT else field.name
+
+
+def stored_rules(table: Table, field: Field) -> dict[str, str]:
+    """For each rule of a stored field, SQL for a row that breaks it."""
+    name, value = field.name, unique_value(field)
     conditions = {
         "required": field.required and f"{name} IS NULL",
         "enum": field.allowed and f"{name} NOT IN {field.allowed}",
@@ -249,7 +255,7 @@ FROM (SELECT {condition} AS is_broken FROM {table.name})
 """
     for table in TABLES.values()
     for field in table.fields
-    for rule, condition in _stored_rules(table, field).items()
+    for rule, condition in stored_rules(table, field).items()
 )
 
 
@@ -389,10 +395,11 @@ FROM judged
 def ingest_people(spark: SparkSession, folder: str) -> DataFrame:
     """Register the new drivers and customers, and report each one's outcome and new id."""
     receipt = ingest.ingest_people(new_run(spark, folder), load(spark, folder, "person_intake"))
-    shown = ["intake_id", "kind", "outcome"]
-    drivers = receipt.stored["drivers"].selectExpr(*shown, "driver_id AS new_id")
-    customers = receipt.stored["customers"].selectExpr(*shown, "customer_id AS new_id")
-    return _outcomes(receipt, drivers.unionByName(customers), shown, ["new_id"])
+    stored = union_all(
+        receipt.stored[table.name].selectExpr("intake_id", f"'{kind}' AS kind", "outcome", f"{table.key} AS new_id")
+        for kind, (table, _) in intake.PERSON_KINDS.items()
+    )
+    return _outcomes(receipt, stored, ["intake_id", "kind", "outcome"], ["new_id"])
 
 
 INGEST_PEOPLE_SQL = f"""

@@ -1,17 +1,19 @@
 """Loading, laying out, exporting and rebuilding whole tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.functions.money import total
+from hailyard.jobs import archive, rebuild
 from hailyard.jobs import extracts as extract_jobs
 from hailyard.jobs import load as load_jobs
-from hailyard.jobs import rebuild
 from hailyard.operators import comparison, shapes
 from hailyard.plans.scratch import scratch_path
 from hailyard.queries import changes, demand, people, reports, speeds
 from hailyard.queries.defaults import SETTINGS, new_run
-from hailyard.sources import dumps, extracts, layout
+from hailyard.sources import dumps, extracts
 from hailyard.sources.schemas import DUMP_STATUSES, TABLES, TEXT, Table
 from hailyard.sources.tables import TableFolder, load
 
@@ -49,10 +51,10 @@ READ_TABLE_SQL = _as_loaded(TABLES["trips"])
 
 
 def load_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Dump the six tables as CSV, bulk-load the dumps, and report what each loaded table holds."""
+    """Dump the six tables as CSV, bulk-load them into a new namespace, and report what each loaded table holds."""
     dump_folder, run = scratch_path(spark, "dumps"), new_run(spark, folder)
     load_jobs.dump_database(TableFolder(spark, folder), dump_folder)
-    load_jobs.load_database(run, dump_folder)
+    load_jobs.load_database(run, dump_folder, namespace=f"rides_{uuid.uuid4().hex}")
     return load_jobs.load_report(run.warehouse)
 
 
@@ -79,9 +81,9 @@ LOAD_DATABASE_SQL = "UNION ALL".join(map(_load_report, TABLES.values()))
 def write_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Store the trips by month in vehicle order, and sum up what was stored per month and vehicle."""
     run = new_run(spark, folder)
-    layout.write_trips(run, run["trips"])
+    archive.write_trips(run, run["trips"])
     return (
-        layout.read_trips(run.warehouse)
+        archive.read_trips(run.warehouse)
         .groupBy("start_month", "vehicle_id")
         .agg(
             F.count("*").alias("trips"),

@@ -42,7 +42,7 @@ DEMAND_FEATURES_STREAM_SQL = DEMAND_FEATURES_SQL
 
 def audit_fare_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The fare audit log written from the feed of before and after images."""
-    return STREAMS["audit_fare_stream"].backfill(folder, new_warehouse(spark, folder))
+    return STREAMS["audit_fare_stream"].backfill(folder, new_warehouse(spark, folder, tables=[]))
 
 
 AUDIT_FARE_STREAM_SQL = f"""
@@ -80,7 +80,7 @@ WHERE speed_kmh > threshold_kmh
 
 def upsert_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The trips, kept current from the out-of-order feed of inserts and updates."""
-    return STREAMS["upsert_trip_stream"].backfill(folder, new_warehouse(spark, folder))
+    return STREAMS["upsert_trip_stream"].backfill(folder, new_warehouse(spark, folder, tables=["trips"]))
 
 
 UPSERT_TRIP_STREAM_SQL = f"SELECT * EXCLUDE (change_id), change_id AS last_change_id FROM {CURRENT_TRIPS}"

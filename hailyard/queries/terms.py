@@ -1,6 +1,5 @@
 """Pieces of DuckDB SQL that the statements of several queries share."""
 
-from hailyard.operators.ids import MOST_IDS_PER_ROW
 from hailyard.queries.defaults import REPORT_PERIOD
 
 COMPLETED = "(SELECT * FROM trips WHERE status = 'completed')"
@@ -26,9 +25,13 @@ def fare(factor: str) -> str:
     return f"try_cast(round(try_cast({subtotal} AS DECIMAL(10,2)) * {factor}, 2) AS DECIMAL(10,2))"
 
 
-def rising_id(highest: str, sequence: str, *groups: str) -> str:
-    """SQL for a new id: the sequence shifted past the highest id, or else a row number if the sequence is sparse."""
+def next_id(highest: str, order: str, *groups: str) -> str:
+    """SQL for a new id: the row's place in its group, after the highest id so far."""
     group = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    first, last, count = (f"{of}({sequence}) OVER ({group})" for of in ("min", "max", "count"))
-    return f"""coalesce({highest}, 0) + if({last} - {first} < {count} * {MOST_IDS_PER_ROW},
-        {sequence} - {first} + 1, row_number() OVER ({group} ORDER BY {sequence}))"""
+    return f"coalesce({highest}, 0) + row_number() OVER ({group} ORDER BY {order})"
+
+
+def on_tables(statement: str, **tables: str) -> str:
+    """The statement as a subquery, with other relations standing in for some of the tables."""
+    stand_ins = ", ".join(f"{name} AS (FROM {relation})" for name, relation in tables.items())
+    return f"(WITH {stand_ins} FROM ({statement}))"

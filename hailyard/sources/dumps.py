@@ -4,11 +4,14 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from hailyard.plans.sizing import bytes_per_scan_task
+from hailyard.sources.files import Folder
 from hailyard.sources.schemas import DUMP_STATUSES, TABLES, Table
 
-# A quoted value may span lines, so one task reads a whole CSV file. This bounds the work of that task.
+# One task reads a whole CSV file if any of its values spans lines. This bounds the work of that task.
 ROWS_PER_FILE = 2_000_000
 
 # RFC 4180 quoting. Null is an empty field, and empty text is a pair of quotes.
@@ -42,6 +45,14 @@ def write_dump(rows: DataFrame, name: str, path: str, file_format: str = "csv")
     writer.save(path)
 
 
+def _can_be_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is more than one task's share and no value spans lines, which would leave a quote open in one."""
+    if Folder(spark, path).largest_file() <= bytes_per_scan_task(spark):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_table(
     spark: SparkSession,
     name: str,
@@ -53,9 +64,9 @@ def read_table(
     """Read a `csv` or `parquet` dump of table `name` with its declared schema, under English names and statuses.
 
     Unknown statuses pass unchanged. A wrong header or a value that doesn't convert stops the job instead of loading
-    as null. Values may hold line breaks if `line_end` says what ends a CSV row. For a dump without such values pass
-    None, which takes either line end and lets many tasks share a file. `null_text` is the word that another program's
-    dump has for null, such as `NULL`.
+    as null. Values may hold line breaks if `line_end` says what ends a CSV row. A large file is searched for such
+    values first, and many tasks share it if it has none; passing None vouches for that and takes either line end.
+    `null_text` is the word that another program's dump has for null, such as `NULL`.
     """
     table = TABLES[name]
     schema = StructType([StructField(field.dump_name, field.type) for field in table.fields])
@@ -64,7 +75,7 @@ def read_table(
         # Spark turns unquoted empty fields into the null text, and then all fields equal to it into nulls. A null
         # text that occurs nowhere keeps every real text, the empty one included.
         reader = reader.options(**_CSV, nullValue=null_text or uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST")
-        if line_end is not None:
+        if line_end is not None and not _can_be_split(spark, path):
             reader = reader.options(multiLine=True, lineSep=line_end)
     english = {word: status for status, word in _status_words(table).items()}
     return _translate(reader.load(path).toDF(*table.columns), english)

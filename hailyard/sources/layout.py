@@ -1,41 +1,56 @@
-"""A copy of trips laid out for the two common reads: a range of dates, and one vehicle."""
+"""How a warehouse lays out the six tables: trips by the month of their start, audit rows with their cause."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import month_label
-from hailyard.sources.schemas import TEXT, TRIPS, WALL_CLOCK
-from hailyard.sources.warehouse import REPLACE, Run, Warehouse
+from hailyard.plans.combine import any_of
+from hailyard.plans.lookup import few_ranges
+from hailyard.sources.schemas import FARE_AUDIT, ID, TABLES, TEXT, TRIPS, WALL_CLOCK
 
-TRIPS_BY_MONTH = "trips_by_month"
 START_MONTH = "start_month"
+PARTITIONS = {TRIPS.name: [START_MONTH]}
 
+# An audit row's `change_id` is that of the change in the feed which it logs, and null if it has another cause.
+STORED_SCHEMAS = {
+    **{name: table.schema for name, table in TABLES.items()},
+    TRIPS.name: TRIPS.schema.add(START_MONTH, TEXT),
+    FARE_AUDIT.name: FARE_AUDIT.schema.add("change_id", ID),
+}
 
-def write_trips(run: Run, trips: DataFrame) -> None:
-    """Store the trips in one folder per start month, each file in order of vehicle and start time.
 
-    Range partitioning down to the trip id gives files of even size however busy a month or a vehicle is, and gives
-    each file a narrow range of vehicles for Parquet statistics to skip on.
-    """
-    order = [START_MONTH, "vehicle_id", "start_ts", "trip_id"]
-    arranged = trips.withColumn(START_MONTH, month_label("start_ts")).repartitionByRange(*order)
-    writer = arranged.sortWithinPartitions(*order).write.partitionBy(START_MONTH)
-    run.warehouse.commit(TRIPS_BY_MONTH, REPLACE, run.label, writer.parquet)
+def as_stored(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of any table, with the column that a warehouse adds to it."""
+    if name == TRIPS.name:
+        return rows.withColumn(START_MONTH, month_label("start_ts"))
+    if name == FARE_AUDIT.name and "change_id" not in rows.columns:
+        return rows.withColumn("change_id", F.lit(None).cast(ID))
+    return rows
 
 
-def read_trips(warehouse: Warehouse) -> DataFrame:
-    """The trips that `write_trips` stored last, with their `start_month`."""
-    latest = warehouse.writes(TRIPS_BY_MONTH)[-1]
-    return warehouse.spark.read.schema(TRIPS.schema.add(START_MONTH, TEXT)).parquet(latest.path)
+def _day(day: date) -> Column:
+    return F.lit(str(day)).cast("date")
+
+
+def _starts_between(first_day: date, last_day: date) -> Column:
+    start = F.col("start_ts")
+    return (start >= _day(first_day).cast(WALL_CLOCK)) & (start < F.date_add(_day(last_day), 1).cast(WALL_CLOCK))
 
 
 def started_between(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The trips that start on these days or between. On trips stored by month, only those months are opened."""
-    first, last = F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")
-    start = F.col("start_ts")
-    trips = trips.where((start >= first.cast(WALL_CLOCK)) & (start < F.date_add(last, 1).cast(WALL_CLOCK)))
     if START_MONTH in trips.columns:
-        trips = trips.where(F.col(START_MONTH).between(month_label(first), month_label(last)))
-    return trips
+        trips = trips.where(F.col(START_MONTH).between(month_label(_day(first_day)), month_label(_day(last_day))))
+    return trips.where(_starts_between(first_day, last_day))
+
+
+def started_on(trips: DataFrame, days: Collection[date]) -> DataFrame:
+    """The trips that start on any of these days. Only their months are opened, and the scan can skip other days."""
+    if START_MONTH in trips.columns:
+        trips = trips.where(F.col(START_MONTH).isin(list({str(day)[:7] for day in days})))
+    periods = few_ranges([(day.toordinal(), day.toordinal()) for day in days])
+    in_period = any_of(_starts_between(*map(date.fromordinal, period)) for period in periods)
+    return trips.where(in_period & F.to_date("start_ts").isin(list(map(_day, days))))

@@ -1,17 +1,16 @@
-"""The six tables in a namespace of the session's catalog, laid out for their largest join.
-
-Trips and ratings both grow with the number of trips, so neither can be broadcast to the other. Stored in the same
-buckets of `trip_id`, which is unique in both, they join without a shuffle.
-"""
+"""The six tables in a namespace of the session's catalog, where any Spark user can read them without this library."""
 
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hailyard.plans.combine import side_by_side
+from hailyard.sources.layout import PARTITIONS, STORED_SCHEMAS
 from hailyard.sources.schemas import RATINGS, TABLES, TRIPS, Table
 from hailyard.sources.tables import Tables
+from hailyard.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -25,21 +24,51 @@ class Namespace:
         return self.spark.table(f"{self.name}.{table}")
 
 
+def register_tables(warehouse: Warehouse, namespace: str, label: str) -> Namespace:
+    """Point the namespace at the six snapshots that the run with this label wrote. Nothing is copied."""
+    spark = warehouse.spark
+    _make_room(spark, namespace, f"{warehouse.folder.path}/_catalog")
+
+    def register(name: str) -> None:
+        partitions = f"PARTITIONED BY ({', '.join(PARTITIONS[name])})" if name in PARTITIONS else ""
+        definition = f"({STORED_SCHEMAS[name].toDDL()}) USING parquet {partitions} LOCATION :path"
+        names = {"table": f"{namespace}.{name}", "path": warehouse.write_by(name, label).path}
+        spark.sql(f"CREATE TABLE IDENTIFIER(:table) {definition}", args=names)
+        if partitions:
+            spark.catalog.recoverPartitions(names["table"])
+
+    side_by_side(spark, [partial(register, name) for name in TABLES])
+    return Namespace(spark, namespace)
+
+
 def publish_tables(tables: Tables, namespace: str, location: str, buckets: int) -> Namespace:
-    """Copy the six tables into a new namespace with its files under `location`.
+    """Point the namespace at a new copy of the six tables under `location`, laid out for their largest join.
 
-    One task reads one bucket, so choose enough `buckets` to keep each within a few hundred megabytes of trips.
+    Trips and ratings both grow with the number of trips, so neither can be broadcast to the other. Stored in the same
+    buckets of `trip_id`, which is unique in both, they join without a shuffle. One task reads one bucket, so choose
+    enough `buckets` to keep each within a few hundred megabytes of trips.
     """
-    spark = tables["trips"].sparkSession
-    spark.sql("CREATE NAMESPACE IDENTIFIER(:name)", args={"name": namespace})
+    spark, edition = tables["trips"].sparkSession, f"{location}/{uuid.uuid4().hex}"
+    _make_room(spark, namespace, location)
 
     def store(table: Table) -> None:
-        writer = tables[table.name].write
+        rows = tables[table.name].select(table.columns)
+        writer = rows.write
         if table in (TRIPS, RATINGS):
             # Without the matching shuffle, every task would write a file to every bucket.
-            bucketed = tables[table.name].repartition(buckets, TRIPS.key)
-            writer = bucketed.write.bucketBy(buckets, TRIPS.key).sortBy(TRIPS.key)
-        writer.saveAsTable(f"{namespace}.{table.name}", format="parquet", path=f"{location}/{table.name}")
+            writer = rows.repartition(buckets, TRIPS.key).write.bucketBy(buckets, TRIPS.key).sortBy(TRIPS.key)
+        writer.saveAsTable(f"{namespace}.{table.name}", format="parquet", path=f"{edition}/{table.name}")
 
     side_by_side(spark, [partial(store, table) for table in TABLES.values()])
     return Namespace(spark, namespace)
+
+
+def _make_room(spark: SparkSession, namespace: str, location: str) -> None:
+    """Make the namespace, or take its six tables out of the catalog. Their files stay where they are."""
+    names = {"name": namespace, "path": location}
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", args=names)
+    taken = [table for name in TABLES if spark.catalog.tableExists(table := f"{namespace}.{name}")]
+    if managed := [table for table in taken if spark.catalog.getTable(table).tableType != "EXTERNAL"]:
+        raise ValueError(f"Replacing these tables would delete them: {', '.join(managed)}")
+    for table in taken:
+        spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})

@@ -1,8 +1,9 @@
 """Parquet tables that jobs can change and safely retry.
 
-Plain Parquet has no updates and no transactions. So every write goes to a new folder,
-`<root>/<table>/<number>.<mode>.<run label>`, and counts once its marker file exists. Nothing is overwritten or removed:
-readers never see half a write, and what a stopped job leaves behind is ignored.
+Plain Parquet has no updates and no transactions. So every write goes to a new folder under `<root>/<table>/<run label>`
+and counts once its numbered marker file exists. Nothing is overwritten or removed: readers never see half a write, and
+what a stopped job leaves behind is ignored. Markers lie in nested folders of at most 32 entries, and appends and
+upserts are folded as they pile up, so a read or a write lists and opens few folders however long the history.
 
 A job works inside a `Run`. It reads the tables as they were before that run and writes each table at most once, so
 starting it again under the same label only completes the missing writes. One run at a time may write a table, and a
@@ -11,27 +12,33 @@ stopped run must be finished before the next one starts.
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hailyard.plans.combine import side_by_side
 from hailyard.plans.lookup import narrowed
 from hailyard.plans.ordered import first_per_key, one_copy
 from hailyard.sources.files import Folder
+from hailyard.sources.layout import PARTITIONS, STORED_SCHEMAS, as_stored
 from hailyard.sources.schemas import TABLES
-from hailyard.sources.tables import Tables
+from hailyard.sources.tables import Tables, no_rows
 
 log = logging.getLogger(__name__)
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
-MARKER = "_COMMITTED"
+MARKERS = ".committed"
+MARKERS_PER_FOLDER = (32**3, 32**2, 32)
 INITIAL = "initial"
 
+# This many appends and upserts are folded into one, this many of those into one again, and so on.
+FOLD_AFTER = 16
+
 # An optional boolean column of upserted rows: true takes the row's key out of the table.
 REMOVED = "_removed"
 
@@ -42,19 +49,36 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    path: str
+    """A write that follows the one numbered `base`, or none if that is 0. Its rows were folded `folds` times."""
+
+    number: int
+    base: int
+    folds: int
     mode: str
     label: str
+    table_folder: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}.{self.base}.{self.folds}.{self.mode}.{self.label}"
+
+    @property
+    def path(self) -> str:
+        return f"{self.table_folder}/{self.label}/{self.name}"
+
+
+def _marker_folder(name: str, number: int) -> str:
+    return "/".join([name, MARKERS, *(f"{number - number % size:010d}" for size in MARKERS_PER_FOLDER)])
 
 
 class Warehouse:
-    """The tables under `root`. Any of the six core tables that it doesn't hold yet is read from `source`."""
+    """The tables under `root`. Those of the core tables `sourced` that it doesn't hold yet are read from `source`."""
 
-    def __init__(self, spark: SparkSession, root: str, source: Tables | None = None):
+    def __init__(self, spark: SparkSession, root: str, source: Tables | None = None, sourced: Collection[str] = TABLES):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._source = source
-        self._schemas = {name: table.schema for name, table in TABLES.items()}
+        self._source, self._sourced = source, () if source is None else sourced
+        self._schemas = dict(STORED_SCHEMAS)
 
     def run(self, label: str) -> "Run":
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label) or label == INITIAL:
@@ -65,72 +89,114 @@ class Warehouse:
         return self.read(name)
 
     def has(self, name: str, before: str | None = None) -> bool:
-        return self._has_source_for(name) or bool(self.writes(name, before))
+        return name in self._sourced or bool(self._last_number(name, before))
 
-    def _has_source_for(self, name: str) -> bool:
-        return self._source is not None and name in TABLES
+    def _parsed(self, name: str, entry: str) -> Write:
+        *numbers, mode, label = entry.split(".")
+        return Write(*map(int, numbers), mode, label, f"{self.folder.path}/{name}")
 
-    def writes(self, name: str, before: str | None = None) -> list[Write]:
-        """The finished writes of a table, oldest first, up to but excluding that of the run labelled `before`."""
-        versions = (marker.split("/")[1] for marker in self.folder.find(f"{name}/*/{MARKER}"))
-        found = (Write(f"{self.folder.path}/{name}/{version}", *version.split(".")[1:]) for version in versions)
-        return list(takewhile(lambda write: write.label != before, found))
+    def _attempts(self, name: str, label: str) -> list[Write]:
+        return [self._parsed(name, entry) for entry in self.folder.names(f"{name}/{label}")]
 
-    def current_writes(self, name: str, before: str | None = None) -> list[Write]:
-        """The writes that a read opens: the last snapshot and all since. Older ones only serve retries and history."""
-        writes = self.writes(name, before)
-        return writes[max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0) :]
+    def write_by(self, name: str, label: str) -> Write | None:
+        """The finished write of the run with this label, if it has one."""
+        for last in self._attempts(name, label)[-1:]:
+            if self.folder.exists(f"{_marker_folder(name, last.number)}/{last.name}"):
+                return last
+        return None
+
+    def _last_number(self, name: str, before: str | None = None) -> int:
+        def last_in(folder: str) -> int:
+            entries = reversed(self.folder.names(folder))
+            numbers = (int(entry.split(".")[0]) if "." in entry else last_in(f"{folder}/{entry}") for entry in entries)
+            return next(filter(None, numbers), 0)
+
+        own = before and self.write_by(name, before)
+        return own.base if own else last_in(f"{name}/{MARKERS}")
+
+    def writes(self, name: str, before: str | None = None) -> list[Write]:
+        """The writes that make up a table, oldest first: now, or before the run labelled `before`."""
+        found, number, listed = [], self._last_number(name, before), cache(self.folder.names)
+        while number:
+            (entry,) = (entry for entry in listed(_marker_folder(name, number)) if entry.startswith(f"{number:010d}"))
+            found.append(self._parsed(name, entry))
+            number = 0 if found[-1].mode == REPLACE else found[-1].base
+        return found[::-1]
 
     def read(self, name: str, before: str | None = None) -> DataFrame:
-        """A table as it is now, or as it was before the run labelled `before`."""
-        writes = self.current_writes(name, before)
+        """A table as it is now, or as it was before the run labelled `before`. The audit trail starts out empty."""
+        writes = self.writes(name, before)
         if not writes:
-            if self._has_source_for(name):
-                return self._source[name]
+            if name in self._sourced:
+                return as_stored(name, self._source[name])
+            if name == "fare_audit":
+                return no_rows(self.spark, STORED_SCHEMAS[name])
             raise KeyError(f"There is no table {name} in {self.folder.path}")
         settled = list(takewhile(lambda write: write.mode != UPSERT, writes))
-        rows, changes = self.rows_of(name, settled), writes[len(settled) :]
-        return self._with_upserts(rows, changes) if changes else rows
-
-    def rows_of(self, name: str, writes: list[Write]) -> DataFrame:
-        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
-        return reader.parquet(*(write.path for write in writes))
-
-    def _with_upserts(self, rows: DataFrame, upserts: list[Write]) -> DataFrame:
-        """Only the upserted rows are grouped; the large unchanged part just loses their keys."""
-        key = rows.columns[0]
-        schema = rows.withColumn(REMOVED, F.lit(False)).schema
-        changes = self.spark.read.schema(schema).parquet(*(write.path for write in upserts))
-        number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1).cast("int")
-        newest = first_per_key(changes.withColumn("_write", number), key, F.desc("_write"))
-        kept = newest.where(~F.col(REMOVED).eqNullSafe(True)).select(rows.columns)
-        return rows.join(changes.select(key), key, "left_anti").unionByName(kept)
-
-    def commit(self, name: str, mode: str, label: str, write: Callable[[str], None]) -> Write:
-        """Call `write` with a fresh path and mark it finished, unless this label has written the table already."""
-        finished = self.writes(name)
-        for earlier in finished:
-            if earlier.label == label:
-                log.info("Keeping %s from an earlier attempt", earlier.path)
-                return earlier
-        numbers = [int(path.split("/")[1].split(".")[0]) for path in self.folder.find(f"{name}/[0-9]*")]
-        version = f"{name}/{max(numbers, default=0) + 1:08d}.{mode}.{label}"
-        write(f"{self.folder.path}/{version}")
-        if self.writes(name) != finished:
+        rows = self.rows_of(name, settled)
+        if len(settled) == len(writes):
+            return rows
+        # Only the upserted rows are grouped; the large unchanged part just loses their keys.
+        key, upserts = rows.columns[0], writes[len(settled) :]
+        kept = self._newest_rows(name, upserts, rows).where(~F.col(REMOVED).eqNullSafe(True)).select(rows.columns)
+        return rows.join(self.rows_of(name, upserts, rows.schema).select(key), key, "left_anti").unionByName(kept)
+
+    def rows_of(self, name: str, writes: list[Write], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schemas.get(name)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*(write.path for write in writes))
+
+    def _newest_rows(self, name: str, upserts: list[Write], table: DataFrame) -> DataFrame:
+        changes = self.rows_of(name, upserts, table.withColumn(REMOVED, F.lit(False)).schema)
+        write = F.substring_index("_metadata.file_path", "/", -2 - len(PARTITIONS.get(name, ())))
+        return first_per_key(changes.withColumn("_write", write), table.columns[0], F.desc("_write")).drop("_write")
+
+    def commit(
+        self, name: str, mode: str, label: str, write: Callable[[str], None], over: Write | None = None
+    ) -> Write:
+        """Call `write` with a fresh path and mark it finished, unless this label has written the table already.
+
+        A fold takes the place of the write `over` and of all later ones.
+        """
+        if earlier := self.write_by(name, label):
+            log.info("Keeping %s from an earlier attempt", earlier.path)
+            return earlier
+        last = self._last_number(name)
+        number = 1 + max([last, *(attempt.number for attempt in self._attempts(name, label))])
+        base, folds = (over.base, over.folds + 1) if over else (last, 0)
+        own = Write(number, base, folds, mode, label, f"{self.folder.path}/{name}")
+        write(own.path)
+        if self._last_number(name) != last:
             raise ConcurrentWrite(f"Run {label} was overtaken while it wrote {name}")
-        self.folder.touch(f"{version}/{MARKER}")
-        log.info("Stored %s/%s", self.folder.path, version)
-        return Write(f"{self.folder.path}/{version}", mode, label)
+        self.folder.touch(f"{_marker_folder(name, number)}/{own.name}")
+        log.info("Stored %s", own.path)
+        return own
 
-    def commit_rows(self, name: str, mode: str, label: str, rows: DataFrame) -> DataFrame:
-        self._schemas[name] = TABLES[name].schema if name in TABLES else rows.drop(REMOVED).schema
-        return self.rows_of(name, [self.commit(name, mode, label, rows.write.parquet)])
+    def commit_rows(self, name: str, mode: str, label: str, rows: DataFrame, over: Write | None = None) -> DataFrame:
+        rows = as_stored(name, rows)
+        self._schemas[name] = STORED_SCHEMAS.get(name) or rows.drop(REMOVED).schema
+        write = partial(rows.write.parquet, partitionBy=PARTITIONS.get(name))
+        return self.rows_of(name, [self.commit(name, mode, label, write, over)], rows.schema)
 
     def initialize(self, name: str, build: Callable[[], DataFrame]) -> None:
         """Store what a table holds before any run, unless it is stored already."""
-        if not self.writes(name):
+        if not self._last_number(name):
             self.commit_rows(name, REPLACE, INITIAL, build())
 
+    def fold(self, name: str) -> None:
+        """Merge the latest writes while FOLD_AFTER of them are of one size, sorted by key for scans to skip on."""
+        while True:
+            snapshot, *changes = self.writes(name)
+            alike = [write for write in changes if write.folds == changes[-1].folds]
+            if len(alike) < FOLD_AFTER:
+                return
+            table = self.rows_of(name, [snapshot])
+            mode = UPSERT if any(write.mode == UPSERT for write in alike) else APPEND
+            rows = self._newest_rows(name, alike, table) if mode == UPSERT else self.rows_of(name, alike, table.schema)
+            order = [*PARTITIONS.get(name, ()), table.columns[0]]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            self.commit_rows(name, mode, f"fold+{alike[-1].number}", rows, over=alike[0])
+
 
 @dataclass(frozen=True)
 class Run:
@@ -156,8 +222,8 @@ class Run:
 
     def written(self, name: str) -> DataFrame | None:
         """The rows that this run, or an earlier attempt at it, has written to a table."""
-        own = [write for write in self.warehouse.writes(name) if write.label == self.label]
-        return self.warehouse.rows_of(name, own) if own else None
+        own = self.warehouse.write_by(name, self.label)
+        return own and self.warehouse.rows_of(name, [own])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         return self.warehouse.commit_rows(name, REPLACE, self.label, rows)
@@ -178,25 +244,24 @@ class Run:
         decided = self.written(name)
         return self.append(name, decide()) if decided is None else decided
 
-    def upsert(self, name: str, rows: DataFrame, compact_after: int | None = None) -> DataFrame:
-        """Insert or replace rows by their first column, writing only these rows.
-
-        For a table that is cheap to rewrite, `compact_after` bounds how many writes may pile up for readers to merge.
-        """
-        if compact_after is not None and len(self.warehouse.current_writes(name, self.label)) >= compact_after:
-            self.step("compaction").compact(name)
+    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows by their first column, writing only these rows."""
         return self._change(name, UPSERT, rows)
 
     def _change(self, name: str, mode: str, rows: DataFrame) -> DataFrame:
-        if name not in self:
+        earlier = self.warehouse.writes(name, self.label)
+        if not earlier and name not in self:
             if REMOVED in rows.columns:
                 rows = rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
             return self.replace(name, rows)
-        self.warehouse.initialize(name, lambda: self[name])
+        if not earlier:
+            self.warehouse.initialize(name, lambda: self[name])
+        if len(earlier) > FOLD_AFTER:
+            self.warehouse.fold(name)
         return self.warehouse.commit_rows(name, mode, self.label, rows)
 
     def compact(self, name: str) -> DataFrame:
-        """Fold a table's appends and upserts into one snapshot, so that readers open one folder again."""
+        """Fold a table's appends and upserts into its snapshot, so that readers open one folder again."""
         return self.replace(name, self[name])
 
     def unseen(self, name: str, feed: DataFrame, key: str) -> DataFrame:

@@ -12,9 +12,6 @@ from hailyard.sources.warehouse import Run, Warehouse
 # Left to itself, Spark silently skips a file that is dated more than a week before the newest one that it has read.
 ANY_AGE = "36500d"
 
-# A live summary table is folded into one snapshot after this many batches, so that reading it stays cheap.
-SUMMARY_WRITES = 24
-
 
 def read_stream(spark: SparkSession, name: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of table or feed `name` as they arrive in the folder `inbox`, with the declared schema."""
@@ -48,11 +45,6 @@ def append_once(stream: DataFrame, warehouse: Warehouse, table: str, key: str) -
     return each_batch(stream, warehouse, table, lambda run, batch: run.append(table, run.unseen(table, batch, key)))
 
 
-def update_summary(run: Run, table: str, rows: DataFrame) -> None:
-    """Insert or replace rows of a live summary table by their first column."""
-    run.upsert(table, rows, compact_after=SUMMARY_WRITES)
-
-
 def accumulate(run: Run, table: str, increments: DataFrame) -> None:
     """Add increments to a table of sums keyed by its first column, rewriting only the rows that they concern."""
     key, *sums = increments.schema.fields
@@ -63,7 +55,7 @@ def accumulate(run: Run, table: str, increments: DataFrame) -> None:
     totals = summed(increments)
     if table in run:
         totals = summed(totals.unionByName(run[table].join(totals, key.name, "left_semi")))
-    update_summary(run, table, totals)
+    run.upsert(table, totals)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -1,32 +1,38 @@
 """Jobs over the feed of trip inserts and updates, in which each change carries the trip before and after it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hailyard.functions.trips import was_driven
-from hailyard.jobs.updates import APPLIED_CHANGES, last_change_ids, pending_changes, quarantine_changes
+from hailyard.jobs.fares import audit_once
+from hailyard.jobs.updates import CHANGE_LOG, upsert_trips
 from hailyard.operators import changes
 from hailyard.operators.audit import logged_changes
 from hailyard.operators.pricing import price_by_demand
 from hailyard.operators.speeds import SpeedProfile, faster_than, with_speed
-from hailyard.plans.combine import side_by_side
-from hailyard.sources.schemas import TRIPS
-from hailyard.sources.warehouse import Run, Warehouse
+from hailyard.sources.schemas import FARE_AUDIT, TRIPS
+from hailyard.sources.warehouse import Warehouse
 from hailyard.streaming.batches import append_once, each_batch
 
-FARE_CHANGES = "fare_changes"
 PRICED_TRIPS = "priced_trips"
 SPEED_ALERTS = "speed_alerts"
 SPEED_THRESHOLD = "speed_alert_threshold"
 
 
 def audit_fare_stream(trip_changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Log in `fare_changes` each acceptable change whose own two images differ in a fare."""
+    """Log in `fare_audit`, once, each acceptable change whose own two images differ in a fare."""
     entries = logged_changes(
         changes.acceptable(trip_changes), F.col("old_row"), F.col("new_row"), "change_id", "trip_id"
     )
-    return append_once(entries, warehouse, FARE_CHANGES, "change_id")
+    return each_batch(entries, warehouse, "audit-fares", audit_once)
+
+
+def audited_changes(warehouse: Warehouse) -> DataFrame:
+    """The rows of the audit trail that log a change from the feed, by its `change_id`."""
+    return warehouse["fare_audit"].dropna(subset="change_id").select("change_id", *FARE_AUDIT.columns[1:])
 
 
 def price_trip_stream(trip_changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -60,19 +66,12 @@ def speed_alert_stream(trip_changes: DataFrame, warehouse: Warehouse, k: float =
 def upsert_trip_stream(trip_changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the trips table current, writing only the changed trips, and quarantine the changes that are refused.
 
-    A change that arrives after a newer one of its trip, or a second time, is passed over.
+    A change never overwrites a newer one. Fare changes are logged as by `audit_fare_stream`, which needn't run too.
     """
-
-    def upsert(run: Run, batch: DataFrame) -> None:
-        latest = changes.latest_per_trip(changes.acceptable(batch))
-        run.upsert("trips", run.journal(APPLIED_CHANGES, lambda: pending_changes(run, latest)).select(TRIPS.columns))
-
-    def step(run: Run, batch: DataFrame) -> None:
-        side_by_side(run.spark, [lambda: upsert(run, batch), lambda: quarantine_changes(run, batch)])
-
-    return each_batch(trip_changes, warehouse, "upsert-trips", step)
+    return each_batch(trip_changes, warehouse, "upsert-trips", partial(upsert_trips, trust_old_rows=True))
 
 
 def versioned_trips(warehouse: Warehouse) -> DataFrame:
     """The current trips, each with the `last_change_id` applied to it, null if it was never changed."""
-    return warehouse["trips"].join(last_change_ids(warehouse[APPLIED_CHANGES]), "trip_id", "left")
+    versions = warehouse[CHANGE_LOG].groupBy("trip_id").agg(F.max("change_id").alias("last_change_id"))
+    return warehouse["trips"].select(TRIPS.columns).join(versions, "trip_id", "left")

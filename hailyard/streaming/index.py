@@ -69,7 +69,7 @@ STREAMS = {
             trips.live_demand_features,
             columns=("trip_id", "vehicle_id", "start_ts", "final_fare", "status"),
         ),
-        Stream(changes.audit_fare_stream, "trip_changes", itemgetter(changes.FARE_CHANGES)),
+        Stream(changes.audit_fare_stream, "trip_changes", changes.audited_changes),
         Stream(changes.price_trip_stream, "trip_changes", itemgetter(changes.PRICED_TRIPS)),
         Stream(changes.speed_alert_stream, "trip_changes", itemgetter(changes.SPEED_ALERTS)),
         Stream(changes.upsert_trip_stream, "trip_changes", changes.versioned_trips),

@@ -12,7 +12,7 @@ from hailyard.operators.rules import conform, with_failed_rules
 from hailyard.plans.lookup import lookup, narrowed
 from hailyard.sources.schemas import TRIPS
 from hailyard.sources.warehouse import Run, Warehouse
-from hailyard.streaming.batches import accumulate, each_batch, update_summary
+from hailyard.streaming.batches import accumulate, each_batch
 
 VALID_TRIPS = "valid_trips"
 INVALID_TRIPS = "invalid_trips"
@@ -56,7 +56,7 @@ def daily_revenue_stream(trips: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     def step(run: Run, days: DataFrame) -> None:
         if run.written(LIVE_DAILY_REVENUE) is None:
-            update_summary(run, LIVE_DAILY_REVENUE, days)
+            run.upsert(LIVE_DAILY_REVENUE, days)
         else:
             # A repeated batch has nothing left to store, but Spark only commits its state once it has been computed.
             days.write.format("noop").mode("append").save()
@@ -75,7 +75,7 @@ def demand_features_stream(trips: DataFrame, warehouse: Warehouse) -> DataStream
     def with_newcomers(run: Run, batch: DataFrame) -> DataFrame:
         per_driver = demand.driver_hours(batch, run["vehicles"])
         if DRIVER_HOURS not in run:
-            return per_driver.withColumn("is_new", F.lit(True))
+            return per_driver.select(*pair, *per_driver.drop(*pair).columns, F.lit(True).alias("is_new"))
         hours = batch.select(hour_index("start_ts").alias("hour_index"))
         seen = narrowed(run[DRIVER_HOURS].where("is_new"), hours, "hour_index")
         compared = per_driver.join(seen.select(*pair, F.lit(False).alias("is_new")), pair, "left")

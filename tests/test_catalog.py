@@ -28,11 +28,12 @@ def test_revenue_report(spark, tables):
     assert_same_table(found.toArrow(), revenue_report(tables["trips"], *PERIOD).toArrow(), ordered=True)
 
 
-@pytest.mark.parametrize("n", [3, 100])
-def test_top_drivers_without_sorting_them_all(spark, tables, n):
+@pytest.mark.parametrize("n", [3, 5000])
+def test_top_drivers_without_sending_them_all_to_one_task(spark, tables, n):
     found = spark.sql(f"SELECT * FROM top_drivers({DAYS}, {n})")
+    gathered = [node for node in plan_of(found).split("\n\n") if "SinglePartition" in node]
+    assert gathered and not any("driver_id" in node for node in gathered)
     assert_same_table(found.toArrow(), top_drivers(tables, *PERIOD, n).toArrow(), ordered=True)
-    assert "TakeOrderedAndProject" in plan_of(found)
 
 
 def test_fare_formula(spark, tables):

@@ -48,7 +48,8 @@ def test_a_day_in_the_life_of_a_warehouse(hailyard, tables, tmp_path):
     assert values(hailyard("check", warehouse), "table_name", "rule") == [("drivers", "email")]
 
     applied = hailyard("apply-feeds", warehouse, tables.path, "--label", "night")
-    assert by_key(applied, "step", "rows") == {"changes": 1, "trips": 1}
+    outcomes = by_key(applied.where("step != 'final'"), "outcome", "row_count")
+    assert outcomes == {"applied": 1, "audited": 1, "accepted": 1}
     hailyard("adjust-fares", warehouse, "--label", "fuel", "--factor", "1.5", "--where", "trip_id = 21")
     main(["compact", warehouse, "fare_audit", "--label", "tidy"])
     assert sorted(values(hailyard("show", warehouse, "fare_audit"), "new_final_fare")) == [("15.00",), ("20.00",)]
@@ -56,6 +57,8 @@ def test_a_day_in_the_life_of_a_warehouse(hailyard, tables, tmp_path):
 
     hailyard("export", warehouse, extracts, "--label", "morning")
     assert by_key(hailyard("analyse", warehouse, extracts, "--label", "morning"), "metric", "value")["mean_kmh"] == 30
+    cleaned = by_key(hailyard("clean", warehouse, "--label", "spring"), "table_name", "reason", "rows")
+    assert cleaned == {"drivers": ("email", 1), "vehicles": ("parent", 1), "trips": ("parent", 2)}
 
 
 def test_a_cancelled_adjustment_fails_the_command(hailyard, tables, tmp_path):

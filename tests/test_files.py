@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from hailyard.cli import main
+from hailyard.jobs import archive
 from hailyard.jobs.extracts import analyse_extracts, export_extracts, read_extracts
 from hailyard.operators.churn import churn_risk_observed, driver_monthly_trips
 from hailyard.operators.customers import customer_spend, spend_quartiles
@@ -123,17 +123,17 @@ def test_a_new_export_replaces_the_last(spark, given, warehouse_over):
 def test_trips_lie_by_month_in_vehicle_order_and_a_date_range_opens_only_its_months(odd, warehouse_over):
     warehouse = warehouse_over()
     for label in ("monday", "monday", "tuesday"):
-        layout.write_trips(warehouse.run(label), odd["trips"])
-    assert_same_rows(layout.read_trips(warehouse).drop(layout.START_MONTH), odd["trips"])
+        archive.write_trips(warehouse.run(label), odd["trips"])
+    assert_same_rows(archive.read_trips(warehouse).drop(layout.START_MONTH), odd["trips"])
 
-    for file in Path(warehouse.writes(layout.TRIPS_BY_MONTH)[-1].path).glob("*/*.parquet"):
+    for file in Path(warehouse.writes(archive.TRIPS_BY_MONTH)[-1].path).glob("*/*.parquet"):
         order = [(row["vehicle_id"], row["start_ts"]) for row in pq.ParquetFile(file).read().to_pylist()]
         assert order == sorted(order) and {f"start_month={start:%Y-%m}" for _, start in order} == {file.parent.name}
         if file.parent.name != "start_month=2026-02":
             file.write_bytes(b"opening this file would fail")
 
     february = date(2026, 2, 1), date(2026, 2, 28)
-    assert_same_rows(revenue_report(layout.read_trips(warehouse), *february), revenue_report(odd["trips"], *february))
+    assert_same_rows(revenue_report(archive.read_trips(warehouse), *february), revenue_report(odd["trips"], *february))
 
 
 def test_published_trips_and_ratings_join_without_a_shuffle(spark, odd, no_broadcast, tmp_path):
@@ -143,9 +143,30 @@ def test_published_trips_and_ratings_join_without_a_shuffle(spark, odd, no_broad
     assert_same_rows(bucketed, plain)
 
 
-def test_publishing_leaves_files_that_are_already_there_alone(odd, tmp_path):
+def test_publishing_can_be_repeated_and_leaves_files_that_are_already_there_alone(given, tmp_path):
     (tmp_path / "trips").mkdir()
     (tmp_path / "trips" / "notes.txt").write_text("keep")
-    with pytest.raises(AnalysisException):
-        publish_tables(odd, "occupied", str(tmp_path), buckets=4)
+    for key in (1, 2):
+        published = publish_tables(given(trips=[trip(key)]), "occupied", str(tmp_path), buckets=2)
+        assert values(published["trips"], "trip_id") == [(key,)]
     assert (tmp_path / "trips" / "notes.txt").read_text() == "keep"
+    assert len(list(tmp_path.glob("*/trips/_SUCCESS"))) == 2
+
+
+def test_a_table_whose_files_the_catalog_owns_is_never_replaced(spark, odd, tmp_path):
+    spark.sql(f"CREATE NAMESPACE theirs LOCATION '{tmp_path}'")
+    spark.range(3).write.saveAsTable("theirs.trips")
+    with pytest.raises(ValueError, match="theirs.trips"):
+        publish_tables(odd, "theirs", str(tmp_path), buckets=2)
+    assert spark.table("theirs.trips").count() == 3
+
+
+@pytest.mark.parametrize("status, is_split", [('said "so", twice', True), ("two\nlines", False), ("a\rb", False)])
+def test_many_tasks_read_a_large_dump_unless_a_value_spans_lines(spark, given, configure, tmp_path, status, is_split):
+    trips = given(trips=[*(trip(key) for key in range(400)), trip(400, status=status), trip(401, status="")])["trips"]
+    write_dump(trips, "trips", str(tmp_path / "dump"))
+    configure("spark.sql.files.maxPartitionBytes", "8000")
+    (file,) = tmp_path.glob("dump/*.csv")
+    loaded = read_table(spark, "trips", str(file))
+    assert (loaded.selectExpr("spark_partition_id()").distinct().count() > 4) == is_split
+    assert_same_rows(loaded, trips)

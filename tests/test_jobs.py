@@ -1,21 +1,25 @@
 """What the batch jobs store, also when they are stopped after every write or given the same rows again."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hailyard.jobs import fares, feeds, ingest, keys, load, rebuild, updates
+from hailyard.catalog import register_sql
+from hailyard.jobs import cleaning, fares, feeds, ingest, keys, load, ownership, rebuild, updates
+from hailyard.jobs.upkeep import DAILY_REVENUE, store_daily_revenue
 from hailyard.operators.quality import check_references
-from hailyard.operators.revenue import daily_totals
+from hailyard.operators.revenue import daily_totals, revenue_report
 from hailyard.operators.rules import RuleViolation
 from hailyard.queries.defaults import SETTINGS
-from hailyard.sources.schemas import DRIVERS, RATINGS, TABLES
+from hailyard.sources.layout import START_MONTH, started_on
+from hailyard.sources.schemas import DRIVERS, RATINGS, TABLES, TRIPS
 from hailyard.sources.tables import TableFolder
 from hailyard.sources.warehouse import Warehouse
-from tests.compare import assert_as_stated, assert_same_rows, by_key, values
+from tests.compare import assert_as_stated, assert_same_rows, by_key, plan_of, values
 from tests.stops import table_names, with_stops
 from tests.tables import (
     NOON,
@@ -40,9 +44,9 @@ PARENTS = {"drivers": [driver(1)], "vehicles": [vehicle(1, 1)], "customers": [cu
 def stopped(spark, warehouse_over):
     """Run a job with a stop after every write, each attempt knowing only what is on disk."""
 
-    def run(tables, job, *arguments):
+    def run(tables, job, *arguments, writes_per_attempt=1):
         root = warehouse_over(tables).folder.path
-        result = with_stops(lambda: job(Warehouse(spark, root, tables).run("night"), *arguments))
+        result = with_stops(lambda: job(Warehouse(spark, root, tables).run("night"), *arguments), writes_per_attempt)
         return Warehouse(spark, root, tables), result
 
     return run
@@ -55,9 +59,9 @@ def test_fares_are_adjusted_and_logged_once(given, stopped):
     )
     warehouse, adjustment = stopped(tables, fares.adjust_fares, 1.1, F.col("trip_id") < 4, "billing", NOW)
     assert by_key(warehouse["trips"], "trip_id", "final_fare") == {1: "11.17", 2: "0.04", 3: None, 4: "10.00"}
-    assert_same_rows(warehouse["trips"].drop("final_fare"), tables["trips"].drop("final_fare"))
+    assert_same_rows(warehouse["trips"].drop("final_fare", START_MONTH), tables["trips"].drop("final_fare"))
     logged = warehouse["fare_audit"].where("audit_id > 70").withColumn("changed_ts", F.unix_seconds("changed_ts"))
-    assert values(logged) == [(71, 1, "5.00", "5.00", "10.15", "11.17", NOW.timestamp(), "billing")]
+    assert values(logged) == [(71, 1, "5.00", "5.00", "10.15", "11.17", NOW.timestamp(), "billing", None)]
     assert adjustment.applied and adjustment.audit_rows == 2
 
 
@@ -76,8 +80,8 @@ def test_trips_are_stored_typed_and_refused_ones_as_sent(given, stopped):
     warehouse, _ = stopped(tables, ingest.ingest_trips, tables["trip_intake"])
     ingest.ingest_trips(warehouse.run("next-night"), given(trip_intake=[*sent, sent_trip(4)])["trip_intake"])
 
-    expected = [trip(10), trip(11, distance_km=0, status="in_progress"), trip(13), trip(14)]
-    assert_same_rows(warehouse["trips"], given(trips=expected)["trips"])
+    expected = [trip(10), trip(11, distance_km=0, status="in_progress"), trip(12), trip(13)]
+    assert_same_rows(warehouse["trips"].drop(START_MONTH), given(trips=expected)["trips"])
     refused = given(trip_intake=[sent[1]])["trip_intake"].withColumn("outcome", F.lit("domain"))
     assert_same_rows(warehouse["trip_intake_quarantine"], refused)
 
@@ -154,20 +158,137 @@ def test_changes_are_applied_and_audited_once(given, stopped):
     updates.apply_trip_updates(warehouse.run("next-night"), tables["trip_changes"])
     assert by_key(warehouse["trips"], "trip_id", "final_fare") == {1: "14.00", 2: "10.00"}
     logged = by_key(warehouse["fare_audit"], "audit_id", "old_final_fare", "new_final_fare", "changed_by")
-    assert logged == {1: ("10.00", "12.00", "early"), 3: ("12.00", "14.00", "late")}
+    assert logged == {1: ("10.00", "12.00", "early"), 2: ("12.00", "14.00", "late")}
     assert by_key(warehouse[updates.REFUSED_CHANGES], "change_id", "outcome") == {2: "time_order"}
 
 
+@pytest.mark.parametrize("nights", [[[1, 3, 5], [2, 4, 6]], [[2, 4, 6], [1, 3, 5]]])
+def test_changes_split_over_runs_are_all_audited_in_either_order(given, warehouse_over, no_broadcast, nights):
+    fares_by_change = {1: (1, 11), 2: (1, 12), 3: (2, 11), 4: (2, 10), 5: (3, 10), 6: (3, 12)}
+    warehouse = warehouse_over(given(trips=[trip(1), trip(2)]))
+    for night, ids in enumerate(nights):
+        sent = [change(key, trip(fares_by_change[key][0], final_fare=fares_by_change[key][1])) for key in ids]
+        updates.apply_trip_updates(warehouse.run(f"night-{night}"), given(trip_changes=sent)["trip_changes"])
+    assert by_key(warehouse["trips"], "trip_id", "final_fare") == {1: "12.00", 2: "10.00", 3: "12.00"}
+    assert by_key(warehouse["fare_audit"], "change_id", "old_final_fare", "new_final_fare") == {
+        1: ("10.00", "11.00"),
+        2: ("11.00" if 1 in nights[0] else "10.00", "12.00"),
+        3: ("10.00", "11.00"),
+        4: ("11.00", "10.00"),
+        6: ("10.00", "12.00"),
+    }
+
+
+def spoil_months(warehouse, *months):
+    """Corrupted on purpose: whatever opens the stored trips of these months fails."""
+    for month in months:
+        files = list(Path(warehouse.folder.path, "trips").rglob(f"{START_MONTH}={month}/*.parquet"))
+        assert files
+        for file in files:
+            file.write_bytes(b"opening this file would fail")
+
+
 def test_a_refresh_writes_only_the_touched_days(spark, given, stopped):
     trips = [trip(key, f"2026-02-0{key} 12:00") for key in (1, 2, 3)]
     tables = given(trips=trips, trip_changes=[change(1, trip(1, "2026-02-03 09:00"))])
     warehouse, _ = stopped(tables, updates.refresh_daily_revenue, tables["trip_changes"])
-    written = spark.read.parquet(warehouse.writes(updates.DAILY_REVENUE)[-1].path)
+    written = spark.read.parquet(warehouse.writes(DAILY_REVENUE)[-1].path)
     assert sorted(row.day.day for row in written.collect()) == [1, 3]
 
     assert updates.refresh_daily_revenue(warehouse.run("again"), tables["trip_changes"]).where("changed").isEmpty()
     updates.apply_trip_updates(warehouse.run("again"), tables["trip_changes"])
-    assert_same_rows(warehouse[updates.DAILY_REVENUE], daily_totals(warehouse["trips"]))
+    assert_same_rows(warehouse[DAILY_REVENUE], daily_totals(warehouse["trips"]))
+
+
+def test_a_refresh_builds_on_earlier_ones(given, warehouse_over):
+    warehouse = warehouse_over(given(trips=[trip(1), trip(2)]))
+    for key, fare, revenue in [(1, 100, "110.00"), (2, 50, "150.00")]:
+        sent = given(trip_changes=[change(key, trip(key, final_fare=fare))])["trip_changes"]
+        refreshed = updates.refresh_daily_revenue(warehouse.run(f"night-{key}"), sent)
+        assert values(refreshed, "total_revenue", "changed") == [(revenue, True)]
+
+
+def test_live_trips_stay_by_month_keep_the_daily_revenue_and_never_reuse_an_id(spark, given, warehouse_over):
+    tables = given(
+        **PARENTS,
+        trips=[trip(1, "2026-01-05 12:00"), trip(2, "2026-01-06 12:00"), trip(3, "2026-03-01 12:00"), trip(9)],
+        trip_changes=[change(1, trip(1, final_fare=20))],
+        key_requests=[request(1, "delete", trip_id=9)],
+        trip_intake=[sent_trip(1)],
+    )
+    warehouse = warehouse_over(tables)
+    store_daily_revenue(warehouse.run("start"))
+    updates.apply_trip_updates(warehouse.run("updates"), tables["trip_changes"])
+    keys.delete_rows(warehouse.run("deletions"), tables["key_requests"], stages=[[TRIPS]])
+    fares.adjust_fares(warehouse.run("fares"), 2, F.col("trip_id") == 3)
+    warehouse = Warehouse(spark, warehouse.folder.path, tables)
+    ingest.ingest_trips(warehouse.run("inserts"), tables["trip_intake"])
+    months = by_key(warehouse["trips"], "trip_id", START_MONTH)
+    assert months == {1: "2026-02", 2: "2026-01", 3: "2026-03", 10: "2026-02"}
+    assert_same_rows(warehouse[DAILY_REVENUE], daily_totals(warehouse["trips"]))
+
+    spoil_months(warehouse, "2026-02")
+    on_two_days = started_on(warehouse["trips"], [date(2026, 1, 6), date(2026, 3, 1)])
+    assert sorted(values(on_two_days, "trip_id")) == [(2,), (3,)]
+    assert values(revenue_report(warehouse["trips"], date(2026, 3, 1), date(2026, 3, 31)), "revenue") == [("20.00",)]
+    register_sql(spark, warehouse)
+    assert values(spark.sql("SELECT revenue FROM revenue_report(DATE '2026-01-01', DATE '2026-01-31')")) == [("10.00",)]
+
+
+@pytest.mark.parametrize("job, feed", [(updates.apply_trip_updates, "trip_changes"), (keys.remap_keys, "key_requests")])
+def test_whole_stored_rows_are_shuffled_once(odd, warehouse_over, no_broadcast, monkeypatch, job, feed):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    result = job(warehouse_over(odd).run("night"), odd[feed])
+    plans.append(plan_of(result.changed if job is keys.remap_keys else result))
+    for name, column in [("trips", "origin_lat"), ("ratings", "comment")]:
+        scans = [node for plan in plans for node in plan.split("\n\n") if f"{name}.parquet" in node and column in node]
+        assert len(scans) == (name == "trips" or job is keys.remap_keys)
+        for plan in (plan for plan in plans if scans and scans[0] in plan):
+            assert plan.partition("\n\n")[0].count("Join") == 1
+
+
+def test_cleaning_follows_faults_down_to_the_children_and_then_finds_nothing(given, stopped):
+    tables = given(
+        drivers=[driver(1, email="x@mail.example", phone="5" * 21), driver(2, email="X@mail.example"), driver(3)],
+        customers=[customer(1, email="é@mail.example"), customer(2, email="E@mail.example ")],
+        vehicles=[vehicle(1, 2), vehicle(2, 1), vehicle(3, 9), vehicle(4, 9, model_year=1900)],
+        trips=[trip(1), trip(2, vehicle_id=2), trip(3, seconds=0, customer_id=9), trip(4, customer_id=2)],
+        ratings=[rating(1, 1, 9, driver_id=2), rating(2, 1, 5, driver_id=2), rating(3, 1, 4, driver_id=3)],
+        fare_audit=[{"audit_id": 1, "trip_id": 404}, {"audit_id": 2, "trip_id": 1, "changed_by": "x" * 51}],
+    )
+    warehouse, report = stopped(tables, cleaning.clean_database, writes_per_attempt=10)
+    assert sorted(values(report)) == [
+        *[("customers", 2, "duplicate"), ("drivers", 1, "domain"), ("fare_audit", 2, "domain")],
+        *[("ratings", 1, "score"), ("ratings", 3, "duplicate")],
+        *[("trips", 2, "parent"), ("trips", 3, "time_order"), ("trips", 4, "parent")],
+        *[("vehicles", 2, "parent"), ("vehicles", 3, "reference"), ("vehicles", 4, "domain")],
+    ]
+    for name, table in TABLES.items():
+        kept, set_aside = (warehouse[part].select(table.columns) for part in (name, f"{name}_set_aside"))
+        assert_same_rows(kept.union(set_aside), tables[name])
+    assert cleaning.clean_database(warehouse.run("again")).isEmpty()
+
+
+def test_trips_are_credited_to_the_driver_of_their_time(given, stopped):
+    tables = given(
+        drivers=[driver(1), driver(2)],
+        vehicles=[vehicle(1, 2), vehicle(2, 8)],
+        trips=[*(trip(day, f"2026-02-0{day}") for day in range(1, 6)), trip(6, vehicle_id=2), trip(7, vehicle_id=3)],
+        ratings=[rating(1, 2, 5), rating(2, 3, 5, driver_id=9), rating(3, 4, 5, driver_id=2), rating(4, 5, 0)],
+    )
+    warehouse, credited = stopped(tables, ownership.credit_trips)
+    assert values(credited.orderBy("trip_id"), "driver_id", "basis", "spell") == [
+        *[(1, "later", 1), (1, "rated", 1), (1, "earlier", 1), (2, "rated", 2), (1, "rated", 3)],
+        *[(8, "owner", 1), (None, "unknown", 1)],
+    ]
+    spells = warehouse[ownership.OWNERSHIP_HISTORY].where("vehicle_id = 1").orderBy("spell")
+    assert values(spells, "driver_id", F.day("from_ts"), F.day("until_ts")) == [(1, 1, 4), (2, 4, 5), (1, 5, None)]
 
 
 def orphans(tables):
@@ -181,7 +302,7 @@ def test_deleting_removes_just_the_reported_rows_and_orphans_nothing(spark, odd_
     gone = values(outcomes.where("outcome IN ('deleted', 'cascaded')"), "table_name", "row_id")
     for name, table in TABLES.items():
         kept = ~F.col(table.key).isin([key for of, key in gone if of == name])
-        assert_same_rows(warehouse[name], tables[name].where(kept))
+        assert_same_rows(warehouse[name].select(table.columns), tables[name].where(kept))
     assert orphans(warehouse) <= orphans(tables) and "fare_audit" not in table_names(warehouse)
 
 
@@ -206,7 +327,17 @@ def test_a_load_keeps_orphans_and_sets_early_ends_aside(given, stopped, tmp_path
     warehouse, _ = stopped(None, load.load_database, str(tmp_path))
     report = by_key(load.load_report(warehouse), "table_name", "loaded_rows", "rejected_rows", "orphan_rows")
     assert (report["trips"], report["ratings"], report["fare_audit"]) == ((1, 1, 1), (1, 0, 1), (0, 0, 0))
-    assert_same_rows(warehouse["trips"].union(warehouse[load.REJECTED_TRIPS]), tables["trips"])
+    assert_same_rows(warehouse["trips"].drop(START_MONTH).union(warehouse[load.REJECTED_TRIPS]), tables["trips"])
+
+
+def test_a_load_leaves_six_catalog_tables_and_can_be_run_again(spark, given, warehouse_over, tmp_path):
+    warehouse = warehouse_over()
+    for size, label in [(1, "monday"), (2, "tuesday")]:
+        load.dump_database(given(**PARENTS, trips=map(trip, range(size))), str(tmp_path / label))
+        for _retry in range(2):
+            load.load_database(warehouse.run(label), str(tmp_path / label), namespace="loaded")
+        assert spark.table("loaded.trips").where(F.col(START_MONTH) == "2026-02").count() == size
+    assert {table.name for table in spark.catalog.listTables("loaded") if not table.isTemporary} == set(TABLES)
 
 
 def test_a_stopped_rebuild_ends_like_an_unbroken_one_and_then_has_nothing_left_to_do(spark, odd_folder, tmp_path):
@@ -229,15 +360,19 @@ def test_feeds_build_on_each_other_and_are_applied_once(given, warehouse_over):
         key_requests=[request(1, "delete", trip_id=1), request(2, "rekey", trip_id=3, new_trip_id=1)],
     )
     warehouse = warehouse_over(tables)
-    assert by_key(feeds.apply_feeds(warehouse.run("night"), tables), "step", "outcome", "rows") == {
-        "people": ("accepted", 2),
-        "vehicles": ("accepted", 1),
-        "changes": ("applied", 1),
-        "trips": ("accepted", 1),
-        "ratings": ("accepted", 1),
-        "deletions": ("deleted", 1),
-        "renumberings": ("applied", 1),
-    }
-    assert feeds.apply_feeds(warehouse.run("next-night"), tables).isEmpty()
+    report = feeds.apply_feeds(warehouse.run("night"), tables)
+    assert sorted(values(report.where("step != 'final'"), "step", "table_name", "outcome", "row_count")) == [
+        ("apply_trip_updates", "trip_changes", "applied", 1),
+        ("delete_rows", "trips", "deleted", 1),
+        ("ingest_people", "person_intake", "accepted", 2),
+        ("ingest_ratings", "rating_intake", "accepted", 1),
+        ("ingest_trips", "trip_intake", "accepted", 1),
+        ("ingest_vehicles", "vehicle_intake", "accepted", 1),
+        ("remap_keys", "ratings", "changed", 1),
+        ("remap_keys", "trips", "changed", 1),
+    ]
+    assert_same_rows(feeds.apply_feeds(warehouse.run("night"), tables), report)
+    assert_same_rows(feeds.apply_feeds(warehouse.run("next-night"), tables), report.where("step = 'final'"))
+    assert_same_rows(warehouse[DAILY_REVENUE], daily_totals(warehouse["trips"]))
     assert by_key(warehouse["trips"], "trip_id", "vehicle_id") == {1: 2, 2: 1}
     assert values(warehouse["ratings"]) == [(1, 1, 2, 2, 5, None, NOON)]

@@ -165,16 +165,17 @@ def test_only_a_change_between_two_values_is_audited(given):
 @pytest.mark.parametrize(
     "highest, sequence, expected",
     [
-        (40, [-2, 0, 5], [41, 43, 48]),
+        (40, [-2, 0, 5], [41, 42, 43]),
+        (0, [1, 200], [1, 2]),
         (None, [7, 8], [1, 2]),
         (40, [-(2**63), 0, 2**63 - 1], [41, 42, 43]),
         (2**63 - 4, [1, 2, 9], [2**63 - 3, 2**63 - 2, 2**63 - 1]),
     ],
 )
-def test_new_ids_keep_small_gaps_and_close_those_that_waste_ids(spark, highest, sequence, expected):
+def test_new_ids_follow_the_highest_without_gaps_however_sparse_the_sequence(spark, highest, sequence, expected):
     stored = spark.range(1).select(F.lit(highest).cast("long").alias("key"))
     rows = spark.createDataFrame([(number,) for number in sequence], "number long")
-    assert by_key(ids.rising_ids(rows, stored, "key", "number"), "number", "key") == dict(zip(sequence, expected))
+    assert by_key(ids.assign_ids(rows, stored, "key", ["number"]), "number", "key") == dict(zip(sequence, expected))
 
 
 @pytest.mark.parametrize("tasks", [1, 7])

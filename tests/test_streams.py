@@ -1,18 +1,21 @@
 """The streaming jobs with rows that come late and twice, and with stops between and inside their batches."""
 
 import os
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hailyard.functions.clock import SECONDS_PER_DAY
-from hailyard.jobs.updates import REFUSED_CHANGES
+from hailyard.jobs.updates import REFUSED_CHANGES, apply_trip_updates
+from hailyard.queries import upkeep
+from hailyard.sources import warehouse as warehouses
 from hailyard.sources.warehouse import Warehouse
-from hailyard.streaming import batches, changes, ratings, trips
+from hailyard.streaming import changes, ratings, trips
 from hailyard.streaming.batches import drain, read_stream
 from hailyard.streaming.index import STREAMS
-from tests.compare import assert_as_stated, by_key, values
+from tests.compare import assert_as_stated, assert_same_table, by_key, connect, values
 from tests.stops import Stopped, stop_after, with_stops
 from tests.tables import arrow_table, change, customer, sent_score, sent_trip, trip, vehicle
 
@@ -69,7 +72,29 @@ def test_a_change_delivered_again_much_later_is_logged_once(warehouse_over, deli
     first, second = (change(key, trip(1, final_fare=11 + key), old=trip(1)) for key in (1, 500))
     for delivery in ([first], [second], [first]):
         deliver(changes.audit_fare_stream, warehouse, "trip_changes", delivery)
-    assert by_key(warehouse[changes.FARE_CHANGES], "change_id", "new_final_fare") == {1: "12.00", 500: "511.00"}
+    assert by_key(warehouse["fare_audit"], "change_id", "new_final_fare") == {1: "12.00", 500: "511.00"}
+
+
+def test_both_streams_and_the_batch_job_log_a_change_once_in_the_one_audit_trail(given, warehouse_over, deliver):
+    first, second = (change(key, trip(1, final_fare=10 + key), old=trip(1, final_fare=9 + key)) for key in (1, 2))
+    tables = given(trips=[trip(1)], fare_audit=[{"audit_id": 70, "trip_id": 9}], trip_changes=[first, second])
+    warehouse = warehouse_over(tables)
+    deliver(changes.upsert_trip_stream, warehouse, "trip_changes", [second])
+    deliver(changes.audit_fare_stream, warehouse, "trip_changes", [first])
+    apply_trip_updates(warehouse.run("night"), tables["trip_changes"])
+    logged = by_key(warehouse["fare_audit"], "audit_id", "change_id", "old_final_fare", "new_final_fare")
+    assert logged == {70: (None, None, None), 71: (2, "11.00", "12.00"), 72: (1, "10.00", "11.00")}
+    assert values(warehouse["trips"], "final_fare") == [("12.00",)]
+
+
+def test_one_audit_trail_is_complete_after_a_stream_a_batch_and_an_adjustment(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    trail = upkeep.keep_audit_trail(spark, folder).toArrow()
+    expected = connect(folder).sql(upkeep.UNNUMBERED_AUDIT_TRAIL_SQL).to_arrow_table()
+    assert_same_table(trail.drop_columns("audit_id"), expected)
+    in_order = trail.sort_by("audit_id").to_pandas()
+    assert in_order.audit_id.is_unique
+    assert [source for source, _ in groupby(in_order.source)] == ["stored", "change", "adjustment"]
 
 
 def test_a_file_that_was_held_up_for_a_month_still_counts(warehouse_over, deliver, tmp_path):
@@ -136,7 +161,7 @@ def test_a_backfill_takes_several_batches_and_resumes_after_stops(given, warehou
 
 
 def test_a_long_running_summary_is_folded_without_counting_a_batch_twice(given, warehouse_over, monkeypatch):
-    monkeypatch.setattr(batches, "SUMMARY_WRITES", 2)
+    monkeypatch.setattr(warehouses, "FOLD_AFTER", 2)
     tables = given(
         vehicles=[vehicle(1, 8)],
         trips=[trip(key) for key in range(4)],
@@ -145,4 +170,4 @@ def test_a_long_running_summary_is_folded_without_counting_a_batch_twice(given,
     warehouse = warehouse_over(tables)
     result = with_stops(lambda: STREAMS["driver_rating_stream"].backfill(tables.path, warehouse, batches=4))
     assert values(result) == [(8, 4, 4, 2.5)]
-    assert len(warehouse.current_writes(ratings.RATING_TOTALS)) == 2
+    assert [write.folds for write in warehouse.writes(ratings.RATING_TOTALS)] == [0, 1, 0, 0]

@@ -1,9 +1,14 @@
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from hailyard.sources.warehouse import REMOVED, REPLACE, ConcurrentWrite, Warehouse
-from tests.compare import by_key
+from hailyard.sources import warehouse as warehouses
+from hailyard.sources.files import Folder
+from hailyard.sources.warehouse import APPEND, REMOVED, REPLACE, ConcurrentWrite, Warehouse
+from tests.compare import by_key, values
 from tests.stops import with_stops
 from tests.tables import trip
 
@@ -45,7 +50,7 @@ def test_files_of_a_stopped_write_are_never_read(warehouse, rows):
         warehouse.run("second").append("totals", rows(b=2))
 
     with_stops(job)
-    assert len(list(Path(warehouse.folder.path, "totals").iterdir())) == 3
+    assert len(list(Path(warehouse.folder.path, "totals").glob("*/*/_SUCCESS"))) == 3
     assert contents(warehouse["totals"]) == {"a": 1, "b": 2}
 
 
@@ -64,12 +69,40 @@ def test_a_retry_gets_its_earlier_decisions_back(warehouse, rows):
     assert contents(warehouse.run("first").journal("log", lambda: rows(a=1, b=2))) == {"a": 1}
 
 
-def test_upserts_are_folded_before_they_pile_up(warehouse, rows):
+def test_upserts_and_removals_are_folded_before_they_pile_up(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(warehouses, "FOLD_AFTER", 2)
     for number in range(6):
+        changes = rows(a=number, gone=number, **{f"k{number}": 0}).where("name != 'gone' OR amount < 2")
         for _retry in range(2):
-            warehouse.run(f"batch-{number}").upsert("totals", rows(a=number, **{f"k{number}": 0}), compact_after=3)
-        assert len(warehouse.current_writes("totals")) <= 3
+            warehouse.run(f"batch-{number}").upsert("totals", changes.selectExpr("*", f"amount = 1 AS {REMOVED}"))
+        assert len(warehouse.writes("totals")) <= 4
     assert contents(warehouse["totals"]) == {"a": 5, **{f"k{number}": 0 for number in range(6)}}
+    assert contents(warehouse.run("batch-1")["totals"]) == {"a": 0, "gone": 0, "k0": 0}
+
+
+def test_a_batch_after_hundreds_lists_and_reads_little_even_with_a_very_late_row(spark, warehouse, no_broadcast):
+    def write_batch(path):
+        Path(path).mkdir(parents=True)
+        pq.write_table(pa.table({"id": range(10 * number, 10 * number + 10)}), f"{path}/part.parquet")
+
+    for number in range(300):
+        warehouse.commit("log", APPEND if number else REPLACE, f"batch-{number}", write_batch)
+        if number % warehouses.FOLD_AFTER == 0:
+            warehouse.fold("log")
+
+    # Corrupted on purpose: the rows of the files between the late id and the new ones, but not their statistics.
+    files = [file for write in warehouse.writes("log") for file in Path(write.path).glob("*.parquet")]
+    between = [file for file in files if 15 < pq.read_table(file)["id"][0].as_py() < 2990]
+    for file in between:
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(b"PAR1" + b"\xff" * 30 + file.read_bytes()[34:])
+
+    listed, names, run = [], Folder.names, warehouse.run("batch-300")
+    with patch.object(Folder, "names", lambda *arguments: listed.append(names(*arguments)) or listed[-1]):
+        stored = run.append("log", run.unseen("log", spark.range(2995, 3002).union(spark.range(15, 16)), "id"))
+    assert sorted(values(stored)) == [(3000,), (3001,)]
+    assert 10 < len(between) < len(files) < 20
+    assert max(map(len, listed)) <= 32 and len(listed) < 40
 
 
 def test_the_source_is_copied_in_on_the_first_change_and_left_as_it_was(spark, given, warehouse_over):
