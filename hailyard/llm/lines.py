@@ -12,10 +12,9 @@ from hailyard.llm.union_find import with_first_of_group
 from hailyard.plans.ordered import one_copy
 from hailyard.plans.scratch import materialize
 
-BLANKS = " \t\r"
-
-# Lines are cut as UTF-32, where a character is found without walking past all those before it.
-CHARACTER_BYTES = 4
+# Lines are cut as UTF-16, where a character is found without walking past those before it. An emoji counts as two.
+ENCODING = "UTF-16BE"
+CHARACTER_BYTES = 2
 
 # Taking several shingles in a row of the plan spares most of the aggregation's lookups.
 SHINGLES_PER_ROW = 16
@@ -47,7 +46,7 @@ class LineHasher:
             starts = F.sequence(F.lit(1), self._last_start(characters), F.lit(CHARACTER_BYTES))
             return F.transform(starts, lambda start: F.xxhash64(self._shingle(characters, start)))
 
-        return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
+        return F.transform(F.array(F.encode(line, ENCODING)), hashes)[0]
 
     def signed(self, lines: DataFrame) -> DataFrame:
         """From rows `item, line`, one row `item, copies, buckets` per distinct line.
@@ -69,7 +68,7 @@ class LineHasher:
             for band in range(self.bands)
         ]
         return (
-            lines.select("item", F.encode("line", "UTF-32").alias("characters"))
+            lines.select("item", F.encode("line", ENCODING).alias("characters"))
             .withColumn("last", self._last_start(characters))
             .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES * SHINGLES_PER_ROW))))
             .withColumns(hashes)
@@ -84,8 +83,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, hasher: LineHasher =
     lines = (
         documents.select("doc_id", row_key().alias("row_key"), "text")
         .select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(BLANKS)))
-        .where(F.col("line") != "")
+        .where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
         .withColumn("item", F.xxhash64("line"))
     )
     signed = materialize(hasher.signed(lines))
@@ -110,9 +108,9 @@ def repeated_lines(documents: DataFrame, percent: int = 80, hasher: LineHasher =
 def drop_repeated_lines(documents: DataFrame, percent: int = 80, hasher: LineHasher = LineHasher()) -> DataFrame:
     """Every row of `documents`, with only the first line of each group of similar lines left in the corpus.
 
-    Lines are compared without their outer spaces, tabs and carriage returns. Those whose sets of character shingles
-    have a Jaccard similarity of `percent` or more are linked, and of all that links connect, the earliest line of the
-    least `doc_id` stays; a null id counts as the greatest. A document that loses every line has an empty text.
+    Lines whose sets of character shingles have a Jaccard similarity of `percent` or more are linked, and of all that
+    links connect, the earliest line of the least `doc_id` stays; a null id counts as the greatest. A document that
+    loses every line has an empty text.
 
     Blank lines stay, null and empty texts are unchanged, and lines of any length are read whole. Rows with the same id
     and text are one document and get the same result. `n_chars` is updated, and other columns pass through unchanged.

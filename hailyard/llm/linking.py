@@ -1,41 +1,37 @@
 """From hash buckets to groups of similar sets, without listing the pairs of a bucket. DataFrame functions only.
 
-A bucket's members are compared with one of them, the hub, which takes n - 1 comparisons and settles nearly every
-bucket. Two members can be like each other and unlike the hub, though. So the hub leaves, and a bucket whose other
-members still lie in several groups gets new hubs, which meet only members of groups other than their own. The
-groups come out exactly as if every pair in every bucket had been compared.
+A bucket's members are compared with one of them, the hub, which takes n - 1 comparisons and settles most buckets. Two
+members can be like each other and unlike the hub, though. So the hub leaves, and a bucket whose other members still
+lie in several groups gets new hubs. These meet only the members of other groups that exact bounds can't rule out. The
+groups come out as if every pair in every bucket had been compared.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailyard.llm.union_find import find_roots
 from hailyard.plans.hot_keys import HotKeys, with_group_size
-from hailyard.plans.lookup import lookup
+from hailyard.plans.lookup import lookup, probably_among
 from hailyard.plans.scratch import materialize
-from hailyard.sources.tables import no_rows
 
-HUB_GROWTH = 16
-MAX_HUBS = 512
-FILTER_WORDS = 2**20
+HUB_GROWTH = 64
+MAX_HUBS = 4096
+PARITY_WORDS = 32
 
 Shingles = Callable[[Column], Column]
 
 
 def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose hash key is in the single column of `keys`, for rows too wide to shuffle needlessly.
+    """The rows whose key is in the single column of `keys`, for rows too wide to shuffle needlessly.
 
-    A bitmap of the keys, at most FILTER_WORDS numbers, is broadcast and stops most other rows at the scan. Neither
-    side of the exact join after it is aggregated, so Spark can split the partition of a hot key.
+    Neither side of the exact join is aggregated, so Spark can split the partition of a hot key.
     """
-    (key,) = keys.columns
-    word = F.pmod(F.shiftright(key, 6), FILTER_WORDS).alias("_word")
-    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
-    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(keys, key, "left_semi")
+    return probably_among(rows, keys).join(keys, keys.columns, "left_semi")
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
@@ -54,75 +50,38 @@ def similar_groups(buckets: DataFrame, contents: DataFrame, shingles: Shingles,
     """`item, root` for the groups that links between members of a bucket form. Roots and lone items have no row.
 
     `buckets` comes from `shared_buckets`, and `contents` has `item, content` for each of its items. Two items are
-    linked if the sets `shingles(content)` have a Jaccard similarity of `percent` or more.
+    linked if the sets of 64-bit hashes `shingles(content)` have a Jaccard similarity of `percent` or more.
     """
-    roots = no_rows(buckets.sparkSession, "item bigint, root bigint")
-    unknown = F.lit(None).cast("bigint")
-    members = buckets.withColumns({"root": F.col("item"), "outsider": F.lit(True), "size": unknown, "shared": unknown})
-    hubs = 1
-    while True:
-        stars = materialize(_stars(members, hubs, percent))
-        links = materialize(_confirmed_links(stars, contents, shingles, percent))
-        if not links.isEmpty():
-            roots = find_roots(roots.union(links))
-        members = materialize(_unsettled(stars.where(~F.col("is_hub")).select(*buckets.columns), roots))
-        most_outsiders = members.agg(F.max("outsiders")).first()[0]
-        if most_outsiders is None:
+    sets = _Sets(contents, shingles, percent)
+    hubs = buckets.groupBy("bucket").agg(F.max(F.struct("pull", "item"))["item"].alias("hub"))
+    stars = lookup(buckets.drop("pull"), hubs, "bucket", "inner", spread_by="item")
+    spokes = materialize(stars.where(F.col("item") != F.col("hub")))
+    roots = find_roots(sets.confirmed(spokes.select("item", "hub")))
+
+    members, most_outsiders = _unsettled(spokes, roots)
+    if not most_outsiders:
+        return roots
+    sets = sets.only(members)
+    for turn in count(1):
+        if most_outsiders > MAX_HUBS:
+            members, most_outsiders = _unsettled(sets.without_loners(members), roots)
+        hubs_per_bucket = min(HUB_GROWTH**turn, MAX_HUBS)
+        draw = F.shiftrightunsigned(F.xxhash64("item", F.lit(turn)), 32) / 2**32
+        members = members.withColumn("is_hub", F.col("is_outsider") & (draw * F.col("outsiders") < hubs_per_bucket))
+        edges = materialize(sets.possible_edges(members))
+        if not edges.isEmpty() and not (links := sets.confirmed(edges)).isEmpty():
+            roots = find_roots(roots.union(links.select("root", "hub_root")))
+        if most_outsiders <= hubs_per_bucket:
             return roots
-        hubs = min(hubs * HUB_GROWTH, MAX_HUBS)
-        if most_outsiders > hubs:
-            members = materialize(_with_overlap_bounds(members, F.col("outsiders") > hubs, contents, shingles, percent))
-        else:
-            members = members.withColumns({"size": unknown, "shared": unknown})
-
-
-def _stars(members: DataFrame, hubs_per_bucket: int, percent: int) -> DataFrame:
-    """Choose each bucket's hubs among its outsiders, and give every member the `hubs` that it has to meet."""
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("pull"), "item"))
-    hubs = (
-        members.where("outsider")
-        .withColumn("place", place)
-        .where(F.col("place") <= hubs_per_bucket)
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("item", "root", "size", "shared")).alias("hubs"))
-    )
-
-    def must_meet(hub: Column) -> Column:
-        overlap = F.least(hub["shared"], F.col("shared"))
-        can_match = F.coalesce(_is_similar(overlap, hub["size"] + F.col("size") - overlap, percent), F.lit(True))
-        once_between_hubs = ~F.col("is_hub") | (hub["item"] < F.col("item"))
-        return (hub["root"] != F.col("root")) & once_between_hubs & can_match
-
-    return (
-        lookup(members, hubs, "bucket", "inner", spread_by="item")
-        .withColumn("is_hub", F.array_contains("hubs.item", F.col("item")))
-        .select("bucket", "item", "pull", "root", "is_hub", F.filter("hubs", must_meet).alias("hubs"))
-    )
-
-
-def _is_similar(intersection: Column, union: Column, percent: int) -> Column:
-    return 100 * intersection.cast("bigint") >= percent * union.cast("bigint")
-
+        members, most_outsiders = _unsettled(members.where(~F.col("is_hub")), roots)
 
-def _confirmed_links(stars: DataFrame, contents: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
-    """Compare the full sets at both ends of each edge, and give the roots that the similar ones connect."""
-    spokes = stars.select("item", "root", F.explode("hubs").alias("hub"))
-    edges = spokes.select("item", "root", F.col("hub.item").alias("hub"), F.col("hub.root").alias("hub_root"))
-    pairs = edges.distinct().join(contents, "item")
-    pairs = lookup(pairs, contents.toDF("hub", "hub_content"), "hub", "inner", spread_by="item", keys_of=edges)
 
-    def is_link(sets: Column) -> Column:
-        own, other = sets["own"], sets["other"]
-        return _is_similar(F.size(F.array_intersect(own, other)), F.size(F.array_union(own, other)), percent)
+def _unsettled(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
+    """The members of the buckets that span several groups, and the most `outsiders` that any of these has.
 
-    # As the argument of `exists`, the sets are built once. A plain filter would build them again for each use.
-    sets = F.struct(shingles(F.col("content")).alias("own"), shingles(F.col("hub_content")).alias("other"))
-    return pairs.where(F.exists(F.array(sets), is_link)).select("root", "hub_root")
-
-
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span several groups. Those outside a bucket's largest group are its outsiders."""
-    rooted = members.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
+    Outsiders are those not in a bucket's largest group. Once each has been a hub, the bucket is settled.
+    """
+    rooted = members.select("bucket", "item").join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
     divided = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -130,28 +89,87 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "root")).alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders"))
         .where(F.col("outsiders") > 0)
     )
-    unsettled = lookup(rooted, divided, "bucket", "inner", spread_by="item", keys_of=members)
-    return unsettled.withColumn("outsider", F.col("root") != F.col("largest.root")).drop("largest")
-
-
-def _with_overlap_bounds(
-    members: DataFrame, is_crowded: Column, contents: DataFrame, shingles: Shingles, percent: int
-) -> DataFrame:
-    """Thin out crowded buckets, such as those of many different texts that quote one passage.
-
-    Of an item's `size` shingles, `shared` also occur in another group of these buckets, and no new link can have a
-    larger intersection. An item for which that is too little leaves them without a single comparison.
-    """
-    items = members.where(is_crowded).select("item", "root").distinct()
-    held = materialize(
-        items.join(contents, "item").select("item", "root", F.array_distinct(shingles(F.col("content"))).alias("set"))
-    ).select("item", "root", F.explode("set").alias("shingle"))
-    spread = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_shared"))
-    bounds = (
-        lookup(held.drop("root"), spread, "shingle", "inner", spread_by="item")
-        .groupBy("item")
-        .agg(F.count("*").alias("size"), F.count_if("is_shared").alias("shared"))
-    )
-    bounded = members.join(bounds, "item", "left")
-    bounded = bounded.withColumn("shared", F.when(is_crowded, F.col("shared")).otherwise(F.col("size")))
-    return bounded.where(~is_crowded | _is_similar(F.col("shared"), F.col("size"), percent))
+    found = lookup(rooted, divided, "bucket", "inner", spread_by="item", keys_of=members)
+    found = materialize(found.withColumn("is_outsider", F.col("root") != F.col("largest.root")).drop("largest"))
+    return found, found.agg(F.max("outsiders")).first()[0] or 0
+
+
+@dataclass(frozen=True)
+class _Sets:
+    """The sets of the items: whether two are similar, and cheaper proofs that they aren't."""
+
+    contents: DataFrame
+    shingles: Shingles
+    percent: int
+
+    def _is_similar(self, intersection: Column, union: Column) -> Column:
+        return 100 * intersection.cast("bigint") >= self.percent * union.cast("bigint")
+
+    def _each_shingle(self) -> Column:
+        return F.explode(F.array_distinct(self.shingles(F.col("content")))).alias("shingle")
+
+    def only(self, members: DataFrame) -> "_Sets":
+        return replace(self, contents=materialize(self.contents.join(members, "item", "left_semi")))
+
+    def confirmed(self, edges: DataFrame) -> DataFrame:
+        """The distinct edges whose `item` and `hub` have similar sets, compared in full."""
+        pairs = edges.distinct().join(self.contents, "item")
+        pairs = lookup(pairs, self.contents.toDF("hub", "hub_content"), "hub", "inner", spread_by="item", keys_of=edges)
+        sets = {"own": self.shingles(F.col("content")), "other": self.shingles(F.col("hub_content"))}
+        pairs = pairs.withColumns(sets).withColumn("shared", F.size(F.array_intersect("own", "other")))
+
+        # Counting repeats overstates the union, so a pair that passes even so needs no exact one.
+        shared = F.col("shared")
+        is_link = self._is_similar(shared, F.size("own") + F.size("other") - shared)
+        is_link |= self._is_similar(shared, F.size(F.array_union("own", "other")))
+
+        # The verdict is stored first, since as a filter it would build the sets again for each of their uses.
+        return materialize(pairs.select(*edges.columns, is_link.alias("is_link"))).where("is_link").drop("is_link")
+
+    @cached_property
+    def _parities(self) -> DataFrame:
+        """`item, size, parities`: a bitmap in which each shingle of the set has flipped one bit."""
+        word = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS).cast("int").alias("word")
+        words = F.sequence(F.lit(0), F.lit(PARITY_WORDS - 1))
+        return materialize(
+            self.contents.select("item", self._each_shingle())
+            .groupBy("item", word)
+            .agg(F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63)))").alias("bits"))
+            .groupBy("item")
+            .agg(F.sum("size").alias("size"), F.expr("map_from_entries(collect_list((word, bits)))").alias("bits"))
+            .select("item", "size", F.transform(words, lambda at: F.zeroifnull(F.col("bits")[at])).alias("parities"))
+        )
+
+    def possible_edges(self, members: DataFrame) -> DataFrame:
+        """`item, root, hub, hub_root` for the hubs of a bucket and those members of other groups that may be like them.
+
+        Two sets differ in at least as many shingles as their bitmaps differ in bits (Sandes, Teodoro and Melo 2017).
+        """
+        members = members.join(self._parities, "item").select("bucket", "item", "root", "is_hub", "size", "parities")
+        members = materialize(members)
+        hubs = members.where("is_hub").drop("is_hub").toDF("bucket", "hub", "hub_root", "hub_size", "hub_parities")
+        sizes = F.col("size") + F.col("hub_size")
+        distance = F.expr(" + ".join(f"bit_count(parities[{at}] ^ hub_parities[{at}])" for at in range(PARITY_WORDS)))
+        return (
+            lookup(members, hubs, "bucket", "inner", spread_by="item")
+            .where((F.col("root") != F.col("hub_root")) & (~F.col("is_hub") | (F.col("hub") < F.col("item"))))
+            .where((100 + self.percent) * distance <= (100 - self.percent) * sizes)
+            .select("item", "root", "hub", "hub_root")
+        )
+
+    def without_loners(self, members: DataFrame) -> DataFrame:
+        """Thin out buckets with too many outsiders, such as those of many different texts that quote one passage.
+
+        A new link's intersection consists of shingles that occur in several groups of these buckets. An item with too
+        few of those leaves them without a single comparison.
+        """
+        is_crowded = F.col("outsiders") > MAX_HUBS
+        crowd = materialize(members.where(is_crowded).select("item", "root").distinct().join(self.contents, "item"))
+        held = materialize(crowd.select("item", "root", self._each_shingle()))
+        spread = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_shared"))
+        sociable = (
+            lookup(held.drop("root"), spread, "shingle", "inner", spread_by="item")
+            .groupBy("item")
+            .agg(self._is_similar(F.count_if("is_shared"), F.count("*")).alias("may_link"))
+        )
+        return materialize(members.join(sociable, "item", "left").where(~is_crowded | F.col("may_link")))
