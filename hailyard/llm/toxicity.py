@@ -29,7 +29,7 @@ MEMO_BYTES = 100_000_000
 # Lengths are counted as this many words more, so that one doubtful word doesn't condemn a short text.
 EXTRA_WORDS = 100
 
-# Examples are counted in slots 2 * fold + label. Each fold is scored by the other folds' counts for calibration.
+# For calibration, each fold is scored by a model of the other folds. An example's slot is FOLDS * label + fold.
 FOLDS = 4
 SLOTS = 2 * FOLDS
 
@@ -86,9 +86,7 @@ def train_toxicity_model(
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), FOLDS))
 
     ngrams, counts = _ngram_counts(examples, max_ngrams, min_count)
-    everything = counts.sum(axis=1, keepdims=True)
-    models = np.concatenate([everything - counts, everything], axis=1)
-    ratios = log_ratios(ngrams, models[..., 1], models[..., 0], min_count)
+    ratios = log_ratios(ngrams, counts[..., 1], counts[..., 0], min_count)
 
     unbiased = _evidence(documents, ngrams, ratios[:, :FOLDS], F.col("fold"))
     scored = examples.select(F.xxhash64("text"), "toxic", F.round(F.sqrt(unbiased), 3).alias("strength")).distinct()
@@ -143,38 +141,43 @@ def _contexts_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _ngram_counts(examples: DataFrame, most: int, min_count: int) -> tuple[list[str], np.ndarray]:
-    """The most frequent n-grams, and their counts by fold and label.
+    """The most frequent n-grams, and their counts by model and label. Each model but the last leaves out one fold.
 
     A word counts once for each different word that it follows, as in the lower orders of Kneser-Ney. A text that was
     copied a thousand times, with or without small changes, then weighs little more than any other.
     """
-    slots = [f"slot_{slot}" for slot in range(SLOTS)]
+    counts = {
+        f"count_{model}_{label}": F.count_if((F.col("use") % 2 == label) & (F.col("folds") != 2**model))
+        for model in range(FOLDS + 1)
+        for label in (0, 1)
+    }
     words = (
-        examples.select("text", (2 * F.col("fold") + F.col("toxic")).alias("slot"))
+        examples.select("text", (FOLDS * F.col("toxic") + F.col("fold")).alias("slot"))
         .mapInArrow(_contexts_per_word, "word string, contexts array<int>")
         .repartition("word")
         .select("word", F.explode("contexts").alias("context"))
-        .distinct()
+        .groupBy("word", F.expr(f"context div {FOLDS}").alias("use"))
+        .agg(F.expr(f"bit_or(shiftleft(1, context % {FOLDS}))").alias("folds"))
         .groupBy("word")
-        .agg(*(F.count_if(F.col("context") % SLOTS == slot).alias(name) for slot, name in enumerate(slots)))
+        .agg(*(counted.alias(name) for name, counted in counts.items()))
     )
     # Cutting UTF-32 takes the same time anywhere in a word, however long that is.
     spelled = F.encode(F.concat(F.lit(" "), "word", F.lit(" ")), "UTF-32")
     length = F.least("end", F.lit(ORDER))
     ngram = F.decode(F.substring("spelled", 4 * (F.col("end") - length) + 1, 4 * length), "UTF-32")
-    total = sum(F.col(name) for name in slots)
+    total = sum(F.col(name) for name in counts)
     table = (
         words.withColumn("spelled", spelled)
         .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word") + 2)))
         .groupBy(ngram.alias("ngram"))
-        .agg(*(F.sum(name).alias(name) for name in slots))
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .where(total >= min_count)
         .orderBy(total.desc(), "ngram")
         .limit(most)
         .toArrow()
     )
-    counts = np.stack([table[name].to_numpy() for name in slots], axis=1)
-    return table["ngram"].to_pylist(), counts.reshape(-1, FOLDS, 2).astype(float)
+    found = np.stack([table[name].to_numpy() for name in counts], axis=1)
+    return table["ngram"].to_pylist(), found.reshape(-1, FOLDS + 1, 2).astype(float)
 
 
 def _logistic_curve(strengths: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
