@@ -113,24 +113,24 @@ def pack_documents(
     encoder = per_worker(documents.sparkSession, Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
     end = end_id.to_bytes(TOKEN.itemsize, "little")
 
-    def encoded(rows: Iterable[tuple]) -> Iterator[_Document]:
-        for (doc_id, text), copies in groupby(rows, itemgetter(1, 2)):
-            ids = encoder()(text or b"") + end
-            yield from (_Document(doc_id, copy, ids) for copy, _ in enumerate(copies))
+    def encoded(rows: list[tuple]) -> list[_Document]:
+        ids = encoder()([text for _, _, text in rows])
+        return [_Document(doc_id, copy, own + end) for (doc_id, copy, _), own in zip(rows, ids)]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for pool, members in groupby(rows, itemgetter(0)):
             first_id = pool * SEQUENCES_PER_POOL
-            for portion in _portions(encoded(members), pool_bytes):
+            for portion in map(encoded, _portions(members, 2 * pool_bytes)):
                 placements = packer.place([document.tokens for document in portion])
                 yield _pieces(portion, placements, first_id)
                 first_id += 1 + max(placement.sequence for placement in placements)
 
-    total = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + TOKEN.itemsize)).first()[0]
+    documents = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    total = documents.agg(F.sum(F.octet_length("text") + TOKEN.itemsize)).first()[0]
     pool = F.pmod(row_key(), max(1, round((total or 0) / pool_bytes)))
     return (
-        documents.select(pool.alias("pool"), F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+        documents.select(pool.alias("pool"), "doc_id", F.col("text").cast("binary"))
         .repartition("pool")
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(PIECES))
@@ -155,15 +155,16 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     )
 
 
-def _portions(documents: Iterable[_Document], most_tokens: int) -> Iterator[list[_Document]]:
-    """A pool is one portion, unless very many repeats of a row have blown it up."""
-    portion, tokens = [], 0
-    for document in documents:
-        if tokens >= most_tokens:
-            yield portion
-            portion, tokens = [], 0
-        portion.append(document)
-        tokens += document.tokens
+def _portions(rows: Iterable[tuple], most_bytes: int) -> Iterator[list[tuple]]:
+    """A pool's `doc_id, copy, text`, in one portion unless huge documents or very many repeats have blown it up."""
+    portion, size = [], 0
+    for (_, doc_id, text), copies in groupby(rows):
+        for copy, _ in enumerate(copies):
+            if size >= most_bytes:
+                yield portion
+                portion, size = [], 0
+            portion.append((doc_id, copy, text))
+            size += len(text) + TOKEN.itemsize
     yield portion
 
 

@@ -1,19 +1,22 @@
 """Token ids of texts, as little-endian unsigned 32-bit integers."""
 
 import os
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hailyard.llm.workers import WordMemo
 
 TOKEN = np.dtype("<u4")
 MEMO_BYTES = 200_000_000
+WORDS_AT_ONCE = 256
+SEPARATOR = "\N{SYMBOL FOR UNIT SEPARATOR}"
 
 # A tokenizer that gives this text the ids of its words, one after the other, makes no use of white space.
-SPACED_TEXT = " One two  three,\tfour .\n\n5 6 's\r\nseven\x0b\x0ceight "
+SPACED_TEXT = b" One two  three,\tfour .\n\n5 6 's\r\nseven\x0b\x0ceight "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,25 +31,42 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.separating = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        for tokenizer in (self.tokenizer, self.separating):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.separating.add_tokens([SEPARATOR])
         self.memo = WordMemo(self._encode_words, MEMO_BYTES)
-        self.ignores_spaces = self._by_word(SPACED_TEXT.encode()) == self._at_once(SPACED_TEXT.encode())
+        self.ignores_spaces = self._by_word([SPACED_TEXT]) == [self._at_once(SPACED_TEXT)]
 
-    def __call__(self, text: bytes) -> bytes:
-        return self._by_word(text) if self.ignores_spaces else self._at_once(text)
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        return self._by_word(texts) if self.ignores_spaces else list(map(self._at_once, texts))
 
     def _at_once(self, text: bytes) -> bytes:
-        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN).tobytes()
+        return _ids(self.tokenizer, text).tobytes()
 
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(self.memo(text.split()))
+    def _by_word(self, texts: list[bytes]) -> list[bytes]:
+        """Arrow splits the texts and joins their ids, so Python sees each distinct word only once."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        numbered = words.flatten().view(pa.large_binary()).dictionary_encode()
+        ids = pa.array(self.memo(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        starts = TOKEN.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(starts.tolist())]
+        """Many words go through the tokenizer as one text, unless one of them holds the separator itself."""
+        found = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            ids = _ids(self.separating, SEPARATOR.encode().join([b"", *some, b""]))
+            cuts = TOKEN.itemsize * np.flatnonzero(ids == self.separating.token_to_id(SEPARATOR))
+            if len(cuts) == len(some) + 1:
+                found += map(ids.tobytes().__getitem__, map(slice, (cuts + TOKEN.itemsize).tolist(), cuts[1:].tolist()))
+            else:
+                found += map(self._at_once, some)
+        return found
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN)
