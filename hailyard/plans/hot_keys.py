@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, and spreading those rows with a salt."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,36 +16,40 @@ MAX_SALTS = 1024
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys, null included, that hold more than one `salts`-th of the rows. Each is split that many ways.
+    """The keys, null included, that hold more than a fraction of a task's rows, and in how many `ways` each is split.
 
-    They are found in a sample and known by their hash. Both only decide what is split, never which rows match.
+    They are found in a sample and known by their hash. Both only decide what is split, never which rows match. A key is
+    split in proportion to its rows, so all keys together have at most twice MAX_SALTS salts.
     """
 
     columns: Sequence[str]
-    hashes: Sequence[int]
-    salts: int
+    ways: Mapping[int, int]
 
     @classmethod
     def among(cls, keys: DataFrame) -> "HotKeys":
         """The hot ones among these keys. None is hot if all of them together are small enough to broadcast."""
-        salts = min(SALTS_PER_TASK * shuffle_width(keys.sparkSession), MAX_SALTS)
         if fits_broadcast(keys):
-            return cls(keys.columns, [], salts)
+            return cls(keys.columns, {})
+        salts = min(SALTS_PER_TASK * shuffle_width(keys.sparkSession), MAX_SALTS)
         sample = keys.sample(SAMPLE, seed=0).select(F.xxhash64(*keys.columns).alias("hash"))
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(salts))
-        sampled = counts.pop(None, 0)
-        return cls(keys.columns, [key for key, count in counts.items() if count > max(sampled / salts, 1)], salts)
+        per_salt = max(counts.pop(None, 0) / salts, 1)
+        return cls(keys.columns, {key: math.ceil(rows / per_salt) for key, rows in counts.items() if rows > per_salt})
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
+        return F.xxhash64(*self.columns).isin(list(self.ways))
+
+    def _ways(self) -> Column:
+        table = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in self.ways.items())})").cast("map<long, int>")
+        return F.when(self.is_hot(), table[F.xxhash64(*self.columns)]).otherwise(1)
 
     def salt(self, spread_by: str) -> Column:
         """A row's salt. It is a hash, so a task that is run again sends every row where it went before."""
-        return F.when(self.is_hot(), F.pmod(F.hash(spread_by), self.salts)).otherwise(0)
+        return F.pmod(F.hash(spread_by), self._ways())
 
     def all_salts(self) -> Column:
         """An array of every salt that a row with this key can get."""
-        return F.when(self.is_hot(), F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.lit([0]))
+        return F.sequence(F.lit(0), self._ways() - 1)
 
 
 def with_group_size(rows: DataFrame, name: str, hot: HotKeys, spread_by: str) -> DataFrame:

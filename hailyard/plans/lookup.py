@@ -93,7 +93,7 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, spread_by: str) -> DataFrame:
-    if not hot.hashes:
+    if not hot.ways:
         return rows.join(table, list(hot.columns), how)
     repeated = table.withColumn("_salt", F.explode(hot.all_salts()))
     return rows.withColumn("_salt", hot.salt(spread_by)).join(repeated, [*hot.columns, "_salt"], how).drop("_salt")
