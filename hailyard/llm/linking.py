@@ -14,14 +14,15 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailyard.llm.union_find import find_roots
+from hailyard.llm.union_find import find_roots, unite
 from hailyard.plans.hot_keys import HotKeys, with_group_size
 from hailyard.plans.lookup import lookup, probably_among
 from hailyard.plans.scratch import materialize
 
 HUB_GROWTH = 64
 MAX_HUBS = 4096
-PARITY_WORDS = 32
+MEMBERS_PER_BLOCK = 256
+PARITY_WORDS = 16
 
 Shingles = Callable[[Column], Column]
 
@@ -69,8 +70,8 @@ def similar_groups(buckets: DataFrame, contents: DataFrame, shingles: Shingles,
         draw = F.shiftrightunsigned(F.xxhash64("item", F.lit(turn)), 32) / 2**32
         members = members.withColumn("is_hub", F.col("is_outsider") & (draw * F.col("outsiders") < hubs_per_bucket))
         edges = materialize(sets.possible_edges(members))
-        if not edges.isEmpty() and not (links := sets.confirmed(edges)).isEmpty():
-            roots = find_roots(roots.union(links.select("root", "hub_root")))
+        if not edges.isEmpty():
+            roots = unite(roots, sets.confirmed(edges).select("root", "hub_root"))
         if most_outsiders <= hubs_per_bucket:
             return roots
         members, most_outsiders = _unsettled(members.where(~F.col("is_hub")), roots)
@@ -86,7 +87,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
         rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root")).alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders"))
+        .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("members"))
+        .withColumn("outsiders", F.col("members") - F.col("largest.count"))
         .where(F.col("outsiders") > 0)
     )
     found = lookup(rooted, divided, "bucket", "inner", spread_by="item", keys_of=members)
@@ -116,12 +118,12 @@ class _Sets:
         pairs = edges.distinct().join(self.contents, "item")
         pairs = lookup(pairs, self.contents.toDF("hub", "hub_content"), "hub", "inner", spread_by="item", keys_of=edges)
         sets = {"own": self.shingles(F.col("content")), "other": self.shingles(F.col("hub_content"))}
-        pairs = pairs.withColumns(sets).withColumn("shared", F.size(F.array_intersect("own", "other")))
+        pairs = pairs.withColumns(sets).withColumn("union", F.size(F.array_union("own", "other")))
 
-        # Counting repeats overstates the union, so a pair that passes even so needs no exact one.
-        shared = F.col("shared")
-        is_link = self._is_similar(shared, F.size("own") + F.size("other") - shared)
-        is_link |= self._is_similar(shared, F.size(F.array_union("own", "other")))
+        # Counting repeats overstates the intersection, so a pair that fails even so needs no exact one.
+        union = F.col("union")
+        is_link = self._is_similar(F.size("own") + F.size("other") - union, union)
+        is_link &= self._is_similar(F.size(F.array_intersect("own", "other")), union)
 
         # The verdict is stored first, since as a filter it would build the sets again for each of their uses.
         return materialize(pairs.select(*edges.columns, is_link.alias("is_link"))).where("is_link").drop("is_link")
@@ -132,7 +134,8 @@ class _Sets:
         word = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS).cast("int").alias("word")
         words = F.sequence(F.lit(0), F.lit(PARITY_WORDS - 1))
         return materialize(
-            self.contents.select("item", self._each_shingle())
+            self.contents.repartition("item")
+            .select("item", self._each_shingle())
             .groupBy("item", word)
             .agg(F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63)))").alias("bits"))
             .groupBy("item")
@@ -145,13 +148,17 @@ class _Sets:
 
         Two sets differ in at least as many shingles as their bitmaps differ in bits (Sandes, Teodoro and Melo 2017).
         """
-        members = members.join(self._parities, "item").select("bucket", "item", "root", "is_hub", "size", "parities")
-        members = materialize(members)
-        hubs = members.where("is_hub").drop("is_hub").toDF("bucket", "hub", "hub_root", "hub_size", "hub_parities")
+        members = materialize(members.join(self._parities, "item"))
+        blocks = F.ceil(F.col("members") / MEMBERS_PER_BLOCK)
+        own = [F.col(name).alias(f"hub_{name}") for name in ("root", "size", "parities")]
+        hubs = members.where("is_hub").select(
+            "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("item").alias("hub"), *own
+        )
         sizes = F.col("size") + F.col("hub_size")
         distance = F.expr(" + ".join(f"bit_count(parities[{at}] ^ hub_parities[{at}])" for at in range(PARITY_WORDS)))
         return (
-            lookup(members, hubs, "bucket", "inner", spread_by="item")
+            members.withColumn("block", F.pmod("item", blocks))
+            .join(hubs, ["bucket", "block"])
             .where((F.col("root") != F.col("hub_root")) & (~F.col("is_hub") | (F.col("hub") < F.col("item"))))
             .where((100 + self.percent) * distance <= (100 - self.percent) * sizes)
             .select("item", "root", "hub", "hub_root")

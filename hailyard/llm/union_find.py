@@ -1,11 +1,15 @@
 """Union-find over a table of links, for graphs of any size."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.plans.lookup import lookup
 from hailyard.plans.scratch import materialize
 
+POINTERS_PER_FILE = 500_000
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """For links given as two id columns, `item, root`: the least id that each item can reach. Roots have no row.
@@ -17,11 +21,21 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     pointers = links.select(F.greatest(*links.columns).alias("item"), F.least(*links.columns).alias("parent"))
     pointers = pointers.where(F.col("item") != F.col("parent"))
-    while True:
-        forest = materialize(_unite_and_halve(pointers))
+    size = moved = pointers.count()
+    while moved:
+        forest = materialize(_unite_and_halve(pointers).coalesce(math.ceil(size / POINTERS_PER_FILE)))
+        size, moved = forest.agg(F.count("*"), F.count_if("moved")).first()
         pointers = forest.drop("moved")
-        if forest.where("moved").isEmpty():
-            return pointers.withColumnRenamed("parent", "root")
+    return pointers.withColumnRenamed("parent", "root")
+
+
+def unite(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of `find_roots` after further links between its roots. Only those links take part in the passes."""
+    merged = find_roots(links)
+    if merged.isEmpty():
+        return roots
+    moved = lookup(roots, merged.toDF("root", "new_root"), "root", spread_by="item")
+    return materialize(moved.select("item", F.coalesce("new_root", "root").alias("root")).union(merged))
 
 
 def _unite_and_halve(pointers: DataFrame) -> DataFrame:
