@@ -2,8 +2,8 @@
 
 The map is cut into regions of one degree, each into 32 by 32 cells of about 3 km. A region's free drivers are shared
 out over its cells in proportion to expected pickups. Those a cell has too many of go to the cells that lack some, by
-the flows between cells with the least total distance. One task plans one region, from at most 1,024 rows however many
-drivers there are. Nobody is sent out of their region.
+the flows with the least total distance from the quarter cells in which they wait. One task plans one region, from at
+most 4,096 rows however many drivers there are. Nobody is sent out of their region.
 """
 
 import sys
@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailyard.functions.clock import day_at, hour_at, hour_index, is_weekend
@@ -26,6 +26,7 @@ from hailyard.sources.tables import Tables
 
 CELLS_PER_DEGREE = 32
 KM_PER_DEGREE = 111.195
+QUARTER = [*CELL, "quarter"]
 
 # The code that tasks run travels with them, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,10 +45,16 @@ def driver_repositioning(tables: Tables, at: datetime, on_duty: timedelta = time
 
     free = materialize(_free_drivers(known, tables, now, on_duty))
     queued = scan(free, ["free_since", "driver_id"], per=CELL, place=row_number())
-    departures = _departures(free, _expected_pickups(known, next_hour))
+    cells = materialize(_excesses(free, _expected_pickups(known, next_hour)))
+    halves = [F.pmod(F.floor(F.col(axis) * 2 * CELLS_PER_DEGREE), 2) for axis in ("from_lat", "from_lon")]
+    leaving = materialize(
+        lookup(queued, cells, CELL, "inner", spread_by="driver_id", keys_of=free)
+        .where(F.col("place") <= F.col("excess"))
+        .select(*free.columns, (2 * halves[0] + halves[1]).alias("quarter"))
+    )
+    queued = scan(leaving, ["driver_id"], per=QUARTER, place=row_number())
     moves = (
-        lookup(queued, departures, CELL, "inner", spread_by="driver_id", keys_of=free)
-        .where(F.col("place") <= F.col("surplus"))
+        lookup(queued, _goals(leaving, cells), QUARTER, "inner", spread_by="driver_id", keys_of=leaving)
         .withColumn("goal", F.array_min(F.filter("goals", lambda goal: goal["last_place"] >= F.col("place"))))
         .select("driver_id", "from_lat", "from_lon", "goal.to_lat", "goal.to_lon", "goal.expected_pickups")
     )
@@ -93,41 +100,54 @@ def _expected_pickups(trips: DataFrame, hour: Column) -> DataFrame:
     )
 
 
-def _departures(free: DataFrame, demand: DataFrame) -> DataFrame:
-    """The cells with a `surplus` of drivers, and their `goals`: each takes the drivers up to its `last_place`."""
-    flow = "cell_lat int, cell_lon int, last_place bigint, to_lat double, to_lon double, expected_pickups double"
+def _region() -> list[Column]:
+    return [F.floor(F.col(axis) / CELLS_PER_DEGREE) for axis in CELL]
+
+
+def _excesses(free: DataFrame, demand: DataFrame) -> DataFrame:
+    """Each cell's `excess` of drivers over its share, negative if it lacks some and null in a region without demand."""
+    region = Window.partitionBy(_region())
+
+    def drivers_for(pickups: Column) -> Column:
+        share = F.try_divide(pickups, F.sum("pickups").over(region))
+        return F.round(share * F.sum("drivers").over(region)).cast("long")
+
+    # Rounding the running total, not each share, makes the places add up to the drivers.
+    pickups_so_far = F.sum("pickups").over(region.orderBy(CELL))
+    excess = F.col("drivers") - (drivers_for(pickups_so_far) - drivers_for(pickups_so_far - F.col("pickups")))
+    cells = free.groupBy(CELL).agg(F.count("*").alias("drivers")).join(demand, CELL, "full").fillna(0)
+    return cells.select(*CELL, "expected_pickups", excess.alias("excess"))
+
+
+def _goals(leaving: DataFrame, cells: DataFrame) -> DataFrame:
+    """The `goals` of each quarter cell's leaving drivers. A goal takes the drivers up to its `last_place`."""
+    means = (F.avg(axis).alias(axis) for axis in ("from_lat", "from_lon"))
+    origins = leaving.groupBy(QUARTER).agg(F.count("*").alias("excess"), *means)
+    goal = "last_place bigint, to_lat double, to_lon double, expected_pickups double"
     return (
-        free.groupBy(CELL)
-        .agg(F.count("*").alias("drivers"), F.avg("from_lat").alias("from_lat"), F.avg("from_lon").alias("from_lon"))
-        .join(demand, CELL, "full")
+        origins.unionByName(cells.where(F.col("excess") < 0), allowMissingColumns=True)
         .fillna(0)
-        .groupBy(*(F.floor(F.col(axis) / CELLS_PER_DEGREE).alias(f"region_{axis}") for axis in CELL))
-        .applyInPandas(_plan_region, flow)
-        .groupBy(CELL)
-        .agg(
-            F.max("last_place").alias("surplus"),
-            F.collect_list(F.struct("last_place", "to_lat", "to_lon", "expected_pickups")).alias("goals"),
-        )
+        .groupBy(_region())
+        .applyInPandas(_plan_region, f"cell_lat int, cell_lon int, quarter bigint, {goal}")
+        .groupBy(QUARTER)
+        .agg(F.collect_list(F.struct("last_place", "to_lat", "to_lon", "expected_pickups")).alias("goals"))
     )
 
 
-def _plan_region(cells: pd.DataFrame) -> pd.DataFrame:
-    """One row per flow. Rounding the running total, not each share, makes the places add up to the drivers."""
-    cells = cells.sort_values(CELL)
-    cells[["to_lat", "to_lon"]] = (cells[CELL] + 0.5) / CELLS_PER_DEGREE
-    shares = cells.pickups if cells.pickups.any() else cells.drivers
-    places = np.diff((shares.cumsum() / shares.sum() * cells.drivers.sum()).round().astype(int), prepend=0)
-    excess = cells.drivers.to_numpy() - places
-    origins, goals = cells[excess > 0], cells[excess < 0]
+def _plan_region(places: pd.DataFrame) -> pd.DataFrame:
+    """One row per flow from a quarter cell with leaving drivers to a cell that lacks some."""
+    places = places.sort_values(QUARTER)
+    places[["to_lat", "to_lon"]] = (places[CELL] + 0.5) / CELLS_PER_DEGREE
+    origins, goals = places[places.excess > 0], places[places.excess < 0]
 
     north = np.subtract.outer(origins.from_lat.to_numpy(), goals.to_lat.to_numpy())
     east = np.subtract.outer(origins.from_lon.to_numpy(), goals.to_lon.to_numpy())
-    metres = 1000 * KM_PER_DEGREE * np.hypot(north, east * np.cos(np.radians(cells.to_lat.mean())))
-    flows = cheapest_flows(metres.round(), excess[excess > 0], -excess[excess < 0])
+    metres = 1000 * KM_PER_DEGREE * np.hypot(north, east * np.cos(np.radians(places.to_lat.mean())))
+    flows = cheapest_flows(metres.round(), origins.excess.to_numpy(), -goals.excess.to_numpy())
 
     origin, goal = flows.nonzero()
     moves = goals.iloc[goal][["to_lat", "to_lon", "expected_pickups"]]
-    moves = moves.assign(**{axis: origins[axis].to_numpy()[origin] for axis in CELL})
+    moves = moves.assign(**{name: origins[name].to_numpy()[origin] for name in QUARTER})
     return moves.assign(last_place=flows.cumsum(axis=1)[origin, goal])
 
 
