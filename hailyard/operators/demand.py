@@ -138,7 +138,7 @@ def gap_free_series(counts: DataFrame) -> DataFrame:
     `prev_hour_trips` and `next_hour_trips` give the `trips` of the neighbouring hours, null beyond the ends.
     """
     index, hours_later, gap = F.col("hour_index"), F.col("hours_later"), F.col("gap")
-    counted = F.struct("hour_index", "trips")
+    counts, counted = counts.drop("prev_hour_trips"), F.struct("hour_index", "trips")
     neighbours = {"earlier": F.lag(counted).over(hours_in_order()), "later": F.lead(counted).over(hours_in_order())}
     counts_with_gaps = counts.withColumns(neighbours).withColumn("gap", or_zero(F.col("later.hour_index") - index - 1))
     just_before = F.col("earlier.trips") * (F.col("earlier.hour_index") == index - 1).cast("int")
