@@ -41,15 +41,15 @@ class HotKeys:
 
     def _ways(self) -> Column:
         table = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in self.ways.items())})").cast("map<long, int>")
-        return F.when(self.is_hot(), table[F.xxhash64(*self.columns)]).otherwise(1)
+        return table[F.xxhash64(*self.columns)]
 
     def salt(self, spread_by: str) -> Column:
         """A row's salt. It is a hash, so a task that is run again sends every row where it went before."""
-        return F.pmod(F.hash(spread_by), self._ways())
+        return F.when(self.is_hot(), F.pmod(F.hash(spread_by), self._ways())).otherwise(0)
 
     def all_salts(self) -> Column:
         """An array of every salt that a row with this key can get."""
-        return F.sequence(F.lit(0), self._ways() - 1)
+        return F.when(self.is_hot(), F.sequence(F.lit(0), self._ways() - 1)).otherwise(F.lit([0]))
 
 
 def with_group_size(rows: DataFrame, name: str, hot: HotKeys, spread_by: str) -> DataFrame:

@@ -45,5 +45,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     with setting(spark, FREE_SHUFFLES_SETTING, "true"):
-        rows.write.parquet(path)
+        # Intermediate results are mostly ids and hashes, for which building a dictionary is wasted work.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
