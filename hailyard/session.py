@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -31,8 +32,11 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a `with` block."""
+    """Change a setting of the session for a `with` block. Of overlapping blocks, the one that changed it undoes it."""
     before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
