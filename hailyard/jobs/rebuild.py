@@ -53,10 +53,10 @@ def rebuild_all(spark: SparkSession, input_folder: str, output_folder: str, sett
     source, warehouse = TableFolder(spark, input_folder), Warehouse(spark, output_folder)
     warehouse.run("rebuild-load").publish({name: partial(source.__getitem__, name) for name in TABLES})
 
-    chosen = F.expr(settings.adjusted_trips)
-    adjust_fares(warehouse.run("rebuild-fares"), settings.fare_factor, chosen, settings.user, settings.now)
+    snapshot, chosen = warehouse.run("rebuild-results"), F.expr(settings.adjusted_trips)
+    if snapshot.written("daily_revenue") is None:
+        adjust_fares(warehouse.run("rebuild-fares"), settings.fare_factor, chosen, settings.user, settings.now)
 
-    snapshot = warehouse.run("rebuild-results")
     trips, period = snapshot["trips"], (settings.first_day, settings.last_day)
     snapshot.publish(
         {
