@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences: drop toxic texts, repeated lines and near duplicates, mix, pack.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder. All but the
-last return the columns of `documents`.
+last return the columns of `documents`. As a script it takes the corpus folder and a new folder for the result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from hailyard.llm.queries import END_OF_DOCUMENT, MIX, SOURCE_WEIGHTS, VOCABULAR
 from hailyard.llm.tables import read
 from hailyard.llm.tokens import tokenizer_file
 from hailyard.plans.scratch import materialize
+from hailyard.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.output)
