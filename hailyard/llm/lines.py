@@ -1,4 +1,7 @@
-"""Removing lines that repeat across a corpus, exactly or nearly. DataFrame functions only."""
+"""Removing lines that repeat across a corpus, exactly or nearly.
+
+With the default hasher this uses DataFrame functions only. `lines_arrow` has a faster one that needs Python workers.
+"""
 
 import random
 from dataclasses import dataclass
@@ -6,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailyard.llm.linking import shared_buckets, similar_groups, with_key_in
+from hailyard.llm.linking import Sets, shared_buckets, similar_groups, with_key_in
 from hailyard.llm.tables import id_order, row_key, with_text
 from hailyard.llm.union_find import with_first_of_group
 from hailyard.plans.ordered import one_copy
@@ -48,19 +51,24 @@ class LineHasher:
 
         return F.transform(F.array(F.encode(line, ENCODING)), hashes)[0]
 
+    def sets(self, contents: DataFrame, percent: int) -> Sets:
+        return Sets(contents, self.shingles, percent)
+
     def signed(self, lines: DataFrame) -> DataFrame:
         """From rows `item, line`, one row `item, copies, buckets` per distinct line.
 
-        Each shingle is hashed once, and an exclusive or with a random mask stands for each permutation.
+        An exclusive or with a random mask stands for each permutation. Those of one hash favour the same shingles of a
+        short line, so each row of a band has a hash of its own.
         """
         characters, start, last = F.col("characters"), F.col("start"), F.col("last")
         hashes = {
             f"hash_{step}": F.hash(self._shingle(characters, F.least(start + CHARACTER_BYTES * step, last)))
             for step in range(SHINGLES_PER_ROW)
         }
+        per_row = {f"{name}_{row}": F.expr(f"hash({name} ^ {row})") for name in hashes for row in range(self.rows)}
         masks = random.Random(self.seed).sample(range(-(2**31) + 1, 2**31), self.bands * self.rows)
         minima = [
-            F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))").alias(f"least_{place}")
+            F.expr(f"min(least({', '.join(f'{name}_{place % self.rows} ^ {mask}' for name in hashes)})) least_{place}")
             for place, mask in enumerate(masks)
         ]
         buckets = [
@@ -72,6 +80,7 @@ class LineHasher:
             .withColumn("last", self._last_start(characters))
             .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES * SHINGLES_PER_ROW))))
             .withColumns(hashes)
+            .withColumns(per_row)
             .groupBy("item")
             .agg(F.count_if(start == 1).alias("copies"), *minima)
             .select("item", "copies", F.array(*buckets).alias("buckets"))
@@ -93,7 +102,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, hasher: LineHasher =
     places = materialize(with_key_in(lines, suspects))
     wordings = one_copy(places.select("item", F.col("line").alias("content")), "item")
     contents = materialize(wordings.join(buckets.select("item").distinct(), "item"))
-    roots = similar_groups(buckets, contents, hasher.shingles, percent)
+    roots = similar_groups(buckets, hasher.sets(contents, percent))
 
     grouped = with_first_of_group(places.drop("line"), roots, id_order("line_no"))
     return grouped.where(F.col("place") != F.col("first")).select(

@@ -1,4 +1,4 @@
-"""From hash buckets to groups of similar sets, without listing the pairs of a bucket. DataFrame functions only.
+"""From hash buckets to groups of similar sets, without listing the pairs of a bucket.
 
 A bucket's members are compared with one of them, the hub, which takes n - 1 comparisons and settles most buckets. Two
 members can be like each other and unlike the hub, though. So the hub leaves, and a bucket whose other members still
@@ -21,8 +21,11 @@ from hailyard.plans.scratch import materialize
 
 HUB_GROWTH = 64
 MAX_HUBS = 4096
-MEMBERS_PER_BLOCK = 256
-PARITY_WORDS = 16
+MEMBERS_PER_BLOCK = 1024
+
+# In longs: the bitmap that stands in for a set, and a folded copy that is tried first.
+FINE_WORDS = 32
+COARSE_WORDS = 8
 
 Shingles = Callable[[Column], Column]
 
@@ -47,13 +50,11 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
     return materialize(sized.where(F.col("members") > 1).select("bucket", "item", pull.alias("pull")))
 
 
-def similar_groups(buckets: DataFrame, contents: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
+def similar_groups(buckets: DataFrame, sets: "Sets") -> DataFrame:
     """`item, root` for the groups that links between members of a bucket form. Roots and lone items have no row.
 
-    `buckets` comes from `shared_buckets`, and `contents` has `item, content` for each of its items. Two items are
-    linked if the sets of 64-bit hashes `shingles(content)` have a Jaccard similarity of `percent` or more.
+    `buckets` comes from `shared_buckets`, and `sets` has each of its items. Items with similar sets are linked.
     """
-    sets = _Sets(contents, shingles, percent)
     hubs = buckets.groupBy("bucket").agg(F.max(F.struct("pull", "item"))["item"].alias("hub"))
     stars = lookup(buckets.drop("pull"), hubs, "bucket", "inner", spread_by="item")
     spokes = materialize(stars.where(F.col("item") != F.col("hub")))
@@ -97,8 +98,12 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
 
 
 @dataclass(frozen=True)
-class _Sets:
-    """The sets of the items: whether two are similar, and cheaper proofs that they aren't."""
+class Sets:
+    """The sets of the items: whether two are similar, and cheaper proofs that they aren't.
+
+    `contents` has `item, content`, and `shingles(content)` is an array of 64-bit hashes. Two sets are similar if their
+    Jaccard similarity is `percent` or more.
+    """
 
     contents: DataFrame
     shingles: Shingles
@@ -107,60 +112,69 @@ class _Sets:
     def _is_similar(self, intersection: Column, union: Column) -> Column:
         return 100 * intersection.cast("bigint") >= self.percent * union.cast("bigint")
 
-    def _each_shingle(self) -> Column:
-        return F.explode(F.array_distinct(self.shingles(F.col("content")))).alias("shingle")
+    def _each_shingle(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shingle", F.explode(F.array_distinct(self.shingles(F.col("content"))))).drop("content")
 
-    def only(self, members: DataFrame) -> "_Sets":
+    def only(self, members: DataFrame) -> "Sets":
         return replace(self, contents=materialize(self.contents.join(members, "item", "left_semi")))
 
     def confirmed(self, edges: DataFrame) -> DataFrame:
         """The distinct edges whose `item` and `hub` have similar sets, compared in full."""
         pairs = edges.distinct().join(self.contents, "item")
         pairs = lookup(pairs, self.contents.toDF("hub", "hub_content"), "hub", "inner", spread_by="item", keys_of=edges)
-        sets = {"own": self.shingles(F.col("content")), "other": self.shingles(F.col("hub_content"))}
-        pairs = pairs.withColumns(sets).withColumn("union", F.size(F.array_union("own", "other")))
-
-        # Counting repeats overstates the intersection, so a pair that fails even so needs no exact one.
-        union = F.col("union")
-        is_link = self._is_similar(F.size("own") + F.size("other") - union, union)
-        is_link &= self._is_similar(F.size(F.array_intersect("own", "other")), union)
 
         # The verdict is stored first, since as a filter it would build the sets again for each of their uses.
-        return materialize(pairs.select(*edges.columns, is_link.alias("is_link"))).where("is_link").drop("is_link")
+        verdicts = materialize(self._with_verdict(pairs).select(*edges.columns, "is_link"))
+        return verdicts.where("is_link").drop("is_link")
 
-    @cached_property
-    def _parities(self) -> DataFrame:
-        """`item, size, parities`: a bitmap in which each shingle of the set has flipped one bit."""
-        word = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS).cast("int").alias("word")
-        words = F.sequence(F.lit(0), F.lit(PARITY_WORDS - 1))
-        return materialize(
-            self.contents.repartition("item")
-            .select("item", self._each_shingle())
+    def _with_verdict(self, pairs: DataFrame) -> DataFrame:
+        """Add `is_link`. Counting repeats overstates the intersection, which spares most pairs the true one."""
+        sets = {"own": self.shingles(F.col("content")), "other": self.shingles(F.col("hub_content"))}
+        pairs, union = pairs.withColumns(sets).withColumn("union", F.size(F.array_union(*sets))), F.col("union")
+        may_link = self._is_similar(F.size("own") + F.size("other") - union, union)
+        return pairs.withColumn("is_link", may_link & self._is_similar(F.size(F.array_intersect(*sets)), union))
+
+    def _fine_parities(self) -> DataFrame:
+        """`item, size, fine`: a bitmap in which each shingle of the set has flipped one bit."""
+        word = F.pmod(F.shiftright("shingle", 6), FINE_WORDS).cast("int").alias("word")
+        return (
+            self._each_shingle(self.contents.repartition("item"))
             .groupBy("item", word)
             .agg(F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63)))").alias("bits"))
             .groupBy("item")
             .agg(F.sum("size").alias("size"), F.expr("map_from_entries(collect_list((word, bits)))").alias("bits"))
-            .select("item", "size", F.transform(words, lambda at: F.zeroifnull(F.col("bits")[at])).alias("parities"))
+            .selectExpr("item", "size", f"transform(sequence(0, {FINE_WORDS - 1}), at -> zeroifnull(bits[at])) AS fine")
         )
 
+    @cached_property
+    def _parities(self) -> DataFrame:
+        folded = " ^ ".join(f"fine[at + {start}]" for start in range(0, FINE_WORDS, COARSE_WORDS))
+        coarse = F.expr(f"transform(sequence(0, {COARSE_WORDS - 1}), at -> {folded})")
+        return materialize(self._fine_parities().withColumn("coarse", coarse))
+
+    def _may_be_similar(self, bitmap: str, words: int) -> Column:
+        """Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro and Melo 2017)."""
+        bits = F.expr(" + ".join(f"bit_count({bitmap}[{at}] ^ hub_{bitmap}[{at}])" for at in range(words)))
+        return (100 + self.percent) * bits <= (100 - self.percent) * (F.col("size") + F.col("hub_size"))
+
     def possible_edges(self, members: DataFrame) -> DataFrame:
-        """`item, root, hub, hub_root` for the hubs of a bucket and those members of other groups that may be like them.
+        """`item, root, hub, hub_root` for each hub and the members of other groups that may be like it.
 
-        Two sets differ in at least as many shingles as their bitmaps differ in bits (Sandes, Teodoro and Melo 2017).
+        Two items that share several buckets meet only in the first.
         """
-        members = materialize(members.join(self._parities, "item"))
-        blocks = F.ceil(F.col("members") / MEMBERS_PER_BLOCK)
-        own = [F.col(name).alias(f"hub_{name}") for name in ("root", "size", "parities")]
+        before = Window.partitionBy("item").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        members = members.join(self._parities, "item").withColumn("earlier", F.collect_list("bucket").over(before))
+        members, blocks = materialize(members), F.ceil(F.col("members") / MEMBERS_PER_BLOCK)
+        own = [F.col(name).alias(f"hub_{name}") for name in ("root", "size", "coarse", "fine", "earlier")]
         hubs = members.where("is_hub").select(
             "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("item").alias("hub"), *own
         )
-        sizes = F.col("size") + F.col("hub_size")
-        distance = F.expr(" + ".join(f"bit_count(parities[{at}] ^ hub_parities[{at}])" for at in range(PARITY_WORDS)))
         return (
             members.withColumn("block", F.pmod("item", blocks))
             .join(hubs, ["bucket", "block"])
             .where((F.col("root") != F.col("hub_root")) & (~F.col("is_hub") | (F.col("hub") < F.col("item"))))
-            .where((100 + self.percent) * distance <= (100 - self.percent) * sizes)
+            .where(self._may_be_similar("coarse", COARSE_WORDS) & self._may_be_similar("fine", FINE_WORDS))
+            .where(~F.exists("earlier", lambda bucket: F.array_contains("hub_earlier", bucket)))
             .select("item", "root", "hub", "hub_root")
         )
 
@@ -171,8 +185,8 @@ class _Sets:
         few of those leaves them without a single comparison.
         """
         is_crowded = F.col("outsiders") > MAX_HUBS
-        crowd = materialize(members.where(is_crowded).select("item", "root").distinct().join(self.contents, "item"))
-        held = materialize(crowd.select("item", "root", self._each_shingle()))
+        crowd = members.where(is_crowded).select("item", "root").distinct().join(self.contents, "item")
+        held = materialize(self._each_shingle(crowd))
         spread = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_shared"))
         sociable = (
             lookup(held.drop("root"), spread, "shingle", "inner", spread_by="item")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hailyard.llm.linking import shared_buckets, similar_groups, with_key_in
+from hailyard.llm.linking import Sets, shared_buckets, similar_groups, with_key_in
 from hailyard.llm.tables import id_order, row_key
 from hailyard.llm.union_find import with_first_of_group
 from hailyard.plans.ordered import first_per_key, one_copy
@@ -114,13 +114,14 @@ def _grouped(documents: DataFrame, percent: int, hasher: OnePermutationHasher) -
     texts = documents.select("doc_id", row_key().alias("row_key"), F.col("text").cast("binary").alias("text"))
     sketches = materialize(texts.withColumn("sketch", sketch("text")).select("doc_id", "row_key", "sketch.*"))
     has_words = F.col("n_shingles") > 0
-    items = materialize(first_per_key(sketches.where(has_words).select("item", "row_key", "buckets"), "item", "row_key"))
+    signed = sketches.where(has_words).select("item", "row_key", "buckets")
+    items = materialize(first_per_key(signed, "item", "row_key"))
     buckets = shared_buckets(items)
 
     wanted = materialize(items.join(buckets, "item", "left_semi").select("row_key"))
     candidates = one_copy(with_key_in(texts, wanted), "row_key").join(items, "row_key")
     sets = materialize(candidates.select("item", full_set("text").alias("content")))
-    roots = similar_groups(buckets, sets, lambda content: content, percent)
+    roots = similar_groups(buckets, Sets(sets, lambda content: content, percent))
 
-    item = F.when(has_words, F.col("item")).otherwise(F.col("row_key"))
-    return with_first_of_group(sketches.select("doc_id", "row_key", "n_shingles", item.alias("item")), roots, id_order())
+    item = F.when(has_words, F.col("item")).otherwise(F.col("row_key")).alias("item")
+    return with_first_of_group(sketches.select("doc_id", "row_key", "n_shingles", item), roots, id_order())

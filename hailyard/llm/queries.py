@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailyard.llm import exact_search, language, lines, mixing, near_duplicates, packing, prefix_forest, toxicity
+from hailyard.llm.lines_arrow import ArrowLineHasher
 from hailyard.llm.tables import read
 from hailyard.llm.tokens import tokenizer_file
 
@@ -72,7 +73,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with one line left of each group of equal or similar lines."""
-    return lines.drop_repeated_lines(read(spark, folder, "documents"))
+    return lines.drop_repeated_lines(read(spark, folder, "documents"), hasher=ArrowLineHasher())
 
 
 def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
