@@ -16,6 +16,9 @@ FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
 HASH_FACTOR = np.uint32(0x9E3779B1)
 
+# This share of the sample is split evenly between the languages, so that rare ones are learned too.
+EVEN_SHARE = 0.2
+
 # One in this many examples is kept from the fit, to choose the temperature on.
 CALIBRATION_EVERY = 5
 TEMPERATURES = np.geomspace(0.05, 20, 201)
@@ -94,11 +97,11 @@ def train_language_model(examples: DataFrame, max_examples: int = 4000, optimise
     """Learn from `text` and `lang`. Rows without a language or without a letter teach nothing.
 
     Document frequencies are counted over all examples. Weights and temperature are fitted on at most `max_examples`
-    whole texts, drawn by hash in equal numbers per language, with repeated rows counted once.
+    whole texts, drawn by hash from every language, with repeated rows counted once.
     """
     examples = examples.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(examples)
-    sample = _balanced_sample(examples, max_examples)
+    sample = _sample(examples, max_examples)
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     vectors = [
         tf_idf(features.values.to_numpy(), counts.values.to_numpy(), idf)
@@ -162,7 +165,7 @@ def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + documents[FEATURES]) / (1 + documents[:FEATURES]))).astype(np.float32)
 
 
-def _balanced_sample(examples: DataFrame, most: int) -> pa.Table:
+def _sample(examples: DataFrame, most: int) -> pa.Table:
     """`lang, features, counts` of at most `most` examples, in an order that only their content decides."""
 
     @F.arrow_udf("features array<int>, counts array<int>")
@@ -174,7 +177,9 @@ def _balanced_sample(examples: DataFrame, most: int) -> pa.Table:
     draws = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", "lang"), 11) / 2.0**53)
     sizes = draws.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02).alias("texts"))
     sizes = sizes.orderBy(F.desc("texts"), "lang").take(most)
-    rates = F.create_map(*(F.lit(part) for lang, texts in sizes for part in (lang, most / len(sizes) / texts)))
+    common = (1 - EVEN_SHARE) * most / max(1, sum(texts for _, texts in sizes))
+    rates = {lang: common + EVEN_SHARE * most / len(sizes) / texts for lang, texts in sizes}
+    rates = F.create_map(*(F.lit(part) for pair in rates.items() for part in pair))
     drawn = draws.where(F.col("draw") < F.try_element_at(rates.cast("map<string, double>"), "lang"))
     vectors = drawn.dropDuplicates(["draw"]).withColumn("ngrams", counted("text")).select("draw", "lang", "ngrams.*")
     return vectors.orderBy("draw").limit(most).toArrow()
