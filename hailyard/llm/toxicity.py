@@ -23,19 +23,21 @@ from hailyard.plans.scratch import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 ORDER = 12
-MARGIN = 2.0
 MEMO_BYTES = 100_000_000
 
+# The part of a word's log-likelihood ratio that counts: from the margin up to the ceiling.
+MARGIN, CEILING = 2.0, 6.0
+
 # Lengths are counted as this many words more, so that one doubtful word doesn't condemn a short text.
-EXTRA_WORDS = 100
+EXTRA_WORDS = 400
 
 # For calibration, each fold is scored by a model of the other folds. An example's slot is FOLDS * label + fold.
 FOLDS = 4
 SLOTS = 2 * FOLDS
 
 # Intercept and slope of the calibration before any example is seen, and how firmly each is held.
-PRIOR = np.array([-4.0, 30.0])
-PRIOR_PRECISION = np.diag([0.1, 0.002])
+PRIOR = np.array([-4.0, 40.0])
+PRIOR_PRECISION = np.diag([0.1, 0.001])
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,8 @@ class _Weigher:
         def excess(word: str) -> float:
             spelled = f" {word} "
             ngrams = [spelled[end - ORDER if end > ORDER else 0 : end] for end in range(2, len(spelled) + 1)]
-            return max(sum([ratios[self.places.get(ngram, -1)] for ngram in ngrams]) - MARGIN, 0.0)
+            ratio = sum([ratios[self.places.get(ngram, -1)] for ngram in ngrams])
+            return min(ratio, CEILING) - MARGIN if ratio > MARGIN else 0.0
 
         return WordMemo(lambda words: list(map(excess, words)), capacity)
 
@@ -69,7 +72,7 @@ class _Weigher:
 
 
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_labels: int = 500_000, max_ngrams: int = 200_000, min_count: int = 4
+    documents: DataFrame, labels: DataFrame, max_labels: int = 500_000, max_ngrams: int = 200_000, min_count: int = 6
 ) -> ToxicityModel:
     """Learn from the whole `text` of the documents that `labels` marks as `toxic` 1 or 0.
 
