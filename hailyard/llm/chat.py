@@ -142,7 +142,8 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
             learned = unescape(part["text"][span["start"] : span["end"]])
             loss_chars += len(learned)
             loss.update(learned.encode())
-    return dict(zip(DIGESTS.names, (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)))
+    figures = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return dict(zip(DIGESTS.names, figures))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

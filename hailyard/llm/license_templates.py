@@ -48,9 +48,9 @@ copyright notice and this permission notice shall be included in all copies or s
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
-PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES
-OF MERCHANTABILITY AND FITNESS.""",
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE
+IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
     "BSD-2-Clause": _BSD_TEXT.format(""),
     "BSD-3-Clause": _BSD_TEXT.format(_BSD_THIRD_CLAUSE),
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -66,8 +66,8 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
     "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
-modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for
-any purpose, commercial or non-commercial, and by any means.""",
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+for any purpose, commercial or non-commercial, and by any means.""",
 }
 
 # Says only that no licence is given. Many headers say it and then give one, so any other match goes before it.

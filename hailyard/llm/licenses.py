@@ -92,7 +92,8 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
     matched = lookup(
         notices.select("wording", F.xxhash64("text").alias("notice")), best, "notice", "inner", spread_by="wording"
     )
-    return matched.groupBy("wording").agg(F.min("best").alias("best")).select("wording", "best.license", "best.similarity")
+    per_wording = matched.groupBy("wording").agg(F.min("best").alias("best"))
+    return per_wording.select("wording", "best.license", "best.similarity")
 
 
 def _tf_idf(texts: DataFrame) -> DataFrame:

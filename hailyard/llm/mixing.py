@@ -6,7 +6,6 @@ a run of blocks from a seeded one onwards. So no word is taken twice before all
 documents of a shard are cut.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -108,8 +107,8 @@ def _draw(mix: Mix) -> Column:
 
 
 def _plan(documents: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
-    sized = materialize(documents.select("doc_id", "source", _source_key().alias("key"), size.alias("size"), _draw(mix)))
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size")
+    sized = materialize(documents.select("doc_id", "source", _source_key().alias("key"), size, _draw(mix)))
     sources = materialize(_source_quotas(sized, weights, mix))
 
     dealt = lookup(sized, sources, "key", "inner", spread_by="draw").withColumn("shard", F.pmod("draw", "shards"))
@@ -174,5 +173,5 @@ def _spans(mix: Mix) -> Column:
         start, end = F.greatest(run_start - here, F.lit(0)), F.least(run_end - here, F.col("size"))
         return F.struct(start.alias("start"), (end - start).alias("length"))
 
-    laps = F.sequence(F.lit(0), F.lit(math.ceil(mix.max_epochs)))
+    laps = F.sequence(F.lit(0), F.lit(mix.max_epochs))
     return F.filter(F.transform(laps, on_lap), lambda span: span["length"] > 0)
