@@ -27,8 +27,9 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def largest_file(self) -> int:
-        """The size of the largest file directly in the folder. The path may also be that of a single file."""
-        return max((entry.getLen() for entry in self._files.listStatus(self._hadoop_path(self.path))), default=0)
+        """The size of the largest file directly in the folder. The path may also be a file's, or a glob pattern."""
+        matches = self._files.globStatus(self._hadoop_path(self.path)) or []
+        return max((file.getLen() for match in matches for file in self._files.listStatus(match.getPath())), default=0)
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob pattern."""
