@@ -27,6 +27,9 @@ MEMBERS_PER_BLOCK = 1024
 FINE_WORDS = 32
 COARSE_WORDS = 8
 
+# More edges than this for each member mean that the sets are too large for their bitmaps to rule much out.
+USUAL_EDGES = 4
+
 Shingles = Callable[[Column], Column]
 
 
@@ -65,17 +68,20 @@ def similar_groups(buckets: DataFrame, sets: "Sets") -> DataFrame:
         return roots
     sets = sets.only(members)
     for turn in count(1):
-        if most_outsiders > MAX_HUBS:
-            members, most_outsiders = _unsettled(sets.without_loners(members), roots)
         hubs_per_bucket = min(HUB_GROWTH**turn, MAX_HUBS)
         draw = F.shiftrightunsigned(F.xxhash64("item", F.lit(turn)), 32) / 2**32
-        members = members.withColumn("is_hub", F.col("is_outsider") & (draw * F.col("outsiders") < hubs_per_bucket))
-        edges = materialize(sets.possible_edges(members))
-        if not edges.isEmpty():
+        is_hub = F.col("is_outsider") & (draw * F.col("outsiders") < hubs_per_bucket)
+        if most_outsiders > MAX_HUBS:
+            members, most_outsiders = _unsettled(sets.without_loners(members, MAX_HUBS), roots)
+        edges = sets.possible_edges(members, is_hub)
+        if edge_count := edges.count():
+            if edge_count > USUAL_EDGES * members.count():
+                members, most_outsiders = _unsettled(sets.without_loners(members, USUAL_EDGES), roots)
+                edges = sets.possible_edges(members, is_hub)
             roots = unite(roots, sets.confirmed(edges).select("root", "hub_root"))
         if most_outsiders <= hubs_per_bucket:
             return roots
-        members, most_outsiders = _unsettled(members.where(~F.col("is_hub")), roots)
+        members, most_outsiders = _unsettled(members.where(~is_hub), roots)
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
@@ -157,19 +163,20 @@ class Sets:
         bits = F.expr(" + ".join(f"bit_count({bitmap}[{at}] ^ hub_{bitmap}[{at}])" for at in range(words)))
         return (100 + self.percent) * bits <= (100 - self.percent) * (F.col("size") + F.col("hub_size"))
 
-    def possible_edges(self, members: DataFrame) -> DataFrame:
+    def possible_edges(self, members: DataFrame, is_hub: Column) -> DataFrame:
         """`item, root, hub, hub_root` for each hub and the members of other groups that may be like it.
 
         Two items that share several buckets meet only in the first.
         """
         before = Window.partitionBy("item").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
         members = members.join(self._parities, "item").withColumn("earlier", F.collect_list("bucket").over(before))
-        members, blocks = materialize(members), F.ceil(F.col("members") / MEMBERS_PER_BLOCK)
+        members = materialize(members.withColumn("is_hub", is_hub))
+        blocks = F.ceil(F.col("members") / MEMBERS_PER_BLOCK)
         own = [F.col(name).alias(f"hub_{name}") for name in ("root", "size", "coarse", "fine", "earlier")]
         hubs = members.where("is_hub").select(
             "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("item").alias("hub"), *own
         )
-        return (
+        return materialize(
             members.withColumn("block", F.pmod("item", blocks))
             .join(hubs, ["bucket", "block"])
             .where((F.col("root") != F.col("hub_root")) & (~F.col("is_hub") | (F.col("hub") < F.col("item"))))
@@ -178,13 +185,13 @@ class Sets:
             .select("item", "root", "hub", "hub_root")
         )
 
-    def without_loners(self, members: DataFrame) -> DataFrame:
-        """Thin out buckets with too many outsiders, such as those of many different texts that quote one passage.
+    def without_loners(self, members: DataFrame, most_outsiders: int) -> DataFrame:
+        """Thin out the buckets with more outsiders, such as those of many different texts that quote one passage.
 
         A new link's intersection consists of shingles that occur in several groups of these buckets. An item with too
         few of those leaves them without a single comparison.
         """
-        is_crowded = F.col("outsiders") > MAX_HUBS
+        is_crowded = F.col("outsiders") > most_outsiders
         crowd = members.where(is_crowded).select("item", "root").distinct().join(self.contents, "item")
         held = materialize(self._each_shingle(crowd))
         spread = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_shared"))

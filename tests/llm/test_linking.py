@@ -43,15 +43,26 @@ def test_texts_that_only_quote_the_same_passage_leave_the_bucket_without_meeting
     sets[7] = sets[3] | {-1}
     met, possible_edges = [], Sets.possible_edges
 
-    def counted(own, members):
+    def counted(own, members, is_hub):
         met.append(members.count())
-        return possible_edges(own, members)
+        return possible_edges(own, members, is_hub)
 
     monkeypatch.setattr(Sets, "possible_edges", counted)
     assert groups_in_one_bucket(spark, sets) == [*range(7), 3, *range(8, 400)]
     assert met == [2]
 
 
+def test_very_long_texts_that_quote_the_same_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    random = Random(24)
+    passage, *rests = ({random.getrandbits(63) for _ in range(3000)} for _ in range(41))
+    sets = [passage | rest for rest in rests]
+    sets[7] = sets[3] | {-1}
+    compared, confirmed = [], Sets.confirmed
+    monkeypatch.setattr(Sets, "confirmed", lambda own, edges: compared.append(edges.count()) or confirmed(own, edges))
+    assert groups_in_one_bucket(spark, sets) == [*range(7), 3, *range(8, 40)]
+    assert compared == [39, 1]
+
+
 def test_the_key_filter_is_exact_even_when_its_bitmap_is_full(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BITMAP_WORDS", 2)
     rows = spark.range(3000).withColumn("key", F.xxhash64("id"))
