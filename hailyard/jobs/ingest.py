@@ -49,8 +49,11 @@ def _insert(
     accepted = judged.where(is_accepted())
 
     def store(table: Table, pick: Transform | None) -> DataFrame:
-        numbered = assign_ids(pick(accepted) if pick else accepted, ids_ever_held(run, table), table.key, ["intake_id"])
-        stored = run.append(table.name, conform(numbered, table, now).select(*table.columns, "intake_id"))
+        typed = conform(pick(accepted) if pick else accepted, table, now)
+        numbered = assign_ids(typed, ids_ever_held(run, table), table.key, ["intake_id"])
+
+        # The files keep each row's `intake_id`, though not as a column of the table, so the receipt parses no text.
+        stored = run.append(table.name, numbered.select(*table.columns, "intake_id"))
         if table == TRIPS:
             refresh_days(run, lambda: stored)
         return stored.withColumn("outcome", F.lit(ACCEPTED))

@@ -49,7 +49,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 def row_number() -> Measure:
     """The position in the group as a long, from 1."""
     return Measure(
-        within_slice=lambda window: F.row_number().over(window),
+        within_slice=lambda window: F.row_number().over(window).cast("long"),
         slice_total=lambda position: F.count("*"),
         carry=F.sum,
         combine=lambda carried, own: or_zero(carried) + own,
@@ -141,6 +141,14 @@ def scan(rows: DataFrame, order: Sequence[Column | str], per: Sequence[str] = ()
     is_divided = F.col("_group").isin(list({cut.group for cut in cuts}))
     sliced = _with_slice(keyed, position, cuts, is_divided)
 
+    # Dealing the slices out in turn loads the tasks evenly, where a hash would pile several onto one.
+    dealt = sliced if per else sliced.repartitionById(min(shuffle_width(rows.sparkSession), len(cuts) + 1), "_slice")
+    in_slice = Window.partitionBy(*per, "_slice").orderBy(*sort_keys)
+    measured = dealt.withColumns({name: measure.within_slice(in_slice) for name, measure in measures.items()})
+    if not cuts:
+        alone = (m.combine(F.when(F.lit(False), F.col(name)), F.col(name)).alias(name) for name, m in measures.items())
+        return measured.select(*rows.columns, *alone)
+
     # Only divided groups span slices, so there are at most 2 * MAX_SLICES carries to add up and broadcast.
     totals = (
         sliced.where(is_divided)
@@ -153,14 +161,8 @@ def scan(rows: DataFrame, order: Sequence[Column | str], per: Sequence[str] = ()
         "_slice",
         *(m.carry(f"_total_{name}").over(earlier_slices).alias(f"_carry_{name}") for name, m in measures.items()),
     )
-
-    if not per:
-        # Dealing the slices out in turn loads the tasks evenly, where a hash would pile several onto one.
-        sliced = sliced.repartitionById(min(shuffle_width(rows.sparkSession), len(cuts) + 1), "_slice")
-    in_slice = Window.partitionBy(*per, "_slice").orderBy(*sort_keys)
     return (
-        sliced.withColumns({name: measure.within_slice(in_slice) for name, measure in measures.items()})
-        .join(F.broadcast(carries), [*per, "_slice"], "left")
+        measured.join(F.broadcast(carries), [*per, "_slice"], "left")
         .withColumns({name: m.combine(F.col(f"_carry_{name}"), F.col(name)) for name, m in measures.items()})
         .select(*rows.columns, *measures)
     )
