@@ -31,19 +31,29 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer, self.separating = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        for tokenizer in (self.tokenizer, self.separating):
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+        self.definition = definition
+        self.separating, self.plain = self._load(), None
         self.separating.add_tokens([SEPARATOR])
         self.memo = WordMemo(self._encode_words, MEMO_BYTES)
-        self.ignores_spaces = self._by_word([SPACED_TEXT]) == [self._at_once(SPACED_TEXT)]
+        self.ignores_spaces = self._by_word([SPACED_TEXT]) == [_ids(self.separating, SPACED_TEXT).tobytes()]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        return self._by_word(texts) if self.ignores_spaces else list(map(self._at_once, texts))
+        ids = self._by_word(texts) if self.ignores_spaces else list(map(self._at_once, texts))
+        pa.default_memory_pool().release_unused()
+        return ids
+
+    def _load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def _at_once(self, text: bytes) -> bytes:
-        return _ids(self.tokenizer, text).tobytes()
+        """Only a text that holds the separator needs the tokenizer without it."""
+        if SEPARATOR.encode() not in text:
+            return _ids(self.separating, text).tobytes()
+        self.plain = self.plain or self._load()
+        return _ids(self.plain, text).tobytes()
 
     def _by_word(self, texts: list[bytes]) -> list[bytes]:
         """Arrow splits the texts and joins their ids, so Python sees each distinct word only once."""
