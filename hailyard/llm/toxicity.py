@@ -44,8 +44,8 @@ PRIOR_PRECISION = np.diag([0.1, 0.001])
 class ToxicityModel:
     """The log ratio of each n-gram, and the logistic curve from the root of a text's evidence to a probability."""
 
-    ngrams: list[str]
-    log_ratios: np.ndarray
+    ngrams: pa.ChunkedArray
+    log_ratios: pa.ChunkedArray
     intercept: float
     slope: float
 
@@ -53,9 +53,9 @@ class ToxicityModel:
 class _Weigher:
     """Gives a text's evidence: the excess log-likelihood ratio of its words per word, by one of several models."""
 
-    def __init__(self, ngrams: list[str], ratios: np.ndarray):
-        self.places = {ngram: place for place, ngram in enumerate(ngrams)}
-        self.memos = [self._memo(np.append(column, 0).data, MEMO_BYTES // ratios.shape[1]) for column in ratios.T]
+    def __init__(self, ngrams: pa.ChunkedArray, *models: pa.ChunkedArray):
+        self.places = {ngram: place for place, ngram in enumerate(ngrams.to_pylist())}
+        self.memos = [self._memo(np.append(ratios, 0).data, MEMO_BYTES // len(models)) for ratios in models]
 
     def _memo(self, ratios: memoryview, capacity: int) -> WordMemo:
         def excess(word: str) -> float:
@@ -88,13 +88,12 @@ def train_toxicity_model(
     examples = documents.select("doc_id", "text").dropna().join(F.broadcast(verdicts), "doc_id")
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), FOLDS))
 
-    ngrams, counts = _ngram_counts(examples, max_ngrams, min_count)
-    ratios = log_ratios(ngrams, counts[..., 1], counts[..., 0], min_count)
+    ngrams, *of_other_folds, ratios = _fitted(_ngram_counts(examples, max_ngrams, min_count), min_count).columns
 
-    unbiased = _evidence(documents, ngrams, ratios[:, :FOLDS], F.col("fold"))
+    unbiased = _evidence(documents, ngrams, of_other_folds, F.col("fold"))
     scored = examples.select(F.xxhash64("text"), "toxic", F.round(F.sqrt(unbiased), 3).alias("strength")).distinct()
     histogram = scored.groupBy("strength", "toxic").count().orderBy("strength", "toxic").toArrow()
-    return ToxicityModel(ngrams, ratios[:, FOLDS], *_logistic_curve(*(part.to_numpy() for part in histogram.columns)))
+    return ToxicityModel(ngrams, ratios, *_logistic_curve(*(part.to_numpy() for part in histogram.columns)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,12 +112,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
-    evidence = _evidence(documents, model.ngrams, model.log_ratios[:, None], F.lit(0))
+    evidence = _evidence(documents, model.ngrams, [model.log_ratios], F.lit(0))
     return 1 / (1 + F.exp(-model.intercept - model.slope * F.sqrt(evidence)))
 
 
-def _evidence(documents: DataFrame, ngrams: list[str], ratios: np.ndarray, model: Column) -> Column:
-    weigher = per_worker(documents.sparkSession, _Weigher, ngrams, ratios)
+def _evidence(documents: DataFrame, ngrams: pa.ChunkedArray, ratios: list[pa.ChunkedArray], model: Column) -> Column:
+    weigher = per_worker(documents.sparkSession, _Weigher, ngrams, *ratios)
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array, models: pa.Array) -> pa.Array:
@@ -143,7 +142,7 @@ def _contexts_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"word": pa.array(list(numbers), pa.string()), "contexts": contexts})
 
 
-def _ngram_counts(examples: DataFrame, most: int, min_count: int) -> tuple[list[str], np.ndarray]:
+def _ngram_counts(examples: DataFrame, most: int, min_count: int) -> DataFrame:
     """The most frequent n-grams, and their counts by model and label. Each model but the last leaves out one fold.
 
     A word counts once for each different word that it follows, as in the lower orders of Kneser-Ney. A text that was
@@ -169,7 +168,7 @@ def _ngram_counts(examples: DataFrame, most: int, min_count: int) -> tuple[list[
     length = F.least("end", F.lit(ORDER))
     ngram = F.decode(F.substring("spelled", 4 * (F.col("end") - length) + 1, 4 * length), "UTF-32")
     total = sum(F.col(name) for name in counts)
-    table = (
+    return (
         words.withColumn("spelled", spelled)
         .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word") + 2)))
         .groupBy(ngram.alias("ngram"))
@@ -177,10 +176,22 @@ def _ngram_counts(examples: DataFrame, most: int, min_count: int) -> tuple[list[
         .where(total >= min_count)
         .orderBy(total.desc(), "ngram")
         .limit(most)
-        .toArrow()
     )
-    found = np.stack([table[name].to_numpy() for name in counts], axis=1)
-    return table["ngram"].to_pylist(), found.reshape(-1, FOLDS + 1, 2).astype(float)
+
+
+def _fitted(counts: DataFrame, min_count: int) -> pa.Table:
+    """The n-grams and each model's log ratios. One task works on the bounded counts and sends back only this."""
+    names = ["ngram", *(f"model_{model}" for model in range(FOLDS + 1))]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            ngrams, *columns = pa.concat_batches(batches).columns
+            table = np.stack(columns, axis=1).astype(float)
+            ratios = log_ratios(ngrams.to_pylist(), table[:, 1::2], table[:, ::2], min_count)
+            yield pa.record_batch([ngrams, *ratios.T.astype(np.float32)], names)
+
+    schema = ", ".join(["ngram string", *(f"{name} float" for name in names[1:])])
+    return materialize(counts.repartition(1).mapInArrow(fit, schema)).toArrow()
 
 
 def _logistic_curve(strengths: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
