@@ -6,6 +6,7 @@ import pytest
 
 from hailyard.llm.lines import LineHasher, drop_repeated_lines, repeated_lines
 from hailyard.llm.lines_arrow import ArrowLineHasher
+from hailyard.llm.queries import documents_without_repeated_lines
 from tests.compare import by_key, values
 from tests.llm.corpus import documents, is_similar, least_reachable, prose, table, with_clashing_columns
 
@@ -60,6 +61,17 @@ def test_the_arrow_hasher_leaves_the_same_lines(spark):
     assert by_key(found, "doc_id", "text") == dict(enumerate(by_comparing_all_pairs(odd_texts())))
 
 
+def test_the_ready_made_query_needs_no_python_workers(spark, tmp_path, request):
+    line = prose(Random(8), 40)
+    texts = [f"own\n{line}", f"{line}!\nother\n\nown", line, "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    plan_nodes = request.getfixturevalue("plan_nodes")
+    found = documents_without_repeated_lines(spark, str(tmp_path))
+    assert by_key(found, "doc_id", "text") == dict(enumerate([texts[0], "other\n", "", "", None]))
+    assert not re.search("Python|Pandas|Arrow", plan_nodes(found))
+
+
 def test_a_removed_line_names_the_one_that_stays(spark):
     line = prose(Random(6), 40)
     found = repeated_lines(documents(spark, [f"own\n{line}", f"{line}!\nother"]))
