@@ -1,26 +1,22 @@
 """The regular upkeep of the tables: applying everything that the six feeds have delivered."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailyard.jobs import ingest, keys, updates
 from hailyard.jobs.upkeep import store_daily_revenue
 from hailyard.operators.changes import REJUDGED
-from hailyard.plans.combine import union_all
-from hailyard.sources.schemas import TABLES
+from hailyard.plans.combine import side_by_side, union_all
+from hailyard.sources.schemas import TABLES, Table
 from hailyard.sources.tables import Tables
 from hailyard.sources.warehouse import Run
 
 HANDLED_REQUESTS = "key_requests_log"
 
-_REPORTED = ["step", "table_name", "outcome"]
-_ROW_STEPS = (
-    (ingest.ingest_people, "person_intake"),
-    (ingest.ingest_vehicles, "vehicle_intake"),
-    (updates.apply_trip_updates, "trip_changes"),
-    (ingest.ingest_trips, "trip_intake"),
-    (ingest.ingest_ratings, "rating_intake"),
-)
+_REPORTED = ["step", "table_name", "outcome", "row_count", "id_sum"]
+_ID_SUM = "decimal(38,0)"
 
 
 def apply_feeds(run: Run, feeds: Tables) -> DataFrame:
@@ -32,31 +28,53 @@ def apply_feeds(run: Run, feeds: Tables) -> DataFrame:
     Returns the `row_count` of each `step`, `table_name` and `outcome`. The step `final` counts the rows that the six
     tables hold afterwards, with the `id_sum` of their keys as a control total.
     """
-    store_daily_revenue(run)
-    reports = []
+    reports = [*_apply_rows(run, feeds), *_apply_requests(run, feeds)]
+    stored = (_control_totals(run.warehouse[name], table) for name, table in TABLES.items())
+    return union_all([*reports, *stored]).where(F.col("row_count") > 0)
+
+
+def _apply_rows(run: Run, feeds: Tables) -> list[DataFrame]:
+    def insert(job: Callable[[Run, DataFrame], ingest.Receipt], feed: str) -> DataFrame:
+        return _tally(job.__name__, job(run.step(job.__name__), feeds[feed]).judged, feed, F.col("outcome"))
+
+    def register() -> list[DataFrame]:
+        return [insert(ingest.ingest_people, "person_intake"), insert(ingest.ingest_vehicles, "vehicle_intake")]
 
-    def report(step: str, rows: DataFrame, table: Column | str, outcome: Column | str, key: str | None = None) -> None:
-        row_id = (F.col(key) if key else F.lit(None)).cast("decimal(38,0)")
-        reports.append(rows.select(F.lit(step), F.lit(table), F.lit(outcome), row_id).toDF(*_REPORTED, "row_id"))
+    def update() -> DataFrame:
+        store_daily_revenue(run)
+        step = run.step("apply_trip_updates")
+        updates.apply_trip_updates(step, feeds["trip_changes"])
+        return _tally("apply_trip_updates", _change_outcomes(step), "trip_changes", F.col("outcome"))
 
-    for job, feed in _ROW_STEPS:
-        step = run.step(job.__name__)
-        result = job(step, feeds[feed])
-        judged = result.judged if isinstance(result, ingest.Receipt) else _change_outcomes(step)
-        report(job.__name__, judged, feed, F.col("outcome"))
+    # Neither of these two reads a table that the other writes.
+    registered, updated = side_by_side(run.spark, [register, update])
+    trips = insert(ingest.ingest_trips, "trip_intake")
+    return [*registered, updated, trips, insert(ingest.ingest_ratings, "rating_intake")]
 
+
+def _apply_requests(run: Run, feeds: Tables) -> list[DataFrame]:
     requests = run.journal(HANDLED_REQUESTS, lambda: run.unseen(HANDLED_REQUESTS, feeds["key_requests"], "request_id"))
+    reports, table = [], F.col("table_name")
 
     # These two steps rewrite whole tables, so they are left out when nobody asks for them.
     if not requests.where(F.col("kind") == "delete").isEmpty():
         outcomes = keys.delete_rows(run.step("delete_rows"), requests)
-        report("delete_rows", outcomes, F.col("table_name"), F.col("outcome"))
+        reports.append(_tally("delete_rows", outcomes, table, F.col("outcome")))
     if not requests.where(F.col("kind") == "rekey").isEmpty():
-        report("remap_keys", keys.remap_keys(run.step("remap_keys"), requests).changed, F.col("table_name"), "changed")
+        changed = keys.remap_keys(run.step("remap_keys"), requests).changed
+        reports.append(_tally("remap_keys", changed, table, "changed"))
+    return reports
+
+
+def _tally(step: str, rows: DataFrame, table: Column | str, outcome: Column | str) -> DataFrame:
+    counts = rows.groupBy(F.lit(step), F.lit(table), F.lit(outcome)).agg(F.count("*"), F.lit(None).cast(_ID_SUM))
+    return counts.toDF(*_REPORTED)
+
 
-    for name, table in TABLES.items():
-        report("final", run.warehouse[name], name, "stored", table.key)
-    return union_all(reports).groupBy(_REPORTED).agg(F.count("*").alias("row_count"), F.sum("row_id").alias("id_sum"))
+def _control_totals(rows: DataFrame, table: Table) -> DataFrame:
+    """Without a grouping key the wide sum stays in a variable, instead of being packed into a row for every id."""
+    totals = F.count("*"), F.sum(F.col(table.key).cast(_ID_SUM))
+    return rows.agg(F.lit("final"), F.lit(table.name), F.lit("stored"), *totals).toDF(*_REPORTED)
 
 
 def _change_outcomes(run: Run) -> DataFrame:

@@ -53,6 +53,8 @@ def deletion_outcomes(requests: DataFrame, table: Table, tables: Tables) -> Data
     referrers = [child.name for child in children_of(table) if child not in followers]
     holders = {name: narrowed(tables[name].select(key), named, key) for name in (table.name, *referrers)}
     counts = _sightings([key], named=named, **holders).where(F.col("named") > 0)
+    if followers:
+        counts = materialize(counts)
 
     is_found, blockers = F.col(table.name) > 0, sum_of(map(F.col, referrers))
     outcome = F.when(~is_found, "not_found").when(blockers > 0, "blocked").otherwise("deleted")

@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from hailyard.catalog import register_sql
 from hailyard.jobs import cleaning, fares, feeds, ingest, keys, load, ownership, rebuild, updates
 from hailyard.jobs.upkeep import DAILY_REVENUE, store_daily_revenue
+from hailyard.operators.keys import deletion_outcomes
 from hailyard.operators.quality import check_references
 from hailyard.operators.revenue import daily_totals, revenue_report
 from hailyard.operators.rules import RuleViolation
@@ -18,7 +20,7 @@ from hailyard.queries.defaults import SETTINGS
 from hailyard.sources.layout import START_MONTH, started_on
 from hailyard.sources.schemas import DRIVERS, RATINGS, TABLES, TRIPS
 from hailyard.sources.tables import TableFolder
-from hailyard.sources.warehouse import Warehouse
+from hailyard.sources.warehouse import Run, Warehouse
 from tests.compare import assert_as_stated, assert_same_rows, by_key, plan_of, values
 from tests.stops import table_names, with_stops
 from tests.tables import (
@@ -376,3 +378,40 @@ def test_feeds_build_on_each_other_and_are_applied_once(given, warehouse_over):
     assert_same_rows(warehouse[DAILY_REVENUE], daily_totals(warehouse["trips"]))
     assert by_key(warehouse["trips"], "trip_id", "vehicle_id") == {1: 2, 2: 1}
     assert values(warehouse["ratings"]) == [(1, 1, 2, 2, 5, None, NOON)]
+
+
+def test_trip_changes_do_not_wait_for_registrations_and_totals_outgrow_a_long(given, warehouse_over, monkeypatch):
+    both_started, journal = Barrier(2, timeout=120), Run.journal
+
+    def meeting(run, name, decide):
+        if name in ("person_intake_log", updates.CHANGE_LOG):
+            both_started.wait()
+        return journal(run, name, decide)
+
+    monkeypatch.setattr(Run, "journal", meeting)
+    ids = [2**62, 2**62 + 1]
+    tables = given(**PARENTS, trips=[trip(ids[0])], trip_changes=[change(1, trip(ids[1]))])
+    final = feeds.apply_feeds(warehouse_over(tables).run("night"), tables).where("step = 'final'").collect()
+    assert {row.table_name: (row.row_count, row.id_sum) for row in final} == {
+        **dict.fromkeys(PARENTS, (1, 1)),
+        "trips": (2, sum(ids)),
+    }
+
+
+def test_trips_are_searched_once_for_deletions_and_their_cascades(given, monkeypatch):
+    asked = [request(1, "delete", trip_id=1), request(2, "delete", trip_id=9)]
+    tables = given(trips=[trip(1), trip(2)], ratings=[rating(7, 1, 5), rating(8, 2, 5)], key_requests=asked)
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    outcomes = deletion_outcomes(tables["key_requests"], TRIPS, tables)
+    assert "".join([*plans, plan_of(outcomes)]).count("trips.parquet") == 1
+    assert sorted(values(outcomes, "table_name", "row_id", "outcome")) == [
+        ("ratings", 7, "cascaded"),
+        ("trips", 1, "deleted"),
+        ("trips", 9, "not_found"),
+    ]
